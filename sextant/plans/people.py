@@ -59,8 +59,11 @@ def people_age_plus_ten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_people_csv(spark: SparkSession, path: str) -> DataFrame:
     """A people CSV file with header ``id,name,age,friends``: column names from
-    the header and types inferred from the values."""
-    return read_inferred(spark, path).select("id", "name", "age", "friends")
+    the header and types inferred from the values.  Identifiers are widened
+    to 64 bits, because inference picks the narrowest integer type that fits
+    the ids seen so far."""
+    loaded = read_inferred(spark, path)
+    return loaded.select(F.col("id").cast("bigint").alias("id"), "name", "age", "friends")
 
 
 # ------------------------------------------------------------ reference SQL

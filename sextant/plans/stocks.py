@@ -22,9 +22,14 @@ from sextant.operators.relational import (
     pair_within_key,
 )
 from sextant.operators.stats import approx_quantiles, group_statistics, pair_correlation
-from sextant.session import job_dir
+from sextant.session import job_dir, run_dir
 from sextant.sources.catalog import create_database, external_table, overwrite_table
-from sextant.sources.delimited import export_delimited, export_report, read_delimited
+from sextant.sources.delimited import (
+    export_delimited,
+    export_report,
+    read_delimited,
+    read_delimited_checked,
+)
 from sextant.sources.schemas import QUOTE_COLUMNS, QUOTES
 from sextant.sources.tables import read_table, table_path
 
@@ -201,7 +206,7 @@ def yearly_stats_report_file(
     """Question 2 as one comma-separated file with a header line
     ``symbol,min,max,mean,std,year``, rows in report order; returns the rows
     read back from that file in file order."""
-    out = out_dir or job_dir(spark, "yearly_stats_report_file")
+    out = out_dir or run_dir(spark, "yearly_stats_report_file")
     stats = yearly_stats(quotes(spark, data_dir)).select(
         "symbol", "min", "max", "mean", "std", "year"
     )
@@ -310,16 +315,30 @@ def quotes_delimited_export(
     out_dir: str | None = None,
     sep: str = ",",
     null_token: str = "\\N",
-    mode: str = "overwrite",
+    mode: str = "error",
 ) -> DataFrame:
     """Write every quote as headerless delimited part files with ``null_token``
     for NULL, then read them back with the declared schema.  ``mode='error'``
     refuses to replace an existing target."""
-    out = out_dir or job_dir(spark, "quotes_delimited_export")
+    out = out_dir or run_dir(spark, "quotes_delimited_export")
     export_delimited(quotes(spark, data_dir), out, sep=sep, null_token=null_token, mode=mode)
     return read_delimited(spark, out, QUOTES, sep=sep, null_value=null_token).select(*QUOTE_COLUMNS)
 
 
+def load_quotes_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load headerless comma-separated quote files with the declared schema.
+
+    The parsed lines are written once to ``parsed``; lines with the wrong
+    field count or an unparsable value go from there to the ``quarantine``
+    folder with their text, and the typed rows are returned.  Empty fields
+    become NULL.
+    """
+    out = out_dir or run_dir(spark, "quotes_csv_load")
+    typed, bad = read_delimited_checked(spark, path, QUOTES, f"{out}/parsed")
+    bad.write.mode("errorifexists").text(f"{out}/quarantine")
+    return typed
+
+
 # ------------------------------------------------------------ reference SQL
 # Plain SQL statements of what the jobs above return, over the tables
 # registered as views under their own names; the tests run them on DuckDB.

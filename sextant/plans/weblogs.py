@@ -60,3 +60,13 @@ SELECT log_file, line_no, host, timestamp,
        TRY_CAST(nullif(size_text, '') AS INTEGER) AS content_size
 FROM p
 """
+
+STATUS_COUNTS_SQL = (
+    "SELECT status, count(*) AS n FROM (" + ACCESS_LOG_PARSE_SQL + ") GROUP BY status"
+)
+
+STATUS_COUNTS_PER_HOUR_SQL = (
+    "SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, "
+    "time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end, status, count(*) AS n "
+    "FROM (" + ACCESS_LOG_PARSE_SQL + ") WHERE event_time IS NOT NULL GROUP BY 1, 2, 3"
+)

@@ -141,3 +141,21 @@ SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS window_start,
        tag, count(*) AS n
 FROM tags GROUP BY 1, 2, 3
 """
+
+# Sliding windows of 300 s every 60 s: a post at time t belongs to the five
+# windows starting at floor(t / 60) * 60 - k * 60 for k = 0..4.  Only windows
+# that end at least 10 minutes before the newest post are certain to be
+# closed by the watermark.
+SLIDING_COUNTS_SQL = _TAGS + """,
+w AS (SELECT tag, CAST(floor(epoch(created_at) / 60) AS BIGINT) * 60 - k * 60 AS ws
+      FROM tags, range(0, 5) r(k)),
+c AS (SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 300) AS window_end, tag,
+             count(*) AS n FROM w GROUP BY ws, tag)
+SELECT * FROM c WHERE window_end <= (SELECT max(created_at) FROM posts) - INTERVAL 10 MINUTE
+"""
+
+TRENDING_TOP10_SQL = "WITH s AS (" + SLIDING_COUNTS_SQL + """),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS INTEGER) AS rank
+      FROM s)
+SELECT window_start, window_end, rank, tag, n FROM r WHERE rank <= 10
+"""
