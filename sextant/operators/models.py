@@ -19,7 +19,9 @@ def fit_elastic_net(
     max_iter: int = 100,
     tol: float = 1e-6,
 ) -> PipelineModel:
-    """Assemble ``features`` and fit a standardised elastic-net regression."""
+    """Assemble ``features`` and fit a standardised elastic-net regression on
+    the rows whose features and label are all present."""
+    train = train.dropna(subset=[*features, label])
     assembler = VectorAssembler(inputCols=features, outputCol="_features")
     lr = LinearRegression(
         featuresCol="_features",

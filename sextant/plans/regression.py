@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sextant.operators.models import coefficients, fit_elastic_net, predict
+from sextant.operators.models import coefficients, fit_elastic_net
 from sextant.operators.splits import keyed_split
 
 SPLIT_SEED = 7
@@ -44,18 +44,20 @@ def regression_coefficients(points: DataFrame) -> DataFrame:
 def linear_regression_predictions(
     points: DataFrame, key: Sequence[str], seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Fit on a random half of the points and predict the other half."""
+    """Fit on a random half of the points and predict the other half as
+    ``intercept + slope * x`` (NULL for a point without x)."""
     sides = keyed_split(points, key, (0.5, 0.5), seed, ("train", "test"), "side")
     model = fit_elastic_net(sides.where(F.col("side") == "train").select("x", "label"), ["x"])
-    test = sides.where(F.col("side") == "test").select("x", "label")
-    return predict(model, test).select("x", "label", "prediction")
+    (slope,), intercept = coefficients(model)
+    test = sides.where(F.col("side") == "test")
+    return test.select("x", "label", (F.lit(intercept) + F.lit(slope) * F.col("x")).alias("prediction"))
 
 
 def closed_form(points: DataFrame, reg: float = 0.3, mixing: float = 0.8) -> DataFrame:
     """The elastic-net solution for one standardised feature, from moments:
     ``w = sign(r) * max(|r| - reg*mixing/sy, 0) / (1 + reg*(1-mixing)/sy) * sy/sx``
     and ``b = mean(label) - w * mean(x)``; used to check the fitted model."""
-    m = points.agg(
+    m = points.dropna(subset=["x", "label"]).agg(
         F.corr("x", "label").alias("r"),
         F.stddev_pop("x").alias("sx"),
         F.stddev_pop("label").alias("sy"),

@@ -22,7 +22,7 @@ from sextant.operators.relational import (
     pair_within_key,
 )
 from sextant.operators.stats import approx_quantiles, group_statistics, pair_correlation
-from sextant.session import job_dir, run_dir
+from sextant.session import database_dir, job_dir, run_dir
 from sextant.sources.catalog import create_database, external_table, overwrite_table
 from sextant.sources.delimited import (
     export_delimited,
@@ -63,8 +63,8 @@ def year_of_trade() -> F.Column:
     return F.substring("trade_date", 1, 4).cast("int")
 
 
-def _database(spark: SparkSession, out_dir: str) -> str:
-    create_database(spark, DATABASE, f"{out_dir.rsplit('/', 1)[0]}/{DATABASE}.db")
+def _database(spark: SparkSession) -> str:
+    create_database(spark, DATABASE, database_dir(spark, DATABASE))
     return DATABASE
 
 
@@ -190,7 +190,7 @@ def stock_yearly_stats(
     export_delimited(filter_equals(q, "series", "EQ"), f"{out}/eq_rows", mode="overwrite")
     stats = yearly_stats(q)
     export_delimited(stats, f"{out}/stats", mode="overwrite")
-    db = _database(spark, out)
+    db = _database(spark)
     saved = overwrite_table(stats, f"{db}.yearly_stats")
     return saved.orderBy(F.col("symbol").asc(), F.col("year").desc())
 
@@ -285,7 +285,7 @@ def sector_correlation_report(
     never recomputes the scan.
     """
     out = out_dir or job_dir(spark, "sector_correlation_report")
-    db = _database(spark, out)
+    db = _database(spark)
     screened = overwrite_table(liquid_days(spark, data_dir, year, min_qty), f"{db}.liquid_days")
     export_delimited(screened.limit(25), f"{out}/preview", mode="overwrite")
     subset = overwrite_table(filter_in(screened, "symbol", symbols), f"{db}.sector_quotes")
@@ -304,7 +304,7 @@ def quotes_catalog_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
     copy) and overwrite managed table ``stocks.quotes_eq`` with its EQ rows.
     Safe to rerun: the managed table is replaced, never appended to."""
     out = out_dir or job_dir(spark, "quotes_catalog_tables")
-    db = _database(spark, out)
+    db = _database(spark)
     raw = external_table(spark, db, "quotes_raw", table_path(data_dir, "quotes"), source="parquet")
     return overwrite_table(filter_equals(raw, "series", "EQ"), f"{db}.quotes_eq")
 

@@ -66,13 +66,25 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def app_dir(spark: SparkSession) -> str:
+    """Folder of this Spark application under the shared folder.  Outputs of
+    one application never touch the files of another."""
+    return f"{shared_dir(spark)}/sextant/{spark.sparkContext.applicationId}"
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder of one job under the shared folder; reruns of the
-    job write to the same place and replace what is there."""
-    return f"{shared_dir(spark)}/sextant-out/{job}"
+    """Output folder of one job within this application; reruns of the job
+    write to the same place and replace what they wrote before."""
+    return f"{app_dir(spark)}/out/{job}"
+
+
+def database_dir(spark: SparkSession, db: str) -> str:
+    """Location for the managed tables of database ``db`` created by this
+    application (an existing database keeps its own location)."""
+    return f"{app_dir(spark)}/warehouse/{db}.db"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A folder under the shared folder that is new for every run, for
     streaming checkpoints and sinks that must start empty."""
-    return f"{shared_dir(spark)}/sextant-runs/{job}-{uuid.uuid4().hex[:12]}"
+    return f"{app_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
