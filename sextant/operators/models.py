@@ -9,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sextant.operators.relational import spread
+
 
 def fit_elastic_net(
     train: DataFrame,
@@ -21,7 +23,7 @@ def fit_elastic_net(
 ) -> PipelineModel:
     """Assemble ``features`` and fit a standardised elastic-net regression on
     the rows whose features and label are all present."""
-    train = train.dropna(subset=[*features, label])
+    train = spread(train.dropna(subset=[*features, label]))
     assembler = VectorAssembler(inputCols=features, outputCol="_features")
     lr = LinearRegression(
         featuresCol="_features",

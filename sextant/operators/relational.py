@@ -18,6 +18,21 @@ PAIR_ROWS_PER_BUCKET = 50_000
 MAX_BROADCAST_KEYS = 100_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (regex parsing, tokenising, model fitting)
+    at least one partition per core.
+
+    An input stored as one large file or row group is read by a single task;
+    such an input is redistributed round-robin.  An input that already has
+    as many splits as the cluster has cores, which is always the case for
+    large tables, is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def filter_equals(df: DataFrame, column: str, value, ignore_case: bool = False) -> DataFrame:
     """Rows whose ``column`` equals ``value``; with ``ignore_case`` both sides
     are lower-cased first (spaces still matter)."""

@@ -19,16 +19,47 @@ def cosine(sxy: Column, sxx: Column, syy: Column) -> Column:
     return F.when(den != 0, sxy / den)
 
 
+def user_item_sums(
+    ratings: DataFrame, user: str, item: str, value: str, suffix: str
+) -> DataFrame:
+    """Per (user, item): rating rows ``c``, their sum ``s`` and sum of squares
+    ``q``, with the item column renamed to ``movie{suffix}``.
+
+    All rating rows of one user and item pair with all rows of another item,
+    so the pair sums factor: sum(x*y) = s1*s2, sum(x*x) = q1*c2,
+    sum(y*y) = q2*c1 and the pair count is c1*c2.  Collapsing repeated and
+    re-rated rows first shrinks the quadratic pairing step.  The rows are
+    hash-partitioned by user into the configured number of shuffle
+    partitions, which the pairing join reuses; the count is fixed because the
+    pairing multiplies the rows, so the input size alone would under-size it.
+    """
+    v = F.col(value).cast("long")
+    parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        ratings.repartition(parts, user)
+        .groupBy(user, item)
+        .agg(
+            F.count(F.lit(1)).alias(f"c{suffix}"),
+            F.sum(v).alias(f"s{suffix}"),
+            F.sum(v * v).alias(f"q{suffix}"),
+        )
+        .withColumnRenamed(item, f"movie{suffix}")
+    )
+
+
 def _scores(pairs: DataFrame, group: list[str]) -> DataFrame:
-    x, y = F.col("x").cast("double"), F.col("y").cast("double")
+    c1, s1, q1 = F.col("c1"), F.col("s1"), F.col("q1")
+    c2, s2, q2 = F.col("c2"), F.col("s2"), F.col("q2")
     return pairs.groupBy(*group).agg(
-        F.sum(x * y).alias("_sxy"),
-        F.sum(x * x).alias("_sxx"),
-        F.sum(y * y).alias("_syy"),
-        F.count(F.lit(1)).alias("num_pairs"),
+        F.sum(s1 * s2).alias("_sxy"),
+        F.sum(q1 * c2).alias("_sxx"),
+        F.sum(q2 * c1).alias("_syy"),
+        F.sum(c1 * c2).alias("num_pairs"),
     ).select(
         *group,
-        cosine(F.col("_sxy"), F.col("_sxx"), F.col("_syy")).alias("score"),
+        cosine(
+            F.col("_sxy").cast("double"), F.col("_sxx").cast("double"), F.col("_syy").cast("double")
+        ).alias("score"),
         "num_pairs",
     )
 
@@ -41,11 +72,18 @@ def item_similarity(
 
     Pairs are formed per user with the skew-safe self-join (a prolific user is
     split over several tasks) and reduced by a partial-then-final aggregate,
-    so only one row per item pair and task crosses the second shuffle.
+    so only one row per item pair and task crosses the second shuffle.  The
+    sums are exact integers.
     """
-    a = ratings.select(user, F.col(item).alias("movie1"), F.col(value).alias("x"))
-    b = ratings.select(user, F.col(item).alias("movie2"), F.col(value).alias("y"))
-    pairs = pair_within_key(a, b, [user], F.col("movie1") < F.col("movie2"))
+    sums = user_item_sums(ratings, user, item, value, "1")
+    other = sums.select(
+        user,
+        F.col("movie1").alias("movie2"),
+        F.col("c1").alias("c2"),
+        F.col("s1").alias("s2"),
+        F.col("q1").alias("q2"),
+    )
+    pairs = pair_within_key(sums, other, [user], F.col("movie1") < F.col("movie2"))
     return _scores(pairs, ["movie1", "movie2"])
 
 
@@ -58,12 +96,17 @@ def neighbours_of(
 ) -> DataFrame:
     """(neighbour, score, num_pairs) of one item against every other item.
 
-    Only the target's ratings are paired with the rest, so the work is linear
+    Only the target's raters are paired with the rest, so the work is linear
     in the number of ratings instead of quadratic in a user's ratings.
     """
-    mine = ratings.where(F.col(item) == F.lit(target)).select(user, F.col(value).alias("x"))
-    rest = ratings.where(F.col(item) != F.lit(target)).select(
-        user, F.col(item).alias("neighbour"), F.col(value).alias("y")
+    sums = user_item_sums(ratings, user, item, value, "1")
+    mine = sums.where(F.col("movie1") == F.lit(target)).drop("movie1")
+    rest = sums.where(F.col("movie1") != F.lit(target)).select(
+        user,
+        F.col("movie1").alias("neighbour"),
+        F.col("c1").alias("c2"),
+        F.col("s1").alias("s2"),
+        F.col("q1").alias("q2"),
     )
     pairs = mine.join(rest, on=user, how="inner")
     return _scores(pairs, ["neighbour"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.functions.text import NON_WORD, hashtags, split_tokens
+from sextant.operators.relational import spread
 from sextant.sources.tables import read_table
 
 
@@ -22,14 +23,14 @@ def word_counts(texts: DataFrame, tokens) -> DataFrame:
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document split at line feeds and single spaces, case
     and punctuation kept, empty tokens dropped."""
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = spread(read_table(spark, data_dir, "documents").select("text"))
     return word_counts(docs, split_tokens(F.col("text"), "[ \n]"))
 
 
 def word_count_normalized_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased words split at runs of characters other than ASCII
     letters, digits and underscore; least frequent first."""
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = spread(read_table(spark, data_dir, "documents").select("text"))
     tokens = F.transform(split_tokens(F.col("text"), NON_WORD), lambda t: F.lower(t))
     return word_counts(docs, tokens).orderBy(F.col("n").asc(), F.col("word").asc())
 
@@ -41,7 +42,7 @@ def tag_occurrences(posts: DataFrame) -> DataFrame:
 
 def hashtag_counts_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each hashtag over all posts, most frequent first."""
-    posts = read_table(spark, data_dir, "posts").select("text")
+    posts = spread(read_table(spark, data_dir, "posts").select("text"))
     counts = tag_occurrences(posts).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.col("n").desc(), F.col("tag").asc())
 

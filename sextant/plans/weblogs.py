@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.functions.text import log_fields
+from sextant.operators.relational import spread
 from sextant.sources.tables import read_table
 
 
@@ -18,7 +19,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every access-log line with host, time, request parts, status and size."""
-    return parse_access_log(read_table(spark, data_dir, "access_log"))
+    return parse_access_log(spread(read_table(spark, data_dir, "access_log")))
 
 
 def hour_start(ts: str) -> F.Column:
