@@ -296,6 +296,21 @@ def sector_correlation_report(
     )
 
 
+def sector_correlation_by_average_volume(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2017,
+    min_avg_qty: int = 300_000,
+    symbols: Sequence[str] = SECTOR_SYMBOLS,
+) -> DataFrame:
+    """Question 3 with the screen as the task states it: keep the year's rows
+    of symbols whose mean daily traded quantity reaches ``min_avg_qty``, then
+    correlate closes of every pair of listed symbols over shared dates
+    (rounded to 8 places)."""
+    rows = filter_in(liquid_symbols(spark, data_dir, year, min_avg_qty), "symbol", symbols)
+    return correlation_report(pairs_by_date(rows), scale=8)
+
+
 # ------------------------------------------------------- files and catalog
 
 
@@ -430,3 +445,18 @@ ORDER BY corr DESC NULLS LAST, symbol1, symbol2
 QUOTES_EQ_SQL = "SELECT * FROM quotes WHERE series = 'EQ'"
 
 QUOTES_ALL_SQL = "SELECT * FROM quotes"
+
+SECTOR_CORRELATION_BY_AVERAGE_VOLUME_SQL = """
+WITH y AS (SELECT * FROM quotes WHERE substr(trade_date, 1, 4) = '2017'),
+daily AS (SELECT symbol, trade_date, sum(tottrdqty) AS qty FROM y GROUP BY symbol, trade_date),
+ok AS (SELECT symbol FROM daily GROUP BY symbol HAVING avg(qty) >= 300000),
+s AS (SELECT * FROM y WHERE symbol IN (SELECT symbol FROM ok)
+        AND symbol IN ('QUANTEX', 'NIMBUSIT', 'ORBITSYS', 'CODEVA', 'DATAFLUX',
+                       'TEKNOVA', 'MINDARC', 'SOFTLAB', 'INFRAWAVE', 'CYBERLN')),
+p AS (SELECT a.symbol AS symbol1, b.symbol AS symbol2, a.close AS x, b.close AS y
+      FROM s a JOIN s b ON a.trade_date = b.trade_date AND a.symbol > b.symbol)
+SELECT symbol1, symbol2, count(*) AS n,
+       round(covar_pop(x, y) / nullif(stddev_pop(x) * stddev_pop(y), 0), 8) AS corr
+FROM p GROUP BY symbol1, symbol2
+ORDER BY corr DESC NULLS LAST, symbol1, symbol2
+"""
