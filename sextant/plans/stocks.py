@@ -153,10 +153,15 @@ def stock_symbol_extract(
 
     Writes the rows as headerless comma-separated text (``rows``), the
     symbol/open/high/low/close projection (``ohlc``) and the row count
-    (``count``), replacing earlier outputs, and returns the rows.
+    (``count``), replacing earlier outputs, and returns the rows.  The quote
+    table is scanned once: the selected rows are saved as Parquet
+    (``selected``) and the three outputs are derived from that copy.
     """
     out = out_dir or job_dir(spark, "stock_symbol_extract")
-    rows = filter_equals(quotes(spark, data_dir), "symbol", symbol)
+    filter_equals(quotes(spark, data_dir), "symbol", symbol).write.mode("overwrite").parquet(
+        f"{out}/selected"
+    )
+    rows = spark.read.schema(QUOTES).parquet(f"{out}/selected")
     export_delimited(rows, f"{out}/rows", mode="overwrite")
     export_delimited(rows.select("symbol", "open", "high", "low", "close"), f"{out}/ohlc", mode="overwrite")
     count_rows(rows).write.mode("overwrite").option("header", True).csv(f"{out}/count")
@@ -183,16 +188,17 @@ def stock_yearly_stats(
 
     Saves the EQ rows and the statistics as delimited text and registers the
     statistics as catalog table ``stocks.yearly_stats``; returns the table in
-    report order.
+    report order.  The statistics are computed once, into the table, and
+    the text copy is written from the table.
     """
     out = out_dir or job_dir(spark, "stock_yearly_stats")
     q = quotes(spark, data_dir)
     export_delimited(filter_equals(q, "series", "EQ"), f"{out}/eq_rows", mode="overwrite")
-    stats = yearly_stats(q)
-    export_delimited(stats, f"{out}/stats", mode="overwrite")
     db = _database(spark)
-    saved = overwrite_table(stats, f"{db}.yearly_stats")
-    return saved.orderBy(F.col("symbol").asc(), F.col("year").desc())
+    saved = overwrite_table(yearly_stats(q), f"{db}.yearly_stats")
+    ordered = saved.orderBy(F.col("symbol").asc(), F.col("year").desc())
+    export_delimited(ordered, f"{out}/stats", mode="overwrite")
+    return ordered
 
 
 def yearly_stats_sample_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
