@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # Runs of characters that are not ASCII letters, digits or underscore.
 NON_WORD = r"[^A-Za-z0-9_]+"
+# Runs of ASCII letters, digits and underscore: the non-empty pieces left
+# when text is split at NON_WORD.
+WORD_RUN = r"[A-Za-z0-9_]+"
 
 # Common log format fields, each extracted on its own so that a damaged line
 # still yields whatever parts it has.

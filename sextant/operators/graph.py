@@ -92,7 +92,8 @@ def bfs(
         if size == 0:
             break
         levels.append(reached)
-        visited = _frontier(visited.unionByName(reached.select("vertex")))
+        # a union of checkpointed levels: its plan grows by one scan per level
+        visited = visited.unionByName(reached.select("vertex"))
         if hit:
             found, previous = level, frontier
         frontier = reached

@@ -22,7 +22,13 @@ def fit_elastic_net(
     tol: float = 1e-6,
 ) -> PipelineModel:
     """Assemble ``features`` and fit a standardised elastic-net regression on
-    the rows whose features and label are all present."""
+    the rows whose features and label are all present.
+
+    The normal-equation solver reads the data once to form the small Gram
+    matrix and then optimises on the driver (with OWL-QN for the L1 part),
+    instead of one pass over the data per iteration; it suits models with a
+    few thousand features at most.
+    """
     train = spread(train.dropna(subset=[*features, label]))
     assembler = VectorAssembler(inputCols=features, outputCol="_features")
     lr = LinearRegression(
@@ -34,6 +40,7 @@ def fit_elastic_net(
         maxIter=max_iter,
         tol=tol,
         standardization=True,
+        solver="normal",
     )
     return Pipeline(stages=[assembler, lr]).fit(train)
 

@@ -1,49 +1,74 @@
-"""Text jobs over documents and posts: word counts and hashtag counts."""
+"""Text jobs over documents and posts: word counts and hashtag counts.
+
+Tokens are produced by one generator per row and filtered by plain column
+predicates, so tokenising, filtering and the partial count all run inside
+one code-generated stage before the shuffle.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.functions.text import NON_WORD, hashtags, split_tokens
+from sextant.functions.text import WORD_RUN
 from sextant.operators.relational import spread
 from sextant.sources.tables import read_table
 
 
-def word_counts(texts: DataFrame, tokens) -> DataFrame:
-    """(word, n) over the token arrays produced by ``tokens`` from column
-    ``text``; the explode and the partial count run in the same stage."""
+def count_words(words: DataFrame) -> DataFrame:
+    """(word, n) over a one-column DataFrame of words."""
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def space_words(texts: DataFrame, text: str = "text") -> DataFrame:
+    """Tokens cut at line feeds and single spaces, empty ones dropped; case,
+    tabs and punctuation stay inside tokens."""
     return (
-        texts.select(F.explode(tokens).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
+        texts.select(F.explode(F.split(F.col(text), "[ \n]")).alias("word"))
+        .where(F.col("word") != "")
     )
 
 
+def normalized_words(texts: DataFrame, text: str = "text") -> DataFrame:
+    """Lower-cased runs of ASCII letters, digits and underscore; every other
+    character, accented letters included, separates words."""
+    runs = F.regexp_extract_all(F.col(text), F.lit(WORD_RUN), 0)
+    return texts.select(F.explode(runs).alias("_w")).select(F.lower("_w").alias("word"))
+
+
+def tag_rows(posts: DataFrame, keep: Sequence[str] = (), text: str = "text") -> DataFrame:
+    """One row per hashtag occurrence (column ``tag``) with the ``keep``
+    columns: tokens split at single spaces that start with '#', kept exactly
+    (case, trailing punctuation, accents)."""
+    return (
+        posts.select(*keep, F.explode(F.split(F.col(text), " ")).alias("tag"))
+        .where(F.col("tag").startswith("#"))
+    )
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents").select("text"))
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document split at line feeds and single spaces, case
     and punctuation kept, empty tokens dropped."""
-    docs = spread(read_table(spark, data_dir, "documents").select("text"))
-    return word_counts(docs, split_tokens(F.col("text"), "[ \n]"))
+    return count_words(space_words(documents(spark, data_dir)))
 
 
 def word_count_normalized_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased words split at runs of characters other than ASCII
     letters, digits and underscore; least frequent first."""
-    docs = spread(read_table(spark, data_dir, "documents").select("text"))
-    tokens = F.transform(split_tokens(F.col("text"), NON_WORD), lambda t: F.lower(t))
-    return word_counts(docs, tokens).orderBy(F.col("n").asc(), F.col("word").asc())
-
-
-def tag_occurrences(posts: DataFrame) -> DataFrame:
-    """One row per hashtag occurrence, with the post's other columns."""
-    return posts.withColumn("tag", F.explode(hashtags(F.col("text"))))
+    counts = count_words(normalized_words(documents(spark, data_dir)))
+    return counts.orderBy(F.col("n").asc(), F.col("word").asc())
 
 
 def hashtag_counts_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each hashtag over all posts, most frequent first."""
     posts = spread(read_table(spark, data_dir, "posts").select("text"))
-    counts = tag_occurrences(posts).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    counts = tag_rows(posts).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.col("n").desc(), F.col("tag").asc())
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.functions.text import hashtags
 from sextant.operators.relational import top_k_per_group
+from sextant.plans.text import tag_rows
 from sextant.session import run_dir
 from sextant.sources.schemas import POSTS
 from sextant.streaming.runner import (
@@ -33,7 +33,7 @@ def post_stream(spark: SparkSession, folder: str, glob: str | None = "posts.parq
 
 def tag_events(posts: DataFrame) -> DataFrame:
     """(created_at, tag) for every hashtag occurrence."""
-    return posts.select("created_at", F.explode(hashtags(F.col("text"))).alias("tag"))
+    return tag_rows(posts, keep=["created_at"])
 
 
 def windowed_tag_counts(

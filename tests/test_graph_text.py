@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sextant.functions.text import NON_WORD, hashtags, split_tokens
 from sextant.operators.graph import adjacency_to_edges, bfs, directions_to, total_degrees
-from sextant.plans.text import word_counts
+from sextant.plans.text import count_words, normalized_words, space_words, tag_rows
 from sextant.plans.weblogs import parse_access_log
 
 
@@ -54,21 +54,25 @@ def test_hop_distances_law(spark):
 
 
 def test_word_tokens(spark):
-    df = spark.createDataFrame([("Red  red, RED.",), ("Red\nred\tx",)], "text string")
-    plain = {r["word"]: r["n"] for r in word_counts(df, split_tokens(F.col("text"), "[ \n]")).collect()}
+    df = spark.createDataFrame([("Red  red, RED.",), ("Red\nred\tx",), ("",)], "text string")
+    plain = {r["word"]: r["n"] for r in count_words(space_words(df)).collect()}
     assert plain == {"Red": 2, "red,": 1, "RED.": 1, "red\tx": 1}
-    lowered = F.transform(split_tokens(F.col("text"), NON_WORD), lambda t: F.lower(t))
-    norm = {r["word"]: r["n"] for r in word_counts(df, lowered).collect()}
+    norm = {r["word"]: r["n"] for r in count_words(normalized_words(df)).collect()}
     assert norm == {"red": 5, "x": 1}
-    accented = spark.createDataFrame([("café Zoë",)], "text string")
-    norm = {r["word"] for r in word_counts(accented, split_tokens(F.col("text"), NON_WORD)).collect()}
-    assert norm == {"caf", "Zo"}
+    accented = spark.createDataFrame([("café Zoë İx",)], "text string")
+    norm = {r["word"] for r in normalized_words(accented).collect()}
+    assert norm == {"caf", "zo", "x"}
+    # the extracted runs are exactly the non-empty pieces of a split
+    split = accented.select(F.explode(split_tokens(F.col("text"), NON_WORD)).alias("w"))
+    assert {r["w"].lower() for r in split.collect()} == norm
 
 
 def test_hashtags_keep_case_and_punctuation(spark):
     df = spark.createDataFrame([("#a #A #a, #a",), ("x\t#b  #Ünï!",)], "text string")
     tags = sorted(t for r in df.select(hashtags(F.col("text")).alias("t")).collect() for t in r["t"])
     assert tags == ["#A", "#a", "#a", "#a,", "#Ünï!"]
+    rows = sorted(r["tag"] for r in tag_rows(df).collect())
+    assert rows == tags
 
 
 def test_access_log_fields(spark):
