@@ -16,7 +16,7 @@ WORD_RUN = r"[A-Za-z0-9_]+"
 HOST = r"^(\S+)\s"
 TIMESTAMP = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"
 TIMESTAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-REQUEST = r"\"(\S+) (\S+)(?: (\S+))?\""
+REQUEST = r"\"([^\"\s]+) ([^\"\s]+)(?: ([^\"\s]+))?\""
 STATUS = r"(?<=\s)(\d{3})(?=\s)"
 CONTENT_SIZE = r"\s(\d+)$"
 

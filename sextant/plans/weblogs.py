@@ -48,9 +48,9 @@ WITH p AS (
   SELECT log_file, line_no, line,
          regexp_extract(line, '^(\S+)\s', 1) AS host,
          regexp_extract(line, '\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]', 1) AS timestamp,
-         regexp_extract(line, '"(\S+) (\S+)(?: (\S+))?"', 1) AS method,
-         regexp_extract(line, '"(\S+) (\S+)(?: (\S+))?"', 2) AS endpoint,
-         regexp_extract(line, '"(\S+) (\S+)(?: (\S+))?"', 3) AS protocol,
+         regexp_extract(line, '"([^"\s]+) ([^"\s]+)(?: ([^"\s]+))?"', 1) AS method,
+         regexp_extract(line, '"([^"\s]+) ([^"\s]+)(?: ([^"\s]+))?"', 2) AS endpoint,
+         regexp_extract(line, '"([^"\s]+) ([^"\s]+)(?: ([^"\s]+))?"', 3) AS protocol,
          regexp_extract(line, '\s(\d{3})\s', 1) AS status_text,
          regexp_extract(line, '\s(\d+)$', 1) AS size_text
   FROM access_log)

@@ -84,6 +84,7 @@ def test_access_log_fields(spark):
         ("f", 4, "\x16\x03\x01 garbage 25305"),
         ("f", 5, ""),
         ("f", 6, "198.51.100.252 - lucorix ["),
+        ("f", 7, 'h1 - - [01/Mar/2024:00:00:00 +0000] "-" 200 5 "http://ref.example/" "agent/1.0"'),
     ]
     df = spark.createDataFrame(lines, "log_file string, line_no long, line string")
     got = {r["line_no"]: r for r in parse_access_log(df).collect()}
@@ -102,3 +103,5 @@ def test_access_log_fields(spark):
     assert (e["host"], e["timestamp"], e["event_time"], e["status"]) == ("", "", None, None)
     f = got[6]
     assert f["host"] == "198.51.100.252" and f["timestamp"] == "" and f["content_size"] is None
+    g = got[7]
+    assert (g["method"], g["endpoint"], g["protocol"], g["status"]) == ("", "", "", 200)
