@@ -135,6 +135,30 @@ def top_k_per_group(
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
 
 
+def sql_over_views(spark, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run ``sql`` after registering each keyword argument as a temporary
+    view of that name; the statement is planned like any DataFrame query."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def mark_matches(
+    df: DataFrame,
+    other: DataFrame,
+    key: str,
+    eligible: Column,
+    flag: str = "matched",
+) -> DataFrame:
+    """Every row of ``df`` with ``flag`` true when its ``key`` occurs in
+    ``other`` and the row satisfies ``eligible``; other rows are kept with
+    ``flag`` false.  ``other`` is reduced to its distinct keys first, so the
+    left outer join never multiplies rows."""
+    keys = other.select(F.col(key).alias("_match_key")).distinct()
+    joined = df.join(keys, on=(F.col(key) == F.col("_match_key")) & eligible, how="left")
+    return joined.withColumn(flag, F.col("_match_key").isNotNull()).drop("_match_key")
+
+
 def attach_names(
     df: DataFrame, lookup: DataFrame, key: str, how: str = "left"
 ) -> DataFrame:

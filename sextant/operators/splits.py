@@ -21,6 +21,7 @@ def holdout_per_user(
     stop: int = 10,
     salts: int = 16,
     label: str = "split",
+    max_test: int = 0,
 ) -> DataFrame:
     """Label each user's rows ``start``..``stop`` (1-based, in ``order``) as
     'test' and the rest as 'base'.
@@ -29,7 +30,9 @@ def holdout_per_user(
     rows.  A user's rows are first dealt into ``salts`` groups by a hash of the
     row and ranked inside each group, so a user with a third of all rows is
     sorted by many tasks; only each group's first ``stop`` rows are ranked
-    again per user to find the global positions.
+    again per user to find the global positions.  A positive ``max_test``
+    keeps only the first ``max_test`` test rows overall, in (``user``,
+    ``order``) order; the others become 'base'.
     """
     cols = df.columns
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts)))
@@ -40,8 +43,10 @@ def holdout_per_user(
         ranked.where(F.col("_local") <= stop)
         .withColumn("_rank", F.row_number().over(overall))
         .where(F.col("_rank").between(start, stop))
-        .select(user, "_salt", "_local", F.lit("test").alias(label))
     )
+    if max_test > 0:
+        picked = picked.orderBy(F.col(user), *order, F.col("_salt"), F.col("_local")).limit(max_test)
+    picked = picked.select(user, "_salt", "_local", F.lit("test").alias(label))
     return ranked.join(picked, on=[user, "_salt", "_local"], how="left").select(
         *cols, F.coalesce(F.col(label), F.lit("base")).alias(label)
     )

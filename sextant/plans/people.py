@@ -6,7 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.operators.relational import filter_range, mean_by_key, value_counts
+from sextant.operators.relational import (
+    filter_range,
+    mean_by_key,
+    sql_over_views,
+    value_counts,
+)
 from sextant.sources.delimited import read_inferred
 from sextant.sources.tables import read_table
 
@@ -38,8 +43,7 @@ TEENAGERS_SQL = "SELECT id, name, age, friends FROM people WHERE age >= 13 AND a
 def teen_people_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teenagers (13 to 19 inclusive) selected by SQL over the temporary view
     ``people``."""
-    people(spark, data_dir).createOrReplaceTempView("people")
-    return spark.sql(TEENAGERS_SQL)
+    return sql_over_views(spark, TEENAGERS_SQL, people=people(spark, data_dir))
 
 
 def people_under_21(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,10 @@ from sextant.operators.relational import (
     filter_equals,
     filter_in,
     filter_range,
+    mark_matches,
     mean_by_key,
     pair_within_key,
+    sql_over_views,
 )
 from sextant.operators.similarity import item_similarity, neighbours_of
 from sextant.operators.splits import holdout_per_user, keyed_split, kfold_split
@@ -156,6 +158,26 @@ def test_holdout_law(spark):
     assert tested == set(range(2, 12))
 
 
+def test_holdout_global_cap(spark):
+    rows = [(u, m, 3, 100 * u + m) for u in (1, 2, 3) for m in range(4)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
+    order = [F.col("rated_at"), F.col("movie_id"), F.col("rating")]
+    got = holdout_per_user(df, "user_id", order, 1, 3, max_test=5)
+    tested = sorted((r["user_id"], r["movie_id"]) for r in got.where("split = 'test'").collect())
+    assert tested == [(1, 0), (1, 1), (1, 2), (2, 0), (2, 1)]
+    assert got.count() == len(rows)
+
+
+def test_sql_over_views_and_mark_matches(spark):
+    people = spark.createDataFrame([(1, 12), (2, 13), (3, 19), (4, 20), (5, None)], "id long, age int")
+    teens = sql_over_views(spark, "SELECT id FROM p WHERE age BETWEEN 13 AND 19", p=people)
+    assert sorted(r["id"] for r in teens.collect()) == [2, 3]
+    other = spark.createDataFrame([(2,), (2,), (4,), (9,)], "id long")
+    marked = mark_matches(people, other, "id", F.col("age") < 20)
+    got = sorted((r["id"], r["matched"]) for r in marked.collect())
+    assert got == [(1, False), (2, True), (3, False), (4, False), (5, False)]
+
+
 def test_kfold_sizes(spark):
     df = spark.range(11).select(F.col("id").alias("t"))
     got = kfold_split(df, [F.col("t")], 5)
