@@ -168,3 +168,18 @@ def test_sliding_counts_with_late_posts_and_restart(spark, scratch_dir):
     assert all(start + dt.timedelta(minutes=5) <= t0 + dt.timedelta(minutes=21) for start, _ in got)
     again = {(r["window_start"], r["tag"]): r["n"] for r in run().collect()}
     assert again == got
+
+
+def test_pane_counts_equal_direct_sliding_counts(spark, sf_mid, scratch_dir):
+    def run(pane_ratio, name):
+        posts = file_stream(spark, sf_mid, POSTS, glob="posts.parquet")
+        counts = windowed_tag_counts(
+            tag_events(posts), "300 seconds", "20 seconds", "10 minutes", pane_ratio=pane_ratio
+        )
+        out = os.path.join(scratch_dir, name)
+        append_to_files(counts, out + "/rows", out + "/cp")
+        return sorted(map(tuple, spark.read.parquet(out + "/rows").collect()))
+
+    panes = run(10, "panes")
+    direct = run(1000, "direct")
+    assert panes and panes == direct
