@@ -87,7 +87,7 @@ def load_hero_names(spark: SparkSession, path: str) -> DataFrame:
     return read_quoted(spark, path, HERO_NAMES, sep=" ").where(F.col("name").isNotNull())
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 _EDGES = """
 WITH RECURSIVE toks AS (

@@ -159,7 +159,7 @@ def load_movie_titles(spark: SparkSession, path: str, encoding: str = "ISO-8859-
     return read_lookup(spark, path, "movie_id", "title", sep="|", encoding=encoding)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 RATINGS_HISTOGRAM_SQL = "SELECT rating, count(*) AS n FROM ratings GROUP BY rating ORDER BY rating"
 

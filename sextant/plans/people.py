@@ -70,7 +70,7 @@ def load_people_csv(spark: SparkSession, path: str) -> DataFrame:
     return loaded.select(F.col("id").cast("bigint").alias("id"), "name", "age", "friends")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 FRIENDS_BY_AGE_SQL = """
 SELECT age, round(sum(friends) * 1.0 / count(friends), 2) AS avg_friends

@@ -360,7 +360,7 @@ def load_quotes_csv(spark: SparkSession, path: str, out_dir: str | None = None)
     return typed
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 # Plain SQL statements of what the jobs above return, over the tables
 # registered as views under their own names; the tests run them on DuckDB.
 

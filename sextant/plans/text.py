@@ -72,7 +72,7 @@ def hashtag_counts_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("tag").asc())
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 WORD_COUNT_SQL = """
 SELECT w AS word, count(*) AS n

@@ -36,7 +36,7 @@ def max_temperature_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_extremes(read_table(spark, data_dir, "weather_obs"), "TMAX", False)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 MIN_TEMPERATURE_SQL = """
 SELECT station_id, round(min(value) * 0.1 * 9 / 5 + 32, 2) AS temperature_f

@@ -39,7 +39,7 @@ def approx_distinct_hosts_per_hour(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 # DuckDB's regular expressions have no look-behind, so the status pattern
 # captures the white space around the number instead.
 

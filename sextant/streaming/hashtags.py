@@ -153,7 +153,7 @@ def hashtag_counts_tumbling(
     return read_latest(spark, f"{run}/updates", ["window_start", "window_end", "tag"], ["n"])
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 _TAGS = """
 WITH t AS (SELECT created_at, unnest(string_split(text, ' ')) AS tag FROM posts),
