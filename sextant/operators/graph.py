@@ -13,7 +13,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sextant.functions.text import split_tokens
 from sextant.session import shared_dir
 
 
@@ -24,10 +23,12 @@ def adjacency_to_edges(lines: DataFrame, line: str = "line") -> DataFrame:
     vertex and each further token one directed edge.  Repeats and self loops
     are kept; a line with a single token gives nothing.
     """
-    tokens = split_tokens(F.col(line), " ")
+    # trimming and splitting at runs of spaces leaves no empty tokens, so
+    # the neighbours are simply every token after the first
+    tokens = F.split(F.trim(F.col(line)), " +")
     return lines.select(
         F.get(tokens, 0).try_cast("bigint").alias("src"),
-        F.explode(F.filter(tokens, lambda t, i: i > 0)).alias("_dst"),
+        F.explode(F.slice(tokens, F.lit(2), F.size(tokens) - 1)).alias("_dst"),
     ).select("src", F.col("_dst").try_cast("bigint").alias("dst"))
 
 
