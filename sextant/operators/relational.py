@@ -169,9 +169,12 @@ def attach_names(
     return df.join(lookup, on=key, how=how)
 
 
-def _bucket_counts(df: DataFrame, key: Sequence[str], rows_per_bucket: int) -> DataFrame | None:
-    """Keys with more than ``rows_per_bucket`` rows and their bucket count, or
-    None when there are none."""
+def hot_key_buckets(df: DataFrame, key: Sequence[str], rows_per_bucket: int) -> DataFrame | None:
+    """Keys with more than ``rows_per_bucket`` rows with their bucket count
+    ``_buckets`` (rows / rows_per_bucket, rounded up), or None when no key is
+    that large.  The count per key is a partial aggregate; the hot keys are
+    counted first and broadcast only when there are at most
+    ``MAX_BROADCAST_KEYS`` of them."""
     hot = (
         df.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_rows"))
@@ -201,7 +204,7 @@ def pair_within_key(
     carry the key columns under the same names and no other shared names.
     """
     key = list(key)
-    hot = _bucket_counts(left, key, rows_per_bucket)
+    hot = hot_key_buckets(left, key, rows_per_bucket)
     if hot is None:
         return _plain_pairs(left, right, key, condition)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])

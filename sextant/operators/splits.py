@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sextant.operators.relational import hot_key_buckets
 from sextant.session import shared_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -19,25 +20,39 @@ def holdout_per_user(
     order: Sequence[Column],
     start: int = 1,
     stop: int = 10,
-    salts: int = 16,
     label: str = "split",
     max_test: int = 0,
+    rows_per_salt: int = 1_000_000,
 ) -> DataFrame:
     """Label each user's rows ``start``..``stop`` (1-based, in ``order``) as
     'test' and the rest as 'base'.
 
     ``order`` together with ``user`` must order rows totally up to identical
-    rows.  A user's rows are first dealt into ``salts`` groups by a hash of the
-    row and ranked inside each group, so a user with a third of all rows is
-    sorted by many tasks; only each group's first ``stop`` rows are ranked
-    again per user to find the global positions.  A positive ``max_test``
-    keeps only the first ``max_test`` test rows overall, in (``user``,
-    ``order``) order; the others become 'base'.
+    rows.  A user with more than ``rows_per_salt`` rows is dealt into that
+    many-row salt groups by a hash of the row, and every group is ranked by
+    its own task, so a user holding a third of all rows is sorted by many
+    tasks; only each group's first ``stop`` rows are ranked again per user to
+    find the global positions.  A positive ``max_test`` keeps only the first
+    ``max_test`` test rows overall, in (``user``, ``order``) order; the others
+    become 'base'.
     """
     cols = df.columns
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts)))
+    hot = hot_key_buckets(df, [user], rows_per_salt)
+    row_hash = F.xxhash64(*[F.col(c) for c in cols])
+    if hot is None:
+        salted = df.withColumn("_salt", F.lit(0).cast("long"))
+    else:
+        salted = (
+            df.join(hot, on=user, how="left")
+            .withColumn("_salt", F.pmod(row_hash, F.coalesce(F.col("_buckets"), F.lit(1))))
+            .drop("_buckets")
+        )
     local = Window.partitionBy(user, "_salt").orderBy(*order)
     ranked = salted.withColumn("_local", F.row_number().over(local))
+    if hot is None and max_test <= 0:
+        # every user is one salt group, so the local rank is the user's rank
+        in_test = F.col("_local").between(start, stop)
+        return ranked.select(*cols, F.when(in_test, "test").otherwise("base").alias(label))
     overall = Window.partitionBy(user).orderBy(*order, F.col("_salt"), F.col("_local"))
     picked = (
         ranked.where(F.col("_local") <= stop)

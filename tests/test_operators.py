@@ -158,6 +158,24 @@ def test_holdout_law(spark):
     assert tested == set(range(2, 12))
 
 
+def test_holdout_salted_path_equals_plain_path(spark):
+    rng = random.Random(8)
+    # made-up ratings: user 1 is hot, with repeated rows and equal timestamps
+    rows = [(1, rng.randint(1, 30), rng.randint(1, 5), rng.randint(0, 40)) for _ in range(200)]
+    rows += [(u, rng.randint(1, 30), 3, rng.randint(0, 40)) for u in range(2, 8) for _ in range(6)]
+    rows += rows[:15]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
+    order = [F.col("rated_at"), F.col("movie_id"), F.col("rating")]
+    plain = holdout_per_user(df, "user_id", order, 1, 10)
+    salted = holdout_per_user(df, "user_id", order, 1, 10, rows_per_salt=7)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
+    want = []
+    for u in sorted({r[0] for r in rows}):
+        mine = sorted((r for r in rows if r[0] == u), key=lambda r: (r[3], r[1], r[2]))
+        want += [r + ("test" if i < 10 else "base",) for i, r in enumerate(mine)]
+    assert sorted(map(tuple, plain.collect())) == sorted(want)
+
+
 def test_holdout_global_cap(spark):
     rows = [(u, m, 3, 100 * u + m) for u in (1, 2, 3) for m in range(4)]
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
