@@ -173,12 +173,15 @@ def stock_symbol_extract(
 
 def yearly_stats(df: DataFrame, series: str = "EQ", ddof: int = 0) -> DataFrame:
     """Per symbol and year of the ``series`` rows: min, max, mean and
-    deviation of the close, ordered by symbol, then year descending."""
+    deviation of the close (unordered; see :func:`report_order`)."""
     eq = filter_equals(df, "series", series).withColumn("year", year_of_trade())
     stats = group_statistics(eq, ["symbol", "year"], "close", ddof=ddof)
-    return stats.select("symbol", "year", "min", "max", "mean", "std").orderBy(
-        F.col("symbol").asc(), F.col("year").desc()
-    )
+    return stats.select("symbol", "year", "min", "max", "mean", "std")
+
+
+def report_order() -> list:
+    """Report order of the yearly statistics: symbol, then year descending."""
+    return [F.col("symbol").asc(), F.col("year").desc()]
 
 
 def stock_yearly_stats(
@@ -196,14 +199,14 @@ def stock_yearly_stats(
     export_delimited(filter_equals(q, "series", "EQ"), f"{out}/eq_rows", mode="overwrite")
     db = _database(spark)
     saved = overwrite_table(yearly_stats(q), f"{db}.yearly_stats")
-    ordered = saved.orderBy(F.col("symbol").asc(), F.col("year").desc())
+    ordered = saved.orderBy(*report_order())
     export_delimited(ordered, f"{out}/stats", mode="overwrite")
     return ordered
 
 
 def yearly_stats_sample_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2 with the sample standard deviation (NULL for one row)."""
-    return yearly_stats(quotes(spark, data_dir), ddof=1)
+    return yearly_stats(quotes(spark, data_dir), ddof=1).orderBy(*report_order())
 
 
 def yearly_stats_report_file(
@@ -216,7 +219,7 @@ def yearly_stats_report_file(
     stats = yearly_stats(quotes(spark, data_dir)).select(
         "symbol", "min", "max", "mean", "std", "year"
     )
-    export_report(stats, out, order_by=[F.col("symbol").asc(), F.col("year").desc()])
+    export_report(stats, out, order_by=report_order())
     schema = "symbol string, min double, max double, mean double, std double, year int"
     return spark.read.schema(schema).option("header", True).csv(out)
 
