@@ -18,17 +18,21 @@ from sextant.sources.schemas import POSTS
 from sextant.streaming.runner import (
     append_to_files,
     batch_writer,
-    file_stream,
     for_each_batch,
     read_latest,
+    table_stream,
 )
 
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, tag string, n bigint"
 RANK_SCHEMA = "window_start timestamp, window_end timestamp, rank int, tag string, n bigint"
 
 
-def post_stream(spark: SparkSession, folder: str, glob: str | None = "posts.parquet") -> DataFrame:
-    return file_stream(spark, folder, POSTS, glob=glob)
+def post_stream(
+    spark: SparkSession, data_dir: str, source: str | None = None, glob: str | None = None
+) -> DataFrame:
+    """The posts table of ``data_dir`` as a stream, or the post files
+    arriving in ``source``."""
+    return table_stream(spark, data_dir, "posts", POSTS, source=source, glob=glob)
 
 
 def tag_events(posts: DataFrame) -> DataFrame:
@@ -88,7 +92,8 @@ def popular_hashtags_sliding(
     slide: str = "60 seconds",
     lateness: str = "10 minutes",
     out_dir: str | None = None,
-    glob: str | None = "posts.parquet",
+    source: str | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Hashtag counts in 300-second windows sliding every 60 seconds.
 
@@ -98,7 +103,7 @@ def popular_hashtags_sliding(
     call resumes after a stop.
     """
     run = out_dir or run_dir(spark, "popular_hashtags_sliding")
-    counts = windowed_tag_counts(tag_events(post_stream(spark, data_dir, glob)), length, slide, lateness)
+    counts = windowed_tag_counts(tag_events(post_stream(spark, data_dir, source, glob)), length, slide, lateness)
     append_to_files(counts, f"{run}/counts", f"{run}/checkpoint", name="popular_hashtags")
     return spark.read.schema(COUNT_SCHEMA).parquet(f"{run}/counts")
 
@@ -111,7 +116,8 @@ def trending_hashtags_top10(
     slide: str = "60 seconds",
     lateness: str = "10 minutes",
     out_dir: str | None = None,
-    glob: str | None = "posts.parquet",
+    source: str | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """The ``k`` most frequent tags of every closed sliding window.
 
@@ -120,7 +126,7 @@ def trending_hashtags_top10(
     replaces its own folder.
     """
     run = out_dir or run_dir(spark, "trending_hashtags_top10")
-    counts = windowed_tag_counts(tag_events(post_stream(spark, data_dir, glob)), length, slide, lateness)
+    counts = windowed_tag_counts(tag_events(post_stream(spark, data_dir, source, glob)), length, slide, lateness)
     ranks = f"{run}/ranks"
     write = batch_writer(ranks)
 
@@ -138,7 +144,8 @@ def hashtag_counts_tumbling(
     data_dir: str,
     length: str = "1 hour",
     out_dir: str | None = None,
-    glob: str | None = "posts.parquet",
+    source: str | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Hashtag counts per hour of event time, late posts included.
 
@@ -147,7 +154,7 @@ def hashtag_counts_tumbling(
     id, and the current count of a window is its newest row.
     """
     run = out_dir or run_dir(spark, "hashtag_counts_tumbling")
-    counts = windowed_tag_counts(tag_events(post_stream(spark, data_dir, glob)), length)
+    counts = windowed_tag_counts(tag_events(post_stream(spark, data_dir, source, glob)), length)
     for_each_batch(counts, batch_writer(f"{run}/updates"), f"{run}/checkpoint", mode="update",
                    name="hourly_hashtags")
     return read_latest(spark, f"{run}/updates", ["window_start", "window_end", "tag"], ["n"])

@@ -12,7 +12,7 @@ from sextant.sources.schemas import ACCESS_LOG
 from sextant.streaming.runner import (
     append_to_files,
     batch_writer,
-    file_stream,
+    table_stream,
     for_each_batch,
     read_latest,
     snapshot_writer,
@@ -24,23 +24,35 @@ PARSED_SCHEMA = (
 )
 
 
-def log_stream(spark: SparkSession, folder: str, glob: str | None = "access_log.parquet") -> DataFrame:
-    return file_stream(spark, folder, ACCESS_LOG, glob=glob)
+def log_stream(
+    spark: SparkSession, data_dir: str, source: str | None = None, glob: str | None = None
+) -> DataFrame:
+    """The access_log table of ``data_dir`` as a stream, or the log files
+    arriving in ``source``."""
+    return table_stream(spark, data_dir, "access_log", ACCESS_LOG, source=source, glob=glob)
 
 
 def access_log_stream_to_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, glob: str | None = "access_log.parquet"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Parse arriving log lines into a Parquet table, each line exactly once
     across stops and restarts; returns the table."""
     run = out_dir or run_dir(spark, "access_log_stream_to_table")
-    parsed = parse_access_log(log_stream(spark, data_dir, glob))
+    parsed = parse_access_log(log_stream(spark, data_dir, source, glob))
     append_to_files(parsed, f"{run}/table", f"{run}/checkpoint", name="parsed_access_log")
     return spark.read.schema(PARSED_SCHEMA).parquet(f"{run}/table")
 
 
 def access_log_status_counts_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, glob: str | None = "access_log.parquet"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Running count of lines per HTTP status (NULL for lines without one).
 
@@ -49,7 +61,7 @@ def access_log_status_counts_stream(
     """
     run = out_dir or run_dir(spark, "access_log_status_counts")
     counts = (
-        parse_access_log(log_stream(spark, data_dir, glob))
+        parse_access_log(log_stream(spark, data_dir, source, glob))
         .groupBy("status")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -59,12 +71,16 @@ def access_log_status_counts_stream(
 
 
 def status_counts_per_hour_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, glob: str | None = "access_log.parquet"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Lines per status in each UTC hour of event time; late lines count in
     their own hour (no watermark, update mode)."""
     run = out_dir or run_dir(spark, "status_counts_per_hour")
-    parsed = parse_access_log(log_stream(spark, data_dir, glob)).where(F.col("event_time").isNotNull())
+    parsed = parse_access_log(log_stream(spark, data_dir, source, glob)).where(F.col("event_time").isNotNull())
     counts = (
         parsed.groupBy(F.window("event_time", "1 hour").alias("w"), "status")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -35,6 +35,38 @@ def file_stream(
     return reader.load(folder)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it
+    (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def table_stream(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: StructType,
+    source: str | None = None,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream of table ``name``: the Parquet files of ``data_dir/name.parquet``
+    whether it is a folder of part files or a single file, or, when
+    ``source`` is given, the files arriving in that folder (``glob`` filters
+    their names)."""
+    if source is not None:
+        return file_stream(spark, source, schema, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return file_stream(
+        spark, data_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger
+    )
+
+
 def _trigger(writer, once: bool, interval: str | None):
     if once:
         return writer.trigger(availableNow=True)

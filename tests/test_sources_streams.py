@@ -133,13 +133,21 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, scratch_dir):
     os.makedirs(src)
     out = os.path.join(scratch_dir, "ingest")
     _write_part(spark, QUOTE_ROWS[:2], QUOTES, src, "q1")
-    first = quotes_stream_ingest(spark, src, out_dir=out, glob="q*.parquet")
+    first = quotes_stream_ingest(spark, scratch_dir, out_dir=out, source=src, glob="q*.parquet")
     assert first.count() == 2
     _write_part(spark, QUOTE_ROWS[2:], QUOTES, src, "q2")
-    again = quotes_stream_ingest(spark, src, out_dir=out, glob="q*.parquet")
+    again = quotes_stream_ingest(spark, scratch_dir, out_dir=out, source=src, glob="q*.parquet")
     assert _rows(again) == _rows(spark.createDataFrame(QUOTE_ROWS, QUOTES))
 
 
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch_dir):
+    tables = os.path.join(scratch_dir, "tables")
+    df = spark.createDataFrame(QUOTE_ROWS, QUOTES)
+    df.repartition(3).write.parquet(os.path.join(tables, "quotes.parquet"))
+    got = quotes_stream_ingest(spark, tables, out_dir=os.path.join(scratch_dir, "ingest"))
+    assert _rows(got) == _rows(df)
+
+
 def test_sliding_counts_with_late_posts_and_restart(spark, scratch_dir):
     src = os.path.join(scratch_dir, "posts")
     os.makedirs(src)
