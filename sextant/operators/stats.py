@@ -84,11 +84,12 @@ def approx_quantiles(
     group: Sequence[str],
     value: str,
     probabilities: dict[str, float],
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Approximate quantiles of ``value`` per group, each a value of the group
-    whose rank is within ``1/accuracy`` of the requested one.  Each task keeps
-    a bounded sketch per group, so memory does not grow with the group."""
+    whose rank is within ``n/accuracy`` of the requested one (exact for
+    groups of fewer than about ``accuracy`` rows).  Each task keeps a sketch
+    of bounded size per group, so memory does not grow with the group."""
     names = list(probabilities)
     q = F.percentile_approx(value, [probabilities[n] for n in names], accuracy)
     return df.groupBy(*group).agg(q.alias("_q")).select(

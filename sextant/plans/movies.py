@@ -113,10 +113,13 @@ def all_movie_neighbours(
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct raters per movie (HyperLogLog++, 1% target error);
-    each task keeps one small sketch per movie, whatever the skew."""
+    """Estimated distinct raters per movie (HyperLogLog++).
+
+    A 1.5% relative standard deviation keeps 95% of the estimates within
+    about 3% of the true count with a 6 KB sketch per movie and task,
+    whatever the skew; 1% would double the sketch for every movie."""
     return ratings(spark, data_dir).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd=0.01).alias("raters")
+        F.approx_count_distinct("user_id", rsd=0.015).alias("raters")
     )
 
 

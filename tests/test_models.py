@@ -73,3 +73,33 @@ def test_holdout_rmse_reports_error_and_counts(spark, sf_small):
     row = movies.als_holdout_rmse(spark, sf_small).first()
     assert row["test_rows"] > 0 and 0 < row["scored_rows"] <= row["test_rows"]
     assert row["rmse"] is not None and row["rmse"] > 0
+
+
+def test_estimates_within_allowed_error(spark, sf_mid):
+    from sextant.plans import stocks, weblogs
+
+    ratings = spark.read.parquet(os.path.join(sf_mid, "ratings.parquet"))
+    exact = ratings.groupBy("movie_id").agg(F.countDistinct("user_id").alias("e"))
+    est = movies.approx_distinct_raters_per_movie(spark, sf_mid)
+    err = exact.join(est, "movie_id").select((F.abs(F.col("raters") - F.col("e")) / F.col("e")).alias("r"))
+    row = err.agg(F.max("r").alias("worst"), F.expr("percentile(r, 0.95)").alias("p95")).first()
+    assert row["worst"] <= 0.2 and row["p95"] <= 0.05
+
+    parsed = weblogs.access_log_parse(spark, sf_mid).where(
+        (F.col("host") != "") & F.col("event_time").isNotNull()
+    )
+    exact = parsed.groupBy(F.window("event_time", "1 hour").start.alias("window_start")).agg(
+        F.countDistinct("host").alias("e")
+    )
+    est = weblogs.approx_distinct_hosts_per_hour(spark, sf_mid)
+    err = exact.join(est, "window_start").select((F.abs(F.col("hosts") - F.col("e")) / F.col("e")).alias("r"))
+    assert err.agg(F.max("r")).first()[0] <= 0.15
+
+    q = stocks.quotes(spark, sf_mid).where("series = 'EQ'").withColumn("year", stocks.year_of_trade())
+    groups = q.groupBy("symbol", "year").agg(F.sort_array(F.collect_list("tottrdqty")).alias("v"))
+    got = stocks.approx_daily_qty_quantiles(spark, sf_mid)
+    for row in groups.join(got, ["symbol", "year"]).collect():
+        n = len(row["v"])
+        for p, name in ((0.5, "p50"), (0.9, "p90")):
+            ranks = [i + 1 for i, x in enumerate(row["v"]) if x == row[name]]
+            assert any(abs(r - math.ceil(p * n)) <= max(1, 0.01 * n) for r in ranks)
