@@ -28,7 +28,8 @@ def spread(df: DataFrame) -> DataFrame:
     large tables, is returned unchanged, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()  # plans the scan; runs no job
+    if splits >= cores:
         return df
     return df.repartition(cores)
 
