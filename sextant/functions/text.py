@@ -16,7 +16,9 @@ WORD_RUN = r"[A-Za-z0-9_]+"
 HOST = r"^(\S+)\s"
 TIMESTAMP = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"
 TIMESTAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-REQUEST = r"\"([^\"\s]+) ([^\"\s]+)(?: ([^\"\s]+))?\""
+# The inside of the first quoted "A B C" or "A B" group; its parts are then
+# cut at the single spaces, so the pattern runs once per line.
+REQUEST = r"\"([^\"\s]+ [^\"\s]+(?: [^\"\s]+)?)\""
 STATUS = r"(?<=\s)(\d{3})(?=\s)"
 CONTENT_SIZE = r"\s(\d+)$"
 
@@ -47,13 +49,14 @@ def log_fields(line: Column) -> list[Column]:
     ts = F.regexp_extract(line, TIMESTAMP, 1)
     status = F.regexp_extract(line, STATUS, 1)
     size = F.regexp_extract(line, CONTENT_SIZE, 1)
+    parts = F.split(F.regexp_extract(line, REQUEST, 1), " ")
     return [
         F.regexp_extract(line, HOST, 1).alias("host"),
         ts.alias("timestamp"),
         F.when(ts != "", F.try_to_timestamp(ts, F.lit(TIMESTAMP_FORMAT))).alias("event_time"),
-        F.regexp_extract(line, REQUEST, 1).alias("method"),
-        F.regexp_extract(line, REQUEST, 2).alias("endpoint"),
-        F.regexp_extract(line, REQUEST, 3).alias("protocol"),
+        F.coalesce(F.get(parts, 0), F.lit("")).alias("method"),
+        F.coalesce(F.get(parts, 1), F.lit("")).alias("endpoint"),
+        F.coalesce(F.get(parts, 2), F.lit("")).alias("protocol"),
         F.when(status != "", status.try_cast("int")).alias("status"),
         F.when(size != "", size.try_cast("int")).alias("content_size"),
     ]

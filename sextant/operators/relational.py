@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from sextant.functions.numeric import half_up_ratio
 
 # A key with more rows than this is split into buckets before it is paired
-# with itself, so that no single task receives a quadratic share of the work.
-PAIR_ROWS_PER_BUCKET = 50_000
+# with itself: a key of R rows becomes R / 10,000 tasks of 10,000 x R pairs
+# each, instead of one task of R x R pairs.
+PAIR_ROWS_PER_BUCKET = 10_000
 
 # Largest number of hot keys whose bucket counts are broadcast to every task.
 MAX_BROADCAST_KEYS = 100_000
