@@ -191,3 +191,42 @@ def test_pane_counts_equal_direct_sliding_counts(spark, sf_mid, scratch_dir):
     panes = run(10, "panes")
     direct = run(1000, "direct")
     assert panes and panes == direct
+
+
+def test_log_streams_restart_without_double_counting(spark, scratch_dir):
+    from sextant.sources.schemas import ACCESS_LOG
+    from sextant.streaming.logs import (
+        access_log_status_counts_stream,
+        status_counts_per_hour_stream,
+    )
+
+    src = os.path.join(scratch_dir, "logs")
+    os.makedirs(src)
+    # made-up log lines; the second file holds a line hours late
+    first = [
+        ("a.log", 1, 'h1 - - [01/Mar/2024:00:10:00 +0000] "GET / HTTP/1.1" 200 5'),
+        ("a.log", 2, 'h2 - - [01/Mar/2024:00:20:00 +0000] "GET /x HTTP/1.1" 404 -'),
+        ("a.log", 3, "junk"),
+    ]
+    second = [
+        ("b.log", 1, 'h1 - - [01/Mar/2024:03:00:00 +0000] "GET / HTTP/1.1" 200 7'),
+        ("b.log", 2, 'h3 - - [01/Mar/2024:00:59:59 +0000] "GET / HTTP/1.1" 200 1'),
+    ]
+    counts_dir = os.path.join(scratch_dir, "counts")
+    hourly_dir = os.path.join(scratch_dir, "hourly")
+    _write_part(spark, first, ACCESS_LOG, src, "a")
+    access_log_status_counts_stream(spark, scratch_dir, out_dir=counts_dir, source=src, glob="*.parquet")
+    status_counts_per_hour_stream(spark, scratch_dir, out_dir=hourly_dir, source=src, glob="*.parquet")
+    _write_part(spark, second, ACCESS_LOG, src, "b")
+    counts = access_log_status_counts_stream(
+        spark, scratch_dir, out_dir=counts_dir, source=src, glob="*.parquet"
+    )
+    hourly = status_counts_per_hour_stream(
+        spark, scratch_dir, out_dir=hourly_dir, source=src, glob="*.parquet"
+    )
+    assert sorted(map(tuple, counts.collect()), key=repr) == sorted(
+        [(200, 3), (404, 1), (None, 1)], key=repr
+    )
+    t0 = dt.datetime(2024, 3, 1)
+    got = sorted((r["window_start"], r["status"], r["n"]) for r in hourly.collect())
+    assert got == [(t0, 200, 2), (t0, 404, 1), (t0 + dt.timedelta(hours=3), 200, 1)]
