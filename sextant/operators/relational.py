@@ -126,6 +126,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str | None = "ra
     best = df.orderBy(*order).limit(k)
     if rank is None:
         return best
+    # numbering needs one ordered partition, but it only ever holds k rows
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
