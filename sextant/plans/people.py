@@ -63,11 +63,17 @@ def people_age_plus_ten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_people_csv(spark: SparkSession, path: str) -> DataFrame:
     """A people CSV file with header ``id,name,age,friends``: column names from
-    the header and types inferred from the values.  Identifiers are widened
-    to 64 bits, because inference picks the narrowest integer type that fits
-    the ids seen so far."""
+    the header and types inferred from the values.  The inferred columns are
+    then cast to the people schema, so the result keeps one schema even when
+    inference picks a narrower integer for the ids or sees a column that is
+    empty in every line."""
     loaded = read_inferred(spark, path)
-    return loaded.select(F.col("id").cast("bigint").alias("id"), "name", "age", "friends")
+    return loaded.select(
+        F.col("id").cast("bigint").alias("id"),
+        F.col("name").cast("string").alias("name"),
+        F.col("age").try_cast("int").alias("age"),
+        F.col("friends").try_cast("int").alias("friends"),
+    )
 
 
 # ------------------------------------------------------ expected-result SQL
