@@ -196,6 +196,7 @@ def pair_within_key(
     key: Sequence[str],
     condition: Column,
     rows_per_bucket: int = PAIR_ROWS_PER_BUCKET,
+    key_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``left`` and ``right`` rows that share ``key`` and satisfy the theta
     ``condition`` (for instance ``a.member < b.member``).
@@ -205,9 +206,14 @@ def pair_within_key(
     dealt into buckets by a hash of the row, and its right rows are copied to
     every bucket.  Each pair is still produced exactly once.  Both inputs must
     carry the key columns under the same names and no other shared names.
+
+    Hot keys are found by counting ``left`` per key, or ``key_rows`` when
+    given: a cheaper input with at least as many rows per key (for instance
+    the raw rows that ``left`` aggregates), so the count does not recompute
+    ``left``.
     """
     key = list(key)
-    hot = hot_key_buckets(left, key, rows_per_bucket)
+    hot = hot_key_buckets(left if key_rows is None else key_rows, key, rows_per_bucket)
     if hot is None:
         return _plain_pairs(left, right, key, condition)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])

@@ -83,7 +83,9 @@ def item_similarity(
         F.col("s1").alias("s2"),
         F.col("q1").alias("q2"),
     )
-    pairs = pair_within_key(sums, other, [user], F.col("movie1") < F.col("movie2"))
+    pairs = pair_within_key(
+        sums, other, [user], F.col("movie1") < F.col("movie2"), key_rows=ratings.select(user)
+    )
     return _scores(pairs, ["movie1", "movie2"])
 
 
