@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sextant.operators.relational import pair_within_key, top_k_per_group
+from sextant.operators.relational import (
+    PAIR_ROWS_PER_BUCKET,
+    pair_within_key,
+    top_k_per_group,
+)
 
 
 def cosine(sxy: Column, sxx: Column, syy: Column) -> Column:
@@ -65,7 +69,11 @@ def _scores(pairs: DataFrame, group: list[str]) -> DataFrame:
 
 
 def item_similarity(
-    ratings: DataFrame, user: str = "user_id", item: str = "movie_id", value: str = "rating"
+    ratings: DataFrame,
+    user: str = "user_id",
+    item: str = "movie_id",
+    value: str = "rating",
+    rows_per_bucket: int = PAIR_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """(movie1, movie2, score, num_pairs) for every item pair with movie1 <
     movie2 that shares at least one user.
@@ -84,7 +92,12 @@ def item_similarity(
         F.col("q1").alias("q2"),
     )
     pairs = pair_within_key(
-        sums, other, [user], F.col("movie1") < F.col("movie2"), key_rows=ratings.select(user)
+        sums,
+        other,
+        [user],
+        F.col("movie1") < F.col("movie2"),
+        rows_per_bucket=rows_per_bucket,
+        key_rows=ratings.select(user),
     )
     return _scores(pairs, ["movie1", "movie2"])
 

@@ -136,6 +136,11 @@ def test_item_similarity_example_and_brute_force(spark):
     for key, (sxy, sxx, syy, n) in want.items():
         assert got[key]["num_pairs"] == n
         assert abs(got[key]["score"] - sxy / (math.sqrt(sxx) * math.sqrt(syy))) < 1e-12
+    split_users = {(r["movie1"], r["movie2"]): r for r in item_similarity(df, rows_per_bucket=3).collect()}
+    assert split_users.keys() == got.keys()
+    for key, row in got.items():
+        assert split_users[key]["num_pairs"] == row["num_pairs"]
+        assert abs(split_users[key]["score"] - row["score"]) < 1e-12
     one = {r["neighbour"]: r for r in neighbours_of(df, 3).collect()}
     for (m1, m2), (_, _, _, n) in want.items():
         if 3 in (m1, m2):
