@@ -53,6 +53,14 @@ def test_pairs_use_an_equi_join_on_date(spark, data):
     assert "trade_date" in plan
 
 
+def test_correlations_lie_in_range(spark, data):
+    for job in (stocks.symbol_pair_correlation, stocks.sector_correlation_report):
+        rows = job(spark, data).collect()
+        assert rows
+        assert all(r["corr"] is None or -1.0 <= r["corr"] <= 1.0 for r in rows)
+        assert all(r["symbol1"] > r["symbol2"] and r["n"] >= 1 for r in rows)
+
+
 def test_partition_count_changes_no_result(spark, data):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
