@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from sextant.functions.numeric import half_up_ratio
 
 # A key with more rows than this is split into buckets before it is paired
-# with itself: a key of R rows becomes R / 10,000 tasks of 10,000 x R pairs
-# each, instead of one task of R x R pairs.
+# with itself: a key of R rows becomes (R / 10,000)^2 tasks of at most about
+# 10,000 x 10,000 pairs each, instead of one task of R x R pairs.
 PAIR_ROWS_PER_BUCKET = 10_000
 
 # Largest number of hot keys whose bucket counts are broadcast to every task.
@@ -202,9 +202,12 @@ def pair_within_key(
     ``condition`` (for instance ``a.member < b.member``).
 
     The work per key is quadratic, so a key holding more than
-    ``rows_per_bucket`` rows is spread over several tasks: its left rows are
-    dealt into buckets by a hash of the row, and its right rows are copied to
-    every bucket.  Each pair is still produced exactly once.  Both inputs must
+    ``rows_per_bucket`` rows is spread over a grid of tasks: with B buckets,
+    each left row is dealt into a bucket i and each right row into a bucket j
+    by a hash of the row, every row is copied across the other side's B
+    buckets, and cell (i, j) pairs left bucket i with right bucket j.  Each
+    pair is produced exactly once, and no task pairs more than about
+    ``rows_per_bucket`` rows with ``rows_per_bucket`` rows.  Both inputs must
     carry the key columns under the same names and no other shared names.
 
     Hot keys are found by counting ``left`` per key, or ``key_rows`` when
@@ -216,21 +219,23 @@ def pair_within_key(
     hot = hot_key_buckets(left if key_rows is None else key_rows, key, rows_per_bucket)
     if hot is None:
         return _plain_pairs(left, right, key, condition)
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    lb = (
-        left.join(hot, on=key, how="left")
-        .withColumn("_bucket", F.pmod(row_hash, F.coalesce(F.col("_buckets"), F.lit(1))))
+    lb = _grid_side(left, hot, key, own="_bl", copies="_br")
+    rb = _grid_side(right, hot, key, own="_br", copies="_bl")
+    return _plain_pairs(lb, rb, key + ["_bl", "_br"], condition).drop("_bl", "_br")
+
+
+def _grid_side(df: DataFrame, hot: DataFrame, key: list[str], own: str, copies: str) -> DataFrame:
+    """One side of the bucket grid of a hot key: each row lands in bucket
+    ``own`` (a hash of the row) and is copied to every bucket ``copies`` of
+    the other side; keys that are not hot keep a single cell (0, 0)."""
+    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    return (
+        df.join(hot, on=key, how="left")
+        .withColumn(own, F.pmod(row_hash, buckets))
+        .withColumn(copies, F.explode(F.sequence(F.lit(0), buckets - 1)))
         .drop("_buckets")
     )
-    rb = (
-        right.join(hot, on=key, how="left")
-        .withColumn(
-            "_bucket",
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)),
-        )
-        .drop("_buckets")
-    )
-    return _plain_pairs(lb, rb, key + ["_bucket"], condition).drop("_bucket")
 
 
 def _plain_pairs(left: DataFrame, right: DataFrame, key: list[str], condition: Column) -> DataFrame:
