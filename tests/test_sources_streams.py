@@ -32,6 +32,8 @@ from sextant.streaming.hashtags import tag_events, windowed_tag_counts
 from sextant.streaming.quotes import quotes_stream_ingest
 from sextant.streaming.runner import append_to_files, file_stream
 
+# made-up quotes with awkward values: separators and quotes inside a symbol,
+# a repeated row, NULLs, an empty string and a non-round double
 QUOTE_ROWS = [
     ("M&M", "EQ", 1.5, 2.25, 1.0, 2.0, None, None, 300000, 4.219452503e7, "2017-01-02", None, "ZZ1"),
     ("A-B", "BL", 86.80000000000001, 87.0, 86.0, 86.5, 86.5, 86.0, 10, 865.0, "2016-05-03", 3, None),
@@ -58,6 +60,7 @@ def test_delimited_round_trip_keeps_nulls_quotes_and_repeats(spark, scratch_dir)
 
 def test_quarantine_of_malformed_lines(spark, scratch_dir):
     src = os.path.join(scratch_dir, "lines.csv")
+    # made-up quote lines; the last three are malformed on purpose
     with open(src, "w") as f:
         f.write("A,EQ,1,2,0.5,1.5,,,100,10.5,2017-01-02,3,ZZ\n")
         f.write("B,EQ,1,2,0.5,oops,,,100,10.5,2017-01-02,3,ZZ\n")
@@ -101,6 +104,7 @@ def test_catalog_tables_rerun(spark, scratch_dir):
 
 
 def test_text_loaders(spark, scratch_dir):
+    # made-up names, titles and people in the three file layouts
     heroes = os.path.join(scratch_dir, "names.txt")
     with open(heroes, "w", encoding="utf-8") as f:
         f.write('1 "DR. SÁQUI/GALTATA ""JR"""\n2\n3 "A  B "\n')
