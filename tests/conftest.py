@@ -11,8 +11,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from sextant.session import local_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -20,6 +18,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from sextant.session import local_session
+
     scratch = tempfile.mkdtemp(prefix="sextant-test-")
     session = local_session(cores=8, app="sextant-tests", scratch=scratch)
     yield session
