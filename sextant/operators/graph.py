@@ -62,7 +62,15 @@ def bfs(
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    links = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    # edges are shuffled by source once and kept; every level's frontier join
+    # then reads them in place instead of shuffling the whole graph again
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = (
+        edges.select("src", "dst")
+        .repartition(parts, "src")
+        .distinct()
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     frontier = _frontier(
         spark.range(1).select(F.lit(source).cast("bigint").alias("vertex"), F.lit(0).alias("hops"))
     )
