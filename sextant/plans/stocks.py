@@ -204,6 +204,17 @@ def stock_yearly_stats(
     return ordered
 
 
+def yearly_stats_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly close statistics (population deviation) per symbol, series and
+    year, so BE and BL rows are reported beside EQ instead of dropped;
+    ordered by symbol, series, then year descending."""
+    q = quotes(spark, data_dir).withColumn("year", year_of_trade())
+    stats = group_statistics(q, ["symbol", "series", "year"], "close")
+    return stats.select("symbol", "series", "year", "min", "max", "mean", "std").orderBy(
+        F.col("symbol").asc(), F.col("series").asc(), F.col("year").desc()
+    )
+
+
 def yearly_stats_sample_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2 with the sample standard deviation (NULL for one row)."""
     return yearly_stats(quotes(spark, data_dir), ddof=1).orderBy(*report_order())
@@ -455,6 +466,13 @@ QUOTES_EQ_SQL = "SELECT * FROM quotes WHERE series = 'EQ'"
 
 QUOTES_ALL_SQL = "SELECT * FROM quotes"
 
+YEARLY_STATS_BY_SERIES_SQL = """
+SELECT symbol, series, CAST(substr(trade_date, 1, 4) AS INTEGER) AS year, min(close) AS min,
+       max(close) AS max, round(avg(close), 6) AS mean, round(stddev_pop(close), 6) AS std
+FROM quotes
+GROUP BY symbol, series, year ORDER BY symbol, series, year DESC
+"""
+
 SECTOR_CORRELATION_BY_AVERAGE_VOLUME_SQL = """
 WITH y AS (SELECT * FROM quotes WHERE substr(trade_date, 1, 4) = '2017'),
 daily AS (SELECT symbol, trade_date, sum(tottrdqty) AS qty FROM y GROUP BY symbol, trade_date),

@@ -36,6 +36,21 @@ def max_temperature_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_extremes(read_table(spark, data_dir, "weather_obs"), "TMAX", False)
 
 
+def max_precipitation_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day with the most precipitation (PRCP, tenths of a millimetre) per
+    station, the earliest such day on ties.  One struct maximum per station,
+    so the choice is made in the partial aggregate before the shuffle."""
+    prcp = filter_equals(read_table(spark, data_dir, "weather_obs"), "measure_type", "PRCP")
+    best = prcp.groupBy("station_id").agg(
+        F.max(F.struct(F.col("value"), (-F.col("obs_date")).alias("neg_date"))).alias("_m")
+    )
+    return best.select(
+        "station_id",
+        (-F.col("_m.neg_date")).alias("obs_date"),
+        F.col("_m.value").alias("prcp_tenths_mm"),
+    )
+
+
 # ------------------------------------------------------ expected-result SQL
 
 MIN_TEMPERATURE_SQL = """
@@ -44,6 +59,13 @@ FROM weather_obs WHERE measure_type = 'TMIN'
 GROUP BY station_id ORDER BY temperature_f, station_id
 """
 
+MAX_PRECIPITATION_SQL = """
+SELECT station_id, obs_date, value AS prcp_tenths_mm
+FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY value DESC, obs_date) AS r
+      FROM weather_obs WHERE measure_type = 'PRCP')
+WHERE r = 1
+"""
+
 MAX_TEMPERATURE_SQL = """
 SELECT station_id, round(max(value) * 0.1 * 9 / 5 + 32, 2) AS temperature_f
 FROM weather_obs WHERE measure_type = 'TMAX' GROUP BY station_id
