@@ -62,8 +62,7 @@ def shared_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="sextant-checkpoints-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def app_dir(spark: SparkSession) -> str:
