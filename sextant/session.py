@@ -13,9 +13,9 @@ from pyspark.sql import SparkSession
 def local_session(cores: int = 8, app: str = "sextant", scratch: str | None = None) -> SparkSession:
     """A local[cores] session configured like the cluster jobs expect.
 
-    ``scratch`` becomes spark.checkpoint.dir and the warehouse folder; when it
-    is None a fresh folder is created under the system temp directory, which is
-    only sensible for local runs.
+    ``scratch`` (a fresh temporary folder when None, only sensible for local
+    runs) holds the warehouse, and the checkpoints when the installation
+    names no spark.checkpoint.dir of its own.
     """
     scratch = scratch or tempfile.mkdtemp(prefix="sextant-")
     spark = (
@@ -28,12 +28,12 @@ def local_session(cores: int = 8, app: str = "sextant", scratch: str | None = No
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.sql.streaming.checkpointLocation", os.path.join(scratch, "streams"))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     return spark
 
 
