@@ -111,10 +111,14 @@ def neighbours_of(
 ) -> DataFrame:
     """(neighbour, score, num_pairs) of one item against every other item.
 
-    Only the target's raters are paired with the rest, so the work is linear
-    in the number of ratings instead of quadratic in a user's ratings.
+    The ratings are first cut down to the users who rated the target (a
+    semi-join, which Spark broadcasts when that user list is small), and only
+    the target's rows are paired with the rest, so the work is linear in the
+    co-raters' ratings instead of quadratic in every user's ratings.
     """
-    sums = user_item_sums(ratings, user, item, value, "1")
+    raters = ratings.where(F.col(item) == F.lit(target)).select(user).distinct()
+    co_rated = ratings.join(raters, on=user, how="left_semi")
+    sums = user_item_sums(co_rated, user, item, value, "1")
     mine = sums.where(F.col("movie1") == F.lit(target)).drop("movie1")
     rest = sums.where(F.col("movie1") != F.lit(target)).select(
         user,
