@@ -60,7 +60,10 @@ def holdout_per_user(
         .where(F.col("_rank").between(start, stop))
     )
     if max_test > 0:
-        picked = picked.orderBy(F.col(user), *order, F.col("_salt"), F.col("_local")).limit(max_test)
+        # number the test rows in one distributed sort rather than funnelling
+        # a possibly large cap through a single take-ordered task
+        ranked_test = global_index(picked, [F.col(user), *order, F.col("_salt"), F.col("_local")])
+        picked = ranked_test.where(F.col("_idx") < max_test)
     picked = picked.select(user, "_salt", "_local", F.lit("test").alias(label))
     return ranked.join(picked, on=[user, "_salt", "_local"], how="left").select(
         *cols, F.coalesce(F.col(label), F.lit("base")).alias(label)
