@@ -197,6 +197,23 @@ def test_pane_counts_equal_direct_sliding_counts(spark, sf_mid, scratch_dir):
     assert panes and panes == direct
 
 
+def test_always_on_stream_picks_up_new_files(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "live")
+    os.makedirs(src)
+    out = os.path.join(scratch_dir, "live_out")
+    _write_part(spark, QUOTE_ROWS[:1], QUOTES, src, "q1")
+    stream = file_stream(spark, src, QUOTES, glob="q*.parquet")
+    query = append_to_files(stream, out + "/rows", out + "/cp", once=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _write_part(spark, QUOTE_ROWS[1:], QUOTES, src, "q2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.schema(QUOTES).parquet(out + "/rows")
+    assert _rows(got) == _rows(spark.createDataFrame(QUOTE_ROWS, QUOTES))
+
+
 def test_log_streams_restart_without_double_counting(spark, scratch_dir):
     from sextant.sources.schemas import ACCESS_LOG
     from sextant.streaming.logs import (
