@@ -5,7 +5,8 @@ the EQ series, and question 3 screens liquid days of one year, keeps ten
 sector symbols and correlates every pair of them over the dates they share.
 Each job is a function of ``(spark, data_dir)`` over ``quotes.parquet``;
 jobs that save intermediate results write below the shared checkpoint folder
-(or ``out_dir``) and replace earlier outputs when rerun.
+and replace their earlier outputs when rerun, or write into a caller's
+``out_dir``, which they never clear.
 """
 
 from __future__ import annotations
@@ -68,6 +69,18 @@ def _database(spark: SparkSession) -> str:
     return DATABASE
 
 
+def _outputs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
+    """Output folder and write mode of a job that saves files.
+
+    By default the job writes to its own folder of this application and a
+    rerun replaces what the earlier run wrote there.  A folder given by the
+    caller is never cleared: writing into existing outputs there fails.
+    """
+    if out_dir is None:
+        return job_dir(spark, job), "overwrite"
+    return out_dir, "errorifexists"
+
+
 # ---------------------------------------------------------------- filters
 
 
@@ -153,18 +166,18 @@ def stock_symbol_extract(
 
     Writes the rows as headerless comma-separated text (``rows``), the
     symbol/open/high/low/close projection (``ohlc``) and the row count
-    (``count``), replacing earlier outputs, and returns the rows.  The quote
+    (``count``), replacing a rerun's outputs, and returns the rows.  The quote
     table is scanned once: the selected rows are saved as Parquet
     (``selected``) and the three outputs are derived from that copy.
     """
-    out = out_dir or job_dir(spark, "stock_symbol_extract")
-    filter_equals(quotes(spark, data_dir), "symbol", symbol).write.mode("overwrite").parquet(
+    out, mode = _outputs(spark, "stock_symbol_extract", out_dir)
+    filter_equals(quotes(spark, data_dir), "symbol", symbol).write.mode(mode).parquet(
         f"{out}/selected"
     )
     rows = spark.read.schema(QUOTES).parquet(f"{out}/selected")
-    export_delimited(rows, f"{out}/rows", mode="overwrite")
-    export_delimited(rows.select("symbol", "open", "high", "low", "close"), f"{out}/ohlc", mode="overwrite")
-    count_rows(rows).write.mode("overwrite").option("header", True).csv(f"{out}/count")
+    export_delimited(rows, f"{out}/rows", mode=mode)
+    export_delimited(rows.select("symbol", "open", "high", "low", "close"), f"{out}/ohlc", mode=mode)
+    count_rows(rows).write.mode(mode).option("header", True).csv(f"{out}/count")
     return rows
 
 
@@ -194,13 +207,13 @@ def stock_yearly_stats(
     report order.  The statistics are computed once, into the table, and
     the text copy is written from the table.
     """
-    out = out_dir or job_dir(spark, "stock_yearly_stats")
+    out, mode = _outputs(spark, "stock_yearly_stats", out_dir)
     q = quotes(spark, data_dir)
-    export_delimited(filter_equals(q, "series", "EQ"), f"{out}/eq_rows", mode="overwrite")
+    export_delimited(filter_equals(q, "series", "EQ"), f"{out}/eq_rows", mode=mode)
     db = _database(spark)
     saved = overwrite_table(yearly_stats(q), f"{db}.yearly_stats")
     ordered = saved.orderBy(*report_order())
-    export_delimited(ordered, f"{out}/stats", mode="overwrite")
+    export_delimited(ordered, f"{out}/stats", mode=mode)
     return ordered
 
 
@@ -304,10 +317,10 @@ def sector_correlation_report(
     Each stage reads the table saved before it, so a failure late in the job
     never recomputes the scan.
     """
-    out = out_dir or job_dir(spark, "sector_correlation_report")
+    out, mode = _outputs(spark, "sector_correlation_report", out_dir)
     db = _database(spark)
     screened = overwrite_table(liquid_days(spark, data_dir, year, min_qty), f"{db}.liquid_days")
-    export_delimited(screened.limit(25), f"{out}/preview", mode="overwrite")
+    export_delimited(screened.limit(25), f"{out}/preview", mode=mode)
     subset = overwrite_table(filter_in(screened, "symbol", symbols), f"{db}.sector_quotes")
     report = correlation_report(pairs_by_date(subset), scale=8)
     saved = overwrite_table(report, f"{db}.sector_correlation")
