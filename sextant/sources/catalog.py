@@ -50,7 +50,7 @@ def overwrite_table(df: DataFrame, name: str, partition_by: list[str] | None = N
     return df.sparkSession.table(name)
 
 
-def write_avro(df: DataFrame, path: str, max_files: int = 2, mode: str = "overwrite") -> None:
+def write_avro(df: DataFrame, path: str, max_files: int = 2, mode: str = "errorifexists") -> None:
     """Write ``df`` as Avro in at most ``max_files`` files.
 
     The row count is redistributed into ``max_files`` partitions by a shuffle
