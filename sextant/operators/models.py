@@ -57,8 +57,16 @@ def fit_als(
     max_iter: int = 5,
     reg: float = 0.01,
     seed: int = 17,
+    blocks: int | None = None,
 ) -> ALSModel:
-    """Explicit-feedback alternating least squares; ids must fit in 32 bits."""
+    """Explicit-feedback alternating least squares; ids must fit in 32 bits.
+
+    Users and items are split into ``blocks`` blocks each, by default one per
+    core of the cluster (at least 10), so every alternating step runs as many
+    tasks as there are cores instead of a fixed ten.
+    """
+    if blocks is None:
+        blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         userCol=user,
         itemCol=item,
@@ -69,6 +77,8 @@ def fit_als(
         seed=seed,
         coldStartStrategy="drop",
         implicitPrefs=False,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
     return als.fit(ratings.select(user, item, F.col(rating).cast("float").alias(rating)))
 
