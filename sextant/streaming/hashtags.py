@@ -20,6 +20,7 @@ from sextant.streaming.runner import (
     batch_writer,
     for_each_batch,
     read_latest,
+    read_output,
     table_stream,
 )
 
@@ -105,7 +106,7 @@ def popular_hashtags_sliding(
     run = out_dir or run_dir(spark, "popular_hashtags_sliding")
     counts = windowed_tag_counts(tag_events(post_stream(spark, data_dir, source, glob)), length, slide, lateness)
     append_to_files(counts, f"{run}/counts", f"{run}/checkpoint", name="popular_hashtags")
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{run}/counts")
+    return read_output(spark, f"{run}/counts", COUNT_SCHEMA)
 
 
 def trending_hashtags_top10(
@@ -136,7 +137,7 @@ def trending_hashtags_top10(
         write(best.select("window_start", "window_end", "rank", "tag", "n"), batch_id)
 
     for_each_batch(counts, rank_batch, f"{run}/checkpoint", mode="append", name="trending_hashtags")
-    return spark.read.schema(RANK_SCHEMA + ", batch_id int").parquet(ranks).drop("batch_id")
+    return read_output(spark, ranks, RANK_SCHEMA + ", batch_id int").drop("batch_id")
 
 
 def hashtag_counts_tumbling(
@@ -157,7 +158,9 @@ def hashtag_counts_tumbling(
     counts = windowed_tag_counts(tag_events(post_stream(spark, data_dir, source, glob)), length)
     for_each_batch(counts, batch_writer(f"{run}/updates"), f"{run}/checkpoint", mode="update",
                    name="hourly_hashtags")
-    return read_latest(spark, f"{run}/updates", ["window_start", "window_end", "tag"], ["n"])
+    return read_latest(
+        spark, f"{run}/updates", ["window_start", "window_end", "tag"], ["n"], COUNT_SCHEMA
+    )
 
 
 # ------------------------------------------------------ expected-result SQL

@@ -12,10 +12,11 @@ from sextant.sources.schemas import ACCESS_LOG
 from sextant.streaming.runner import (
     append_to_files,
     batch_writer,
-    table_stream,
     for_each_batch,
     read_latest,
+    read_output,
     snapshot_writer,
+    table_stream,
 )
 
 PARSED_SCHEMA = (
@@ -44,7 +45,7 @@ def access_log_stream_to_table(
     run = out_dir or run_dir(spark, "access_log_stream_to_table")
     parsed = parse_access_log(log_stream(spark, data_dir, source, glob))
     append_to_files(parsed, f"{run}/table", f"{run}/checkpoint", name="parsed_access_log")
-    return spark.read.schema(PARSED_SCHEMA).parquet(f"{run}/table")
+    return read_output(spark, f"{run}/table", PARSED_SCHEMA)
 
 
 def access_log_status_counts_stream(
@@ -67,7 +68,7 @@ def access_log_status_counts_stream(
     )
     for_each_batch(counts, snapshot_writer(f"{run}/counts"), f"{run}/checkpoint", mode="complete",
                    name="status_counts")
-    return spark.read.schema("status int, n bigint").parquet(f"{run}/counts")
+    return read_output(spark, f"{run}/counts", "status int, n bigint")
 
 
 def status_counts_per_hour_stream(
@@ -90,4 +91,10 @@ def status_counts_per_hour_stream(
     )
     for_each_batch(counts, batch_writer(f"{run}/updates"), f"{run}/checkpoint", mode="update",
                    name="hourly_status_counts")
-    return read_latest(spark, f"{run}/updates", ["window_start", "window_end", "status"], ["n"])
+    return read_latest(
+        spark,
+        f"{run}/updates",
+        ["window_start", "window_end", "status"],
+        ["n"],
+        "window_start timestamp, window_end timestamp, status int, n bigint",
+    )

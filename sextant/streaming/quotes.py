@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sextant.session import run_dir
 from sextant.sources.schemas import QUOTES
-from sextant.streaming.runner import append_to_files, table_stream
+from sextant.streaming.runner import append_to_files, read_output, table_stream
 
 
 def quotes_stream_ingest(
@@ -28,4 +28,4 @@ def quotes_stream_ingest(
         max_files_per_trigger=max_files_per_trigger,
     )
     append_to_files(stream, f"{run}/table", f"{run}/checkpoint", name="quotes_ingest")
-    return spark.read.schema(QUOTES).parquet(f"{run}/table")
+    return read_output(spark, f"{run}/table", QUOTES)

@@ -151,9 +151,31 @@ def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet rows a stream wrote to ``path``; no rows when the stream
+    found no input and so never wrote."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_latest(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    schema: StructType | str,
+) -> DataFrame:
     """The newest value of every key across update-mode batch folders written
-    by :func:`batch_writer`."""
+    by :func:`batch_writer`; ``schema`` describes the written rows."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
     batches = spark.read.parquet(path)
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v")
     return batches.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -144,6 +144,19 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, scratch_dir):
     assert _rows(again) == _rows(spark.createDataFrame(QUOTE_ROWS, QUOTES))
 
 
+def test_streams_over_an_empty_folder_return_no_rows(spark, scratch_dir):
+    from sextant.streaming.logs import status_counts_per_hour_stream
+
+    src = os.path.join(scratch_dir, "nothing_yet")
+    os.makedirs(src)
+    got = quotes_stream_ingest(spark, scratch_dir, out_dir=os.path.join(scratch_dir, "q"), source=src)
+    assert got.count() == 0 and got.columns == [f.name for f in QUOTES.fields]
+    hourly = status_counts_per_hour_stream(
+        spark, scratch_dir, out_dir=os.path.join(scratch_dir, "h"), source=src
+    )
+    assert hourly.count() == 0
+
+
 def test_stream_reads_a_table_stored_as_a_folder(spark, scratch_dir):
     tables = os.path.join(scratch_dir, "tables")
     df = spark.createDataFrame(QUOTE_ROWS, QUOTES)
