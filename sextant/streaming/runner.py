@@ -35,15 +35,25 @@ def file_stream(
     return reader.load(folder)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS or an object
+    store) and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the file system that holds it
-    (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` is a folder."""
+    fs, hadoop_path = _file_system(spark, path)
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path``."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def table_stream(
     spark: SparkSession,
     data_dir: str,
@@ -151,12 +161,6 @@ def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet rows a stream wrote to ``path``; no rows when the stream
     found no input and so never wrote."""
