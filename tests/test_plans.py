@@ -47,6 +47,12 @@ def test_liquid_screen_pushes_filters_and_prunes(spark, data):
     assert "ReadSchema: struct<symbol:string,close:double,tottrdqty:bigint,trade_date:string>" in plan
 
 
+def test_neighbours_of_one_movie_filter_before_pairing(spark, data):
+    plan = plan_text(movies.similar_movies(spark, data))
+    assert "LeftSemi" in plan
+    assert "(movie_id#" in plan and "= 1)" in plan
+
+
 def test_pairs_use_an_equi_join_on_date(spark, data):
     plan = plan_text(stocks.quote_pairs_by_date(spark, data))
     assert "HashJoin" in plan or "SortMergeJoin" in plan
