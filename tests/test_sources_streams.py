@@ -72,6 +72,21 @@ def test_quarantine_of_malformed_lines(spark, scratch_dir):
     assert sorted(r["line"][0] for r in bad.collect()) == ["B", "C", "D"]
 
 
+def test_multi_character_and_tab_separators(spark, scratch_dir):
+    from sextant.sources.schemas import RATINGS
+
+    # made-up ratings in the two text layouts
+    colons = os.path.join(scratch_dir, "ratings.dat")
+    with open(colons, "w") as f:
+        f.write("1::10::5::978300760\n2::20::3::978302109\n")
+    tabs = os.path.join(scratch_dir, "ratings.tsv")
+    with open(tabs, "w") as f:
+        f.write("1\t10\t5\t978300760\n2\t20\t3\t978302109\n")
+    want = [(1, 10, 5, 978300760), (2, 20, 3, 978302109)]
+    assert _rows(read_delimited(spark, colons, RATINGS, sep="::")) == want
+    assert _rows(read_delimited(spark, tabs, RATINGS, sep="\t")) == want
+
+
 def test_report_is_one_ordered_file_with_header(spark, scratch_dir):
     df = spark.range(50).select((F.col("id") % 7).alias("a"), F.col("id").alias("b")).repartition(5)
     out = os.path.join(scratch_dir, "report")
