@@ -26,6 +26,7 @@ from sextant.sources.delimited import (
     export_report,
     read_delimited,
     read_delimited_checked,
+    read_lines,
 )
 from sextant.sources.schemas import POSTS, QUOTES
 from sextant.streaming.hashtags import tag_events, windowed_tag_counts
@@ -85,6 +86,8 @@ def test_multi_character_and_tab_separators(spark, scratch_dir):
     want = [(1, 10, 5, 978300760), (2, 20, 3, 978302109)]
     assert _rows(read_delimited(spark, colons, RATINGS, sep="::")) == want
     assert _rows(read_delimited(spark, tabs, RATINGS, sep="\t")) == want
+    lines = read_lines(spark, tabs)
+    assert lines.columns == ["value"] and lines.count() == 2
 
 
 def test_report_is_one_ordered_file_with_header(spark, scratch_dir):
