@@ -28,8 +28,11 @@ def spread(df: DataFrame) -> DataFrame:
     as many splits as the cluster has cores, which is always the case for
     large tables, is returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()  # plans the scan; runs no job
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()  # plans the scan; runs no job
+    except Exception:  # a remote session exposes neither; leave the input as it is
+        return df
     if splits >= cores:
         return df
     return df.repartition(cores)
