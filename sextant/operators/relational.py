@@ -186,9 +186,11 @@ def hot_key_buckets(df: DataFrame, key: Sequence[str], rows_per_bucket: int) ->
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > rows_per_bucket)
         .select(*key, F.ceil(F.col("_rows") / rows_per_bucket).cast("int").alias("_buckets"))
+        .persist()
     )
-    n_hot = hot.count()
+    n_hot = hot.count()  # also keeps the small hot-key table for the joins that use it
     if n_hot == 0:
+        hot.unpersist()
         return None
     return F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
 
