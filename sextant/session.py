@@ -4,6 +4,7 @@ folder that jobs use for checkpoints, streaming state and saved outputs."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -87,3 +88,23 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A folder under the shared folder that is new for every run, for
     streaming checkpoints and sinks that must start empty."""
     return f"{app_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the Python workers of the application, once, for
+    jobs whose tasks run its code.  Spark's driver serves the file itself."""
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    path = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="sextant-code-"), "sextant"),
+        "zip",
+        os.path.dirname(package),
+        os.path.basename(package),
+    )
+    sc.addPyFile(path)
+    _shipped.add(sc.applicationId)
