@@ -63,7 +63,7 @@ def section_token_counts(docs: DataFrame, tokenizer: str, rule: str = "first") -
                     counts[own] = np.maximum(np.searchsorted(anchors, end[own]) - np.searchsorted(anchors, begin[own]), 0)
                 at += n[i]
             yield {
-                "doc_id": np.repeat(np.asarray(column(batch, "doc_id")), n),
+                "doc_id": column(batch, "doc_id").take(pa.array(np.repeat(np.arange(len(n)), n))),
                 "section": flat.field("name"),
                 "start": begin,
                 "end": end,
