@@ -83,10 +83,10 @@ def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def links(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs that connect all fingerprints of ``a`` and ``b`` that lie within
-    ``radius`` of each other across the two (or within ``a`` if b is a)."""
-    nodes = a if b is a else np.concatenate([a, b])
+    ``radius`` of each other across the two (or within ``a`` if b is a), as
+    places in both arrays joined."""
     shift = 0 if b is a else len(a)
-    label = np.arange(len(nodes))
+    label = np.arange(shift + len(b))
     for i in range(0, len(a), ROWS):
         rows = a[i : i + ROWS, None]
         for j in range(i // COLUMNS * COLUMNS if b is a else 0, len(b), COLUMNS):
@@ -95,18 +95,19 @@ def links(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.nda
                 continue
             x, y = np.nonzero(near <= radius)
             label = _merge(label, x + i, y + j + shift)
-    linked = np.flatnonzero(label != np.arange(len(nodes)))
-    return nodes[linked], nodes[label[linked]]
+    linked = np.flatnonzero(label != np.arange(len(label)))
+    return linked, label[linked]
 
 
 def near_links(distinct: DataFrame, radius: int = RADIUS, tile: int = TILE) -> DataFrame:
-    """Links (a, b) that connect all ``fingerprint`` values within ``radius``."""
+    """Links (a, b) between documents that connect all fingerprints within
+    ``radius``.  ``distinct`` has each fingerprint once, and a doc_id for it."""
     ship_library(distinct.sparkSession)
     ones = F.bit_count("fingerprint").cast("int")
     sizes = {r["ones"]: r["n"] for r in distinct.groupBy(ones.alias("ones")).agg(F.count("*").alias("n")).collect()}
     tiles = {k: -(-n // tile) for k, n in sizes.items()}  # at most 65 bit counts
     if not tiles:
-        return distinct.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b"))
+        return distinct.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
     first = {k: sum(tiles[j] for j in tiles if j < k) for k in tiles}
     of_count = lambda table: F.element_at(F.create_map(*[F.lit(int(x)) for kv in table.items() for x in kv]), ones)
     number = of_count(first) + F.pmod(F.xxhash64("fingerprint"), of_count(tiles)).cast("int")
@@ -116,15 +117,17 @@ def near_links(distinct: DataFrame, radius: int = RADIUS, tile: int = TILE) -> D
         distinct.groupBy(
             number.alias("tile"), of_count({k: v[0] for k, v in near.items()}).alias("low"), of_count({k: v[1] for k, v in near.items()}).alias("high")
         )
-        .agg(F.collect_list("fingerprint").alias("prints"))
+        .agg(F.collect_list(F.struct("fingerprint", "doc_id")).alias("prints"))
         .withColumn("other", F.explode(F.sequence("low", "high")))
         .select(F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y"), "tile", "prints")
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        sides = [np.asarray(p.values).view(np.uint64) for p in table.column("prints")]
-        a, b = links(sides[0], sides[-1] if len(sides) > 1 else sides[0], radius)
-        return pa.table({"a": signed(a), "b": signed(b)})
+        sides = [p.values for p in table.column("prints")]
+        prints = [np.asarray(s.field("fingerprint")).view(np.uint64) for s in sides]
+        ids = np.concatenate([np.asarray(s.field("doc_id")) for s in sides])
+        a, b = links(prints[0], prints[-1], radius)
+        return pa.table({"a": ids[a], "b": ids[b]})
 
     return dealt.groupBy("x", "y").applyInArrow(compare, "a long, b long")
 
@@ -138,13 +141,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
     digits) and component_id, the smallest doc_id of the group.
     """
     prints = saved(fingerprints(docs, words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
-    groups = connected_components(near_links(distinct.select("fingerprint"), radius))
-    member = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "low", F.coalesce("root", "fingerprint").alias("root")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    groups = connected_components(near_links(distinct.where("doc_id is not null"), radius))
+    component = distinct.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "fingerprint", F.coalesce("root", "doc_id").alias("component_id")
     )
-    lowest = member.groupBy("root").agg(F.min("low").alias("component_id"))
-    component = member.join(lowest, "root").select("fingerprint", "component_id")
     return prints.join(component, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
