@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.llm.arrowtext import slices, split_words, splitmix
-from sextant.llm.tables import column, map_arrow, saved
+from sextant.llm.tables import column, kth_largest, map_arrow, saved
 from sextant.sources.tables import read_table
 
 BUCKETS = 10_000
@@ -111,24 +111,6 @@ def weigh(docs: DataFrame, ratio: np.ndarray, seed: int = 17, carry: list[str] |
     )
 
 
-def kth_largest(values: DataFrame, name: str, k: int, bins: int = 4096) -> int | None:
-    """The k-th largest whole number of a column, by counting in ever finer
-    ranges; None if there are fewer."""
-    low, high, n = values.agg(F.min(name), F.max(name), F.count(name)).first()
-    if k < 1 or k > n:
-        return None
-    while low < high:
-        width = (high - low) // bins + 1
-        within = values.where(F.col(name).between(low, high))
-        counts = within.groupBy(F.floor((F.col(name) - low) / width).alias("bin")).count().collect()
-        for r in sorted(counts, key=lambda r: -r["bin"]):
-            if k <= r["count"]:
-                low, high = low + r["bin"] * width, min(high, low + (r["bin"] + 1) * width - 1)
-                break
-            k -= r["count"]
-    return low
-
-
 def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
     """The weight that parts good from bad with the least cost, halfway
     between two documents; minus infinity if only one kind is there."""

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,3 +47,21 @@ def column(batch: pa.RecordBatch, name: str) -> pa.Array:
 def signed(x: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values as Spark's long."""
     return np.ascontiguousarray(x).view(np.int64)
+
+
+def kth_largest(values: DataFrame, name: str, k: int, bins: int = 4096) -> int | None:
+    """The k-th largest whole number of a column, by counting in ever finer
+    ranges; None if there are fewer."""
+    low, high, n = values.agg(F.min(name), F.max(name), F.count(name)).first()
+    if k < 1 or k > n:
+        return None
+    while low < high:
+        width = (high - low) // bins + 1
+        within = values.where(F.col(name).between(low, high))
+        counts = within.groupBy(F.floor((F.col(name) - low) / width).alias("bin")).count().collect()
+        for r in sorted(counts, key=lambda r: -r["bin"]):
+            if k <= r["count"]:
+                low, high = low + r["bin"] * width, min(high, low + (r["bin"] + 1) * width - 1)
+                break
+            k -= r["count"]
+    return low
