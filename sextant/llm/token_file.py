@@ -37,56 +37,57 @@ _U32, _32 = np.uint64(0xFFFFFFFF), np.uint64(32)
 
 class _Mixture:
     """The predictions for the next id of every block, as cumulative shares
-    of 2**(TOTAL + WEIGHT).  Ids are numbered by their place among those used."""
+    of 2**(TOTAL + WEIGHT).  Ids are numbered by their place among those used.
+    All shares fit 32 bits, which halves the time."""
 
     def __init__(self, blocks: int, frequency: np.ndarray):
-        self.frequency = frequency.astype(np.int64)
-        self.below = np.concatenate([[0], np.cumsum(self.frequency)])
-        self.none = len(frequency)
-        self.follower = [np.full(blocks * CONTEXTS, self.none, dtype=np.int32) for _ in range(2)]
-        self.right = [np.full(blocks, 1 << 14, dtype=np.int64) for _ in range(2)]
-        self.base = np.arange(blocks) * CONTEXTS
-        self.before = [np.zeros(blocks, dtype=np.int64) for _ in range(2)]
+        self.frequency = np.append(frequency, 0).astype(np.int32)
+        self.below = np.concatenate([[0], np.cumsum(frequency)]).astype(np.int32)
+        self.none = np.int32(len(frequency))
+        # for the last id and the last two: what followed, and how often that was right
+        self.follower = np.full(2 * blocks * CONTEXTS, self.none, dtype=np.int32)
+        self.right = np.full((2, blocks), 1 << 14, dtype=np.int32)
+        self.base = (np.arange(2 * blocks) * CONTEXTS).reshape(2, blocks)
+        self.last = np.zeros(blocks, dtype=np.int32)
+        self.context = np.zeros((2, blocks), dtype=np.int32)
 
     def predict(self, n: int) -> None:
         """Look up the predictions of the first n blocks."""
-        one, two = self.before[0][:n], self.before[1][:n]
-        mixed = one * 0x9E3779B1
-        base = self.base[:n]
-        self.at = [base + (mixed >> 9 & CONTEXTS - 1), base + ((mixed + two * 0x85EBCA77) >> 11 & CONTEXTS - 1)]
-        self.guess = [f[a] for f, a in zip(self.follower, self.at, strict=True)]
-        self.known = [g != self.none for g in self.guess]
-        weight = [(r[:n] >> 9) * k for r, k in zip(self.right, self.known, strict=True)]
+        self.at = self.base[:, :n] + self.context[:, :n]
+        self.guess = self.follower[self.at]
+        self.known = self.guess != self.none
+        weight = (self.right[:, :n] >> 9) * self.known
         self.rest = (1 << WEIGHT) - weight[0] - weight[1]
-        self.mass = [w << TOTAL for w in weight]
+        self.mass = weight << TOTAL
 
     def share(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The share below each symbol and its own."""
-        (a, b), (x, y) = self.guess, self.mass
-        below = self.rest * self.below[symbol] + x * (a < symbol) + y * (b < symbol)
-        return below, self.rest * self.frequency[symbol] + x * (a == symbol) + y * (b == symbol)
+        self.hit = self.guess == symbol
+        lower = self.mass * (self.guess < symbol)
+        own = self.mass * self.hit
+        return self.rest * self.below[symbol] + lower[0] + lower[1], self.rest * self.frequency[symbol] + own[0] + own[1]
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The symbol whose share holds each value."""
-        (a, b), (x, y) = self.guess, self.mass
-        swap = a > b
-        a, b, x, y = np.where(swap, b, a), np.where(swap, a, b), np.where(swap, y, x), np.where(swap, x, y)
-        hits, passed = [], np.zeros(len(value), dtype=np.int64)
-        for guess, mass, also in ((a, x, np.where(a == b, y, 0)), (b, y, 0)):
-            start = self.rest * self.below[guess] + passed
-            own = self.rest * self.frequency[np.minimum(guess, self.none - 1)] + mass + also
-            hits.append((mass > 0) & (value >= start) & (value < start + own))
-            passed = passed + np.where(value >= start + own, mass, 0)
-        symbol = np.searchsorted(self.below, (value - passed) // self.rest, side="right") - 1
-        return np.where(hits[0], a, np.where(hits[1], b, symbol))
+        start = self.rest * self.below[self.guess]
+        lower = self.mass[::-1] * (self.guess[::-1] < self.guess)
+        start += lower
+        end = start + self.rest * self.frequency[self.guess] + self.mass + self.mass[::-1] * (self.guess[0] == self.guess[1])
+        passed = self.mass * (value >= end)
+        symbol = np.searchsorted(self.below, (value - passed[0] - passed[1]) // self.rest, side="right").astype(np.int32) - np.int32(1)
+        within = self.known & (value >= start) & (value < end)
+        return np.where(within[0], self.guess[0], np.where(within[1], self.guess[1], symbol))
 
     def learn(self, symbol: np.ndarray) -> None:
+        """Take in the symbol that ``share`` was last asked for."""
         n = len(symbol)
-        for right, known, guess, follower, at in zip(self.right, self.known, self.guess, self.follower, self.at, strict=True):
-            right[:n] += known * (((guess == symbol) * 65535 - right[:n]) >> 5)
-            follower[at] = symbol
-        self.before[1][:n] = self.before[0][:n]
-        self.before[0][:n] = symbol
+        right = self.right[:, :n]
+        right += self.known * ((self.hit * np.int32(65535) - right) >> 5)
+        self.follower[self.at] = symbol
+        mixed = symbol * np.int32(0x1E3779B1)
+        self.context[0, :n] = mixed >> 9 & CONTEXTS - 1
+        self.context[1, :n] = (mixed + self.last[:n] * np.int32(0x05EBCA77)) >> 11 & CONTEXTS - 1
+        self.last[:n] = symbol
 
 
 def _narrow(low: np.ndarray, width: np.ndarray, below: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +120,7 @@ def compress(ids: np.ndarray) -> bytes:
     used, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
     frequency = _frequencies(counts)
     blocks = -(-len(ids) // BLOCK)
-    padded = np.zeros(blocks * BLOCK, dtype=np.int64)
+    padded = np.zeros(blocks * BLOCK, dtype=np.int32)
     padded[: len(ids)] = symbols
     steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)
     tail = len(ids) - (blocks - 1) * BLOCK
@@ -171,7 +172,7 @@ def decompress(payload: bytes) -> np.ndarray:
         n = blocks if t < tail else blocks - 1
         model.predict(n)
         unit = width[:n] >> np.uint64(TOTAL + WEIGHT)
-        steps[t, :n] = symbol = model.find(((code[:n] - low[:n]) // unit).astype(np.int64))
+        steps[t, :n] = symbol = model.find(((code[:n] - low[:n]) // unit).astype(np.int32))
         full, _ = _narrow(low[:n], width[:n], *model.share(symbol))
         code[full] = code[full] << _32 | coded[full, read[full]]
         read[full] += 1
