@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sextant.llm.arrowtext import Words, slices, split_words
 from sextant.llm.fm_index import FMIndex
-from sextant.llm.tables import column, map_arrow
+from sextant.llm.tables import column, map_arrow, rows_where, with_fields
 from sextant.sources.tables import read_table
 
 PHRASE_WORDS = 13
@@ -128,11 +128,10 @@ def _search(docs: DataFrame, phrases: Phrases, carry: list[str]) -> DataFrame:
                 "items": pa.ListArray.from_arrays(pa.array(items_at, type=pa.int32()), names),
             }
 
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in carry)
     return map_arrow(
         docs.select(*dict.fromkeys([*carry, "text"])),
         work,
-        f"{kept}n_words long, n_hit long, spans array<struct<start:bigint,end:bigint>>, items array<string>",
+        with_fields(docs, carry, "n_words long, n_hit long, spans array<struct<start:bigint,end:bigint>>, items array<string>"),
     )
 
 
@@ -186,7 +185,7 @@ def _merged(found: DataFrame, carry: list[str]) -> DataFrame:
         F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     )
-    return map_arrow(rows, work, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema))
+    return map_arrow(rows, work, rows.schema)
 
 
 def is_contaminated() -> F.Column:
@@ -196,7 +195,7 @@ def is_contaminated() -> F.Column:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, unchanged."""
-    return find_benchmark(docs, benchmark, docs.columns).where(~is_contaminated()).select(*docs.columns)
+    return rows_where(docs, lambda rows, carry: find_benchmark(rows, benchmark, carry).where(~is_contaminated()))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

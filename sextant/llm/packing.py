@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sextant.llm.encoding import WordEncoder, tokenizer_path
-from sextant.llm.tables import column, map_arrow, saved
+from sextant.llm.tables import column, map_arrow, saved, with_fields
 from sextant.sources.tables import read_table
 
 CAPACITY = 2048
@@ -149,8 +149,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = numbered.join(before, ["length", "part"]).select(
         *pieces.columns, (F.col("before") + F.col("in_part") - 1).alias("rank")
     )
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return map_arrow(ranked, place, f"{kept}, sequence_id long, offset long")
+    return map_arrow(ranked, place, with_fields(pieces, pieces.columns, "sequence_id long, offset long"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

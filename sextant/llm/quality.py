@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.llm.arrowtext import slices, split_words, splitmix
-from sextant.llm.tables import column, kth_largest, map_arrow, saved
+from sextant.llm.tables import column, kth_largest, map_arrow, rows_where, saved, with_fields
 from sextant.sources.tables import read_table
 
 BUCKETS = 10_000
@@ -105,9 +105,10 @@ def weigh(docs: DataFrame, ratio: np.ndarray, seed: int = 17, carry: list[str] |
                 "key": weight + noise,
             }
 
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in carry)
     return map_arrow(
-        docs.select(*dict.fromkeys([*carry, "doc_id", "text"])), work, f"{kept}n_features long, log_weight double, key long"
+        docs.select(*dict.fromkeys([*carry, "doc_id", "text"])),
+        work,
+        with_fields(docs, carry, "n_features long, log_weight double, key long"),
     )
 
 
@@ -145,7 +146,7 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``resample`` keeps, unchanged."""
-    return resample(docs, labels, carry=docs.columns).select(*docs.columns)
+    return rows_where(docs, lambda rows, carry: resample(rows, labels, carry=carry))
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:

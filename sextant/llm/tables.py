@@ -23,11 +23,28 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_arrow(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
+def with_fields(df: DataFrame, carry: list[str], added: str) -> StructType:
+    """The ``carry`` columns of ``df`` and then the ``added`` ones."""
+    return StructType([df.schema[c] for c in carry] + StructType.fromDDL(added).fields)
+
+
+def rows_where(docs: DataFrame, search: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """The whole rows of ``docs`` that ``search(rows, carry)`` returns.  Columns
+    besides doc_id and text travel as one, so their names can't clash with
+    those that the search adds."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = [F.struct(*[F.col(f"`{c}`") for c in others]).alias("other_columns")] if others else []
+    found = search(docs.select("doc_id", "text", *packed), ["doc_id", "text", *(["other_columns"] if others else [])])
+    return found.select(*[F.col("other_columns").getField(c).alias(c) if c in others else F.col(c) for c in docs.columns])
+
+
+def map_arrow(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str | StructType
+) -> DataFrame:
     """``df.mapInArrow`` for work that yields columns by name, as NumPy
     arrays, Arrow arrays or lists."""
     ship_library(df.sparkSession)
-    target = to_arrow_schema(StructType.fromDDL(schema))
+    target = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):

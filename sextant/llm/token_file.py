@@ -113,11 +113,23 @@ def _frequencies(counts: np.ndarray) -> np.ndarray:
     return scaled
 
 
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids in order, the place of each id among them, and their
+    counts; ids of ordinary vocabularies are counted without sorting."""
+    if int(ids.max()) >= 1 << 22:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    used = np.flatnonzero(counts)
+    place = np.zeros(len(counts), dtype=np.int32)
+    place[used] = np.arange(len(used))
+    return used, place[ids], counts[used]
+
+
 def compress(ids: np.ndarray) -> bytes:
     """Code ids (unsigned 32-bit) into a payload."""
     if not len(ids):
         return _HEADER.pack(0, 0, 0)
-    used, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    used, symbols, counts = _numbered(ids)
     frequency = _frequencies(counts)
     blocks = -(-len(ids) // BLOCK)
     padded = np.zeros(blocks * BLOCK, dtype=np.int32)
