@@ -46,11 +46,12 @@ def pearson_from_sums(
 ) -> Column:
     """Pearson correlation from exact integer sums; NULL when either side has
     zero variance.  ``n*Sxy - Sx*Sy`` and the variance numerators are exact
-    integers, so a constant series gives exactly zero."""
+    integers, so a constant series gives exactly zero; the result stays within
+    [-1, 1]."""
     cov = n.cast(EXACT) * sxy - sx * sy
     vx = n.cast(EXACT) * sxx - sx * sx
     vy = n.cast(EXACT) * syy - sy * sy
     return F.when(
         (vx > 0) & (vy > 0),
-        cov.cast("double") / (F.sqrt(vx.cast("double")) * F.sqrt(vy.cast("double"))),
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double")))),
     )

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from sextant.session import shared_dir
 
+# The edges of a vertex are dealt into so many groups, so that a hub's are
+# followed by several tasks; a frontier vertex is copied to each.
+HUB_GROUPS = 16
+
 
 def adjacency_to_edges(lines: DataFrame, line: str = "line") -> DataFrame:
     """(src, dst) for every neighbour token of every adjacency line.
@@ -62,15 +66,16 @@ def bfs(
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    # edges are shuffled by source once and kept; every level's frontier join
-    # then reads them in place instead of shuffling the whole graph again
+    # edges are shuffled by source and group once and kept; every level's
+    # frontier join then reads them in place instead of shuffling them again
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = (
-        edges.select("src", "dst")
-        .repartition(parts, "src")
+        edges.select("src", F.pmod(F.xxhash64("dst"), F.lit(HUB_GROUPS)).alias("part"), "dst")
+        .repartition(parts, "src", "part")
         .distinct()
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    groups = F.array(*[F.lit(i).cast("long") for i in range(HUB_GROUPS)])
     frontier = _frontier(
         spark.range(1).select(F.lit(source).cast("bigint").alias("vertex"), F.lit(0).alias("hops"))
     )
@@ -82,7 +87,8 @@ def bfs(
     while found is None and level < max_hops:
         level += 1
         reached = (
-            frontier.join(links, frontier["vertex"] == links["src"])
+            frontier.select(F.col("vertex").alias("src"), F.explode(groups).alias("part"))
+            .join(links, ["src", "part"])
             .select(F.col("dst").alias("vertex"))
             .distinct()
             .join(visited, on="vertex", how="left_anti")

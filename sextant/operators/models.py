@@ -57,16 +57,14 @@ def fit_als(
     max_iter: int = 5,
     reg: float = 0.01,
     seed: int = 17,
-    blocks: int | None = None,
+    blocks: int = 10,
 ) -> ALSModel:
     """Explicit-feedback alternating least squares; ids must fit in 32 bits.
 
-    Users and items are split into ``blocks`` blocks each, by default one per
-    core of the cluster (at least 10), so every alternating step runs as many
-    tasks as there are cores instead of a fixed ten.
+    Users and items are split into ``blocks`` blocks each.  The number changes
+    the fitted factors slightly, so it doesn't follow the cluster; raise it for
+    more users than ten tasks can hold.
     """
-    if blocks is None:
-        blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         userCol=user,
         itemCol=item,
@@ -83,9 +81,12 @@ def fit_als(
     return als.fit(ratings.select(user, item, F.col(rating).cast("float").alias(rating)))
 
 
-def top_items(model: ALSModel, k: int, user: str = "user_id", item: str = "movie_id") -> DataFrame:
-    """(user, rank, item, score) of the ``k`` best items of every user."""
-    recs = model.recommendForAllUsers(k)
+def top_items(
+    model: ALSModel, k: int, user: str = "user_id", item: str = "movie_id", users: DataFrame | None = None
+) -> DataFrame:
+    """(user, rank, item, score) of the ``k`` best items of every user, or of
+    the known ones among ``users`` only."""
+    recs = model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
     return recs.select(
         F.col(user).cast("bigint").alias(user),
         F.posexplode("recommendations").alias("_pos", "_rec"),

@@ -19,23 +19,16 @@ PAIR_ROWS_PER_BUCKET = 10_000
 MAX_BROADCAST_KEYS = 100_000
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work (regex parsing, tokenising, model fitting)
-    at least one partition per core.
-
-    An input stored as one large file or row group is read by a single task;
-    such an input is redistributed round-robin.  An input that already has
-    as many splits as the cluster has cores, which is always the case for
-    large tables, is returned unchanged, so no shuffle is added at scale.
+def spread(df: DataFrame, partitions: int = 8) -> DataFrame:
+    """Give CPU-heavy per-row work (regex parsing, tokenising) at least
+    ``partitions`` tasks.
+
+    An input stored as one file or row group is read by a single task and is
+    dealt out round-robin; one with as many splits is returned unchanged.  The
+    number doesn't follow the cluster, so large tables are never moved.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()  # plans the scan; runs no job
-    except Exception:  # a remote session exposes neither; leave the input as it is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)
+    splits = df.rdd.getNumPartitions()  # plans the scan; runs no job
+    return df if splits >= partitions else df.repartition(partitions)
 
 
 def filter_equals(df: DataFrame, column: str, value, ignore_case: bool = False) -> DataFrame:

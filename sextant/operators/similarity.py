@@ -18,9 +18,10 @@ from sextant.operators.relational import (
 
 
 def cosine(sxy: Column, sxx: Column, syy: Column) -> Column:
-    """``sxy / (sqrt(sxx) * sqrt(syy))``, NULL when the denominator is 0."""
-    den = F.sqrt(sxx) * F.sqrt(syy)
-    return F.when(den != 0, sxy / den)
+    """``sxy / sqrt(sxx * syy)``, at most 1 and NULL when the denominator is 0.
+    One root of the exact product keeps equal scores equal."""
+    den = F.sqrt(sxx * syy)
+    return F.when(den != 0, F.least(F.lit(1.0), sxy / den))
 
 
 def user_item_sums(
@@ -32,16 +33,12 @@ def user_item_sums(
     All rating rows of one user and item pair with all rows of another item,
     so the pair sums factor: sum(x*y) = s1*s2, sum(x*x) = q1*c2,
     sum(y*y) = q2*c1 and the pair count is c1*c2.  Collapsing repeated and
-    re-rated rows first shrinks the quadratic pairing step.  The rows are
-    hash-partitioned by user into the configured number of shuffle
-    partitions, which the pairing join reuses; the count is fixed because the
-    pairing multiplies the rows, so the input size alone would under-size it.
+    re-rated rows first shrinks the quadratic pairing step, and happens before
+    any shuffle, so a prolific user's raw rows never meet in one task.
     """
     v = F.col(value).cast("long")
-    parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ratings.repartition(parts, user)
-        .groupBy(user, item)
+        ratings.groupBy(user, item)
         .agg(
             F.count(F.lit(1)).alias(f"c{suffix}"),
             F.sum(v).alias(f"s{suffix}"),
@@ -97,7 +94,7 @@ def item_similarity(
         [user],
         F.col("movie1") < F.col("movie2"),
         rows_per_bucket=rows_per_bucket,
-        key_rows=ratings.select(user),
+        key_rows=ratings.select(user, item).distinct(),
     )
     return _scores(pairs, ["movie1", "movie2"])
 

@@ -48,35 +48,36 @@ def group_statistics(
     )
 
 
-def pair_correlation(
-    pairs: DataFrame,
-    group: Sequence[str],
-    x: str,
-    y: str,
-    scale: int | None = None,
+def correlation_within_key(
+    df: DataFrame, key: str, member: str, value: str, scale: int | None = None
 ) -> DataFrame:
-    """Pearson correlation of two-place values ``x`` and ``y`` per group of
-    paired observations, with ``n`` the number of pairs.
+    """Pearson correlation of a two-place value between every two members,
+    over the keys (such as dates) that both have: member1 > member2, the number
+    of pairs ``n`` and ``corr``, NULL when either side has zero variance.
 
-    NULL when either side has zero variance.  ``scale`` rounds half-up.  The
-    six sums are exact integers (cents), partially aggregated before the
-    shuffle, so the cost is one pass over the pairs.
+    Every row of one member pairs with every row of the other under a key, so
+    the sums of the pairs follow from one row of sums per key and member.
+    Rows are reduced to those first, and no pair of raw rows is ever formed.
+    ``scale`` rounds half-up.
     """
-    cx, cy = cents(x).cast(EXACT), cents(y).cast(EXACT)
-    agg = pairs.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(cx).alias("_sx"),
-        F.sum(cy).alias("_sy"),
-        F.sum(cx * cy).alias("_sxy"),
-        F.sum(cx * cx).alias("_sxx"),
-        F.sum(cy * cy).alias("_syy"),
+    c = cents(value)
+    sums = df.groupBy(key, member).agg(
+        F.count(value).cast(EXACT).alias("c"), F.sum(c.cast(EXACT)).alias("s"), F.sum((c * c).cast(EXACT)).alias("q")
     )
-    corr = pearson_from_sums(
-        F.col("n"), F.col("_sx"), F.col("_sy"), F.col("_sxy"), F.col("_sxx"), F.col("_syy")
+    side = lambda i: sums.select(key, *[F.col(x).alias(f"{name}{i}") for x, name in ((member, member), ("c", "c"), ("s", "s"), ("q", "q"))])
+    pairs = side(1).join(side(2), key).where(F.col(f"{member}1") > F.col(f"{member}2"))
+    total = lambda a, b: F.sum((F.col(a) * F.col(b)).cast(EXACT))
+    agg = pairs.groupBy(f"{member}1", f"{member}2").agg(
+        total("c1", "c2").alias("n"),
+        total("s1", "c2").alias("_sx"),
+        total("s2", "c1").alias("_sy"),
+        total("s1", "s2").alias("_sxy"),
+        total("q1", "c2").alias("_sxx"),
+        total("q2", "c1").alias("_syy"),
     )
-    if scale is not None:
-        corr = F.round(corr, scale)
-    return agg.select(*group, "n", corr.alias("corr"))
+    corr = pearson_from_sums(*[F.col(x) for x in ("n", "_sx", "_sy", "_sxy", "_sxx", "_syy")])
+    corr = corr if scale is None else F.round(corr, scale)
+    return agg.select(f"{member}1", f"{member}2", F.col("n").cast("long").alias("n"), corr.alias("corr"))
 
 
 def approx_quantiles(

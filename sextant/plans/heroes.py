@@ -14,6 +14,7 @@ from sextant.operators.graph import (
     total_degrees,
 )
 from sextant.operators.relational import attach_names, top_k
+from sextant.session import shared_dir
 from sextant.sources.delimited import read_quoted
 from sextant.sources.schemas import HERO_NAMES
 from sextant.sources.tables import read_table
@@ -59,7 +60,8 @@ def degrees_of_separation(
     """Hops from ``source`` to ``target`` by breadth-first search and the
     number of vertices one hop short of the target that link to it; no row
     when the target is not reached within ``max_hops``."""
-    edges = hero_graph_distinct_edges(spark, data_dir)
+    shared_dir(spark)
+    edges = hero_graph_distinct_edges(spark, data_dir).checkpoint()  # parsed once for both uses
     _, hops, previous = bfs(edges, source, max_hops, target=target)
     if hops is None:
         return spark.createDataFrame([], "hops int, directions bigint")

@@ -3,6 +3,8 @@ holdout and k-fold splits, distinct raters and ALS recommendations."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from sextant.operators.similarity import (
     top_neighbours,
 )
 from sextant.operators.splits import holdout_per_user, kfold_split
-from sextant.sources.delimited import read_lookup
+from sextant.session import run_dir
+from sextant.sources.delimited import read_delimited, read_lookup
+from sextant.sources.schemas import RATINGS
 from sextant.sources.tables import read_table
 
 def rating_order() -> list:
@@ -147,6 +151,49 @@ def movie_recommendations_als(spark: SparkSession, data_dir: str, k: int = 10) -
     )
 
 
+def movie_recommendations_for_users(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[int] = (1, 2, 3, -1), k: int = 10
+) -> DataFrame:
+    """Top ``k`` recommendations of the listed users only, from the same model.
+    Unknown users give no rows."""
+    users = spark.createDataFrame([(u,) for u in dict.fromkeys(user_ids)], "user_id bigint")
+    recs = top_items(fit_als(ratings(spark, data_dir)), k, users=users)
+    return attach_names(recs, titles(spark, data_dir), "movie_id").select(
+        "user_id", "rank", "movie_id", "title", "score"
+    )
+
+
+def similar_movies_by_title(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] | None = None,
+    min_score: float = 0.97,
+    min_pairs: int = 50,
+    k: int = 10,
+) -> DataFrame:
+    """The neighbours of every movie with one of the given titles, by default
+    those of the ten most rated movies.  A title that two movies share names
+    both; unknown titles give no rows."""
+    movies = titles(spark, data_dir)
+    if names is None:
+        wanted = top_popular_movies(spark, data_dir).select("title")
+    else:
+        wanted = spark.createDataFrame([(n,) for n in names], "title string")
+    named = movies.join(wanted, "title", "left_semi")
+    return all_movie_neighbours(spark, data_dir, min_score, min_pairs, k).join(named, "movie_id").select(
+        "title", "movie_id", "rank", "neighbour_id", "neighbour_title", "score", "strength"
+    )
+
+
+def load_ratings(spark: SparkSession, tabbed: str, coloned: str, out_dir: str | None = None) -> DataFrame:
+    """Read rating files in both published layouts, tab-separated and
+    '::'-separated, into one typed table; returns the table."""
+    out = out_dir or run_dir(spark, "ratings_file_load")
+    rows = read_delimited(spark, tabbed, RATINGS, sep="\t").unionByName(read_delimited(spark, coloned, RATINGS, sep="::"))
+    rows.write.mode("errorifexists").parquet(f"{out}/ratings")
+    return spark.read.schema(RATINGS).parquet(f"{out}/ratings")
+
+
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ALS on each user's base ratings and report the root mean squared
     error on the held-out first ten ratings per user, with the number of test
@@ -187,7 +234,7 @@ FROM ratings r LEFT JOIN movie_titles t ON r.movie_id = t.movie_id
 
 MOVIE_PAIR_SIMILARITY_SQL = """
 SELECT a.movie_id AS movie1, b.movie_id AS movie2,
-       sum(a.rating * b.rating) / (sqrt(sum(a.rating * a.rating)) * sqrt(sum(b.rating * b.rating))) AS score,
+       least(1, sum(a.rating * b.rating) / sqrt(sum(a.rating * a.rating) * sum(b.rating * b.rating))) AS score,
        count(*) AS num_pairs
 FROM ratings a JOIN ratings b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
 GROUP BY a.movie_id, b.movie_id
@@ -196,7 +243,7 @@ GROUP BY a.movie_id, b.movie_id
 _NEIGHBOURS = """
 WITH p AS (
   SELECT a.movie_id AS movie1, b.movie_id AS movie2,
-         sum(a.rating * b.rating) / (sqrt(sum(a.rating * a.rating)) * sqrt(sum(b.rating * b.rating))) AS score,
+         least(1, sum(a.rating * b.rating) / sqrt(sum(a.rating * a.rating) * sum(b.rating * b.rating))) AS score,
          count(*) AS num_pairs
   FROM ratings a JOIN ratings b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
   GROUP BY a.movie_id, b.movie_id),
@@ -229,6 +276,15 @@ FROM ranked r LEFT JOIN movie_titles t ON r.neighbour_id = t.movie_id
 WHERE r.rank <= 10
 """
 
+SIMILAR_MOVIES_BY_TITLE_SQL = _NEIGHBOURS.format(min_score=0.97, min_pairs=50) + """,
+popular AS (SELECT movie_id FROM ratings GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 10),
+named AS (SELECT movie_id, title FROM movie_titles
+          WHERE title IN (SELECT title FROM movie_titles JOIN popular USING (movie_id) WHERE title IS NOT NULL))
+SELECT n.title, r.movie_id, r.rank, r.neighbour_id, t.title AS neighbour_title, r.score, r.strength
+FROM ranked r JOIN named n ON r.movie_id = n.movie_id LEFT JOIN movie_titles t ON r.neighbour_id = t.movie_id
+WHERE r.rank <= 10
+"""
+
 MOVIE_TITLES_WITH_TITLE_SQL = "SELECT movie_id, title FROM movie_titles WHERE title IS NOT NULL"
 
 RATINGS_HOLDOUT_SPLIT_SQL = """

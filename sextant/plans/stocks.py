@@ -22,7 +22,7 @@ from sextant.operators.relational import (
     filter_in,
     pair_within_key,
 )
-from sextant.operators.stats import approx_quantiles, group_statistics, pair_correlation
+from sextant.operators.stats import approx_quantiles, correlation_within_key, group_statistics
 from sextant.session import database_dir, job_dir, run_dir
 from sextant.sources.catalog import create_database, external_table, overwrite_table
 from sextant.sources.delimited import (
@@ -284,8 +284,8 @@ def quote_pairs_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs_by_date(sector_subset(spark, data_dir))
 
 
-def correlation_report(pairs: DataFrame, scale: int | None) -> DataFrame:
-    corr = pair_correlation(pairs, ["symbol1", "symbol2"], "close1", "close2", scale=scale)
+def correlation_report(rows: DataFrame, scale: int | None) -> DataFrame:
+    corr = correlation_within_key(rows, "trade_date", "symbol", "close", scale=scale)
     return corr.orderBy(
         F.col("corr").desc_nulls_last(), F.col("symbol1").asc(), F.col("symbol2").asc()
     )
@@ -297,7 +297,7 @@ def symbol_pair_correlation(
     """Pearson correlation of EQ closes for every pair of listed symbols over
     all dates both traded (not rounded)."""
     eq = filter_in(filter_equals(quotes(spark, data_dir), "series", "EQ"), "symbol", symbols)
-    return correlation_report(pairs_by_date(eq), scale=None)
+    return correlation_report(eq, scale=None)
 
 
 def sector_correlation_report(
@@ -322,7 +322,7 @@ def sector_correlation_report(
     screened = overwrite_table(liquid_days(spark, data_dir, year, min_qty), f"{db}.liquid_days")
     export_delimited(screened.limit(25), f"{out}/preview", mode=mode)
     subset = overwrite_table(filter_in(screened, "symbol", symbols), f"{db}.sector_quotes")
-    report = correlation_report(pairs_by_date(subset), scale=8)
+    report = correlation_report(subset, scale=8)
     saved = overwrite_table(report, f"{db}.sector_correlation")
     return saved.orderBy(
         F.col("corr").desc_nulls_last(), F.col("symbol1").asc(), F.col("symbol2").asc()
@@ -341,7 +341,7 @@ def sector_correlation_by_average_volume(
     correlate closes of every pair of listed symbols over shared dates
     (rounded to 8 places)."""
     rows = filter_in(liquid_symbols(spark, data_dir, year, min_avg_qty), "symbol", symbols)
-    return correlation_report(pairs_by_date(rows), scale=8)
+    return correlation_report(rows, scale=8)
 
 
 # ------------------------------------------------------- files and catalog
@@ -376,15 +376,15 @@ def quotes_delimited_export(
 def load_quotes_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Load headerless comma-separated quote files with the declared schema.
 
-    The parsed lines are written once to ``parsed``; lines with the wrong
-    field count or an unparsable value go from there to the ``quarantine``
-    folder with their text, and the typed rows are returned.  Empty fields
-    become NULL.
+    Good rows are written to the folder ``table`` and returned; blank lines
+    and those with the wrong field count or an unparsable value go to the
+    folder ``quarantine`` with their text.  Empty fields become NULL.
     """
     out = out_dir or run_dir(spark, "quotes_csv_load")
-    typed, bad = read_delimited_checked(spark, path, QUOTES, f"{out}/parsed")
+    typed, bad = read_delimited_checked(spark, path, QUOTES)
+    typed.write.mode("errorifexists").parquet(f"{out}/table")
     bad.write.mode("errorifexists").text(f"{out}/quarantine")
-    return typed
+    return spark.read.schema(QUOTES).parquet(f"{out}/table")
 
 
 # ------------------------------------------------------ expected-result SQL

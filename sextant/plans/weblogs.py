@@ -24,8 +24,8 @@ def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_start(ts: str) -> F.Column:
     """Start of the UTC hour holding ``ts`` (epoch-aligned, independent of
-    the session time zone)."""
-    return F.window(ts, "1 hour").start
+    the session time zone); NULL without a time."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
 
 
 def approx_distinct_hosts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +34,12 @@ def approx_distinct_hosts_per_hour(spark: SparkSession, data_dir: str) -> DataFr
 
     HyperLogLog++ with a 1.5% relative standard deviation: estimates stay
     within a few percent, and the sketch is half the size of a 1% one, which
-    halves the cost of updating and merging it."""
-    parsed = access_log_parse(spark, data_dir).where(
-        (F.col("host") != "") & F.col("event_time").isNotNull()
-    )
-    return parsed.groupBy(hour_start("event_time").alias("window_start")).agg(
-        F.approx_count_distinct("host", rsd=0.015).alias("hosts")
-    )
+    halves the cost of updating and merging it.  Lines are left out after
+    counting, as a filter before it would run the patterns twice."""
+    host = F.when(F.col("host") != "", F.col("host"))
+    per_hour = access_log_parse(spark, data_dir).groupBy(hour_start("event_time").alias("window_start"))
+    hosts = per_hour.agg(F.approx_count_distinct(host, rsd=0.015).alias("hosts"))
+    return hosts.where(F.col("window_start").isNotNull() & (F.col("hosts") > 0))
 
 
 # ------------------------------------------------------ expected-result SQL

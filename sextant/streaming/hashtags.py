@@ -41,41 +41,19 @@ def tag_events(posts: DataFrame) -> DataFrame:
     return tag_rows(posts, keep=["created_at"])
 
 
-def _seconds(duration: str) -> float:
-    amount, unit = duration.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return float(amount) * scale
-
-
 def windowed_tag_counts(
-    tags: DataFrame,
-    length: str,
-    slide: str | None = None,
-    lateness: str | None = None,
-    pane_ratio: int = 10,
+    tags: DataFrame, length: str, slide: str | None = None, lateness: str | None = None
 ) -> DataFrame:
     """Occurrences per (window, tag) of event time; only tags that occur get
     a row.  With ``lateness`` a watermark bounds the state.
 
-    A sliding window copies every occurrence into length/slide windows.  When
-    that ratio exceeds ``pane_ratio`` (a 300-second window sliding every
-    second copies each row 300 times), occurrences are first counted per
-    slide-long pane and the pane counts are then summed into the sliding
-    windows, so each occurrence is handled once and only pane counts are
-    copied.  Both stages are stateful and closed by the same watermark.
+    An occurrence counts in each of its length/slide windows, whether or not
+    the slide divides the length; partial counts are formed before the shuffle.
     """
     if lateness:
         tags = tags.withWatermark("created_at", lateness)
-    if slide and lateness and _seconds(length) / _seconds(slide) > pane_ratio:
-        panes = tags.groupBy(F.window("created_at", slide).alias("p"), "tag").agg(
-            F.count(F.lit(1)).alias("c")
-        )
-        grouped = panes.groupBy(
-            F.window(F.window_time("p"), length, slide).alias("w"), "tag"
-        ).agg(F.sum("c").alias("n"))
-    else:
-        win = F.window("created_at", length, slide) if slide else F.window("created_at", length)
-        grouped = tags.groupBy(win.alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
+    win = F.window("created_at", length, slide) if slide else F.window("created_at", length)
+    grouped = tags.groupBy(win.alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
     return (
         grouped.select(
             F.col("w.start").alias("window_start"),

@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+# Files in one micro-batch, so that a failure costs one batch, not the backlog.
+FILES_PER_TRIGGER = 1_000
+# A source that sees a newer file skips files older than this; the default of
+# seven days would lose files that arrive late or were written long ago.
+MAX_FILE_AGE = "36500d"
+
 
 def file_stream(
     spark: SparkSession,
@@ -25,13 +31,16 @@ def file_stream(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Files arriving in ``folder`` as a stream, read with a declared schema
+    """Files of any age arriving in ``folder`` as a stream, read with a declared schema
     and processed in arrival (modification time) order."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = (
+        spark.readStream.schema(schema)
+        .format(fmt)
+        .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_TRIGGER)
+    )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
 
 
@@ -151,16 +160,6 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch handler for complete-mode results: each batch is the
-    whole result table and replaces the previous snapshot."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet rows a stream wrote to ``path``; no rows when the stream
     found no input and so never wrote."""
@@ -183,3 +182,14 @@ def read_latest(
     batches = spark.read.parquet(path)
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v")
     return batches.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The newest batch folder written by :func:`batch_writer` from a
+    complete-mode stream, whose every batch is the whole result.  Readers never
+    find it missing, as a new batch leaves the older ones in place."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    batches = spark.read.parquet(path)
+    newest = batches.agg(F.max("batch_id").alias("batch_id"))
+    return batches.join(newest, "batch_id", "left_semi").drop("batch_id")

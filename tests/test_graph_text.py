@@ -105,3 +105,9 @@ def test_access_log_fields(spark):
     assert f["host"] == "198.51.100.252" and f["timestamp"] == "" and f["content_size"] is None
     g = got[7]
     assert (g["method"], g["endpoint"], g["protocol"], g["status"]) == ("", "", "", 200)
+
+
+def test_search_through_a_hub(spark):
+    edges = spark.createDataFrame([(0, i) for i in range(1, 500)] + [(i, 1000) for i in range(1, 500)], "src long, dst long")
+    distances, hops, previous = bfs(edges, 0, 10, target=1000)
+    assert (hops, distances.count(), directions_to(edges, previous, 1000).first()["directions"]) == (2, 501, 499)

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sextant.plans import movies
+from sextant.plans import movies, stocks, weblogs
 from sextant.plans.regression import (
     closed_form,
     linear_regression_predictions,
@@ -103,3 +103,20 @@ def test_estimates_within_allowed_error(spark, sf_mid):
         for p, name in ((0.5, "p50"), (0.9, "p90")):
             ranks = [i + 1 for i, x in enumerate(row["v"]) if x == row[name]]
             assert any(abs(r - math.ceil(p * n)) <= max(1, 0.01 * n) for r in ranks)
+
+
+def test_recommendations_for_chosen_users(spark, sf_small):
+    rows = movies.movie_recommendations_for_users(spark, sf_small, [1, 1, 2, -1]).collect()
+    assert {r["user_id"] for r in rows} <= {1, 2} and rows
+    assert movies.movie_recommendations_for_users(spark, sf_small, []).count() == 0
+    for user in {r["user_id"] for r in rows}:
+        own = sorted((r for r in rows if r["user_id"] == user), key=lambda r: r["rank"])
+        assert [r["rank"] for r in own] == list(range(1, 11))
+        assert len({r["movie_id"] for r in own}) == 10
+        assert all(a["score"] >= b["score"] for a, b in zip(own, own[1:]))
+
+
+def test_preview_rows_come_from_the_liquid_day_screen(spark, sf_mid):
+    preview, screen = stocks.liquid_days_preview(spark, sf_mid), stocks.liquid_days(spark, sf_mid)
+    assert preview.count() == 25
+    assert preview.exceptAll(screen).count() == 0

@@ -23,7 +23,7 @@ from sextant.operators.relational import (
 )
 from sextant.operators.similarity import item_similarity, neighbours_of
 from sextant.operators.splits import holdout_per_user, keyed_split, kfold_split
-from sextant.operators.stats import group_statistics, pair_correlation
+from sextant.operators.stats import correlation_within_key, group_statistics
 
 
 def test_half_up_ratio_is_exact(spark):
@@ -81,12 +81,14 @@ def test_group_statistics_single_row_and_constant_group(spark):
     assert pop["C"]["min"] == 1.0 and pop["C"]["max"] == 4.0
 
 
-def test_pair_correlation_zero_variance_is_null(spark):
-    rows = [("X", "Y", 1.0, 5.0), ("X", "Y", 2.0, 5.0), ("X", "Z", 1.0, 2.0), ("X", "Z", 2.0, 4.5)]
-    df = spark.createDataFrame(rows, "s1 string, s2 string, a double, b double")
-    got = {(r["s1"], r["s2"]): r for r in pair_correlation(df, ["s1", "s2"], "a", "b").collect()}
-    assert got[("X", "Y")]["corr"] is None and got[("X", "Y")]["n"] == 2
-    assert got[("X", "Z")]["corr"] == 1.0
+def test_correlation_from_sums_keeps_repeats_and_bounds(spark):
+    series = {"X": [1.0, 2.0, 3.0], "Y": [5.0, 5.0, 5.0], "Z": [0.1, 0.2, 0.3], "W": [3.3, 2.2, 1.1]}
+    rows = [(f"d{i}", m, v) for m, values in series.items() for i, v in enumerate(values)] + [("d0", "X", 1.0)]
+    df = spark.createDataFrame(rows, "day string, name string, v double")
+    got = {(r["name1"], r["name2"]): (r["n"], r["corr"]) for r in correlation_within_key(df, "day", "name", "v").collect()}
+    assert got[("Y", "X")] == (4, None)
+    assert got[("Z", "X")] == (4, 1.0)
+    assert got[("Z", "W")] == (3, -1.0)
 
 
 def _pairs_brute(rows):

@@ -29,6 +29,7 @@ from sextant.sources.delimited import (
     read_lines,
 )
 from sextant.sources.schemas import POSTS, QUOTES
+from sextant.sources.tables import read_table
 from sextant.streaming.hashtags import tag_events, windowed_tag_counts
 from sextant.streaming.quotes import quotes_stream_ingest
 from sextant.streaming.runner import append_to_files, file_stream
@@ -67,7 +68,7 @@ def test_quarantine_of_malformed_lines(spark, scratch_dir):
         f.write("B,EQ,1,2,0.5,oops,,,100,10.5,2017-01-02,3,ZZ\n")
         f.write("C,EQ,1,2\n")
         f.write("D,EQ,1,2,0.5,1.5,,,100,10.5,2017-01-02,3,ZZ,extra\n")
-    good, bad = read_delimited_checked(spark, src, QUOTES, os.path.join(scratch_dir, "parsed"))
+    good, bad = read_delimited_checked(spark, src, QUOTES)
     assert [r["symbol"] for r in good.collect()] == ["A"]
     assert good.first()["last"] is None
     assert sorted(r["line"][0] for r in bad.collect()) == ["B", "C", "D"]
@@ -213,20 +214,36 @@ def test_sliding_counts_with_late_posts_and_restart(spark, scratch_dir):
     assert again == got
 
 
-def test_pane_counts_equal_direct_sliding_counts(spark, sf_mid, scratch_dir):
-    def run(pane_ratio, name):
-        posts = file_stream(spark, sf_mid, POSTS, glob="posts.parquet")
-        counts = windowed_tag_counts(
-            tag_events(posts), "300 seconds", "20 seconds", "10 minutes", pane_ratio=pane_ratio
-        )
-        out = os.path.join(scratch_dir, name)
-        append_to_files(counts, out + "/rows", out + "/cp")
-        return sorted(map(tuple, spark.read.parquet(out + "/rows").collect()))
-
-    panes = run(10, "panes")
-    direct = run(1000, "direct")
-    assert panes and panes == direct
-
+def test_sliding_windows_count_every_post_when_the_slide_does_not_divide(spark, sf_mid, scratch_dir):
+    posts = spark.read.parquet(os.path.join(sf_mid, "posts.parquet"))
+    counts = windowed_tag_counts(tag_events(posts), "300 seconds", "7 seconds")
+    occurrences = tag_events(posts).select(F.unix_seconds("created_at").alias("t")).collect()
+    windows = sum(1 for r in occurrences for start in range(r["t"] - r["t"] % 7, r["t"] - 300, -7))
+    assert counts.agg(F.sum("n")).first()[0] == windows
+
+
+def test_files_of_any_age_are_streamed(spark, sf_mid, scratch_dir):
+    rows = read_table(spark, sf_mid, "quotes").limit(10).coalesce(1)
+    folder, out = os.path.join(scratch_dir, "arriving"), os.path.join(scratch_dir, "out")
+    rows.write.parquet(folder)
+    assert quotes_stream_ingest(spark, sf_mid, out_dir=out, source=folder).count() == 10
+    before = set(os.listdir(folder))
+    rows.write.mode("append").parquet(folder)
+    for name in set(os.listdir(folder)) - before:
+        old = os.path.getmtime(os.path.join(folder, name)) - 30 * 86400
+        os.utime(os.path.join(folder, name), (old, old))
+    assert quotes_stream_ingest(spark, sf_mid, out_dir=out, source=folder).count() == 20
+
+
+def test_outer_spaces_survive_export_and_blank_lines_reach_quarantine(spark, scratch_dir):
+    df = spark.createDataFrame([(" EQ ", 1), ("é", None)], "a string, b int")
+    path = os.path.join(scratch_dir, "spaces")
+    export_delimited(df, path)
+    assert sorted(map(tuple, read_delimited(spark, path, df.schema, null_value="\\N").collect())) == [(" EQ ", 1), ("é", None)]
+    spark.createDataFrame([("x,1",), ("",), ("  ",), ("y,z",), ("q",)], "value string").write.text(f"{path}-lines")
+    good, bad = read_delimited_checked(spark, f"{path}-lines", df.schema)
+    assert [tuple(r) for r in good.collect()] == [("x", 1)]
+    assert sorted(r["line"] for r in bad.collect()) == ["", "  ", "q", "y,z"]
 
 def test_always_on_stream_picks_up_new_files(spark, scratch_dir):
     src = os.path.join(scratch_dir, "live")
