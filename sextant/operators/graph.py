@@ -125,3 +125,32 @@ def directions_to(edges: DataFrame, frontier: DataFrame, target: int) -> DataFra
     return frontier.select("vertex").distinct().join(into, on="vertex", how="inner").agg(
         F.count(F.lit(1)).alias("directions")
     )
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5, max_rounds: int = 200) -> DataFrame:
+    """PageRank (vertex, score) of distinct directed ``edges``; scores sum to 1.
+
+    The score of vertices without edges out is shared by all.  Rounds end when
+    no score changes by more than ``tolerance`` of itself, which leaves an error
+    of a few times that.  Every round is checkpointed.
+    """
+    shared_dir(edges.sparkSession)
+    edges = edges.checkpoint()
+    ends = edges.select(F.col("src").alias("vertex"), F.lit(1).alias("out")).unionByName(
+        edges.select(F.col("dst").alias("vertex"), F.lit(0).alias("out"))
+    )
+    scores = ends.groupBy("vertex").agg(F.sum("out").alias("out")).checkpoint()
+    n = scores.count()
+    scores = scores.withColumn("score", F.lit(1.0 / max(n, 1)))
+    for _ in range(max_rounds):
+        unlinked = scores.agg(F.sum(F.when(F.col("out") == 0, F.col("score")))).first()[0] or 0.0
+        given = edges.join(scores.withColumnRenamed("vertex", "src"), "src")
+        received = given.groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("score") / F.col("out")).alias("received"))
+        score = (1 - damping + damping * unlinked) / max(n, 1) + damping * F.coalesce("received", F.lit(0.0))
+        after = scores.withColumnRenamed("score", "before").join(received, "vertex", "left")
+        scores = after.select("vertex", "out", score.alias("score"), "before").checkpoint()
+        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
+        scores = scores.drop("before")
+        if change is None or change <= tolerance:
+            break
+    return scores.select("vertex", "score")

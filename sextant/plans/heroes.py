@@ -11,6 +11,7 @@ from sextant.operators.graph import (
     bfs,
     directions_to,
     out_degrees,
+    pagerank,
     total_degrees,
 )
 from sextant.operators.relational import attach_names, top_k
@@ -82,6 +83,14 @@ def hero_hop_distances(
     return attach_names(names(spark, data_dir), reached, "hero_id").select("hero_id", "name", "hops")
 
 
+def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex with its name and PageRank, most influential first."""
+    ranks = pagerank(hero_graph_distinct_edges(spark, data_dir)).withColumnRenamed("vertex", "hero_id")
+    return attach_names(ranks, names(spark, data_dir), "hero_id").select("hero_id", "name", "score").orderBy(
+        F.col("score").desc(), "hero_id"
+    )
+
+
 def load_hero_names(spark: SparkSession, path: str) -> DataFrame:
     """Read ``id "name"`` lines (space separated, name in double quotes with
     inner quotes doubled) into (hero_id, name), skipping lines without a

@@ -387,6 +387,21 @@ def load_quotes_csv(spark: SparkSession, path: str, out_dir: str | None = None)
     return spark.read.schema(QUOTES).parquet(f"{out}/table")
 
 
+def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low, close, volume and turnover per symbol, series and
+    month.  A day's quote that was sent twice counts once."""
+    daily = read_table(spark, data_dir, "quotes").dropDuplicates(["symbol", "series", "trade_date"])
+    return daily.groupBy("symbol", "series", F.substring("trade_date", 1, 7).alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min_by("open", "trade_date").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "trade_date").alias("close"),
+        F.sum("tottrdqty").alias("volume"),
+        F.sum(F.col("tottrdval").cast("decimal(24,2)")).cast("double").alias("turnover"),
+    )
+
+
 # ------------------------------------------------------ expected-result SQL
 # Plain SQL statements of what the jobs above return, over the tables
 # registered as views under their own names; the tests run them on DuckDB.
@@ -500,3 +515,11 @@ SELECT symbol1, symbol2, count(*) AS n,
 FROM p GROUP BY symbol1, symbol2
 ORDER BY corr DESC NULLS LAST, symbol1, symbol2
 """
+
+MONTHLY_PRICE_BARS_SQL = """
+WITH q AS (SELECT DISTINCT symbol, series, trade_date, open, high, low, close, tottrdqty, tottrdval FROM quotes)
+SELECT symbol, series, left(trade_date, 7) AS month, count(*) AS days,
+       arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low, arg_max(close, trade_date) AS close,
+       CAST(sum(tottrdqty) AS BIGINT) AS volume, sum(tottrdval) AS turnover
+FROM q GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.functions.numeric import fahrenheit_from_tenths
-from sextant.operators.relational import filter_equals
+from sextant.operators.relational import filter_equals, filter_in
 from sextant.sources.tables import read_table
 
 
@@ -51,6 +51,20 @@ def max_precipitation_by_station(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily high and low in °F (not rounded) and total precipitation per
+    station and month, from values without a quality flag.  Repeated
+    observations count once; a measure that a month lacks is NULL."""
+    obs = filter_in(read_table(spark, data_dir, "weather_obs"), "measure_type", ["TMAX", "TMIN", "PRCP"])
+    daily = obs.where(F.col("q_flag").isNull()).dropDuplicates(["station_id", "obs_date", "measure_type"])
+    value = lambda measure: F.when(F.col("measure_type") == measure, F.col("value"))
+    return daily.groupBy("station_id", F.floor(F.col("obs_date") / 100).cast("int").alias("month")).agg(
+        (F.avg(value("TMAX")) * 0.18 + 32).alias("avg_high_f"),
+        (F.avg(value("TMIN")) * 0.18 + 32).alias("avg_low_f"),
+        F.sum(value("PRCP")).alias("precipitation"),
+    )
+
+
 # ------------------------------------------------------ expected-result SQL
 
 MIN_TEMPERATURE_SQL = """
@@ -70,3 +84,13 @@ MAX_TEMPERATURE_SQL = """
 SELECT station_id, round(max(value) * 0.1 * 9 / 5 + 32, 2) AS temperature_f
 FROM weather_obs WHERE measure_type = 'TMAX' GROUP BY station_id
 """
+
+STATION_MONTHLY_CLIMATE_SQL = """
+WITH d AS (SELECT DISTINCT station_id, obs_date, measure_type, value FROM weather_obs
+           WHERE q_flag IS NULL AND measure_type IN ('TMAX', 'TMIN', 'PRCP'))
+SELECT station_id, obs_date // 100 AS month,
+       avg(value) FILTER (measure_type = 'TMAX') * 0.1 * 9 / 5 + 32 AS avg_high_f,
+       avg(value) FILTER (measure_type = 'TMIN') * 0.1 * 9 / 5 + 32 AS avg_low_f,
+       CAST(sum(value) FILTER (measure_type = 'PRCP') AS BIGINT) AS precipitation
+FROM d GROUP BY ALL
+"""

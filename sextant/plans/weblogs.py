@@ -3,7 +3,7 @@ client hosts per hour."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sextant.functions.text import log_fields
@@ -42,6 +42,47 @@ def approx_distinct_hosts_per_hour(spark: SparkSession, data_dir: str) -> DataFr
     return hosts.where(F.col("window_start").isNotNull() & (F.col("hosts") > 0))
 
 
+def endpoint_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, distinct client hosts and bytes sent per page, busiest first.
+    A page is an endpoint without its query string; lines without one count
+    under ''."""
+    lines = access_log_parse(spark, data_dir).select(
+        F.substring_index("endpoint", "?", 1).alias("path"), F.when(F.col("host") != "", F.col("host")).alias("host"), "content_size"
+    )
+    # one row per page and host first, so that a busy page is many tasks' work
+    visits = lines.groupBy("path", "host").agg(F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("size"))
+    report = visits.groupBy("path").agg(
+        F.sum("n").alias("requests"), F.count("host").alias("hosts"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")
+    )
+    return report.orderBy(F.col("requests").desc(), "path")
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits per client host: a request more than ``gap_seconds`` after the
+    host's last one begins a new visit.  Lines without host or time are left
+    out.
+
+    Requests within one slot as long as the gap always share a visit, so they
+    are counted per host and slot first; ordering a host's visits then takes
+    one row per slot, however many requests it sends."""
+    slot = F.floor(F.unix_seconds("event_time") / gap_seconds)
+    slots = (
+        access_log_parse(spark, data_dir)
+        .groupBy("host", slot.alias("slot"))
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n"))
+        .where((F.col("host") != "") & F.col("slot").isNotNull())
+    )
+    by_time = Window.partitionBy("host").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    begins = slots.withColumn("begins", (pause > gap_seconds * 1_000_000).cast("int"))
+    visits = begins.withColumn("visit", F.coalesce(F.sum("begins").over(by_time), F.lit(0)))
+    return (
+        visits.groupBy("host", "visit")
+        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("requests"))
+        .drop("visit")
+    )
+
+
 # ------------------------------------------------------ expected-result SQL
 # DuckDB's regular expressions have no look-behind, so the status pattern
 # captures the white space around the number instead.
@@ -74,3 +115,18 @@ STATUS_COUNTS_PER_HOUR_SQL = (
     "time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end, status, count(*) AS n "
     "FROM (" + ACCESS_LOG_PARSE_SQL + ") WHERE event_time IS NOT NULL GROUP BY 1, 2, 3"
 )
+
+ENDPOINT_TRAFFIC_SQL = (
+    "SELECT split_part(endpoint, '?', 1) AS path, count(*) AS requests, "
+    "count(DISTINCT nullif(host, '')) AS hosts, CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes "
+    "FROM (" + ACCESS_LOG_PARSE_SQL + ") GROUP BY 1 ORDER BY requests DESC, path"
+)
+
+VISITOR_SESSIONS_SQL = (
+    "WITH l AS (SELECT host, event_time, event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE AS begins "
+    "FROM (" + ACCESS_LOG_PARSE_SQL + ") WHERE host <> '' AND event_time IS NOT NULL "
+    "WINDOW w AS (PARTITION BY host ORDER BY event_time)), "
+    "s AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY host ORDER BY event_time) AS visit FROM l) "
+    "SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests "
+    "FROM s GROUP BY host, visit"
+)

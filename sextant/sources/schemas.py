@@ -67,6 +67,31 @@ POSTS = _schema(
     ("text", StringType()),
 )
 
+RETAIL_ORDERS = _schema(
+    ("order_id", LongType()),
+    ("order_date", StringType()),
+    ("order_customer_id", LongType()),
+    ("order_status", StringType()),
+)
+
+ORDER_LINES = _schema(
+    ("order_item_id", LongType()),
+    ("order_id", LongType()),
+    ("product_id", LongType()),
+    ("quantity", IntegerType()),
+    ("subtotal", DoubleType()),
+    ("product_price", DoubleType()),
+)
+
+PRODUCTS = _schema(
+    ("product_id", LongType()),
+    ("product_category_id", IntegerType()),
+    ("product_name", StringType()),
+    ("product_description", StringType()),
+    ("product_price", DoubleType()),
+    ("product_image", StringType()),
+)
+
 HERO_NAMES = _schema(("hero_id", LongType()), ("name", StringType()))
 
 MOVIE_TITLES = _schema(("movie_id", LongType()), ("title", StringType()))

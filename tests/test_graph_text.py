@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sextant.functions.text import NON_WORD, hashtags, split_tokens
-from sextant.operators.graph import adjacency_to_edges, bfs, directions_to, total_degrees
+from sextant.operators.graph import adjacency_to_edges, bfs, directions_to, pagerank, total_degrees
 from sextant.plans.text import count_words, normalized_words, space_words, tag_rows
 from sextant.plans.weblogs import parse_access_log
 
@@ -34,6 +36,30 @@ def test_degrees_of_separation_example(spark):
     assert unreached is None
 
 
+@pytest.mark.parametrize(
+    "pairs",
+    [
+        [(1, 2), (2, 1)],
+        [(1, 2), (1, 3), (3, 3)],  # vertex 2 leads nowhere, 3 only to itself
+        [(i, j) for i in range(1, 60) for j in {0, i * i % 60, i - 1}],  # a hub that leads nowhere
+    ],
+)
+def test_pagerank_solves_its_equation(spark, pairs):
+    n = len(vertices := sorted({v for p in pairs for v in p}))
+    move = np.zeros((n, n))
+    for u, v in pairs:
+        move[vertices.index(v), vertices.index(u)] = 1
+    move = np.where(move.sum(axis=0) == 0, 1 / n, move / np.maximum(move.sum(axis=0), 1))
+    want = np.linalg.solve(np.eye(n) - 0.85 * move, np.full(n, 0.15 / n))
+    got = {r["vertex"]: r["score"] for r in pagerank(spark.createDataFrame(pairs, "src long, dst long")).collect()}
+    np.testing.assert_allclose([got[v] for v in vertices], want, rtol=1e-3)
+    assert len(got) == n and sum(got.values()) == pytest.approx(1)
+
+
+def test_pagerank_without_edges(spark):
+    assert pagerank(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
 def test_hop_distances_law(spark):
     pairs = [(i, (i * 7 + 3) % 40) for i in range(40)] + [(i, i + 1) for i in range(0, 39, 3)]
     edges = spark.createDataFrame(pairs, "src long, dst long")

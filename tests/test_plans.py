@@ -75,3 +75,23 @@ def test_partition_count_changes_no_result(spark, data):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = sorted(map(tuple, movies.movie_pair_similarity(spark, data).collect()))
     assert a == b
+
+
+def test_visits_end_after_the_gap(spark, scratch_dir):
+    # made-up requests: the second follows after exactly 30 minutes, the third a second later than that
+    clock = ["10:15:00", "10:45:00", "11:15:01"]
+    lines = [("f", i, f'h - - [01/Mar/2024:{t} +0000] "GET / HTTP/1.0" 200 1') for i, t in enumerate(clock)]
+    spark.createDataFrame(lines, "log_file string, line_no long, line string").write.parquet(f"{scratch_dir}/access_log.parquet")
+    visits = weblogs.visitor_sessions(spark, scratch_dir).orderBy("session_start").collect()
+    assert [(str(r["session_start"])[11:], str(r["session_end"])[11:], r["requests"]) for r in visits] == [
+        ("10:15:00", "10:45:00", 2), ("11:15:01", "11:15:01", 1)
+    ]
+
+
+def test_products_of_one_order_are_paired_once(spark, scratch_dir):
+    lines = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3)]
+    spark.createDataFrame(lines, "order_id long, product_id long").write.parquet(f"{scratch_dir}/order_lines.parquet")
+    spark.createDataFrame([(1, "a"), (2, "a")], "product_id long, product_name string").write.parquet(f"{scratch_dir}/products.parquet")
+    assert [tuple(r) for r in retail.products_ordered_together(spark, scratch_dir).collect()] == [
+        (1, "a", 2, "a", 2), (1, "a", 3, None, 1), (2, "a", 3, None, 1)
+    ]

@@ -163,6 +163,24 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, scratch_dir):
     assert _rows(again) == _rows(spark.createDataFrame(QUOTE_ROWS, QUOTES))
 
 
+def test_keyed_tables_keep_each_key_once_across_restarts(spark, scratch_dir):
+    from sextant.sources.schemas import POSTS, RATINGS
+    from sextant.streaming.keyed_tables import current_ratings_stream, posts_stream_deduplicated
+
+    at = dt.datetime(2024, 3, 1)
+    posts = [(1, at, at, "a", None, " x\n"), (2, at, at, "b", "en", " x\n"), (1, at, at, "a", None, " x\n")]
+    # the newer rating arrives first, then an older one and two of one time
+    ratings = [[(1, 1, 3, 20)], [(1, 1, 5, 10), (1, 2, 1, 5), (1, 2, 4, 5)], [(1, 2, 2, 5), (1, 1, 3, 20)]]
+    for i in range(3):
+        spark.createDataFrame([posts[i]], POSTS).write.mode("append").parquet(f"{scratch_dir}/posts")
+        spark.createDataFrame(ratings[i], RATINGS).write.mode("append").parquet(f"{scratch_dir}/ratings")
+        seen = posts_stream_deduplicated(spark, "", f"{scratch_dir}/p", source=f"{scratch_dir}/posts")
+        latest = current_ratings_stream(spark, "", f"{scratch_dir}/r", source=f"{scratch_dir}/ratings")
+    assert sorted(r["post_id"] for r in seen.collect()) == [1, 2]
+    assert {r["text"] for r in seen.collect()} == {" x\n"}
+    assert sorted(tuple(r) for r in latest.collect()) == [(1, 1, 3, 20), (1, 2, 4, 5)]
+
+
 def test_streams_over_an_empty_folder_return_no_rows(spark, scratch_dir):
     from sextant.streaming.logs import status_counts_per_hour_stream
 
