@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 
@@ -25,6 +26,7 @@ _LETTERS_AND_TAIL = re.compile(r"( ?[A-Za-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 #: Latin-1 signs stand for themselves, the other bytes for signs from 256 on.
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+_SPACE_SIGN = chr(_BYTE_SIGNS[0x20])
 
 #: pieces kept before the store starts afresh; about 150 bytes each
 KEPT_PIECES = 1_200_000
@@ -49,6 +51,8 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._known: dict = {}
+        # few different runs of punctuation follow words
+        self._tail_ids = lru_cache(10_000)(self._unit_ids)
 
     @classmethod
     def open(cls, path: str):
@@ -58,6 +62,11 @@ class PieceEncoder:
             cls._open[key] = cls(path)
         return cls._open[key]
 
+    def _unit_ids(self, unit: str) -> bytes:
+        """The ids of a run of letters or of punctuation, by the model alone."""
+        signs = unit.replace(" ", _SPACE_SIGN) if unit.isascii() else unit.encode("utf-8").decode("latin-1").translate(_BYTE_SIGNS)
+        return array("I", [t.id for t in self._model.tokenize(signs)]).tobytes()
+
     def _learn(self, pieces: list) -> None:
         """Add the ids of new pieces.  A run of letters is one unit to the
         tokenizer's own splitting, as is the punctuation after it, so both go
@@ -72,10 +81,7 @@ class PieceEncoder:
                 rest.append(piece)
                 continue
             letters, tail = unit.groups()
-            ids = [t.id for t in self._model.tokenize(letters.encode("utf-8").decode("latin-1").translate(_BYTE_SIGNS))]
-            if tail:
-                ids += [t.id for t in self._model.tokenize(tail)]
-            known[piece] = array("I", ids).tobytes()
+            known[piece] = self._unit_ids(letters) + self._tail_ids(tail) if tail else self._unit_ids(letters)
         texts = [self.as_text(p) for p in rest]
         for piece, enc in zip(rest, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             known[piece] = array("I", enc.ids).tobytes()

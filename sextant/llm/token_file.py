@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from functools import cached_property
 
 import numpy as np
 from pyspark import TaskContext
@@ -51,6 +52,11 @@ class _Mixture:
         self.last = np.zeros(blocks, dtype=np.int32)
         self.context = np.zeros((2, blocks), dtype=np.int32)
 
+    @cached_property
+    def holder(self) -> np.ndarray:
+        """The symbol that holds each place of the frequency total."""
+        return np.repeat(np.arange(self.none, dtype=np.int32), self.frequency[:-1])
+
     def predict(self, n: int) -> None:
         """Look up the predictions of the first n blocks."""
         self.at = self.base[:, :n] + self.context[:, :n]
@@ -74,7 +80,7 @@ class _Mixture:
         start += lower
         end = start + self.rest * self.frequency[self.guess] + self.mass + self.mass[::-1] * (self.guess[0] == self.guess[1])
         passed = self.mass * (value >= end)
-        symbol = np.searchsorted(self.below, (value - passed[0] - passed[1]) // self.rest, side="right").astype(np.int32) - np.int32(1)
+        symbol = self.holder.take((value - passed[0] - passed[1]) // self.rest, mode="clip")
         within = self.known & (value >= start) & (value < end)
         return np.where(within[0], self.guess[0], np.where(within[1], self.guess[1], symbol))
 
@@ -178,7 +184,7 @@ def decompress(payload: bytes) -> np.ndarray:
     code, read = coded[:, 0] << _32 | coded[:, 1], np.full(blocks, 2, dtype=np.int64)
     low, width = np.zeros(blocks, dtype=np.uint64), np.full(blocks, 2**64 - 1, dtype=np.uint64)
     tail = total - (blocks - 1) * BLOCK
-    steps = np.zeros((BLOCK, blocks), dtype=np.int64)
+    steps = np.zeros((BLOCK, blocks), dtype=np.int32)
     model = _Mixture(blocks, frequency)
     for t in range(min(BLOCK, total)):
         n = blocks if t < tail else blocks - 1
