@@ -164,7 +164,8 @@ def mark_copies(docs: DataFrame, snapshot: Snapshot, snapshot_docs: DataFrame |
     Of equal texts the snapshot's first document stays, or else the incoming
     one with the smallest doc_id.  Texts are equal when they are the same after
     each run of white space is made one space; a null text is an empty one.
-    Rows that repeat a doc_id are one document and are marked alike.  With
+    Rows that repeat a doc_id are one document and are marked alike; kept is
+    null for a row without a doc_id.  With
     ``snapshot_docs``, the snapshot's own documents are reported too.
 
     Returns doc_id, keep_id, group_size, kept, text_sha256.
@@ -194,10 +195,11 @@ def mark_copies(docs: DataFrame, snapshot: Snapshot, snapshot_docs: DataFrame |
 
 def corpus_copies(docs: DataFrame) -> DataFrame:
     """``mark_copies`` for a whole corpus: the lower half of its range of
-    doc_id is the snapshot, the upper half comes in."""
+    doc_id is the snapshot, the upper half comes in, and with it any
+    row without a doc_id."""
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
     middle = ((low or 0) + (high or 0)) // 2
-    older, newer = docs.where(F.col("doc_id") <= middle), docs.where(F.col("doc_id") > middle)
+    older, newer = docs.where(F.col("doc_id") <= middle), docs.where(F.col("doc_id").isNull() | (F.col("doc_id") > middle))
     return mark_copies(newer, take_snapshot(older), older)
 
 
