@@ -2,7 +2,8 @@
 distinct piece of text.
 
 A tokenizer never merges across the piece borders used here, so the ids of a
-text are those of its pieces in order.  Ids are kept per worker process for
+text are those of its pieces in order.  Tokens added to the vocabulary, such as
+<|endoftext|>, have one id wherever a text spells them out.  Ids are kept per worker process for
 the pieces seen so far, as most pieces of a corpus recur.
 """
 
@@ -48,7 +49,10 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        # a text is split at added tokens first; what only lower-casing turns into one is plain text
         self._tokenizer.encode_special_tokens = True
+        self._added = {t.content: array("I", [i]).tobytes() for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._split_added = re.compile("(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")").split
         self._model = self._tokenizer.model
         self._known: dict = {}
         # few different runs of punctuation follow words
@@ -103,7 +107,12 @@ class PieceEncoder:
         return pieces, [known[p] for p in pieces]
 
     def ids(self, text: str | None) -> bytes:
-        return b"".join(self.piece_ids(text)[1]) if text else b""
+        if not text:
+            return b""
+        if not any(token in text for token in self._added):
+            return b"".join(self.piece_ids(text)[1])
+        # every second part is an added token
+        return b"".join(self._added[part] if i % 2 else b"".join(self.piece_ids(part)[1]) for i, part in enumerate(self._split_added(text)))
 
 
 class WordEncoder(PieceEncoder):
