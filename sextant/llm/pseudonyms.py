@@ -5,6 +5,9 @@ across documents stay intact, and different entities get different ones.  A
 surrogate has the kind and format of what it replaces: signs keep their places,
 letters their script and case, given names their gender, card numbers a valid
 check digit.  Without the key, the originals can't be found again.
+
+A person is a listed given name with a surname, or any name after a title.  In
+the same text, a surname or given name alone stands for the person named in full.
 """
 
 from __future__ import annotations
@@ -23,25 +26,66 @@ PATTERNS = {
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:(?:[ .-]?\d{2}){4}|(?:[ .-]?\d{3,4}){2})(?!\d)"
-    r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)",
+    r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)"
+    r"|(?<![\d.])(?:\([2-9]\d\d\)[ .-]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d|\.\d)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1[0-9]\d|[1-9]?\d)(?![\d]|\.\d)",
 }
-#: Given names by gender and script; one followed by a capitalised surname is a person.
+#: Given names by gender and script.
 NAMES = {
-    "female latin": "Alice Barbara Charlotte Claire Elizabeth Emma Isabelle Julia Karen Katharina Laura Margaret Patricia Sophie Susan",
-    "male latin": "Alexander Carlos Charles Daniel François Heinrich Jacques Michael Miguel Pierre Richard Stefan Thomas William Wolfgang",
-    "female cyrillic": "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    "male cyrillic": "Александр Алексей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+    "female latin": "Abigail Adriana Agnes Alejandra Alexandra Alice Alicia Alison Amanda Amber Amelia Amy Ana Andrea Angela Anita Anja Ann Anna Anne "
+    "Annette Antonia Ashley Astrid Audrey Barbara Beatrice Beatriz Bettina Betty Beverly Birgit Brenda Camille Carla Carmen Carol Caroline Catherine "
+    "Cécile Céline Charlotte Chantal Cheryl Chloe Chloé Christina Christine Cindy Claire Clara Claudia Cristina Cynthia Danielle Deborah Debra Denise "
+    "Diana Diane Donna Doris Dorothy Edith Eileen Elena Elisa Elisabeth Elizabeth Élodie Ellen Emily Emma Erika Esther Eva Evelyn Fatima Fiona "
+    "Florence Frances Françoise Franziska Gabriela Gabriele Gisela Gloria Hannah Heather Heidi Heike Helen Helena Helga Hélène Ingrid Irene Isabel "
+    "Isabella Isabelle Jacqueline Jana Jane Janet Janice Jean Jeanne Jennifer Jessica Joan Joanna Josefina Joyce Juana Judith Judy Julia Julie Juliette "
+    "Karen Karin Katharina Katherine Kathleen Katrin Kelly Kimberly Kristina Laura Lauren Leila Lena Leslie Linda Lisa Lucía Lucy Luisa Madison Manon "
+    "Margaret Margarita María Maria Marie Marilyn Marina Marion Martha Martina Mary Mathilde Megan Melissa Mercedes Michelle Monica Monika Nadia Nancy "
+    "Natalia Natalie Nathalie Nicole Nina Nora Olga Olivia Pamela Patricia Paula Petra Pilar Priya Rachel Rebecca Renate Rita Rosa Rosario Ruth Sabine "
+    "Samantha Sandra Sara Sarah Sharon Shirley Silvia Simone Sofia Sofía Sonia Sophia Sophie Stefanie Stephanie Susan Susanne Sylvie Tanja Teresa "
+    "Theresa Tina Ursula Ute Valentina Valérie Vanessa Verónica Victoria Virginia Wendy Yolanda Yvonne Zoe",
+    "male latin": "Aaron Abdul Adam Adrian Ahmed Alain Alan Albert Alberto Alejandro Alex Alexander Alfred Ali Andreas Andrés Andrew Ángel Anthony Antoine "
+    "Antonio Arjun Arthur Benjamin Bernard Bernd Bill Bob Brandon Brian Bruce Bruno Carl Carlos Charles Christian Christopher Claude Craig Daniel David "
+    "Dennis Diego Dieter Donald Douglas Dylan Edward Eduardo Emmanuel Enrique Eric Ernst Ethan Étienne Eugene Felix Fernando Francisco François Frank Franz "
+    "Frédéric Friedrich Gabriel Gary George Georg Gerald Gérard Gerhard Giovanni Gregory Guillaume Günter Hans Harold Harry Hassan Heinrich Heinz Helmut "
+    "Henri Henry Herbert Horst Hugo Ian Ibrahim Ignacio Jack Jacob Jacques Jaime James Jan Jason Javier Jeffrey Jeremy Jerry Jesús Jim Joe Johann John "
+    "Johannes Jonas Jonathan Jordan Jorge José Jose Joseph Joshua Juan Julien Jürgen Justin Karl Keith Kenneth Kevin Klaus Kurt Kyle Larry Laurent Lawrence "
+    "Leon Liam Logan Louis Lucas Luca Luis Lukas Manfred Manuel Marc Marco Marcel Mario Mark Markus Martin Matthew Matthias Max Michael Michel Miguel "
+    "Mohamed Mohammed Muhammad Nathan Nicholas Nicolas Noah Olivier Omar Oscar Otto Pablo Pascal Patrick Paul Pedro Peter Philip Philippe Pierre Rafael "
+    "Rahul Ralph Ramón Randy Raymond René Ricardo Richard Robert Roberto Roger Roland Ronald Roy Russell Ryan Samuel Santiago Scott Sean Sebastian Sergio "
+    "Simon Stefan Stephen Steve Steven Terry Théo Thierry Thomas Tim Timothy Tobias Tom Tyler Uwe Vicente Victor Vincent Walter Wayne Werner William "
+    "Wolfgang Xavier Yusuf Yves Zachary",
+    "female cyrillic": "Александра Алина Алла Анастасия Анна Валентина Валерия Вера Вероника Виктория Галина Дарья Евгения Екатерина Елена Елизавета Жанна "
+    "Зинаида Зоя Инна Ирина Кристина Ксения Лариса Лидия Людмила Маргарита Марина Мария Надежда Наталия Наталья Нина Оксана Ольга Полина Раиса Светлана "
+    "София Тамара Татьяна Ульяна Юлия Яна",
+    "male cyrillic": "Александр Алексей Анатолий Андрей Антон Аркадий Артём Борис Вадим Валентин Валерий Василий Виктор Виталий Владимир Владислав Вячеслав "
+    "Геннадий Георгий Григорий Даниил Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман "
+    "Семён Сергей Станислав Степан Фёдор Юрий Ярослав",
+    "female greek": "Αγγελική Άννα Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία",
+    "male greek": "Αντώνης Βασίλης Γιάννης Γιώργος Δημήτρης Ιωάννης Κώστας Μιχάλης Νίκος Παναγιώτης",
 }
 _GIVEN = {name: group.split() for group in NAMES.values() for name in group.split()}
-PATTERNS["person"] = r"\b(?:" + "|".join(_GIVEN) + r") (?:[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+|[А-Я][а-яё]+)\b"
 _FIND = re.compile("|".join(f"(?P<{kind}>{p.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})" for kind, p in PATTERNS.items()))
-#: Every entity has a digit, an at sign or a listed name.
-_HINT = re.compile(r"[@\d]|" + "|".join(_GIVEN))
 
 _ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"]
+_ALPHABETS += ["".join(c for c in map(chr, span) if c.islower() and len(c.upper()) == 1 and c.upper().lower() == c) for span in (range(0x100, 0x180), range(0x3AC, 0x3CF), range(0x450, 0x460))]
 _PLACE = {sign: (a, i) for a in _ALPHABETS for i, sign in enumerate(a)}
 
+_CAPITAL = "[" + "".join(c for c in map(chr, range(0x41, 0x530)) if c.isupper() and c.lower() in _PLACE) + "]"
+_NAME = rf"{_CAPITAL}(?:['’]{_CAPITAL})?[^\W\d_]+(?:['’-](?!s\b)[^\W\d_]+)*"
+_PARTICLE = r"(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|zur|bin|ibn|al|el|y)"
+_TITLES = (
+    "Mr Mrs Ms Miss Mister Dr Prof Professor Doctor Sir Madam Herr Herrn Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora Don Doña Господин Госпожа"
+).split()
+_SMALL_TITLES = "monsieur madame señor señora г-н г-жа господин госпожа".split()
+_TITLE = "(?:" + "|".join(sorted(_TITLES + _SMALL_TITLES, key=len, reverse=True)) + ")"
+#: Titles and then names in a row, with initials and particles between them.
+_NAMES_IN_A_ROW = re.compile(rf"(?<!\w)((?:{_TITLE}\.?\s)*)({_NAME}(?:\s(?:{_PARTICLE}\s)*(?:{_CAPITAL}\.|{_NAME}))*)")
+#: Every entity but a person has a digit or an at sign.
+_HINT = re.compile(r"[@\d]")
+#: A text with a person has a title or listed name among these or a small title.
+_CAPITALISED = re.compile(rf"{_CAPITAL}[^\W\d_]+")
+_OPENERS = {*_GIVEN, *_TITLES}
+
 
 def _shuffle(values: list[int], sizes: list[int], key: bytes) -> list[int]:
     """A keyed one-to-one mapping of lists with values[i] < sizes[i]."""
@@ -85,17 +129,75 @@ def surrogate(kind: str, value: str, key: str, attempt: int = 0) -> str:
         start = _rewrite(value[:-1], secret)
         return start + str((_check_digit(re.sub(r"\D", "", start)) + off) % 10)
     if kind == "person":
-        given, surname = value.split(" ", 1)
-        group = _GIVEN[given]
-        return f"{group[_shuffle([group.index(given)], [len(group)], secret)[0]]} {_rewrite(surname, secret)}"
+        words = value.split(" ")
+        given = _given(words[0]) if len(words) > 1 else None
+        own = [i for i, w in enumerate(words) if w[0].isupper() and (i or not given)]
+        for i, new in zip(own, _rewrite(" ".join(words[i] for i in own), secret).split(" "), strict=True):
+            words[i] = new
+        if given:
+            group = _GIVEN[given]
+            words[0] = group[_shuffle([group.index(given)], [len(group)], secret)[0]]
+        return " ".join(words)
     country = re.match(r"\+\d{1,3}(?=\D)|", value)[0]
     return country + _rewrite(value[len(country) :], secret)
 
 
-def _entity(match: re.Match) -> tuple[str, str]:
-    """Kind and value; the case of an email address doesn't matter."""
-    kind = next(k for k in PATTERNS if match[k] is not None)
-    return kind, match[0].lower() if kind == "email" else match[0]
+def _given(word: str) -> str | None:
+    """The listed name that a given name is or, as Anna-Lena, begins with."""
+    return next((n for n in (word, word.split("-")[0]) if n in _GIVEN), None)
+
+
+def _persons(text: str) -> list[tuple[int, int, str, int]]:
+    """Start and end of each word that names a person, the person's whole name
+    and the word's place in it."""
+    if _OPENERS.isdisjoint(_CAPITALISED.findall(text)) and not any(title in text for title in _SMALL_TITLES):
+        return []
+    rows, owner = [], {}
+    for match in _NAMES_IN_A_ROW.finditer(text):
+        words = [(m.start(), m.end(), m[0]) for m in re.compile(r"\S+").finditer(text, *match.span(2))]
+        first = 0 if match[1] else next((i for i, w in enumerate(words[:-1]) if _given(w[2])), None)
+        person = None if first is None else " ".join(w[2] for w in words[first:])
+        rows.append((words, first, person))
+        if person and len(words) - first > 1:
+            for i, (_, _, word) in enumerate(words[first:]):
+                if word[0].isupper() and word[-1] != ".":
+                    owner.setdefault(word, (person, i))
+    for words, first, person in rows:  # a title with a surname that no full name holds
+        if person and len(words) - first == 1:
+            owner.setdefault(person, (person, 0))
+    found = []
+    for words, first, person in rows if owner else ():
+        full = person and len(words) - first > 1
+        for i, (start, end, word) in enumerate(words):
+            if full and i >= first:
+                found.append((start, end, person, i - first))
+                if word in owner:  # from here on the name alone means this person
+                    owner[word] = (person, i - first)
+            elif word in owner:
+                found.append((start, end, *owner[word]))
+    return found
+
+
+def _entities(text: str) -> list[tuple[int, int, str, str, int]]:
+    """Start, end, kind and value of each entity in order; for a word of a
+    person's name also its place in the name.  The case of an email address
+    doesn't matter."""
+    found = []
+    for match in _FIND.finditer(text) if _HINT.search(text) else ():
+        kind = next(k for k in PATTERNS if match[k] is not None)
+        found.append((*match.span(), kind, match[0].lower() if kind == "email" else match[0], 0))
+    rest = _FIND.sub(lambda m: "_" * len(m[0]), text) if found else text
+    return sorted(found + [(start, end, "person", name, i) for start, end, name, i in _persons(rest)])
+
+
+def _replace(text: str, new: dict[tuple[str, str], str]) -> str:
+    """The text with the surrogates ``new`` has for (kind, value)."""
+    parts, at = [], 0
+    for start, end, kind, value, i in _entities(text):
+        surrogate = new.get((kind, value), value)
+        parts += [text[at:start], surrogate.split(" ")[i] if kind == "person" else surrogate]
+        at = end
+    return "".join(parts) + text[at:]
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
@@ -106,8 +208,8 @@ def find_entities(docs: DataFrame) -> DataFrame:
             rows = [
                 (doc, kind, value)
                 for doc, text in zip(column(batch, "doc_id").to_pylist(), column(batch, "text").to_pylist(), strict=True)
-                if text and _HINT.search(text)
-                for kind, value in sorted({_entity(m) for m in _FIND.finditer(text)})
+                if text
+                for kind, value in sorted({e[2:4] for e in _entities(text)})
             ]
             yield dict(zip(("doc_id", "kind", "value"), map(list, zip(*rows, strict=True)) if rows else ([], [], []), strict=True))
 
@@ -155,7 +257,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
             for text, entities in zip(column(batch, "text").to_pylist(), column(batch, "entities").to_pylist(), strict=True):
                 new = {(e["kind"], e["value"]): e["surrogate"] for e in entities or ()}
                 counts.append(len(new))
-                texts.append(_FIND.sub(lambda m: new.get(_entity(m), m[0]), text) if new and text else text)
+                texts.append(_replace(text, new) if new and text else text)
             yield {"doc_id": column(batch, "doc_id"), "n_entities": counts, "text": texts}
 
     rows = docs.select("doc_id", "text").join(table, "doc_id", "left")
