@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sextant.llm.arrowtext import Words, slices, split_words
 from sextant.llm.fm_index import FMIndex
-from sextant.llm.tables import column, map_arrow, rows_where, with_fields
+from sextant.llm.tables import column, map_arrow, rows_where, saved, with_fields
 from sextant.sources.tables import read_table
 
 PHRASE_WORDS = 13
@@ -24,6 +24,8 @@ PHRASE_WORDS = 13
 ONE_IN = 20
 #: Benchmark items searched for in one pass over the documents.
 ITEMS_PER_PASS = 50_000
+#: The column that numbers rows while several passes search them.
+ROW = "row_of_passes"
 
 #: digits, letters and all bytes of non-ASCII characters make words
 _WORD_BYTES = np.zeros(256, dtype=np.uint8)
@@ -143,27 +145,29 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, carry: list[str] | Non
     documents (doc_id), n_words, n_hit (words inside any match), ``spans`` (the
     same words as maximal runs, end excluded) and ``items`` (ids of the items
     found, as strings).  A benchmark above ITEMS_PER_PASS items takes several
-    passes, whose rows are merged by the carried columns.
+    passes over a saved copy with numbered rows; every row stays one.
     """
     carry = carry or ["doc_id"]
     passes, items = [], []
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         items.append((row[0], row[1]))
         if len(items) == ITEMS_PER_PASS:
-            passes.append(_search(docs, benchmark_phrases(items), carry))
+            passes.append(benchmark_phrases(items))
             items = []
     if items or not passes:
-        passes.append(_search(docs, benchmark_phrases(items), carry))
+        passes.append(benchmark_phrases(items))
     if len(passes) == 1:
-        return passes[0]
-    found = passes[0]
-    for other in passes[1:]:
-        found = found.unionByName(other)
+        return _search(docs, passes[0], carry)
+    # numbers are stored, since a repeated read may deal rows out differently
+    numbered = saved(docs.select(*dict.fromkeys([*carry, "text"])).withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    found = _search(numbered, passes[0], [*carry, ROW])
+    for phrases in passes[1:]:
+        found = found.unionByName(_search(numbered, phrases, [*carry, ROW]))
     return _merged(found, carry)
 
 
 def _merged(found: DataFrame, carry: list[str]) -> DataFrame:
-    """One row per document of several passes, with overlapping spans joined."""
+    """One row per numbered row of several passes, with overlapping spans joined."""
 
     def work(batches):
         for batch in batches:
@@ -179,12 +183,13 @@ def _merged(found: DataFrame, carry: list[str]) -> DataFrame:
             hits = [sum(s["end"] - s["start"] for s in spans) for spans in merged]
             yield {name: column(batch, name) for name in batch.schema.names} | {"spans": merged, "n_hit": hits}
 
-    rows = found.groupBy(*carry).agg(
+    rows = found.groupBy(ROW).agg(
+        *[F.first(c).alias(c) for c in carry],
         F.max("n_words").alias("n_words"),
         F.max("n_hit").alias("n_hit"),
         F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-    )
+    ).drop(ROW)
     return map_arrow(rows, work, rows.schema)
 
 
