@@ -15,9 +15,6 @@ from sextant.functions.numeric import half_up_ratio
 # 10,000 x 10,000 pairs each, instead of one task of R x R pairs.
 PAIR_ROWS_PER_BUCKET = 10_000
 
-# Largest number of hot keys whose bucket counts are broadcast to every task.
-MAX_BROADCAST_KEYS = 100_000
-
 
 def spread(df: DataFrame, partitions: int = 8) -> DataFrame:
     """Give CPU-heavy per-row work (regex parsing, tokenising) at least
@@ -168,24 +165,15 @@ def attach_names(
     return df.join(lookup, on=key, how=how)
 
 
-def hot_key_buckets(df: DataFrame, key: Sequence[str], rows_per_bucket: int) -> DataFrame | None:
+def hot_key_buckets(df: DataFrame, key: Sequence[str], rows_per_bucket: int) -> DataFrame:
     """Keys with more than ``rows_per_bucket`` rows with their bucket count
-    ``_buckets`` (rows / rows_per_bucket, rounded up), or None when no key is
-    that large.  The count per key is a partial aggregate; the hot keys are
-    counted first and broadcast only when there are at most
-    ``MAX_BROADCAST_KEYS`` of them."""
-    hot = (
+    ``_buckets`` (rows / rows_per_bucket, rounded up), from partial counts."""
+    return (
         df.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > rows_per_bucket)
         .select(*key, F.ceil(F.col("_rows") / rows_per_bucket).cast("int").alias("_buckets"))
-        .persist()
     )
-    n_hot = hot.count()  # also keeps the small hot-key table for the joins that use it
-    if n_hot == 0:
-        hot.unpersist()
-        return None
-    return F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
 
 
 def pair_within_key(
@@ -194,38 +182,36 @@ def pair_within_key(
     key: Sequence[str],
     condition: Column,
     rows_per_bucket: int = PAIR_ROWS_PER_BUCKET,
-    key_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``left`` and ``right`` rows that share ``key`` and satisfy the theta
     ``condition`` (for instance ``a.member < b.member``).
 
     The work per key is quadratic, so a key holding more than
-    ``rows_per_bucket`` rows is spread over a grid of tasks: with B buckets,
-    each left row is dealt into a bucket i and each right row into a bucket j
-    by a hash of the row, every row is copied across the other side's B
+    ``rows_per_bucket`` rows of ``left`` is spread over a grid of tasks: with B
+    buckets, each left row is dealt into a bucket i and each right row into a
+    bucket j by a hash of the row, every row is copied across the other side's B
     buckets, and cell (i, j) pairs left bucket i with right bucket j.  Each
     pair is produced exactly once, and no task pairs more than about
     ``rows_per_bucket`` rows with ``rows_per_bucket`` rows.  Both inputs must
     carry the key columns under the same names and no other shared names.
 
-    Hot keys are found by counting ``left`` per key, or ``key_rows`` when
-    given: a cheaper input with at least as many rows per key (for instance
-    the raw rows that ``left`` aggregates), so the count does not recompute
-    ``left``.
+    All of it is one plan: hot keys are counted while it runs.  The rows are dealt
+    into the session's number of shuffle partitions, because Spark would merge
+    small inputs into a few tasks whose pairs are many.
     """
     key = list(key)
-    hot = hot_key_buckets(left if key_rows is None else key_rows, key, rows_per_bucket)
-    if hot is None:
-        return _plain_pairs(left, right, key, condition)
+    hot = hot_key_buckets(left, key, rows_per_bucket)
+    cell = [*key, "_bl", "_br"]
     lb = _grid_side(left, hot, key, own="_bl", copies="_br")
     rb = _grid_side(right, hot, key, own="_br", copies="_bl")
-    return _plain_pairs(lb, rb, key + ["_bl", "_br"], condition).drop("_bl", "_br")
+    return _plain_pairs(lb, rb, cell, condition).drop("_bl", "_br")
 
 
 def _grid_side(df: DataFrame, hot: DataFrame, key: list[str], own: str, copies: str) -> DataFrame:
-    """One side of the bucket grid of a hot key: each row lands in bucket
-    ``own`` (a hash of the row) and is copied to every bucket ``copies`` of
-    the other side; keys that are not hot keep a single cell (0, 0)."""
+    """One side of the bucket grid: each row of a hot key lands in bucket ``own``
+    (a hash of the row) and is copied to every bucket ``copies`` of the other
+    side; keys that are not hot keep a single cell (0, 0)."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = F.coalesce(F.col("_buckets"), F.lit(1))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     return (
@@ -233,6 +219,7 @@ def _grid_side(df: DataFrame, hot: DataFrame, key: list[str], own: str, copies:
         .withColumn(own, F.pmod(row_hash, buckets))
         .withColumn(copies, F.explode(F.sequence(F.lit(0), buckets - 1)))
         .drop("_buckets")
+        .repartition(parts, *key, "_bl", "_br")
     )
 
 

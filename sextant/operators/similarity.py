@@ -65,15 +65,30 @@ def _scores(pairs: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
+def with_support(sums: DataFrame, user: str, min_pairs: int) -> DataFrame:
+    """The rows of items that may be in a pair of more than ``min_pairs``.
+
+    A user adds to the pairs of an item, with any other item, their rating rows
+    of it times at most their largest number of rows for one item.  An item
+    whose bound over all its users doesn't exceed ``min_pairs`` has no such
+    pair, and leaves before pairs are formed.
+    """
+    most = sums.groupBy(user).agg(F.max("c1").alias("_most"))
+    bound = sums.join(most, user).groupBy("movie1").agg(F.sum(F.col("c1") * F.col("_most")).alias("_bound"))
+    return sums.join(bound.where(F.col("_bound") > min_pairs), "movie1", "left_semi")
+
+
 def item_similarity(
     ratings: DataFrame,
     user: str = "user_id",
     item: str = "movie_id",
     value: str = "rating",
     rows_per_bucket: int = PAIR_ROWS_PER_BUCKET,
+    min_pairs: int = 0,
 ) -> DataFrame:
     """(movie1, movie2, score, num_pairs) for every item pair with movie1 <
-    movie2 that shares at least one user.
+    movie2 that shares at least one user and has more than ``min_pairs`` pairs of
+    rating rows.
 
     Pairs are formed per user with the skew-safe self-join (a prolific user is
     split over several tasks) and reduced by a partial-then-final aggregate,
@@ -81,22 +96,37 @@ def item_similarity(
     sums are exact integers.
     """
     sums = user_item_sums(ratings, user, item, value, "1")
-    other = sums.select(
-        user,
-        F.col("movie1").alias("movie2"),
-        F.col("c1").alias("c2"),
-        F.col("s1").alias("s2"),
-        F.col("q1").alias("q2"),
-    )
+    if min_pairs > 0:
+        sums = with_support(sums, user, min_pairs)
     pairs = pair_within_key(
-        sums,
-        other,
-        [user],
-        F.col("movie1") < F.col("movie2"),
-        rows_per_bucket=rows_per_bucket,
-        key_rows=ratings.select(user, item).distinct(),
+        sums, _second(sums, user), [user], F.col("movie1") < F.col("movie2"), rows_per_bucket=rows_per_bucket
     )
-    return _scores(pairs, ["movie1", "movie2"])
+    scores = _scores(pairs, ["movie1", "movie2"])
+    return scores.where(F.col("num_pairs") > min_pairs) if min_pairs > 0 else scores
+
+
+def _second(sums: DataFrame, user: str, item: str = "movie2") -> DataFrame:
+    """The sums named as those of the second item of a pair."""
+    return sums.select(user, F.col("movie1").alias(item), *[F.col(f"{x}1").alias(f"{x}2") for x in "csq"])
+
+
+def neighbours_of_items(
+    ratings: DataFrame, items: DataFrame, user: str = "user_id", item: str = "movie_id", value: str = "rating"
+) -> DataFrame:
+    """(movie_id, neighbour_id, score, num_pairs) of every item listed in
+    ``items`` against every other item.
+
+    Only users who rated a listed item count, and only their rows of listed items
+    are paired with the rest.
+    """
+    wanted = items.select(F.col(items.columns[0]).alias("movie1")).distinct()
+    raters = ratings.join(wanted.withColumnRenamed("movie1", item), item, "left_semi").select(user).distinct()
+    sums = user_item_sums(ratings.join(raters, user, "left_semi"), user, item, value, "1")
+    parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mine = sums.join(wanted, "movie1", "left_semi").withColumnRenamed("movie1", "movie_id").repartition(parts, user)
+    rest = _second(sums, user, "neighbour_id").repartition(parts, user)
+    pairs = mine.join(rest, user).where(F.col("movie_id") != F.col("neighbour_id"))
+    return _scores(pairs, ["movie_id", "neighbour_id"])
 
 
 def neighbours_of(
@@ -141,17 +171,7 @@ def neighbour_order() -> list[Column]:
 def top_neighbours(pairs: DataFrame, k: int) -> DataFrame:
     """Top ``k`` neighbours per movie from thresholded (movie1, movie2) pairs,
     each pair making both movies neighbours of each other."""
-    both = pairs.select(
-        F.col("movie1").alias("movie_id"),
-        F.col("movie2").alias("neighbour_id"),
-        "score",
-        F.col("num_pairs").alias("strength"),
-    ).unionByName(
-        pairs.select(
-            F.col("movie2").alias("movie_id"),
-            F.col("movie1").alias("neighbour_id"),
-            "score",
-            F.col("num_pairs").alias("strength"),
-        )
-    )
+    way = lambda a, b: F.struct(F.col(a).alias("movie_id"), F.col(b).alias("neighbour_id"))
+    ways = F.explode(F.array(way("movie1", "movie2"), way("movie2", "movie1"))).alias("way")
+    both = pairs.select(ways, "score", F.col("num_pairs").alias("strength")).select("way.*", "score", "strength")
     return top_k_per_group(both, ["movie_id"], neighbour_order(), k)

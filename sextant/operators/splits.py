@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sextant.operators.relational import hot_key_buckets
 from sextant.session import shared_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -22,52 +21,44 @@ def holdout_per_user(
     stop: int = 10,
     label: str = "split",
     max_test: int = 0,
-    rows_per_salt: int = 1_000_000,
 ) -> DataFrame:
     """Label each user's rows ``start``..``stop`` (1-based, in ``order``) as
     'test' and the rest as 'base'.
 
-    ``order`` together with ``user`` must order rows totally up to identical
-    rows.  A user with more than ``rows_per_salt`` rows is dealt into that
-    many-row salt groups by a hash of the row, and every group is ranked by
-    its own task, so a user holding a third of all rows is sorted by many
-    tasks; only each group's first ``stop`` rows are ranked again per user to
-    find the global positions.  A positive ``max_test`` keeps only the first
+    ``order``, all ascending, together with ``user`` must order rows totally up to
+    identical rows.  Only the first ``stop`` rows of each user leave a task (Spark limits
+    the groups of a window before it shuffles them), so a user with a third of
+    all rows costs no more than others, and no user's rows are sorted as a whole.
+    Every row is then labelled by its place between the first and the last test
+    row of its user.  Rows equal to one of these two are counted, as some of them
+    may be on the other side.  A positive ``max_test`` keeps only the first
     ``max_test`` test rows overall, in (``user``, ``order``) order; the others
     become 'base'.
     """
     cols = df.columns
-    hot = hot_key_buckets(df, [user], rows_per_salt)
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    if hot is None:
-        salted = df.withColumn("_salt", F.lit(0).cast("long"))
-    else:
-        salted = (
-            df.join(hot, on=user, how="left")
-            .withColumn("_salt", F.pmod(row_hash, F.coalesce(F.col("_buckets"), F.lit(1))))
-            .drop("_buckets")
-        )
-    local = Window.partitionBy(user, "_salt").orderBy(*order)
-    ranked = salted.withColumn("_local", F.row_number().over(local))
-    if hot is None and max_test <= 0:
-        # every user is one salt group, so the local rank is the user's rank
-        in_test = F.col("_local").between(start, stop)
-        return ranked.select(*cols, F.when(in_test, "test").otherwise("base").alias(label))
-    overall = Window.partitionBy(user).orderBy(*order, F.col("_salt"), F.col("_local"))
-    picked = (
-        ranked.where(F.col("_local") <= stop)
-        .withColumn("_rank", F.row_number().over(overall))
-        .where(F.col("_rank").between(start, stop))
-    )
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
+    first = Window.partitionBy(user).orderBy(*order)
+    leading = df.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= stop).where(F.col("_n") >= start)
     if max_test > 0:
         # number the test rows in one distributed sort rather than funnelling
         # a possibly large cap through a single take-ordered task
-        ranked_test = global_index(picked, [F.col(user), *order, F.col("_salt"), F.col("_local")])
-        picked = ranked_test.where(F.col("_idx") < max_test)
-    picked = picked.select(user, "_salt", "_local", F.lit("test").alias(label))
-    return ranked.join(picked, on=[user, "_salt", "_local"], how="left").select(
-        *cols, F.coalesce(F.col(label), F.lit("base")).alias(label)
+        leading = global_index(leading, [F.col(user), *order, F.col("_n")]).where(F.col("_idx") < max_test)
+    tests = leading.select(F.col(user).alias("_user"), key.alias("_key"))
+    # the first and the last test row of the user, each with the number of test rows equal to it
+    counted = tests.groupBy("_user", "_key").agg(F.count(F.lit(1)).alias("_take"))
+    edges = counted.groupBy("_user").agg(
+        F.min(F.struct("_key", "_take")).alias("_first"), F.max(F.struct("_key", "_take")).alias("_last")
     )
+    placed = df.withColumn("_key", key).join(edges, F.col(user).eqNullSafe(F.col("_user")), "left")
+    at, low, high = F.col("_key"), F.col("_first._key"), F.col("_last._key")
+    at_edge = F.coalesce((at == low) | (at == high), F.lit(False))
+    inside = F.coalesce((at > low) & (at < high), F.lit(False))
+    name = lambda test: F.when(test, "test").otherwise("base").alias(label)
+    clear = placed.where(~at_edge).select(*cols, name(inside))
+    same = Window.partitionBy(user, "_key").orderBy(F.lit(0))
+    take = F.when(at == low, F.col("_first._take")).otherwise(F.col("_last._take"))
+    edge = placed.where(at_edge).withColumn("_n", F.row_number().over(same)).select(*cols, name(F.col("_n") <= take))
+    return clear.unionByName(edge)
 
 
 def global_index(df: DataFrame, order: Sequence[Column]) -> DataFrame:

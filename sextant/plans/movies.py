@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.operators.models import fit_als, rmse, top_items
-from sextant.operators.relational import attach_names, top_k, value_counts
+from sextant.operators.relational import attach_names, top_k, top_k_per_group, value_counts
 from sextant.operators.similarity import (
     neighbour_order,
     item_similarity,
     neighbours_of,
+    neighbours_of_items,
     strong,
     top_neighbours,
 )
@@ -25,7 +26,7 @@ from sextant.sources.tables import read_table
 
 def rating_order() -> list:
     """A user's ratings by time, then movie, then rating."""
-    return [F.col("rated_at").asc(), F.col("movie_id").asc(), F.col("rating").asc()]
+    return [F.col("rated_at"), F.col("movie_id"), F.col("rating")]
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +107,14 @@ def all_movie_neighbours(
     k: int = 10,
 ) -> DataFrame:
     """For every movie, its ``k`` most similar movies above both thresholds."""
-    pairs = strong(item_similarity(ratings(spark, data_dir)), min_score, min_pairs)
-    best = top_neighbours(pairs, k)
-    names = titles(spark, data_dir).withColumnRenamed("movie_id", "neighbour_id").withColumnRenamed(
-        "title", "neighbour_title"
-    )
-    return attach_names(best, names, "neighbour_id").select(
+    pairs = strong(item_similarity(ratings(spark, data_dir), min_pairs=min_pairs), min_score, min_pairs)
+    return name_neighbours(top_neighbours(pairs, k), titles(spark, data_dir))
+
+
+def name_neighbours(best: DataFrame, names: DataFrame) -> DataFrame:
+    """Ranked neighbours with their titles."""
+    named = names.select(F.col("movie_id").alias("neighbour_id"), F.col("title").alias("neighbour_title"))
+    return attach_names(best, named, "neighbour_id").select(
         "movie_id", "rank", "neighbour_id", "neighbour_title", "score", "strength"
     )
 
@@ -180,7 +183,10 @@ def similar_movies_by_title(
     else:
         wanted = spark.createDataFrame([(n,) for n in names], "title string")
     named = movies.join(wanted, "title", "left_semi")
-    return all_movie_neighbours(spark, data_dir, min_score, min_pairs, k).join(named, "movie_id").select(
+    scores = neighbours_of_items(ratings(spark, data_dir), named.select("movie_id"))
+    kept = strong(scores, min_score, min_pairs).withColumnRenamed("num_pairs", "strength")
+    best = name_neighbours(top_k_per_group(kept, ["movie_id"], neighbour_order(), k), movies)
+    return best.join(named, "movie_id").select(
         "title", "movie_id", "rank", "neighbour_id", "neighbour_title", "score", "strength"
     )
 

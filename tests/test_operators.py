@@ -6,6 +6,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from sextant.operators.relational import (
     pair_within_key,
     sql_over_views,
 )
-from sextant.operators.similarity import item_similarity, neighbours_of
+from sextant.operators.similarity import item_similarity, neighbours_of, neighbours_of_items, user_item_sums, with_support
 from sextant.operators.splits import holdout_per_user, keyed_split, kfold_split
 from sextant.operators.stats import correlation_within_key, group_statistics
 
@@ -151,6 +152,24 @@ def test_item_similarity_example_and_brute_force(spark):
             assert abs(one[other]["score"] - got[(m1, m2)]["score"]) < 1e-12
 
 
+def test_items_without_support_leave_before_pairing(spark):
+    rng = random.Random(4)
+    # made-up ratings: many repeated, and movies 20 and up rated once or twice
+    rows = [(rng.randint(1, 12), rng.randint(1, 9), rng.randint(1, 5)) for _ in range(150)]
+    rows += rows[:60] + [(u, 20 + u, 3) for u in range(1, 12)] + [(13, 40, 2)] * 4 + [(13, 41, 2)] * 3
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int")
+    everything = {tuple(r) for r in item_similarity(df).collect()}
+    for least in (1, 11, 12, 20):
+        assert {tuple(r) for r in item_similarity(df, min_pairs=least).collect()} == {r for r in everything if r[3] > least}
+    sums = user_item_sums(df, "user_id", "movie_id", "rating", "1")
+    kept = {r["movie1"] for r in with_support(sums, "user_id", 12).select("movie1").collect()}
+    # 40 and 41 share 12 pairs, which their bounds of 16 and 12 allow
+    assert 40 in kept and 41 not in kept and not kept & set(range(20, 32))
+    listed = spark.createDataFrame([(3,), (5,), (3,), (999,)], "id long")
+    both_ways = {(a, b, s, n) for m1, m2, s, n in everything for a, b in ((m1, m2), (m2, m1)) if a in (3, 5)}
+    assert {tuple(r) for r in neighbours_of_items(df, listed).collect()} == both_ways
+
+
 def test_holdout_law(spark):
     rows = [(1, m, 3, 1000 + m) for m in range(3)] + [(2, m, 4, 2000 - m) for m in range(12)]
     rows += [(2, 0, 4, 2000)]  # an identical repeat of a user-2 row
@@ -165,7 +184,7 @@ def test_holdout_law(spark):
     assert tested == set(range(2, 12))
 
 
-def test_holdout_salted_path_equals_plain_path(spark):
+def test_holdout_of_a_prolific_user_and_equal_rows(spark):
     rng = random.Random(8)
     # made-up ratings: user 1 is hot, with repeated rows and equal timestamps
     rows = [(1, rng.randint(1, 30), rng.randint(1, 5), rng.randint(0, 40)) for _ in range(200)]
@@ -173,14 +192,16 @@ def test_holdout_salted_path_equals_plain_path(spark):
     rows += rows[:15]
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
     order = [F.col("rated_at"), F.col("movie_id"), F.col("rating")]
-    plain = holdout_per_user(df, "user_id", order, 1, 10)
-    salted = holdout_per_user(df, "user_id", order, 1, 10, rows_per_salt=7)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
-    want = []
-    for u in sorted({r[0] for r in rows}):
-        mine = sorted((r for r in rows if r[0] == u), key=lambda r: (r[3], r[1], r[2]))
-        want += [r + ("test" if i < 10 else "base",) for i, r in enumerate(mine)]
-    assert sorted(map(tuple, plain.collect())) == sorted(want)
+    rows += [(9, 1, 1, 1)] * 25 + [(10, 1, 1, 1)] * 4 + [(10, 2, 1, 2)] * 8 + [(None, 1, 1, 1)] * 12
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long").repartition(4)
+    for start, stop in ((1, 10), (3, 7), (4, 4)):
+        want = []
+        for u in {r[0] for r in rows}:
+            mine = sorted((r for r in rows if r[0] == u), key=lambda r: (r[3], r[1], r[2]))
+            want += [r + ("test" if start <= i <= stop else "base",) for i, r in enumerate(mine, 1)]
+        got = holdout_per_user(df, "user_id", order, start, stop)
+        assert Counter(map(tuple, got.collect())) == Counter(want)
+    assert "WindowGroupLimit" in got._jdf.queryExecution().executedPlan().toString()
 
 
 def test_holdout_global_cap(spark):

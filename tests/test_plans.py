@@ -53,6 +53,12 @@ def test_neighbours_of_one_movie_filter_before_pairing(spark, data):
     assert "(movie_id#" in plan and "= 1)" in plan
 
 
+def test_named_movies_are_cut_to_their_raters_before_pairing(spark, data):
+    plan = plan_text(movies.similar_movies_by_title(spark, data, names=["no such title"]))
+    assert plan.count("LeftSemi") >= 3  # raters of the named movies, their ratings, and the named movies' own
+    assert "(movie1#" not in plan or "< movie2#" not in plan
+
+
 def test_pairs_use_an_equi_join_on_date(spark, data):
     plan = plan_text(stocks.quote_pairs_by_date(spark, data))
     assert "HashJoin" in plan or "SortMergeJoin" in plan
