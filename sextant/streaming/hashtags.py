@@ -8,6 +8,9 @@ emitted in update mode.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,10 @@ from sextant.streaming.runner import (
     table_stream,
 )
 
+# Up to so many windows an occurrence is copied to each of them, which costs less
+# than a second table of state.
+MOST_COPIES = 10
+
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, tag string, n bigint"
 RANK_SCHEMA = "window_start timestamp, window_end timestamp, rank int, tag string, n bigint"
 
@@ -41,27 +48,31 @@ def tag_events(posts: DataFrame) -> DataFrame:
     return tag_rows(posts, keep=["created_at"])
 
 
-def windowed_tag_counts(
-    tags: DataFrame, length: str, slide: str | None = None, lateness: str | None = None
-) -> DataFrame:
-    """Occurrences per (window, tag) of event time; only tags that occur get
-    a row.  With ``lateness`` a watermark bounds the state.
+def _windows(counted: DataFrame) -> DataFrame:
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n")
+
 
-    An occurrence counts in each of its length/slide windows, whether or not
-    the slide divides the length; partial counts are formed before the shuffle.
+def tumbling_tag_counts(tags: DataFrame, length: str) -> DataFrame:
+    """Occurrences per (window, tag) of event time, late ones included."""
+    return _windows(tags.groupBy(F.window("created_at", length).alias("w"), "tag").agg(F.count(F.lit(1)).alias("n")))
+
+
+def sliding_tag_counts(tags: DataFrame, length: str, slide: str, lateness: str) -> DataFrame:
+    """Occurrences per (window, tag) of event time; only tags that occur get a
+    row.  A watermark of ``lateness`` bounds the state.
+
+    Where an occurrence belongs to more than ``MOST_COPIES`` windows, occurrences
+    are first counted in panes, as long as the greatest common divisor of length
+    and slide.  A window is a whole number of panes, and adds up their counts, so
+    an occurrence is counted once, however many windows it belongs to.
     """
-    if lateness:
-        tags = tags.withWatermark("created_at", lateness)
-    win = F.window("created_at", length, slide) if slide else F.window("created_at", length)
-    grouped = tags.groupBy(win.alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        grouped.select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "tag",
-            "n",
-        )
-    )
+    late = tags.withWatermark("created_at", lateness)
+    length_us, slide_us = (pd.Timedelta(x).value // 1000 for x in (length, slide))
+    if length_us <= MOST_COPIES * slide_us:
+        return _windows(late.groupBy(F.window("created_at", length, slide).alias("w"), "tag").agg(F.count(F.lit(1)).alias("n")))
+    pane = math.gcd(length_us, slide_us)
+    panes = late.groupBy(F.window("created_at", f"{pane} microseconds").alias("pane"), "tag").agg(F.count(F.lit(1)).alias("n"))
+    return _windows(panes.groupBy(F.window("pane", length, slide).alias("w"), "tag").agg(F.sum("n").alias("n")))
 
 
 def popular_hashtags_sliding(
@@ -82,7 +93,7 @@ def popular_hashtags_sliding(
     call resumes after a stop.
     """
     run = out_dir or run_dir(spark, "popular_hashtags_sliding")
-    counts = windowed_tag_counts(tag_events(post_stream(spark, data_dir, source, glob)), length, slide, lateness)
+    counts = sliding_tag_counts(tag_events(post_stream(spark, data_dir, source, glob)), length, slide, lateness)
     append_to_files(counts, f"{run}/counts", f"{run}/checkpoint", name="popular_hashtags")
     return read_output(spark, f"{run}/counts", COUNT_SCHEMA)
 
@@ -105,7 +116,7 @@ def trending_hashtags_top10(
     replaces its own folder.
     """
     run = out_dir or run_dir(spark, "trending_hashtags_top10")
-    counts = windowed_tag_counts(tag_events(post_stream(spark, data_dir, source, glob)), length, slide, lateness)
+    counts = sliding_tag_counts(tag_events(post_stream(spark, data_dir, source, glob)), length, slide, lateness)
     ranks = f"{run}/ranks"
     write = batch_writer(ranks)
 
@@ -133,9 +144,9 @@ def hashtag_counts_tumbling(
     id, and the current count of a window is its newest row.
     """
     run = out_dir or run_dir(spark, "hashtag_counts_tumbling")
-    counts = windowed_tag_counts(tag_events(post_stream(spark, data_dir, source, glob)), length)
+    counts = tumbling_tag_counts(tag_events(post_stream(spark, data_dir, source, glob)), length)
     for_each_batch(counts, batch_writer(f"{run}/updates"), f"{run}/checkpoint", mode="update",
-                   name="hourly_hashtags")
+                   name="hourly_hashtags", disk_state=True)
     return read_latest(
         spark, f"{run}/updates", ["window_start", "window_end", "tag"], ["n"], COUNT_SCHEMA
     )

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sextant.session import run_dir
+from sextant.sources.keyed import KeyedTable, newest_row
 from sextant.sources.schemas import POSTS, RATINGS
-from sextant.streaming.runner import append_to_files, batch_writer, for_each_batch, read_latest, read_output, table_stream
+from sextant.streaming.runner import append_to_files, for_each_batch, read_output, table_stream
 
 
 def posts_stream_deduplicated(
@@ -15,13 +15,13 @@ def posts_stream_deduplicated(
 ) -> DataFrame:
     """Ingest the post stream into a table that holds every post_id once.
 
-    The ids seen are kept in the stream's state without a time limit, so a copy
-    is recognised however late it comes, also after a restart with the same
+    The ids seen are kept in the stream's state on disk without a time limit, so a
+    copy is recognised however late it comes, also after a restart with the same
     ``out_dir``.
     """
     run = out_dir or run_dir(spark, "posts_stream_deduplicated")
     posts = table_stream(spark, data_dir, "posts", POSTS, source=source, glob=glob).dropDuplicates(["post_id"])
-    append_to_files(posts, f"{run}/table", f"{run}/checkpoint", name="posts_once")
+    append_to_files(posts, f"{run}/table", f"{run}/checkpoint", name="posts_once", disk_state=True)
     return read_output(spark, f"{run}/table", POSTS)
 
 
@@ -31,18 +31,16 @@ def current_ratings_stream(
     """Every user's latest rating of each movie, from ratings in any order; of
     ratings given at the same time the greatest counts.
 
-    Each batch writes the ratings that it replaced or added; the table is the
-    newest row of every user and movie.
+    The table holds one row per user and movie.  A batch is merged into the
+    buckets of its keys, and a batch that runs again after a stop is skipped if it
+    was merged before.  No state is kept besides the table.
     """
     run = out_dir or run_dir(spark, "current_ratings_stream")
-    latest = (
-        table_stream(spark, data_dir, "ratings", RATINGS, source=source, glob=glob)
-        .groupBy("user_id", "movie_id")
-        .agg(F.max(F.struct("rated_at", "rating")).alias("latest"))
-        .select("user_id", "movie_id", "latest.rating", "latest.rated_at")
-    )
-    for_each_batch(latest, batch_writer(f"{run}/updates"), f"{run}/checkpoint", mode="update", name="current_ratings")
-    return read_latest(spark, f"{run}/updates", ["user_id", "movie_id"], ["rating", "rated_at"], RATINGS)
+    keys = ["user_id", "movie_id"]
+    table = KeyedTable(spark, f"{run}/table", RATINGS, keys, newest_row(keys, ["rated_at", "rating"]))
+    arriving = table_stream(spark, data_dir, "ratings", RATINGS, source=source, glob=glob)
+    for_each_batch(arriving, table.apply, f"{run}/checkpoint", mode="append", name="current_ratings")
+    return table.read()
 
 
 # ------------------------------------------------------ expected-result SQL

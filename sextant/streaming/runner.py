@@ -9,19 +9,31 @@ instead of adding rows twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from sextant.sources.files import exists, is_directory
+
 # Files in one micro-batch, so that a failure costs one batch, not the backlog.
 FILES_PER_TRIGGER = 1_000
 # A source that sees a newer file skips files older than this; the default of
 # seven days would lose files that arrive late or were written long ago.
 MAX_FILE_AGE = "36500d"
 
+# State on the executors' disks, for streams whose keys are never forgotten: Spark's
+# default keeps every key in memory.  What changes is saved with each batch.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "500",
+}
+
 
 def file_stream(
     spark: SparkSession,
@@ -44,25 +56,6 @@ def file_stream(
     return reader.load(folder)
 
 
-def _file_system(spark: SparkSession, path: str):
-    """The Hadoop file system holding ``path`` (local, HDFS or an object
-    store) and the path in its terms."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder."""
-    fs, hadoop_path = _file_system(spark, path)
-    return fs.getFileStatus(hadoop_path).isDirectory()
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything exists at ``path``."""
-    fs, hadoop_path = _file_system(spark, path)
-    return fs.exists(hadoop_path)
-
-
 def table_stream(
     spark: SparkSession,
     data_dir: str,
@@ -92,7 +85,22 @@ def _trigger(writer, once: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "10 seconds")
 
 
-def _finish(query: StreamingQuery, once: bool) -> StreamingQuery:
+@contextmanager
+def _state(spark: SparkSession, on_disk: bool) -> Iterator[None]:
+    """Settings that a query takes over when it starts."""
+    before = {k: spark.conf.get(k, None) for k in DISK_STATE} if on_disk else {}
+    try:
+        for k in before:
+            spark.conf.set(k, DISK_STATE[k])
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _run(writer: DataStreamWriter, spark: SparkSession, once: bool, interval: str | None, disk_state: bool) -> StreamingQuery:
+    with _state(spark, disk_state):
+        query = _trigger(writer, once, interval).start()
     if once:
         query.awaitTermination()
         if query.exception() is not None:
@@ -108,13 +116,15 @@ def append_to_files(
     once: bool = True,
     interval: str | None = None,
     partition_by: Sequence[str] | None = None,
+    disk_state: bool = False,
 ) -> StreamingQuery:
     """Append the stream to Parquet files at ``path`` exactly once.
 
     The file sink records every committed batch in its metadata log, so a
     restart from ``checkpoint`` neither loses nor repeats rows, and readers of
     ``path`` only see committed files.  With ``once`` all available input is
-    processed and the call returns when done.
+    processed and the call returns when done.  ``disk_state`` suits streams whose
+    keys are never forgotten.
     """
     writer = (
         df.writeStream.format("parquet")
@@ -126,7 +136,7 @@ def append_to_files(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    return _finish(_trigger(writer, once, interval).start(), once)
+    return _run(writer, df.sparkSession, once, interval, disk_state)
 
 
 def for_each_batch(
@@ -137,6 +147,7 @@ def for_each_batch(
     name: str | None = None,
     once: bool = True,
     interval: str | None = None,
+    disk_state: bool = False,
 ) -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` for every micro-batch of ``df`` in
     output ``mode``; the handler must be idempotent per batch id."""
@@ -147,7 +158,7 @@ def for_each_batch(
     )
     if name:
         writer = writer.queryName(name)
-    return _finish(_trigger(writer, once, interval).start(), once)
+    return _run(writer, df.sparkSession, once, interval, disk_state)
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:

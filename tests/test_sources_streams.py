@@ -6,9 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from sextant.plans.heroes import load_hero_names
@@ -28,9 +31,10 @@ from sextant.sources.delimited import (
     read_delimited_checked,
     read_lines,
 )
+from sextant.sources.keyed import KeyedTable, newest_row
 from sextant.sources.schemas import POSTS, QUOTES
 from sextant.sources.tables import read_table
-from sextant.streaming.hashtags import tag_events, windowed_tag_counts
+from sextant.streaming.hashtags import sliding_tag_counts, tag_events
 from sextant.streaming.quotes import quotes_stream_ingest
 from sextant.streaming.runner import append_to_files, file_stream
 
@@ -179,6 +183,32 @@ def test_keyed_tables_keep_each_key_once_across_restarts(spark, scratch_dir):
     assert sorted(r["post_id"] for r in seen.collect()) == [1, 2]
     assert {r["text"] for r in seen.collect()} == {" x\n"}
     assert sorted(tuple(r) for r in latest.collect()) == [(1, 1, 3, 20), (1, 2, 4, 5)]
+    # the ids seen are kept on disk
+    with open(f"{scratch_dir}/p/checkpoint/offsets/0") as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass", "")
+
+
+def test_keyed_table_rewrites_only_the_buckets_of_a_change(spark, scratch_dir):
+    schema = StructType.fromDDL("k long, part string, v int, at int")
+    table = KeyedTable(spark, f"{scratch_dir}/t", schema, ["k", "part"], newest_row(["k", "part"], ["at"]), buckets=8)
+    assert table.read().count() == 0 and table.replaced_folders() == []
+    rng = random.Random(6)
+    want = {}
+    for number in range(4):
+        # made-up changes, some older than what is stored, one with a null key
+        rows = [(rng.randint(0, 30), rng.choice("ab"), rng.randint(0, 9), rng.randint(0, 99)) for _ in range(40 if number < 3 else 1)]
+        rows += [(None, "a", 1, number)]
+        before = {r[0] for r in table.read().select(F.input_file_name()).distinct().collect()}
+        for _ in range(2):  # a batch that runs again changes nothing
+            table.apply(spark.createDataFrame(rows, schema), number)
+        for k, part, v, at in rows:
+            want[k, part] = max(want.get((k, part), (-1, -1)), (at, v))
+        got = table.read().collect()
+        assert len(got) == len(want) and {(r["k"], r["part"]): (r["at"], r["v"]) for r in got} == want
+    after = {r[0] for r in table.read().select(F.input_file_name()).distinct().collect()}
+    assert len(after - before) <= 2 < len(after & before)
+    assert len(table.replaced_folders()) > 0 and not any(f in x for f in table.replaced_folders() for x in after)
 
 
 def test_streams_over_an_empty_folder_return_no_rows(spark, scratch_dir):
@@ -218,7 +248,7 @@ def test_sliding_counts_with_late_posts_and_restart(spark, scratch_dir):
 
     def run():
         posts = file_stream(spark, src, POSTS, glob="p*.parquet", max_files_per_trigger=1)
-        counts = windowed_tag_counts(tag_events(posts), "300 seconds", "60 seconds", "10 minutes")
+        counts = sliding_tag_counts(tag_events(posts), "300 seconds", "60 seconds", "10 minutes")
         append_to_files(counts, out + "/rows", out + "/cp")
         return spark.read.parquet(out + "/rows")
 
@@ -232,12 +262,25 @@ def test_sliding_counts_with_late_posts_and_restart(spark, scratch_dir):
     assert again == got
 
 
-def test_sliding_windows_count_every_post_when_the_slide_does_not_divide(spark, sf_mid, scratch_dir):
-    posts = spark.read.parquet(os.path.join(sf_mid, "posts.parquet"))
-    counts = windowed_tag_counts(tag_events(posts), "300 seconds", "7 seconds")
-    occurrences = tag_events(posts).select(F.unix_seconds("created_at").alias("t")).collect()
-    windows = sum(1 for r in occurrences for start in range(r["t"] - r["t"] % 7, r["t"] - 300, -7))
-    assert counts.agg(F.sum("n")).first()[0] == windows
+@pytest.mark.parametrize("slide", [1, 7, 60])
+def test_windows_added_up_from_panes_equal_the_direct_count(spark, scratch_dir, slide):
+    rng = random.Random(slide)
+    t0 = dt.datetime(2024, 3, 1)
+    # made-up posts of an hour, some of them minutes late, in two files
+    seconds = sorted(rng.randint(0, 3600) for _ in range(120))
+    rows = [(i, t0 + dt.timedelta(seconds=s - rng.choice([0, 0, 200])), t0, "@a", None, f"#{s % 3} x #{s % 2}") for i, s in enumerate(seconds)]
+    spark.createDataFrame(rows, POSTS).coalesce(1).write.parquet(f"{scratch_dir}/posts")
+    posts = file_stream(spark, f"{scratch_dir}/posts", POSTS)
+    append_to_files(sliding_tag_counts(tag_events(posts), "300 seconds", f"{slide} seconds", "10 minutes"), f"{scratch_dir}/out", f"{scratch_dir}/cp")
+    want = Counter()
+    for _, at, _, _, _, text in rows:
+        second = int((at - t0).total_seconds())
+        for start in range(second - (second + int(t0.timestamp())) % slide, second - 300, -slide):
+            for tag in (text.split()[0], text.split()[2]):
+                want[start, tag] += 1
+    closed = max(int((r[1] - t0).total_seconds()) for r in rows) - 600
+    got = {(int((r["window_start"] - t0).total_seconds()), r["tag"]): r["n"] for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
+    assert got == {k: n for k, n in want.items() if k[0] + 300 <= closed} and got
 
 
 def test_files_of_any_age_are_streamed(spark, sf_mid, scratch_dir):
