@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 EXACT = "decimal(38,0)"
 
 
-def cents(value: Column | str) -> Column:
-    """A two-place amount as an integer number of hundredths."""
-    return F.round(F.col(value) * 100 if isinstance(value, str) else value * 100).cast("long")
+def cents(value: Column | str, places: int = 2) -> Column:
+    """An amount as a whole number of units of its last of ``places`` decimal
+    places, hundredths by default; further places are rounded away."""
+    return F.round((F.col(value) if isinstance(value, str) else value) * 10**places).cast("long")
 
 
 def half_up_ratio(num: Column, den: Column, scale: int) -> Column:

@@ -1,7 +1,7 @@
 """Graph operators over an edge table (src, dst): adjacency parsing, degree
 counts and breadth-first search by frontier joins.
 
-Breadth-first search runs one join per level.  Each new frontier is
+Searches run one join per level against edges stored in buckets.  Each new frontier is
 checkpointed to the shared folder, so the plan of level k never contains the
 plans of the levels before it and a lost executor recomputes one level at
 most.
@@ -9,11 +9,14 @@ most.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.session import shared_dir
+from sextant.session import run_dir, shared_dir
 
 # The edges of a vertex are dealt into so many groups, so that a hub's are
 # followed by several tasks; a frontier vertex is copied to each.
@@ -47,84 +50,97 @@ def total_degrees(edges: DataFrame, name: str = "degree") -> DataFrame:
     return ends.groupBy("vertex").agg(F.count(F.lit(1)).alias(name))
 
 
-def _frontier(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+@contextmanager
+def edge_table(edges: DataFrame, near: str = "src") -> Iterator[DataFrame]:
+    """The distinct ``edges`` as a table that joins on (near, part) without being
+    moved: near is the end to start from, far the other one.
+
+    The edges are shuffled once and written in buckets below the shared folder, so
+    a lost executor costs no recomputation.  The table's name is dropped on
+    leaving; its files stay with the application's.
+    """
+    spark = edges.sparkSession
+    name = f"edges_{uuid.uuid4().hex}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    far = "dst" if near == "src" else "src"
+    ends = edges.where(F.col(near).isNotNull()).select(F.col(near).cast("long").alias("near"), F.col(far).cast("long").alias("far"))
+    dealt = ends.withColumn("part", F.pmod(F.xxhash64("far"), F.lit(HUB_GROUPS)).cast("int")).repartition(parts, "near", "part").distinct()
+    dealt.write.bucketBy(parts, "near", "part").option("path", run_dir(spark, "edges")).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def along(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Every edge of an :func:`edge_table` that starts at one of ``vertices``, with
+    their other columns.  Only the vertices are moved, a copy for each group of a
+    hub's edges, and the edges are streamed past them."""
+    groups = F.explode(F.array(*[F.lit(i) for i in range(HUB_GROUPS)])).alias("part")
+    copies = vertices.withColumnRenamed("vertex", "near").select("*", groups)
+    return links.join(copies.hint("shuffle_hash"), ["near", "part"])
 
 
-def bfs(
-    edges: DataFrame,
-    source: int,
-    max_hops: int = 10,
-    target: int | None = None,
-) -> tuple[DataFrame, int | None, DataFrame | None]:
-    """Breadth-first search over distinct directed ``edges`` from ``source``.
+def _step(links: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:
+    """Vertices one edge from the frontier that weren't visited before."""
+    reached = along(links, frontier).select(F.col("far").alias("vertex")).where("vertex is not null").distinct()
+    return reached.join(visited, "vertex", "left_anti").checkpoint()
 
-    Returns (distances, hops_to_target, previous_frontier): ``distances`` has
-    one row (vertex, hops) per vertex reached within ``max_hops``; when a
-    ``target`` is given the search stops at the first level that reaches it
-    and also returns that level and the frontier one level before it.
+
+def _single(spark: SparkSession, vertex: int) -> DataFrame:
+    return spark.range(1).select(F.lit(vertex).cast("long").alias("vertex")).checkpoint()
+
+
+def hop_distances(edges: DataFrame, source: int, max_hops: int = 10) -> DataFrame:
+    """(vertex, hops) of every vertex that ``source`` reaches over directed edges
+    within ``max_hops``, by breadth-first search."""
+    shared_dir(edges.sparkSession)
+    frontier = visited = _single(edges.sparkSession, source)
+    levels = frontier.withColumn("hops", F.lit(0))
+    with edge_table(edges) as links:
+        for hops in range(1, max_hops + 1):
+            frontier = _step(links, frontier, visited)
+            if frontier.isEmpty():
+                break
+            # a union of checkpointed levels: its plan grows by one scan per level
+            levels = levels.unionByName(frontier.withColumn("hops", F.lit(hops)))
+            visited = visited.unionByName(frontier)
+    return levels
+
+
+def separation(edges: DataFrame, source: int, target: int, max_hops: int = 10) -> tuple[int, int] | None:
+    """Length of the shortest directed path from ``source`` to ``target``, and how
+    many vertices next to the target lie on one; None beyond ``max_hops``.
+
+    The search goes from both ends, each time from the one with the smaller
+    frontier, until the two meet.  A hub is then seldom followed outwards, and
+    each side only sees half of the distance.
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    # edges are shuffled by source and group once and kept; every level's
-    # frontier join then reads them in place instead of shuffling them again
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = (
-        edges.select("src", F.pmod(F.xxhash64("dst"), F.lit(HUB_GROUPS)).alias("part"), "dst")
-        .repartition(parts, "src", "part")
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    groups = F.array(*[F.lit(i).cast("long") for i in range(HUB_GROUPS)])
-    frontier = _frontier(
-        spark.range(1).select(F.lit(source).cast("bigint").alias("vertex"), F.lit(0).alias("hops"))
-    )
-    levels = [frontier]
-    found = 0 if target is not None and source == target else None
-    previous = None
-    visited = frontier.select("vertex")
-    level = 0
-    while found is None and level < max_hops:
-        level += 1
-        reached = (
-            frontier.select(F.col("vertex").alias("src"), F.explode(groups).alias("part"))
-            .join(links, ["src", "part"])
-            .select(F.col("dst").alias("vertex"))
-            .distinct()
-            .join(visited, on="vertex", how="left_anti")
-            .withColumn("hops", F.lit(level))
-        )
-        reached = _frontier(reached)
-        if target is None:
-            size = reached.count()
-            hit = False
-        else:
-            stats = reached.agg(
-                F.count(F.lit(1)).alias("n"),
-                F.max((F.col("vertex") == target).cast("int")).alias("hit"),
-            ).first()
-            size, hit = stats["n"], bool(stats["hit"])
-        if size == 0:
-            break
-        levels.append(reached)
-        # a union of checkpointed levels: its plan grows by one scan per level
-        visited = visited.unionByName(reached.select("vertex"))
-        if hit:
-            found, previous = level, frontier
-        frontier = reached
-    distances = levels[0]
-    for lv in levels[1:]:
-        distances = distances.unionByName(lv)
-    links.unpersist()
-    return distances, found, previous
-
-
-def directions_to(edges: DataFrame, frontier: DataFrame, target: int) -> DataFrame:
-    """Number of distinct frontier vertices with an edge to ``target``."""
-    into = edges.where(F.col("dst") == target).select(F.col("src").alias("vertex")).distinct()
-    return frontier.select("vertex").distinct().join(into, on="vertex", how="inner").agg(
-        F.count(F.lit(1)).alias("directions")
-    )
+    if source == target:
+        return 0, 0
+    ahead, behind = [_single(spark, source)], [_single(spark, target)]
+    seen = [ahead[0], behind[0]]
+    sizes = [1, 0]  # the target's neighbours come first, as they are asked for
+    stored = ["near as src", "far as dst"]
+    with edge_table(edges) as out, edge_table(out.selectExpr(*stored), near="dst") as into:
+        for hops in range(1, max_hops + 1):
+            side = 0 if sizes[0] < sizes[1] else 1
+            levels, links = ((ahead, out), (behind, into))[side]
+            levels.append(_step(links, levels[-1], seen[side]))
+            seen[side] = seen[side].unionByName(levels[-1])
+            other = (behind, ahead)[side][-1].withColumn("met", F.lit(1))
+            sizes[side], met = levels[-1].join(other, "vertex", "left").agg(F.count("*"), F.count("met")).first()
+            if sizes[side] == 0:
+                return None
+            if met:
+                on_path = ahead[-1].join(behind[-1], "vertex", "left_semi")
+                for level in reversed(behind[1:-1]):  # the part of the paths that leads on to the target
+                    nearer = along(out, on_path).select(F.col("far").alias("vertex")).distinct()
+                    on_path, met = nearer.join(level, "vertex", "left_semi"), 0
+                return hops, met or on_path.count()
+    return None
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5, max_rounds: int = 200) -> DataFrame:
@@ -132,25 +148,26 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5, m
 
     The score of vertices without edges out is shared by all.  Rounds end when
     no score changes by more than ``tolerance`` of itself, which leaves an error
-    of a few times that.  Every round is checkpointed.
+    of a few times that.  Every round is checkpointed, and moves scores only, not
+    edges.
     """
     shared_dir(edges.sparkSession)
-    edges = edges.checkpoint()
-    ends = edges.select(F.col("src").alias("vertex"), F.lit(1).alias("out")).unionByName(
-        edges.select(F.col("dst").alias("vertex"), F.lit(0).alias("out"))
-    )
-    scores = ends.groupBy("vertex").agg(F.sum("out").alias("out")).checkpoint()
-    n = scores.count()
-    scores = scores.withColumn("score", F.lit(1.0 / max(n, 1)))
-    for _ in range(max_rounds):
-        unlinked = scores.agg(F.sum(F.when(F.col("out") == 0, F.col("score")))).first()[0] or 0.0
-        given = edges.join(scores.withColumnRenamed("vertex", "src"), "src")
-        received = given.groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("score") / F.col("out")).alias("received"))
-        score = (1 - damping + damping * unlinked) / max(n, 1) + damping * F.coalesce("received", F.lit(0.0))
-        after = scores.withColumnRenamed("score", "before").join(received, "vertex", "left")
-        scores = after.select("vertex", "out", score.alias("score"), "before").checkpoint()
-        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
-        scores = scores.drop("before")
-        if change is None or change <= tolerance:
-            break
+    with edge_table(edges) as links:
+        ends = links.select(F.col("near").alias("vertex"), F.lit(1).alias("out")).unionByName(
+            links.select(F.col("far").alias("vertex"), F.lit(0).alias("out"))
+        )
+        scores = ends.groupBy("vertex").agg(F.sum("out").alias("out")).checkpoint()
+        n = scores.count()
+        scores = scores.withColumn("score", F.lit(1.0 / max(n, 1)))
+        for _ in range(max_rounds):
+            unlinked = scores.agg(F.sum(F.when(F.col("out") == 0, F.col("score")))).first()[0] or 0.0
+            given = along(links, scores.where("out > 0").select("vertex", (F.col("score") / F.col("out")).alias("share")))
+            received = given.groupBy(F.col("far").alias("vertex")).agg(F.sum("share").alias("received"))
+            score = (1 - damping + damping * unlinked) / max(n, 1) + damping * F.coalesce("received", F.lit(0.0))
+            after = scores.withColumnRenamed("score", "before").join(received, "vertex", "left")
+            scores = after.select("vertex", "out", score.alias("score"), "before").checkpoint()
+            change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
+            scores = scores.drop("before")
+            if change is None or change <= tolerance:
+                break
     return scores.select("vertex", "score")

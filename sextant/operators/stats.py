@@ -17,15 +17,17 @@ def group_statistics(
     value: str,
     ddof: int = 0,
     scale: int = 6,
+    places: int = 2,
 ) -> DataFrame:
-    """Per group: min, max, mean and standard deviation of a two-place value.
+    """Per group: min, max, mean and standard deviation of a value that has up to
+    ``places`` decimal places.
 
     ``ddof=0`` is the population deviation (a single row gives 0), ``ddof=1``
     the sample deviation (a single row gives NULL).  Mean and deviation are
-    rounded half-up to ``scale`` places.  Sums run over integer cents, so the
+    rounded half-up to ``scale`` places.  Sums run over whole numbers, so the
     mean is exact and a constant group has exactly zero deviation.
     """
-    c = cents(value)
+    c = cents(value, places)
     agg = df.groupBy(*group).agg(
         F.min(value).alias("min"),
         F.max(value).alias("max"),
@@ -37,22 +39,22 @@ def group_statistics(
     var_num = n.cast(EXACT) * F.col("_q") - F.col("_s") * F.col("_s")
     denom = n * (n - ddof)
     std = F.when(
-        denom > 0, F.round(F.sqrt(var_num.cast("double") / denom) / 100.0, scale)
+        denom > 0, F.round(F.sqrt(var_num.cast("double") / denom) / float(10**places), scale)
     )
     return agg.select(
         *group,
         "min",
         "max",
-        half_up_ratio(F.col("_s"), n * 100, scale).alias("mean"),
+        half_up_ratio(F.col("_s"), n * 10**places, scale).alias("mean"),
         std.alias("std"),
     )
 
 
 def correlation_within_key(
-    df: DataFrame, key: str, member: str, value: str, scale: int | None = None
+    df: DataFrame, key: str, member: str, value: str, scale: int | None = None, places: int = 2
 ) -> DataFrame:
-    """Pearson correlation of a two-place value between every two members,
-    over the keys (such as dates) that both have: member1 > member2, the number
+    """Pearson correlation of a value of ``places`` decimal places between every two
+    members, for some members (:mod:`sextant.operators.correlation` is for many), over the keys (such as dates) that both have: member1 > member2, the number
     of pairs ``n`` and ``corr``, NULL when either side has zero variance.
 
     Every row of one member pairs with every row of the other under a key, so
@@ -60,7 +62,7 @@ def correlation_within_key(
     Rows are reduced to those first, and no pair of raw rows is ever formed.
     ``scale`` rounds half-up.
     """
-    c = cents(value)
+    c = cents(value, places)
     sums = df.groupBy(key, member).agg(
         F.count(value).cast(EXACT).alias("c"), F.sum(c.cast(EXACT)).alias("s"), F.sum((c * c).cast(EXACT)).alias("q")
     )

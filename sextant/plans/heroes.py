@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from sextant.operators.graph import (
     adjacency_to_edges,
-    bfs,
-    directions_to,
+    hop_distances,
     out_degrees,
     pagerank,
+    separation,
     total_degrees,
 )
 from sextant.operators.relational import attach_names, top_k
-from sextant.session import shared_dir
 from sextant.sources.delimited import read_quoted
 from sextant.sources.schemas import HERO_NAMES
 from sextant.sources.tables import read_table
@@ -58,19 +57,11 @@ def top_degree_heroes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def degrees_of_separation(
     spark: SparkSession, data_dir: str, source: int = 1, target: int = 41, max_hops: int = 10
 ) -> DataFrame:
-    """Hops from ``source`` to ``target`` by breadth-first search and the
+    """Hops from ``source`` to ``target`` by a search from both ends and the
     number of vertices one hop short of the target that link to it; no row
     when the target is not reached within ``max_hops``."""
-    shared_dir(spark)
-    edges = hero_graph_distinct_edges(spark, data_dir).checkpoint()  # parsed once for both uses
-    _, hops, previous = bfs(edges, source, max_hops, target=target)
-    if hops is None:
-        return spark.createDataFrame([], "hops int, directions bigint")
-    if hops == 0:
-        return spark.createDataFrame([(0, 0)], "hops int, directions bigint")
-    return directions_to(edges, previous, target).select(
-        F.lit(hops).cast("int").alias("hops"), F.col("directions").cast("bigint")
-    )
+    found = separation(hero_graph_edges(spark, data_dir), source, target, max_hops)
+    return spark.createDataFrame([found] if found else [], "hops int, directions bigint")
 
 
 def hero_hop_distances(
@@ -78,14 +69,14 @@ def hero_hop_distances(
 ) -> DataFrame:
     """Shortest directed hop count from ``source`` to every named vertex
     (NULL when unreached within ``max_hops``)."""
-    distances, _, _ = bfs(hero_graph_distinct_edges(spark, data_dir), source, max_hops)
+    distances = hop_distances(hero_graph_edges(spark, data_dir), source, max_hops)
     reached = distances.select(F.col("vertex").alias("hero_id"), F.col("hops").cast("int"))
     return attach_names(names(spark, data_dir), reached, "hero_id").select("hero_id", "name", "hops")
 
 
 def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with its name and PageRank, most influential first."""
-    ranks = pagerank(hero_graph_distinct_edges(spark, data_dir)).withColumnRenamed("vertex", "hero_id")
+    ranks = pagerank(hero_graph_edges(spark, data_dir)).withColumnRenamed("vertex", "hero_id")
     return attach_names(ranks, names(spark, data_dir), "hero_id").select("hero_id", "name", "score").orderBy(
         F.col("score").desc(), "hero_id"
     )

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sextant.operators.correlation import closest_members
 from sextant.operators.relational import (
     count_rows,
     filter_equals,
@@ -300,6 +301,15 @@ def symbol_pair_correlation(
     return correlation_report(eq, scale=None)
 
 
+def market_price_peers(spark: SparkSession, data_dir: str, k: int = 10, min_pairs: int = 50) -> DataFrame:
+    """For every symbol of the market the ``k`` others whose EQ closes correlate
+    most with its own, over more than ``min_pairs`` shared quotes."""
+    eq = filter_equals(quotes(spark, data_dir), "series", "EQ")
+    return closest_members(eq, "trade_date", "symbol", "close", k, min_pairs).select(
+        F.col("member1").alias("symbol"), "rank", F.col("member2").alias("peer"), "n", "corr"
+    )
+
+
 def sector_correlation_report(
     spark: SparkSession,
     data_dir: str,
@@ -523,3 +533,16 @@ SELECT symbol, series, left(trade_date, 7) AS month, count(*) AS days,
        CAST(sum(tottrdqty) AS BIGINT) AS volume, sum(tottrdval) AS turnover
 FROM q GROUP BY ALL
 """
+
+MARKET_PRICE_PEERS_SQL = """
+WITH eq AS (SELECT symbol, trade_date, CAST(round(close * 100) AS HUGEINT) AS c FROM quotes WHERE series = 'EQ'),
+d AS (SELECT symbol, trade_date, count(*)::HUGEINT AS k, sum(c) AS s, sum(c * c) AS q FROM eq GROUP BY ALL),
+p AS (SELECT a.symbol, b.symbol AS peer, sum(a.k * b.k) AS n, sum(a.s * b.k) AS sx, sum(a.k * b.s) AS sy,
+             sum(a.s * b.s) AS sxy, sum(a.q * b.k) AS sxx, sum(a.k * b.q) AS syy
+      FROM d a JOIN d b ON a.trade_date = b.trade_date AND a.symbol <> b.symbol GROUP BY ALL),
+r AS (SELECT symbol, peer, n, (n * sxy - sx * sy)::DOUBLE / sqrt((n * sxx - sx * sx)::DOUBLE * (n * syy - sy * sy)::DOUBLE) AS corr
+      FROM p WHERE n > 50 AND n * sxx > sx * sx AND n * syy > sy * sy)
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY corr DESC, peer) AS INTEGER) AS rank,
+       peer, CAST(n AS BIGINT) AS n, greatest(-1, least(1, corr)) AS corr
+FROM r QUALIFY rank <= 10
+"""

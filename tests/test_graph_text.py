@@ -4,13 +4,14 @@ parsing on small inputs built here."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sextant.functions.text import NON_WORD, hashtags, split_tokens
-from sextant.operators.graph import adjacency_to_edges, bfs, directions_to, pagerank, total_degrees
+from sextant.operators.graph import along, adjacency_to_edges, edge_table, hop_distances, pagerank, separation, total_degrees
 from sextant.plans.text import count_words, normalized_words, space_words, tag_rows
 from sextant.plans.weblogs import parse_access_log
 
@@ -27,13 +28,34 @@ def test_adjacency_lines(spark):
 
 def test_degrees_of_separation_example(spark):
     edges = spark.createDataFrame([(1, 2), (1, 3), (2, 4), (2, 4), (3, 4), (4, 5)], "src long, dst long")
-    distances, hops, previous = bfs(edges, 1, 10, target=4)
-    assert hops == 2
-    assert directions_to(edges, previous, 4).first()["directions"] == 2
-    _, hops0, _ = bfs(edges, 4, 10, target=4)
-    assert hops0 == 0
-    _, unreached, _ = bfs(edges, 5, 10, target=1)
-    assert unreached is None
+    assert separation(edges, 1, 4) == (2, 2)
+    assert separation(edges, 4, 4) == (0, 0)
+    assert separation(edges, 5, 1) is None
+
+
+def test_search_from_both_ends_finds_the_same_paths(spark):
+    rng = random.Random(2)
+    pairs = [(rng.randint(0, 60), rng.randint(0, 60)) for _ in range(90)] + [(0, i) for i in range(1, 30)] + [(1, None), (None, 2)]
+    edges = spark.createDataFrame(pairs, "src long, dst long").repartition(3).cache()
+    distances = {v: {r["vertex"]: r["hops"] for r in hop_distances(edges, v, 9).collect()} for v in (31, 45)}
+    for source, hops in distances.items():
+        farthest = sorted(hops, key=lambda v: -hops[v])[:3]
+        for target in [*farthest, 999]:
+            last = {u for u, v in pairs if v == target and hops.get(u) == hops.get(target, 0) - 1}
+            assert separation(edges, source, target, 9) == ((hops[target], len(last)) if target in hops else None)
+        assert separation(edges, source, farthest[0], hops[farthest[0]] - 1) is None
+
+
+def test_edges_stay_where_they_are(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(100)], "src long, dst long")
+    with edge_table(edges) as links:
+        got = along(links, spark.range(5).withColumnRenamed("id", "vertex"))
+        assert got.count() == 5
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 1 and "Bucketed: true" in plan
+    # what is moved are the vertices, which come from a range and not from the table
+    assert "Range" in plan.split("Exchange hashpartitioning")[1] and "FileScan" not in plan.split("Exchange hashpartitioning")[1]
 
 
 @pytest.mark.parametrize(
@@ -63,7 +85,7 @@ def test_pagerank_without_edges(spark):
 def test_hop_distances_law(spark):
     pairs = [(i, (i * 7 + 3) % 40) for i in range(40)] + [(i, i + 1) for i in range(0, 39, 3)]
     edges = spark.createDataFrame(pairs, "src long, dst long")
-    distances, _, _ = bfs(edges, 0, 10)
+    distances = hop_distances(edges, 0, 10)
     hops = {r["vertex"]: r["hops"] for r in distances.collect()}
     assert hops[0] == 0
     for u, v in pairs:
@@ -135,5 +157,5 @@ def test_access_log_fields(spark):
 
 def test_search_through_a_hub(spark):
     edges = spark.createDataFrame([(0, i) for i in range(1, 500)] + [(i, 1000) for i in range(1, 500)], "src long, dst long")
-    distances, hops, previous = bfs(edges, 0, 10, target=1000)
-    assert (hops, distances.count(), directions_to(edges, previous, 1000).first()["directions"]) == (2, 501, 499)
+    assert hop_distances(edges, 0).count() == 501
+    assert separation(edges, 0, 1000) == (2, 499)
