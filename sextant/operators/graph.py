@@ -171,3 +171,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5, m
             if change is None or change <= tolerance:
                 break
     return scores.select("vertex", "score")
+
+
+def clustering(edges: DataFrame) -> DataFrame:
+    """(vertex, partners, triangles, clustering) of the graph without directions,
+    self loops and repeats; clustering is null below two partners.
+
+    Every link points from the end with fewer partners to the one with more.  No
+    vertex then has more than the square root of twice all links going out, hubs
+    included, and each triangle is found once, at the end that has two of them.
+    """
+    ends = edges.where("src is not null and dst is not null")
+    links = ends.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
+    vertices = ends.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    partners = links.select(F.explode(F.array("a", "b")).alias("vertex")).groupBy("vertex").agg(F.count(F.lit(1)).alias("partners"))
+    size = lambda end: partners.select(F.col("vertex").alias(end), F.struct("partners", "vertex").alias(f"_{end}"))
+    sized = links.join(size("a"), "a").join(size("b"), "b")
+    up = F.col("_a") < F.col("_b")
+    out = sized.select(F.when(up, F.col("a")).otherwise(F.col("b")).alias("low"), F.when(up, F.col("b")).otherwise(F.col("a")).alias("high")).checkpoint()
+    wedges = out.withColumnRenamed("high", "u").join(out.withColumnRenamed("high", "v"), "low").where("u < v")
+    closed = wedges.join(links, (F.col("u") == F.col("a")) & (F.col("v") == F.col("b")), "left_semi")
+    triangles = closed.select(F.explode(F.array("low", "u", "v")).alias("vertex")).groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    counted = vertices.join(partners, "vertex", "left").join(triangles, "vertex", "left").select("vertex", zero("partners"), zero("triangles"))
+    pairs = F.col("partners") * (F.col("partners") - 1) / 2
+    return counted.withColumn("clustering", F.when(F.col("partners") > 1, F.col("triangles") / pairs))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sextant.operators.graph import (
     adjacency_to_edges,
+    clustering,
     hop_distances,
     out_degrees,
     pagerank,
@@ -82,6 +83,13 @@ def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hero_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many partners every hero has, and which share of the pairs of partners
+    also appear together."""
+    circles = clustering(hero_graph_edges(spark, data_dir)).withColumnRenamed("vertex", "hero_id")
+    return attach_names(circles, names(spark, data_dir), "hero_id").select("hero_id", "name", "partners", "triangles", "clustering")
+
+
 def load_hero_names(spark: SparkSession, path: str) -> DataFrame:
     """Read ``id "name"`` lines (space separated, name in double quotes with
     inner quotes doubled) into (hero_id, name), skipping lines without a
@@ -140,3 +148,13 @@ FROM h
 """
 
 HERO_NAMES_WITH_NAME_SQL = "SELECT hero_id, name FROM hero_names WHERE name IS NOT NULL"
+
+HERO_CLUSTERING_SQL = _EDGES + """,
+v AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges),
+p AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+n AS (SELECT a AS id, count(*) AS partners FROM p GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS triangles FROM p x JOIN p y ON x.a = y.a AND x.b < y.b JOIN p z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT v.id AS hero_id, h.name, coalesce(partners, 0) AS partners, coalesce(triangles, 0) AS triangles,
+       CASE WHEN partners > 1 THEN coalesce(triangles, 0) / (partners * (partners - 1) / 2) END AS clustering
+FROM v LEFT JOIN n USING (id) LEFT JOIN t USING (id) LEFT JOIN hero_names h ON h.hero_id = v.id
+"""

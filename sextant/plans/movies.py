@@ -4,8 +4,9 @@ holdout and k-fold splits, distinct raters and ALS recommendations."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sextant.operators.models import fit_als, rmse, top_items
@@ -209,6 +210,33 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rmse(model, split.where(F.col("split") == "test"))
 
 
+def recommender_cross_validation(
+    spark: SparkSession, data_dir: str, regularisations: Sequence[float] = (0.01, 0.1, 0.3), folds: int = 5
+) -> DataFrame:
+    """Error of the recommender for each regularisation by cross-validation, beside
+    that of predicting the mean rating, with the best one chosen.
+
+    The fold of a rating follows from its time, so copies of a rating are never on
+    both sides.  Only ratings whose user and movie the other folds know are
+    predicted.
+    """
+    rated = ratings(spark, data_dir).withColumn("fold", F.pmod("rated_at", F.lit(folds)))
+    errors = []
+    for fold in range(folds):
+        base, test = rated.where(F.col("fold") != fold), rated.where(F.col("fold") == fold)
+        mean = base.agg(F.avg("rating")).first()[0] or 0.0
+        for reg in regularisations:
+            # unknown users and movies drop out of the prediction
+            scored = fit_als(base, reg=reg).transform(test)
+            square = lambda guess: F.sum(F.pow(guess - F.col("rating"), F.lit(2)))
+            sums = scored.agg(F.count(F.lit(1)).alias("n"), square(F.col("prediction")).alias("error"), square(F.lit(mean)).alias("baseline"))
+            errors.append(sums.select(F.lit(float(reg)).alias("regularisation"), "*"))
+    total = reduce(DataFrame.unionByName, errors).groupBy("regularisation").agg(*[F.sum(c).alias(c) for c in ("n", "error", "baseline")])
+    report = total.select("regularisation", "n", F.sqrt(F.col("error") / F.col("n")).alias("rmse"), F.sqrt(F.col("baseline") / F.col("n")).alias("baseline_rmse"))
+    best = Window.orderBy("rmse", F.desc("regularisation"))  # a row per regularisation
+    return report.withColumn("chosen", F.row_number().over(best) == 1)
+
+
 def load_movie_titles(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """Read ``movie_id|title|...`` lines (Latin-1 by default) into an
     id-to-title lookup, skipping lines without a title."""

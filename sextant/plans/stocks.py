@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sextant.functions.numeric import cents
 from sextant.operators.correlation import closest_members
 from sextant.operators.relational import (
     count_rows,
@@ -256,6 +257,49 @@ def approx_daily_qty_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles(eq, ["symbol", "year"], "tottrdqty", {"p50": 0.5, "p90": 0.9})
 
 
+def daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The EQ close of each symbol and trading day, once however often it was sent."""
+    eq = filter_equals(quotes(spark, data_dir), "series", "EQ")
+    return eq.groupBy("symbol", "trade_date").agg(F.max("close").alias("close"))
+
+
+def symbol_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility of daily returns, beta to the mean return of all symbols, and the
+    deepest fall from a peak, per symbol.
+
+    A symbol's history is one row a trading day, which is what its window holds.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    closes = daily_closes(spark, data_dir).where("close > 0")
+    peak = F.max("close").over(by_date)
+    days = closes.withColumn("fall", 1 - F.col("close") / peak).withColumn("r", F.col("close") / F.lag("close").over(by_date) - 1)
+    market = days.groupBy("trade_date").agg(F.avg("r").alias("m"))
+    moves = days.join(market, "trade_date").withColumn("m", F.when(F.col("r").isNotNull(), F.col("m")))
+    spread = F.var_samp("m")
+    return moves.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.stddev_samp("r").alias("volatility"),
+        F.when(spread > 0, F.covar_samp("r", "m") / spread).alias("beta"),
+        F.max("fall").alias("max_drawdown"),
+    )
+
+
+def moving_average_signals(spark: SparkSession, data_dir: str, short: int = 50, long: int = 200) -> DataFrame:
+    """Days on which the mean close of a symbol's latest ``short`` quotes crosses that
+    of its latest ``long`` ones, compared exactly."""
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    last = lambda n: F.sum(cents("close")).over(by_date.rowsBetween(1 - n, 0))
+    sums = daily_closes(spark, data_dir).withColumns({"a": last(short), "b": last(long), "n": F.row_number().over(by_date)})
+    gap = F.col("a") * long - F.col("b") * short
+    state = F.when(gap > 0, "up").when(gap < 0, "down")
+    told = sums.where(F.col("n") >= long).withColumn("state", F.last(state, ignorenulls=True).over(by_date))
+    changed = told.withColumn("before", F.lag("state").over(by_date)).where(F.col("state") != F.col("before"))
+    average = lambda c, n: F.col(c) / F.lit(100.0 * n)
+    return changed.select(
+        "symbol", "trade_date", F.col("state").alias("signal"), average("a", short).alias("short_avg"), average("b", long).alias("long_avg")
+    )
+
+
 # ----------------------------------------------------------- question 3
 
 
@@ -546,3 +590,25 @@ SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY corr DESC, p
        peer, CAST(n AS BIGINT) AS n, greatest(-1, least(1, corr)) AS corr
 FROM r QUALIFY rank <= 10
 """
+
+_DAILY_CLOSES = "SELECT symbol, trade_date, max(close) AS close FROM quotes WHERE series = 'EQ' GROUP BY ALL"
+
+SYMBOL_RISK_SQL = "WITH c AS (" + _DAILY_CLOSES + """ HAVING max(close) > 0),
+d AS (SELECT *, close / lag(close) OVER w - 1 AS r, 1 - close / max(close) OVER w AS fall FROM c
+      WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+m AS (SELECT trade_date, avg(r) AS m FROM d GROUP BY trade_date)
+SELECT symbol, count(*) AS days, CASE WHEN count(r) > 1 THEN stddev_samp(r) END AS volatility,
+       CASE WHEN count(r) > 1 AND var_samp(m) FILTER (r IS NOT NULL) > 0
+            THEN covar_samp(r, m) / var_samp(m) FILTER (r IS NOT NULL) END AS beta,
+       max(fall) AS max_drawdown
+FROM d JOIN m USING (trade_date) GROUP BY symbol
+"""
+
+MOVING_AVERAGE_SIGNALS_SQL = "WITH c AS (" + _DAILY_CLOSES + """),
+a AS (SELECT *, sum(CAST(round(close * 100) AS BIGINT)) OVER (PARTITION BY symbol ORDER BY trade_date ROWS 49 PRECEDING) AS s,
+             sum(CAST(round(close * 100) AS BIGINT)) OVER (PARTITION BY symbol ORDER BY trade_date ROWS 199 PRECEDING) AS l,
+             row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS n FROM c),
+k AS (SELECT *, CASE WHEN 4 * s > l THEN 'up' ELSE 'down' END AS signal FROM a WHERE n >= 200 AND 4 * s <> l),
+g AS (SELECT *, lag(signal) OVER (PARTITION BY symbol ORDER BY trade_date) AS before FROM k)
+SELECT symbol, trade_date, signal, s / 5000.0 AS short_avg, l / 20000.0 AS long_avg FROM g WHERE signal <> before
+"""

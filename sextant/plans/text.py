@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.functions.text import WORD_RUN
-from sextant.operators.relational import spread
+from sextant.operators.relational import spread, top_k_per_group
 from sextant.sources.tables import read_table
 
 
@@ -72,6 +72,23 @@ def hashtag_counts_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("tag").asc())
 
 
+def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that tell each document apart from the others in its
+    language: frequent in it, rare in them.  A word is a longest run of letters,
+    combining marks and digits, without regard to case."""
+    texts = spread(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text").where(F.col("text").isNotNull()))
+    words = texts.select("doc_id", "lang", F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))).alias("word"))
+    counts = words.groupBy("doc_id", "lang", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    spread_of = counts.groupBy(F.col("lang").alias("_lang"), F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("d"))
+    sizes = texts.groupBy(F.col("lang").alias("_group")).agg(F.count(F.lit(1)).alias("size"))
+    rare = spread_of.join(sizes, F.col("_lang").eqNullSafe(F.col("_group"))).where("d < size").select(
+        "_lang", "_word", F.log((F.col("size") + 1) / (F.col("d") + 1)).alias("weight")
+    )
+    scored = counts.join(rare, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("word") == F.col("_word")))
+    scored = scored.select("doc_id", "word", "n", (F.col("n") * F.col("weight")).alias("score"))
+    return top_k_per_group(scored, ["doc_id"], [F.col("score").desc(), F.col("word").asc()], k).select("doc_id", "rank", "word", "n", "score")
+
+
 # ------------------------------------------------------ expected-result SQL
 
 WORD_COUNT_SQL = """
@@ -91,3 +108,14 @@ SELECT t AS tag, count(*) AS n
 FROM (SELECT unnest(string_split(text, ' ')) AS t FROM posts)
 WHERE starts_with(t, '#') GROUP BY t ORDER BY n DESC, tag
 """
+
+DOCUMENT_KEYWORDS_SQL = """
+WITH w AS (SELECT doc_id, lang, lower(unnest(regexp_extract_all(text, '[\\p{L}\\p{M}\\p{Nd}]+'))) AS word FROM documents),
+c AS (SELECT doc_id, lang, word, count(*) AS n FROM w GROUP BY ALL),
+d AS (SELECT lang, word, count(*) AS d FROM c GROUP BY ALL),
+g AS (SELECT lang, count(*) AS size FROM documents WHERE text IS NOT NULL GROUP BY lang),
+s AS (SELECT c.doc_id, c.word, c.n, c.n * ln((g.size + 1) / (d.d + 1)) AS score
+      FROM c JOIN d ON c.word = d.word AND c.lang IS NOT DISTINCT FROM d.lang JOIN g ON c.lang IS NOT DISTINCT FROM g.lang)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""

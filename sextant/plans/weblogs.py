@@ -3,7 +3,7 @@ client hosts per hour."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sextant.functions.text import log_fields
@@ -57,32 +57,66 @@ def endpoint_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.orderBy(F.col("requests").desc(), "path")
 
 
-def visitor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
-    """Visits per client host: a request more than ``gap_seconds`` after the
-    host's last one begins a new visit.  Lines without host or time are left
-    out.
+def visits_by_slot(lines: DataFrame, gap_seconds: int) -> DataFrame:
+    """The visits of each client host, a row for each slot of time in which it sent
+    requests: host, slot, visit, and the first, last and number of requests.
 
-    Requests within one slot as long as the gap always share a visit, so they
-    are counted per host and slot first; ordering a host's visits then takes
+    A request more than ``gap_seconds`` after the host's last one begins a new
+    visit.  Requests within one slot as long as the gap always share a visit, so
+    they are counted per host and slot first; ordering a host's visits then takes
     one row per slot, however many requests it sends."""
-    slot = F.floor(F.unix_seconds("event_time") / gap_seconds)
     slots = (
-        access_log_parse(spark, data_dir)
-        .groupBy("host", slot.alias("slot"))
+        lines.groupBy("host", slot_of("event_time", gap_seconds).alias("slot"))
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n"))
         .where((F.col("host") != "") & F.col("slot").isNotNull())
     )
     by_time = Window.partitionBy("host").orderBy("slot")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
     begins = slots.withColumn("begins", (pause > gap_seconds * 1_000_000).cast("int"))
-    visits = begins.withColumn("visit", F.coalesce(F.sum("begins").over(by_time), F.lit(0)))
+    return begins.withColumn("visit", F.coalesce(F.sum("begins").over(by_time), F.lit(0))).drop("begins")
+
+
+def slot_of(time: str, seconds: int) -> Column:
+    return F.floor(F.unix_seconds(time) / seconds)
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits per client host, parted by more than ``gap_seconds`` without a request.
+    Lines without host or time are left out."""
     return (
-        visits.groupBy("host", "visit")
+        visits_by_slot(access_log_parse(spark, data_dir), gap_seconds)
+        .groupBy("host", "visit")
         .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("requests"))
         .drop("visit")
     )
 
 
+def checkout_funnel(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """How many visits of each day went on from the products to the cart and to the
+    checkout, in this order.
+
+    Only the seconds in which a host asked for one of these pages are followed, so
+    a busy host adds no more rows than its visit has seconds.
+    """
+    lines = access_log_parse(spark, data_dir)
+    slots = visits_by_slot(lines, gap_seconds)
+    path = F.substring_index("endpoint", "?", 1)
+    page = F.when((path == "/products") | path.startswith("/products/"), 1).when(path == "/cart", 2).when(path == "/checkout", 3)
+    asked = lines.select("host", slot_of("event_time", gap_seconds).alias("slot"), "event_time", page.alias("page")).where("page is not null").distinct()
+    visit = Window.partitionBy("host", "visit")
+    at = lambda page, since=None: F.when((F.col("page") == page) & (F.lit(True) if since is None else F.col("event_time") >= F.col(since)), F.col("event_time"))
+    reached = asked.join(slots.select("host", "slot", "visit"), ["host", "slot"])
+    for page_number, since in ((1, None), (2, "t1"), (3, "t2")):
+        reached = reached.withColumn(f"t{page_number}", F.min(at(page_number, since)).over(visit))
+    depth = reached.groupBy("host", "visit").agg(*[F.max(F.col(f"t{i}").isNotNull().cast("int")).alias(f"s{i}") for i in (1, 2, 3)])
+    starts = slots.groupBy("host", "visit").agg(F.to_date(F.min("first")).alias("visit_date"))
+    counts = starts.join(depth, ["host", "visit"], "left").groupBy("visit_date").agg(
+        F.count(F.lit(1)).alias("s0"), *[F.coalesce(F.sum(f"s{i}"), F.lit(0)).alias(f"s{i}") for i in (1, 2, 3)]
+    )
+    steps = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(p).alias("page"), F.col(f"s{i}").alias("visits")) for i, p in enumerate(("visit", "products", "cart", "checkout"))])
+    return counts.select("visit_date", "s0", F.explode(steps).alias("x")).select("visit_date", "x.*", (F.col("x.visits") / F.col("s0")).alias("share"))
+
+
 # ------------------------------------------------------ expected-result SQL
 # DuckDB's regular expressions have no look-behind, so the status pattern
 # captures the white space around the number instead.
@@ -130,3 +164,17 @@ VISITOR_SESSIONS_SQL = (
     "SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests "
     "FROM s GROUP BY host, visit"
 )
+
+CHECKOUT_FUNNEL_SQL = (
+    "WITH l AS (SELECT host, event_time, split_part(endpoint, '?', 1) AS path, event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE AS begins "
+    "FROM (" + ACCESS_LOG_PARSE_SQL + """) WHERE host <> '' AND event_time IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY event_time)),
+s AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY host ORDER BY event_time) AS visit FROM l),
+a AS (SELECT *, min(event_time) FILTER (path = '/products' OR path LIKE '/products/%') OVER (PARTITION BY host, visit) AS t1 FROM s),
+b AS (SELECT *, min(event_time) FILTER (path = '/cart' AND event_time >= t1) OVER (PARTITION BY host, visit) AS t2 FROM a),
+v AS (SELECT CAST(min(event_time) AT TIME ZONE 'UTC' AS DATE) AS visit_date, true AS s0, max(t1) IS NOT NULL AS s1, max(t2) IS NOT NULL AS s2,
+             coalesce(bool_or(path = '/checkout' AND event_time >= t2), false) AS s3 FROM b GROUP BY host, visit),
+n AS (SELECT visit_date, unnest([0, 1, 2, 3]) AS step, unnest(['visit', 'products', 'cart', 'checkout']) AS page,
+             unnest([count(*), count(*) FILTER (s1), count(*) FILTER (s2), count(*) FILTER (s3)]) AS visits, count(*) AS every FROM v GROUP BY visit_date)
+SELECT visit_date, step, page, visits, visits / every AS share FROM n
+"""
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -120,3 +121,14 @@ def test_preview_rows_come_from_the_liquid_day_screen(spark, sf_mid):
     preview, screen = stocks.liquid_days_preview(spark, sf_mid), stocks.liquid_days(spark, sf_mid)
     assert preview.count() == 25
     assert preview.exceptAll(screen).count() == 0
+
+
+def test_cross_validation_counts_each_known_rating_once(spark, scratch_dir):
+    rng = random.Random(1)
+    # made-up ratings that follow the user's taste, and one of a user seen only once
+    rows = [(u, m, 1 + (u + m) % 2 * 4, rng.randint(0, 999)) for u in range(30) for m in range(12)] + [(99, 1, 3, 5)]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long").write.parquet(f"{scratch_dir}/ratings.parquet")
+    got = movies.recommender_cross_validation(spark, scratch_dir, regularisations=(0.01, 5.0)).collect()
+    assert {r["n"] for r in got} == {360} and len({r["baseline_rmse"] for r in got}) == 1
+    best = next(r for r in got if r["chosen"])
+    assert best["regularisation"] == 0.01 and best["rmse"] < 0.5 < best["baseline_rmse"] and sum(r["chosen"] for r in got) == 1

@@ -22,6 +22,7 @@ from sextant.operators.relational import (
     pair_within_key,
     sql_over_views,
 )
+from sextant.operators.correlation import closest_members, correlation_of_all
 from sextant.operators.similarity import item_similarity, neighbours_of, neighbours_of_items, user_item_sums, with_support
 from sextant.operators.splits import holdout_per_user, keyed_split, kfold_split
 from sextant.operators.stats import correlation_within_key, group_statistics
@@ -92,6 +93,23 @@ def test_correlation_from_sums_keeps_repeats_and_bounds(spark):
     assert got[("Z", "W")] == (3, -1.0)
 
 
+def test_correlation_by_matrix_products_equals_that_of_pairs(spark):
+    rng = random.Random(12)
+    # made-up prices with missing days, repeated rows, a constant series and nulls;
+    # the second kind needs whole numbers beyond those that floats hold
+    for unit in (0.01, 1e3):
+        rows = [(f"d{d}", f"m{m}", round(rng.randint(100, 9999) * unit, 2)) for m in range(9) for d in range(30) if rng.random() < 0.8]
+        rows += rows[:20] + [(f"d{d}", "flat", 5.0) for d in range(30)] + [(None, "m1", 1.0), ("d1", None, 1.0), ("d1", "m2", None), ("x", "alone", 1.0)]
+        df = spark.createDataFrame(rows, "day string, name string, v double")
+        want = {tuple(r) for r in correlation_within_key(df, "day", "name", "v").where("name1 is not null and name2 is not null and n > 0").collect()}
+        for members in (256, 3):
+            assert {tuple(r) for r in correlation_of_all(df, "day", "name", "v", members=members).collect()} == want
+            best = closest_members(df, "day", "name", "v", k=3, min_pairs=18, members=members).collect()
+            both = [x for a, b, n, r in want if r is not None and n > 18 for x in ((a, -r, b, n), (b, -r, a, n))]
+            top = {(a, i, b, n, -r) for m in {x[0] for x in both} for i, (a, r, b, n) in enumerate(sorted(x for x in both if x[0] == m)[:3], 1)}
+            assert {(r["member1"], r["rank"], r["member2"], r["n"], r["corr"]) for r in best} == top
+
+
 def _pairs_brute(rows):
     out = []
     for a, b in itertools.product(rows, rows):

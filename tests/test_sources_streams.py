@@ -8,6 +8,7 @@ import glob
 import os
 import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,9 +33,10 @@ from sextant.sources.delimited import (
     read_lines,
 )
 from sextant.sources.keyed import KeyedTable, newest_row
-from sextant.sources.schemas import POSTS, QUOTES
+from sextant.sources.schemas import ORDER_LINES, POSTS, QUOTES, RETAIL_ORDERS
 from sextant.sources.tables import read_table
 from sextant.streaming.hashtags import sliding_tag_counts, tag_events
+from sextant.streaming.keyed_tables import order_totals_stream
 from sextant.streaming.quotes import quotes_stream_ingest
 from sextant.streaming.runner import append_to_files, file_stream
 
@@ -189,6 +191,19 @@ def test_keyed_tables_keep_each_key_once_across_restarts(spark, scratch_dir):
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass", "")
 
 
+def test_order_totals_whichever_side_arrives_first(spark, scratch_dir):
+    # made-up orders and lines: a line before its order, one sent again after a restart, one of no order
+    orders = [[], [(1, "2023-01-01", None, "NEW")], [(2, "2023-01-02", 7, "CLOSED")]]
+    lines = [[(10, 1, 5, 1, 5.0, 5.0), (11, 1, 5, 1, 2.5, 2.5)], [(12, 9, 5, 1, 1.0, 1.0), (13, 1, 5, 1, None, 1.0)], [(10, 1, 5, 1, 5.0, 5.0)]]
+    for new_orders, new_lines in zip(orders, lines):
+        spark.createDataFrame(new_orders, RETAIL_ORDERS).write.mode("append").parquet(f"{scratch_dir}/orders")
+        spark.createDataFrame(new_lines, ORDER_LINES).write.mode("append").parquet(f"{scratch_dir}/lines")
+        got = order_totals_stream(spark, "", f"{scratch_dir}/o", f"{scratch_dir}/orders", f"{scratch_dir}/lines")
+    assert {tuple(r) for r in got.collect()} == {
+        (1, "2023-01-01", None, "NEW", 3, Decimal("7.50")), (2, "2023-01-02", 7, "CLOSED", 0, None)
+    }
+
+
 def test_keyed_table_rewrites_only_the_buckets_of_a_change(spark, scratch_dir):
     schema = StructType.fromDDL("k long, part string, v int, at int")
     table = KeyedTable(spark, f"{scratch_dir}/t", schema, ["k", "part"], newest_row(["k", "part"], ["at"]), buckets=8)
