@@ -28,14 +28,14 @@ def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each text, and rows without a doc_id."""
-    return docs.join(corpus_copies(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(corpus_copies(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, and rows
     without a doc_id."""
     later = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(later, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

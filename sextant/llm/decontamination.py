@@ -22,8 +22,9 @@ from sextant.sources.tables import read_table
 PHRASE_WORDS = 13
 #: Share of a document's words that makes it contaminated, as one in so many.
 ONE_IN = 20
-#: Benchmark items searched for in one pass over the documents.
-ITEMS_PER_PASS = 50_000
+#: Characters of benchmark text searched for in one pass over the documents.  A
+#: word takes about 100 bytes in the tables that every task gets.
+TEXT_PER_PASS = 20_000_000
 #: The column that numbers rows while several passes search them.
 ROW = "row_of_passes"
 
@@ -45,14 +46,18 @@ class Phrases:
 
 
 def benchmark_phrases(items: list[tuple[str, str | None]], size: int = PHRASE_WORDS) -> Phrases:
-    """All runs of ``size`` words of every item; a shorter item is one phrase."""
+    """All runs of ``size`` words of every item; a shorter item is one phrase.
+    Rows with one item_id are one item with the phrases of all."""
     words = split_words(pa.array([t for _, t in items], type=pa.string()), _WORD_BYTES)
     vocabulary, ids = np.unique(words.hashes(fold_case=True), return_inverse=True)
     rows: dict[tuple, set[int]] = {}
+    names = {str(name): 0 for name, _ in items}
+    names = {name: i for i, name in enumerate(names)}
+    item = [names[str(name)] for name, _ in items]
     for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
         own = (ids[a:b] + 1).tolist()
         for k in range(max(1, len(own) - size + 1) if own else 0):
-            rows.setdefault(tuple(own[k : k + size]), set()).add(i)
+            rows.setdefault(tuple(own[k : k + size]), set()).add(item[i])
     table = np.zeros((len(rows), size), dtype=np.int64)
     for r, phrase in enumerate(rows):
         table[r, size - len(phrase) :] = phrase
@@ -63,7 +68,7 @@ def benchmark_phrases(items: list[tuple[str, str | None]], size: int = PHRASE_WO
         np.array([len(p) for p in rows], dtype=np.int64),
         np.concatenate([[0], np.cumsum(counts)]).astype(np.int64),
         np.array([i for x in rows.values() for i in sorted(x)], dtype=np.int64),
-        [str(name) for name, _ in items],
+        [*names],
     )
 
 
@@ -144,16 +149,17 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, carry: list[str] | Non
     characters.  Null texts have no words.  Returns the ``carry`` columns of
     documents (doc_id), n_words, n_hit (words inside any match), ``spans`` (the
     same words as maximal runs, end excluded) and ``items`` (ids of the items
-    found, as strings).  A benchmark above ITEMS_PER_PASS items takes several
+    found, as strings).  A benchmark above TEXT_PER_PASS characters takes several
     passes over a saved copy with numbered rows; every row stays one.
     """
     carry = carry or ["doc_id"]
-    passes, items = [], []
+    passes, items, size = [], [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         items.append((row[0], row[1]))
-        if len(items) == ITEMS_PER_PASS:
+        size += len(row[1] or "") + 10
+        if size >= TEXT_PER_PASS:
             passes.append(benchmark_phrases(items))
-            items = []
+            items, size = [], 0
     if items or not passes:
         passes.append(benchmark_phrases(items))
     if len(passes) == 1:

@@ -18,7 +18,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.llm.tables import column, map_arrow, saved
+from sextant.llm.tables import column, map_arrow, row_key, saved
 from sextant.sources.tables import read_table
 
 PATTERNS = {
@@ -201,19 +201,19 @@ def _replace(text: str, new: dict[tuple[str, str], str]) -> str:
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """doc_id, kind and value of the different entities in each document."""
+    """The different entities in each document: ``row`` (its key), kind and value."""
 
     def work(batches):
         for batch in batches:
             rows = [
-                (doc, kind, value)
-                for doc, text in zip(column(batch, "doc_id").to_pylist(), column(batch, "text").to_pylist(), strict=True)
+                (row, kind, value)
+                for row, text in zip(column(batch, "row").to_pylist(), column(batch, "text").to_pylist(), strict=True)
                 if text
                 for kind, value in sorted({e[2:4] for e in _entities(text)})
             ]
-            yield dict(zip(("doc_id", "kind", "value"), map(list, zip(*rows, strict=True)) if rows else ([], [], []), strict=True))
+            yield dict(zip(("row", "kind", "value"), map(list, zip(*rows, strict=True)) if rows else ([], [], []), strict=True))
 
-    return map_arrow(docs.select("doc_id", "text"), work, "doc_id long, kind string, value string")
+    return map_arrow(docs.select(row_key().alias("row"), "text"), work, "row string, kind string, value string")
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -245,11 +245,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace all entities found in documents.
 
     Returns doc_id, n_entities (different ones) and text.  Texts without
-    entities, null and empty ones too, stay as they are.
+    entities, null and empty ones too, stay as they are.  Every row is treated,
+    whether its doc_id is missing or repeated.
     """
     found = saved(find_entities(docs), "found-entities")
     named = found.join(assign_surrogates(found, key), ["kind", "value"])
-    table = named.groupBy("doc_id").agg(F.collect_set(F.struct("kind", "value", "surrogate")).alias("entities"))
+    table = named.groupBy("row").agg(F.collect_set(F.struct("kind", "value", "surrogate")).alias("entities"))
 
     def work(batches):
         for batch in batches:
@@ -260,7 +261,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
                 texts.append(_replace(text, new) if new and text else text)
             yield {"doc_id": column(batch, "doc_id"), "n_entities": counts, "text": texts}
 
-    rows = docs.select("doc_id", "text").join(table, "doc_id", "left")
+    rows = docs.select("doc_id", "text", row_key().alias("row")).join(table, "row", "left")
     return map_arrow(rows, work, "doc_id long, n_entities long, text string")
 
 

@@ -53,10 +53,26 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
+def _places(ids: pa.Array, owner: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Numbers in the order of doc_id and start, equal where both are.  Rows without
+    a doc_id come last, as one document."""
+    ids = pc.fill_null(ids, np.iinfo(np.int64).max).to_numpy()
+    return np.unique(ids, return_inverse=True)[1][owner] * (1 << 33) + start
+
+
+def _later(run: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which of the runs also stand at a smaller place."""
+    order = np.lexsort((place, run)) if (place[1:] < place[:-1]).any() else np.argsort(run, kind="stable")
+    first = np.concatenate([[True], run[order[1:]] != run[order[:-1]]])
+    later = np.empty(len(run), dtype=bool)
+    later[order] = place[order] > place[order[first]][np.cumsum(first) - 1]
+    return later
+
+
 def _window_rows(docs: DataFrame, window: int) -> DataFrame:
-    """Rows of neighbouring runs with one key: doc_id, the first run's start,
-    how many, their hashes, and ``repeated``, a bit for each run that is known
-    to start earlier.  Rows without hashes are settled."""
+    """Rows of neighbouring runs with one key: doc_id and mark of the text, the
+    first run's start, how many, their hashes, and ``repeated``, a bit for each
+    run that is known to start earlier.  Rows without hashes are settled."""
     anchor = min(ANCHOR, window)
 
     def work(batches):
@@ -73,8 +89,7 @@ def _window_rows(docs: DataFrame, window: int) -> DataFrame:
             if not len(own):
                 continue
             start = inside - words.first[text]
-            again = np.ones(len(own), dtype=bool)
-            again[np.unique(own, return_index=True)[1]] = False  # the first of its kind in this slice
+            again = _later(own, _places(column(batch, "doc_id"), text, start))
             new = np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])
             since = np.arange(len(own)) - np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))
             row = np.flatnonzero(new | (since % PER_ROW == 0))
@@ -85,26 +100,29 @@ def _window_rows(docs: DataFrame, window: int) -> DataFrame:
             sent = ~np.repeat(settled, count)
             data = np.ascontiguousarray(own[sent].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
             offsets = np.concatenate([[0], np.cumsum(np.where(settled, 0, count) * HASH_BYTES)]).astype(np.int32)
-            ids = column(batch, "doc_id").take(pa.array(text[row]))
+            texts = pa.array(text[row])
             # settled rows need no company; they are spread evenly
             spread = splitmix(own[row] + start[row].astype(np.uint64) + text[row].astype(np.uint64) * np.uint64(7919))
             yield {
                 "key": signed(np.where(settled, spread, key[row])),
                 "hashes": pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(data)]),
                 "start": start[row],
-                "doc_id": ids,
+                "doc_id": column(batch, "doc_id").take(texts),
+                "mark": column(batch, "mark").take(texts),
                 "repeated": repeated,
             }
 
-    return map_arrow(docs.select("doc_id", "text"), work, "key long, hashes binary, start long, doc_id long, repeated long")
+    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
+    return map_arrow(marked, work, "key long, hashes binary, start long, doc_id long, mark long, repeated long")
 
 
 def _settle(rows: DataFrame) -> DataFrame:
     """Compare the runs of each key, in order of document and start, and
-    return doc_id, start and the final ``repeated`` bits of rows with any."""
+    return doc_id, mark, start and the final ``repeated`` bits of rows with any."""
 
     def work(batches):
-        last, seen = None, np.empty(0, dtype=np.uint64)  # the key at the end of the batch before, and its runs
+        # the key at the end of the batch before, and its runs with the least doc_id and start of each
+        last, seen = None, np.empty((3, 0), dtype=np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -114,63 +132,66 @@ def _settle(rows: DataFrame) -> DataFrame:
             company[-1] = True  # the next batch may go on with it
             size = pc.binary_length(column(batch, "hashes")).to_numpy() // HASH_BYTES
             pick = np.flatnonzero(company & (size > 0))
+            tail = np.empty((3, 0), dtype=np.int64)
             if len(pick):
                 blobs = column(batch, "hashes").take(pa.array(pick))
                 raw = np.frombuffer(b"".join(blobs.to_pylist()), dtype=np.uint8).reshape(-1, HASH_BYTES)
                 wide = np.zeros((len(raw), 8), dtype=np.uint8)
                 wide[:, :HASH_BYTES] = raw
-                run, owner = wide.view("<u8").ravel(), np.repeat(pick, size[pick])
+                run, owner = wide.view("<i8").ravel(), np.repeat(pick, size[pick])
                 bit = np.arange(len(run)) - np.repeat(np.cumsum(size[pick]) - size[pick], size[pick])
                 group = np.cumsum(np.concatenate([[1], key[1:] != key[:-1]]))[owner]
-                order = np.lexsort((run, group))
-                same = (run[order[1:]] == run[order[:-1]]) & (group[order[1:]] == group[order[:-1]])
-                again = np.zeros(len(run), dtype=bool)
-                again[order[1:][same]] = True
-                if key[0] == last:
-                    again |= (group == 1) & np.isin(run, seen)
+                start = column(batch, "start").to_numpy()[owner] + bit
+                doc = pc.fill_null(column(batch, "doc_id"), np.iinfo(np.int64).max).to_numpy()[owner]
+                # runs take 48 bits: equal ones of different keys are told apart by the key
+                again = _later(splitmix(run.astype(np.uint64)) + splitmix(group.astype(np.uint64)), _places(column(batch, "doc_id"), owner, start))
+                if key[0] == last and seen.shape[1]:
+                    at = np.minimum(np.searchsorted(seen[0], run), seen.shape[1] - 1)
+                    earlier = (seen[1, at] < doc) | ((seen[1, at] == doc) & (seen[2, at] < start))
+                    again |= (group == 1) & (seen[0, at] == run) & earlier
                 np.bitwise_or.at(repeated, owner, again.astype(np.int64) << bit)
-                tail = run[key[owner] == key[-1]]
-            else:
-                tail = np.empty(0, dtype=np.uint64)
-            seen = np.union1d(seen, tail) if key[-1] == last else np.unique(tail)
+                ours = key[owner] == key[-1]
+                tail = np.stack([run[ours], doc[ours], start[ours]])
+            if key[-1] == last:
+                tail = np.concatenate([seen, tail], axis=1)
+            tail = tail[:, np.lexsort(tail[::-1])]
+            seen = tail[:, np.diff(tail[0], prepend=-1) != 0]
             last = key[-1]
             found = pa.array(repeated != 0)
-            yield {
-                "doc_id": column(batch, "doc_id").filter(found),
-                "start": column(batch, "start").filter(found),
-                "repeated": pa.array(repeated).filter(found),
-            }
+            yield {c: column(batch, c).filter(found) for c in ("doc_id", "mark", "start")} | {"repeated": pa.array(repeated).filter(found)}
 
     ordered = rows.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    return map_arrow(ordered, work, "doc_id long, start long, repeated long")
+    return map_arrow(ordered, work, "doc_id long, mark long, start long, repeated long")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The words to remove from each document: doc_id and ``spans``, maximal
-    intervals (start, end) of words, end excluded.
+    """The words to remove from each document: doc_id, ``mark`` (xxhash64 of the
+    text) and ``spans``, maximal intervals (start, end) of words, end excluded.
 
     A word goes when a run of ``window`` words around it also starts earlier,
-    in a document with a smaller doc_id or sooner in the same one.  Documents
+    in a document with a smaller doc_id or sooner in the same one.  Rows that
+    repeat a doc_id are one document in this, so equal ones lose nothing to each
+    other, and so are all rows without a doc_id, which come last.  Documents
     without such words have no row.
     """
 
     def work(batches):
         for batch in batches:
             spans = []
-            for runs in column(batch, "runs").to_pylist():
+            for runs in column(batch, "runs").to_pylist():  # equal rows bring the same runs
                 at = np.array([(r["start"], r["repeated"]) for r in runs], dtype=np.int64)
                 bits = at[:, 1:] >> np.arange(PER_ROW) & 1
-                start = np.sort((at[:, :1] + np.arange(PER_ROW))[bits == 1])
+                start = np.unique((at[:, :1] + np.arange(PER_ROW))[bits == 1])
                 gap = np.flatnonzero(np.diff(start) > window)
                 first, end = start[np.concatenate([[0], gap + 1])], start[np.concatenate([gap, [len(start) - 1]])] + window
                 spans.append([{"start": a, "end": b} for a, b in zip(first.tolist(), end.tolist(), strict=True)])
-            yield {"doc_id": column(batch, "doc_id"), "spans": spans}
+            yield {"doc_id": column(batch, "doc_id"), "mark": column(batch, "mark"), "spans": spans}
 
-    found = _settle(_window_rows(docs, window)).groupBy("doc_id")
+    found = _settle(_window_rows(docs, window)).groupBy("doc_id", "mark")
     return map_arrow(
         found.agg(F.collect_list(F.struct("start", "repeated")).alias("runs")),
         work,
-        "doc_id long, spans array<struct<start:bigint,end:bigint>>",
+        "doc_id long, mark long, spans array<struct<start:bigint,end:bigint>>",
     )
 
 
@@ -194,7 +215,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 texts.append(b" ".join(words).decode("utf-8"))
             yield {"doc_id": column(batch, "doc_id"), "text": texts, "n_words": total, "n_removed": removed}
 
-    rows = docs.select("doc_id", "text").join(spans, "doc_id", "left")
+    same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d.mark") == F.col("s.mark"))
+    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
+    rows = marked.alias("d").join(spans.alias("s"), same, "left").select("d.doc_id", "text", "spans")
     return map_arrow(rows, work, "doc_id long, text string, n_words long, n_removed long")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,12 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """Tells rows apart by doc_id and text, also where ids are missing or repeated.
+    Rows that share it are equal in both, so they can share what was found."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+
+
 def with_fields(df: DataFrame, carry: list[str], added: str) -> StructType:
     """The ``carry`` columns of ``df`` and then the ``added`` ones."""
     return StructType([df.schema[c] for c in carry] + StructType.fromDDL(added).fields)
