@@ -112,7 +112,7 @@ def _window_rows(docs: DataFrame, window: int) -> DataFrame:
                 "repeated": repeated,
             }
 
-    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
+    marked = docs.select("doc_id", "text", F.hash("text").cast("long").alias("mark"))
     return map_arrow(marked, work, "key long, hashes binary, start long, doc_id long, mark long, repeated long")
 
 
@@ -165,7 +165,7 @@ def _settle(rows: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The words to remove from each document: doc_id, ``mark`` (xxhash64 of the
+    """The words to remove from each document: doc_id, ``mark`` (a 32-bit hash of the
     text) and ``spans``, maximal intervals (start, end) of words, end excluded.
 
     A word goes when a run of ``window`` words around it also starts earlier,
@@ -216,7 +216,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield {"doc_id": column(batch, "doc_id"), "text": texts, "n_words": total, "n_removed": removed}
 
     same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d.mark") == F.col("s.mark"))
-    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
+    marked = docs.select("doc_id", "text", F.hash("text").cast("long").alias("mark"))
     rows = marked.alias("d").join(spans.alias("s"), same, "left").select("d.doc_id", "text", "spans")
     return map_arrow(rows, work, "doc_id long, text string, n_words long, n_removed long")
 
