@@ -20,6 +20,12 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0  -     　"
 _BYTE_LEVEL_PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
+#: ASCII punctuation that is a unit of its own after a word; an apostrophe may begin a contraction.
+_MARKS = frozenset("!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
+
+#: White space at the start, or nothing at all.
+_SPACE_FIRST = re.compile(rf"[{_SPACE}]|\Z").match
+
 #: Latin letters, then ASCII punctuation without apostrophes, which may begin a contraction
 _LETTERS_AND_TAIL = re.compile(r"( ?[A-Za-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -72,14 +78,17 @@ class PieceEncoder:
         return array("I", [t.id for t in self._model.tokenize(signs)]).tobytes()
 
     def _learn(self, pieces: list) -> None:
-        """Add the ids of new pieces.  A run of letters is one unit to the
-        tokenizer's own splitting, as is the punctuation after it, so both go
-        straight to the model; other pieces take the full path."""
-        known = self._known
-        if len(known) > KEPT_PIECES:
-            known.clear()
-        rest = []
-        for piece in {p for p in pieces if p not in known}:
+        """Add the ids of new pieces."""
+        if len(self._known) > KEPT_PIECES:
+            self._known.clear()
+        self._known |= self._encoded({p for p in pieces if p not in self._known})
+
+    def _encoded(self, pieces: set) -> dict:
+        """The ids of pieces.  A run of letters is one unit to the tokenizer's own
+        splitting, as is the punctuation after it, so both go straight to the
+        model; other pieces take the full path."""
+        known, rest = {}, []
+        for piece in pieces:
             unit = _LETTERS_AND_TAIL.fullmatch(self.as_text(piece))
             if unit is None:
                 rest.append(piece)
@@ -89,6 +98,7 @@ class PieceEncoder:
         texts = [self.as_text(p) for p in rest]
         for piece, enc in zip(rest, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             known[piece] = array("I", enc.ids).tobytes()
+        return known
 
     def as_text(self, piece) -> str:
         return piece
@@ -110,9 +120,13 @@ class PieceEncoder:
         if not text:
             return b""
         if not any(token in text for token in self._added):
-            return b"".join(self.piece_ids(text)[1])
+            return self._plain_ids(text)
         # every second part is an added token
-        return b"".join(self._added[part] if i % 2 else b"".join(self.piece_ids(part)[1]) for i, part in enumerate(self._split_added(text)))
+        return b"".join(self._added[part] if i % 2 else self._plain_ids(part) for i, part in enumerate(self._split_added(text)))
+
+    def _plain_ids(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
+        return b"".join(self.piece_ids(text)[1])
 
 
 class WordEncoder(PieceEncoder):
@@ -129,9 +143,45 @@ class WordEncoder(PieceEncoder):
 class ByteLevelEncoder(PieceEncoder):
     """For byte-level tokenizers, which join one space to the next word."""
 
+    def __init__(self, path: str):
+        super().__init__(path)
+        self._after_space: dict[str, bytes | None] = {}
+
+    def _plain_ids(self, text: str) -> bytes:
+        """Cuts at single spaces, which is quicker than finding pieces.  What
+        follows a space has ids of its own unless it starts with white space: that
+        may belong to a longer run, and then the text is cut into pieces."""
+        first, *rest = text.split(" ")
+        known = self._after_space
+        try:
+            ids = b"".join([known[part] for part in rest])
+        except TypeError:  # some part has no ids of its own
+            return super()._plain_ids(text)
+        except KeyError:
+            if len(known) > KEPT_PIECES:
+                known.clear()
+            odd = [part for part in {*rest} if part not in known and not self._learn_word(part)]
+            new = {part: None if _SPACE_FIRST(part) else self.pieces(" " + part) for part in odd}
+            if new:
+                encoded = self._encoded({piece for pieces in new.values() if pieces for piece in pieces})
+                known |= {part: pieces and b"".join([encoded[p] for p in pieces]) for part, pieces in new.items()}
+            return self._plain_ids(text)
+        return super()._plain_ids(first) + ids if first else ids
+
     def pieces(self, text: str) -> list:
         return _BYTE_LEVEL_PIECES.findall(text)
 
+    def _learn_word(self, part: str) -> bool:
+        """Learn what follows a space if it is Latin letters, with one mark at most."""
+        mark = part[-1:]
+        word = part[:-1] if mark in _MARKS else part
+        if not word.isalpha() or not (word.isascii() or max(word) <= "ÿ"):
+            return False
+        known = self._after_space
+        ids = known.get(word) or self._unit_ids(" " + word)
+        known[part] = ids + self._tail_ids(mark) if mark in _MARKS else ids
+        return True
+
     def id_lengths(self) -> np.ndarray:
         """The number of bytes that each id stands for: one per sign."""
         vocabulary = self._tokenizer.get_vocab()

@@ -24,9 +24,9 @@ from sextant.llm.encoding import ByteLevelEncoder, tokenizer_path
 from sextant.llm.tables import column, map_arrow, saved
 from sextant.sources.tables import read_table
 
-BLOCK = 2048
+BLOCK = 1024
 #: A segment is closed once it has so many ids.
-SEGMENT = 2048 * BLOCK
+SEGMENT = 4096 * BLOCK
 END_ID = b"\0\0\0\0"
 
 CONTEXTS = 1024
