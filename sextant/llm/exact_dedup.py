@@ -131,7 +131,11 @@ def take_snapshot(docs: DataFrame) -> Snapshot:
 
 
 def screen(digests: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The digests (distinct, with their bucket) that the snapshot may hold."""
+    """The digests (distinct, with their bucket) that the snapshot may hold.  Where
+    many more come in than the snapshot has, those of a bucket are cut into slices
+    of ordinary size, each with a copy of the filter."""
+    slices = 1 + digests.count() // (snapshot.buckets * TEXTS_PER_BUCKET)
+    filters = snapshot.filters.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
 
     def keep(rows: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(rows) or not len(held):
@@ -140,9 +144,9 @@ def screen(digests: DataFrame, snapshot: Snapshot) -> DataFrame:
         return rows.loc[in_filter(_keys(rows["digest"]), int(f["seed"]), int(f["segment"]), f["cells"]), ["digest"]]
 
     return (
-        digests.select("bucket", "digest")
-        .groupBy("bucket")
-        .cogroup(snapshot.filters.groupBy("bucket"))
+        digests.select("bucket", F.pmod(F.hash("digest"), F.lit(slices)).alias("slice"), "digest")
+        .groupBy("bucket", "slice")
+        .cogroup(filters.groupBy("bucket", "slice"))
         .applyInPandas(keep, "digest string")
     )
 

@@ -6,7 +6,8 @@ several times the input, so runs travel in groups: neighbouring runs share the
 least hash of the shorter word groups inside them, equal runs have an equal
 least hash, and so all copies of a run meet under that one key.  Copies within
 a slice of documents are settled before the shuffle, which keeps a passage in
-every document from filling one task.
+every document from filling one task.  A phrase that is common in ever different
+surroundings would fill one too: runs with such a key travel under their own hash.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ ANCHOR = 8
 PER_ROW = 32
 #: Bytes of a run's own hash, besides the 8 of its key.
 HASH_BYTES = 6
+#: Documents looked at to find common keys, and what makes a key common: this share
+#: of the runs sent (so there are 2,000 at most) and this many of them.
+SAMPLED, COMMON_SHARE, COMMON_RUNS = 0.05, 1 / 2000, 10_000
 
 _WORD_BASE = np.uint64(0x9FB21C651E98DF25)
 
@@ -69,10 +73,21 @@ def _later(run: np.ndarray, place: np.ndarray) -> np.ndarray:
     return later
 
 
-def _window_rows(docs: DataFrame, window: int) -> DataFrame:
+def common_keys(docs: DataFrame, window: int = WINDOW) -> np.ndarray:
+    """The keys that a large share of all runs have, estimated from a sample of the
+    documents.  They only decide which task compares a run, not the result."""
+    runs = F.length("hashes") / HASH_BYTES
+    keys = _window_rows(docs.sample(SAMPLED, seed=1), window).groupBy("key").agg(F.sum(runs).alias("n"))
+    keys = saved(keys.where("n > 0"), "run-keys")
+    least = max(COMMON_RUNS, COMMON_SHARE * (keys.agg(F.sum("n")).first()[0] or 0))
+    return np.array([r["key"] for r in keys.where(F.col("n") > least).collect()], dtype=np.int64).view(np.uint64)
+
+
+def _window_rows(docs: DataFrame, window: int, common: np.ndarray | None = None) -> DataFrame:
     """Rows of neighbouring runs with one key: doc_id and mark of the text, the
     first run's start, how many, their hashes, and ``repeated``, a bit for each
-    run that is known to start earlier.  Rows without hashes are settled."""
+    run that is known to start earlier.  Rows without hashes are settled.  Runs with
+    a ``common`` key have their own hash for a key."""
     anchor = min(ANCHOR, window)
 
     def work(batches):
@@ -88,6 +103,8 @@ def _window_rows(docs: DataFrame, window: int) -> DataFrame:
             own, key, text = own[inside], key[inside], text[inside]
             if not len(own):
                 continue
+            if common is not None and len(common):
+                key = np.where(np.isin(key, common), own, key)
             start = inside - words.first[text]
             again = _later(own, _places(column(batch, "doc_id"), text, start))
             new = np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])
@@ -187,7 +204,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 spans.append([{"start": a, "end": b} for a, b in zip(first.tolist(), end.tolist(), strict=True)])
             yield {"doc_id": column(batch, "doc_id"), "mark": column(batch, "mark"), "spans": spans}
 
-    found = _settle(_window_rows(docs, window)).groupBy("doc_id", "mark")
+    found = _settle(_window_rows(docs, window, common_keys(docs, window))).groupBy("doc_id", "mark")
     return map_arrow(
         found.agg(F.collect_list(F.struct("start", "repeated")).alias("runs")),
         work,
