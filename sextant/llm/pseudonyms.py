@@ -6,13 +6,17 @@ surrogate has the kind and format of what it replaces: signs keep their places,
 letters their script and case, given names their gender, card numbers a valid
 check digit.  Without the key, the originals can't be found again.
 
-A person is a listed given name with a surname, or any name after a title.  In
-the same text, a surname or given name alone stands for the person named in full.
+A person is a listed given name with another name, any name before a listed
+surname or after a title, or a given name alone where the words around it speak of
+a person.  Names with a word for a place or a body, such as River, are left alone.
+In the same text, a surname or given name alone stands for the person named in full.
+Numbers that carry check digits count, and stay valid, by these.
 """
 
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +27,9 @@ from sextant.sources.tables import read_table
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "access_key": r"(?<!\w)(?:(?:AKIA|ASIA)[A-Z\d]{16}|gh[opsu]_[A-Za-z\d]{36}|xox[abp]-[\w-]{10,}|AIza[\w-]{35}|sk_live_[A-Za-z\d]{24,})(?![\w-])",
+    "social_security": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
+    "device": r"(?<![\w:-])(?:[\dA-Fa-f]{2}:){5}[\dA-Fa-f]{2}(?![\w:-])",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:(?:[ .-]?\d{2}){4}|(?:[ .-]?\d{3,4}){2})(?!\d)"
@@ -30,13 +37,21 @@ PATTERNS = {
     r"|(?<![\d.])(?:\([2-9]\d\d\)[ .-]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d|\.\d)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1[0-9]\d|[1-9]?\d)(?![\d]|\.\d)",
 }
+#: What may be a bank account number or an IPv6 address; a check decides.
+_ACCOUNT = re.compile(r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)")
+_IPV6 = re.compile(r"(?<![\w:.])(?:[\dA-Fa-f]{1,4}|:)(?::[\dA-Fa-f]{0,4}){2,7}(?![\w:])")
+#: A text with an IPv6 address has this or two colons in a row.
+_COLONS = re.compile(r":[\dA-Fa-f]{1,4}:")
+#: The fixed beginning of an access key.
+_KEY_START = re.compile(r"AKIA|ASIA|gh._|xox.-|AIza|sk_live_")
+
 #: Given names by gender and script.
 NAMES = {
     "female latin": "Abigail Adriana Agnes Alejandra Alexandra Alice Alicia Alison Amanda Amber Amelia Amy Ana Andrea Angela Anita Anja Ann Anna Anne "
     "Annette Antonia Ashley Astrid Audrey Barbara Beatrice Beatriz Bettina Betty Beverly Birgit Brenda Camille Carla Carmen Carol Caroline Catherine "
     "Cécile Céline Charlotte Chantal Cheryl Chloe Chloé Christina Christine Cindy Claire Clara Claudia Cristina Cynthia Danielle Deborah Debra Denise "
     "Diana Diane Donna Doris Dorothy Edith Eileen Elena Elisa Elisabeth Elizabeth Élodie Ellen Emily Emma Erika Esther Eva Evelyn Fatima Fiona "
-    "Florence Frances Françoise Franziska Gabriela Gabriele Gisela Gloria Hannah Heather Heidi Heike Helen Helena Helga Hélène Ingrid Irene Isabel "
+    "Florence Frances Françoise Franziska Gabriela Gabriele Gisela Gloria Grace Hannah Heather Heidi Heike Helen Helena Helga Hélène Ingrid Irene Isabel "
     "Isabella Isabelle Jacqueline Jana Jane Janet Janice Jean Jeanne Jennifer Jessica Joan Joanna Josefina Joyce Juana Judith Judy Julia Julie Juliette "
     "Karen Karin Katharina Katherine Kathleen Katrin Kelly Kimberly Kristina Laura Lauren Leila Lena Leslie Linda Lisa Lucía Lucy Luisa Madison Manon "
     "Margaret Margarita María Maria Marie Marilyn Marina Marion Martha Martina Mary Mathilde Megan Melissa Mercedes Michelle Monica Monika Nadia Nancy "
@@ -63,6 +78,42 @@ NAMES = {
     "female greek": "Αγγελική Άννα Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία",
     "male greek": "Αντώνης Βασίλης Γιάννης Γιώργος Δημήτρης Ιωάννης Κώστας Μιχάλης Νίκος Παναγιώτης",
 }
+#: Frequent surnames of many countries that are no ordinary words; they make the capitalised word before them a name.
+SURNAMES = set(
+    "Adeyemi Ahmed Allen Anderson Andersson Bakker Banerjee Becker Campbell Castillo Chen Chowdhury Clark Cohen Davies Davis Diaz Dubois "
+    "Edwards Evans Fernandez Ferrari Ferreira Fischer Garcia García Gomez Gonzalez González Gupta Hansen Harris Hernandez Hernández Hoffmann "
+    "Huang Hughes Hussain Hussein Ivanov Ivanova Jackson Jansen Johansson Johnson Jones Kaya Khan Kim Kowalski Kumar Larsen Lee Lewis Li Lin Liu Lopez López "
+    "Martinez Martínez Mensah Meyer Miller Mitchell Moore Morales Moreau Morris Murphy Müller Nakamura Nelson Nguyen Nielsen Novák Nowak Okafor Okeke Okonkwo "
+    "Olsen Papadopoulos Patel Pereira Perez Pérez Petrov Petrova Phillips Ramirez Ramírez Ramos Reddy Reyes Rivera Roberts Robinson Rodriguez Rodríguez "
+    "Rossi Russo Sanchez Sánchez Santos Sato Schmidt Schneider Schulz Scott Sharma Silva Singh Smirnov Smith Suzuki Takahashi Tanaka Taylor Thomas Thompson "
+    "Torres Tran Turner Wagner Walker Wang Watanabe Weber Williams Wilson Wong Wright Wu Xu Yamamoto Yang Yilmaz Zhang Zhao Zhou".split()
+)
+#: Chinese surnames of one sign.
+HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗高郑梁谢宋唐许韩冯邓曹彭曾肖田董袁潘蒋蔡余杜叶程苏魏吕丁任沈姚卢姜崔钟谭陆汪范金石廖贾夏韦付方白邹孟熊秦邱江尹薛闫段雷侯龙史陶黎贺顾毛郝龚邵万钱严覃武戴莫孔向汤張劉陳楊黃趙吳孫馬鄭"
+#: Words that make the names before them a place, a body or a work.
+_NOT_PERSONS = set(
+    "River Falls Lake Creek Bay Beach Island Islands Mountain Mountains Mount Valley Canyon Hills Forest Desert Garden Gardens Street Road Avenue "
+    "Boulevard Square Bridge Station Airport Harbour Harbor County City Town Village District Province State Territory University College School "
+    "Academy Institute Hospital Clinic Church Cathedral Museum Library Theatre Theater Hotel Stadium Arena Tower Palace House Bank Inc Ltd LLC Corp "
+    "Company Group Foundation Association Society Club Party Prize Award Cup Act Theorem Effect".split()
+)
+#: Words before the name of a place.
+_PLACE_OPENERS = set("San Santa Santo São Saint St New Los Las Fort Port Mount Lake Cape North South East West Upper Lower".split())
+#: Capitalised words that begin a sentence but no name.
+_SENTENCE_OPENERS = set(
+    "A After Also Although An And As At Because Before Both But By Dear Even Finally For Friday From He Hello Her Here Hey Hi His However If In Instead It "
+    "Later Maybe Meanwhile Monday My No Not Now Of On Only Or Our Perhaps Saturday She Since So Sometimes Sunday Thanks That The Their Then There These They "
+    "This Those Thursday To Today Tomorrow Tuesday Until We Wednesday What When Where Whether While Who Why With Yes Yesterday Yet You Your".split()
+)
+#: What is said before and after a given name that stands alone.
+_PRESENTED = re.compile(
+    r"\b(?:named|name is|i am|i['’]m|wife|husband|son|daughter|sister|brother|mother|father|aunt|uncle|friend|colleague|regards|sincerely|thanks|dear|hi|hello|hey)[,:]?\s\Z",
+    re.I,
+)
+_SPEAKS = re.compile(
+    r"\s(?:said|says|asked|asks|told|tells|wrote|writes|replied|replies|answered|explained|smiled|laughed|nodded|lives|thinks|thought|felt|knew)\b"
+    r"|['’]s\s(?:e-?mail|phone|number|address|birthday|wife|husband|son|daughter|mother|father|sister|brother|friend)\b"
+)
 _GIVEN = {name: group.split() for group in NAMES.values() for name in group.split()}
 _FIND = re.compile("|".join(f"(?P<{kind}>{p.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})" for kind, p in PATTERNS.items()))
 
@@ -84,7 +135,14 @@ _NAMES_IN_A_ROW = re.compile(rf"(?<!\w)((?:{_TITLE}\.?\s)*)({_NAME}(?:\s(?:{_PAR
 _HINT = re.compile(r"[@\d]")
 #: A text with a person has a title or listed name among these or a small title.
 _CAPITALISED = re.compile(rf"{_CAPITAL}[^\W\d_]+")
-_OPENERS = {*_GIVEN, *_TITLES}
+_OPENERS = {*_GIVEN, *_TITLES, *SURNAMES}
+_HAN = range(0x4E00, 0x9FA6)
+_SIGN = f"[{chr(_HAN[0])}-{chr(_HAN[-1])}]"
+_HAN_SIGN = re.compile(_SIGN)
+#: A Chinese name that stands alone, after words for a name or before a title.
+_HAN_PERSON = re.compile(
+    rf"(?:(?<!{_SIGN})|(?<=我叫)|(?<=名叫)|(?<=姓名)|(?<=我是)|(?<=名字是))([{HAN_SURNAMES}]{_SIGN}{{1,2}}?)(?=先生|女士|小姐|老师|教授|医生|经理|(?!{_SIGN}))"
+)
 
 
 def _shuffle(values: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -114,14 +172,37 @@ def _check_digit(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in double) % 10
 
 
+def _account_valid(value: str) -> bool:
+    """Whether the check digits of an international bank account number are right."""
+    return len(value) >= 15 and _account_remainder(value) == 1
+
+
+def _account_remainder(value: str) -> int:
+    signs = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97
+
+
 def surrogate(kind: str, value: str, key: str, attempt: int = 0) -> str:
     """The replacement of an entity; ``attempt`` gives another if one is taken."""
     secret = repr((key, kind, attempt)).encode()
     if kind == "email":
         name, _, ending = value.rpartition(".")
         return f"{_rewrite(name, secret)}.{ending}"
-    if kind == "secret":
+    if kind in ("secret", "device", "ipv6"):
         return _rewrite(value, secret, "0123456789abcdef")
+    if kind == "access_key":
+        start = _KEY_START.match(value)[0]
+        return start + _rewrite(value[len(start) :], secret)
+    if kind == "account":
+        rest = _rewrite(value[4:], secret)
+        return f"{value[:2]}{98 - _account_remainder(value[:2] + '00' + rest):02d}{rest}"
+    if kind == "social_security":  # areas go from 001 to 899 without 666
+        area, group, serial = map(int, value.split("-"))
+        area, group, serial = _shuffle([area - 1 - (area > 666), group - 1, serial - 1], [898, 99, 9999], secret)
+        return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
+    if kind == "han_person":
+        first, *rest = _shuffle([HAN_SURNAMES.index(value[0]), *(_HAN.index(ord(c)) for c in value[1:])], [len(HAN_SURNAMES)] + [len(_HAN)] * (len(value) - 1), secret)
+        return HAN_SURNAMES[first] + "".join(chr(_HAN[i]) for i in rest)
     if kind == "ip":
         return ".".join(map(str, _shuffle([int(p) for p in value.split(".")], [256] * 4, secret)))
     if kind == "card":  # a wrong check digit stays as wrong as it was
@@ -130,9 +211,10 @@ def surrogate(kind: str, value: str, key: str, attempt: int = 0) -> str:
         return start + str((_check_digit(re.sub(r"\D", "", start)) + off) % 10)
     if kind == "person":
         words = value.split(" ")
-        given = _given(words[0]) if len(words) > 1 else None
+        # given names alone may all be taken; then letters are exchanged
+        given = _given(words[0]) if len(words) > 1 or attempt < 3 else None
         own = [i for i, w in enumerate(words) if w[0].isupper() and (i or not given)]
-        for i, new in zip(own, _rewrite(" ".join(words[i] for i in own), secret).split(" "), strict=True):
+        for i, new in zip(own, _rewrite(" ".join(words[i] for i in own), secret).split(), strict=True):
             words[i] = new
         if given:
             group = _GIVEN[given]
@@ -147,6 +229,25 @@ def _given(word: str) -> str | None:
     return next((n for n in (word, word.split("-")[0]) if n in _GIVEN), None)
 
 
+def _first_name(words: list[str]) -> int | None:
+    """Where a person's name begins among capitalised words in a row."""
+    for i, (word, following) in enumerate(zip(words, words[1:])):
+        if i and words[i - 1] in _PLACE_OPENERS:
+            continue
+        if _given(word) or (following in SURNAMES and word not in _SENTENCE_OPENERS and word not in _PLACE_OPENERS):
+            return i
+    return None
+
+
+def _alone(text: str, words: list[tuple[int, int, str]]) -> bool:
+    """Whether the last word is a given name that the text treats as a person."""
+    start, end, word = words[-1]
+    if not _given(word):
+        return False
+    opens = len(words) == 1 or words[-2][2] in _SENTENCE_OPENERS
+    return bool(opens and (_SPEAKS.match(text, end) or _PRESENTED.search(text[max(0, start - 12) : start])))
+
+
 def _persons(text: str) -> list[tuple[int, int, str, int]]:
     """Start and end of each word that names a person, the person's whole name
     and the word's place in it."""
@@ -155,7 +256,12 @@ def _persons(text: str) -> list[tuple[int, int, str, int]]:
     rows, owner = [], {}
     for match in _NAMES_IN_A_ROW.finditer(text):
         words = [(m.start(), m.end(), m[0]) for m in re.compile(r"\S+").finditer(text, *match.span(2))]
-        first = 0 if match[1] else next((i for i, w in enumerate(words[:-1]) if _given(w[2])), None)
+        names = [w[2] for w in words]
+        first = 0 if match[1] else _first_name(names)
+        if first is not None and not match[1] and not _NOT_PERSONS.isdisjoint(names[first + 1 :]):
+            continue
+        if first is None and _alone(text, words):
+            first = len(words) - 1
         person = None if first is None else " ".join(w[2] for w in words[first:])
         rows.append((words, first, person))
         if person and len(words) - first > 1:
@@ -178,16 +284,56 @@ def _persons(text: str) -> list[tuple[int, int, str, int]]:
     return found
 
 
+def _is_ipv6(value: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(value))
+    except ValueError:
+        return False
+
+
+def _checked(text: str) -> list[tuple[int, int, str, str, int]]:
+    """Bank accounts with right check digits, and IPv6 addresses, as ``_entities``."""
+    found = []
+    for match in _ACCOUNT.finditer(text):
+        value = match[0]
+        while value and not _account_valid(value):  # a word in capitals may follow
+            value = value.rpartition(" ")[0]
+        if value:
+            found.append((match.start(), match.start() + len(value), "account", value, 0))
+    for match in _IPV6.finditer(text) if "::" in text or _COLONS.search(text) else ():
+        value = next(filter(_is_ipv6, (match[0], match[0][:-1])), None)  # a colon may follow
+        if value:
+            found.append((match.start(), match.start() + len(value), "ipv6", value, 0))
+    return found
+
+
+def _covered(text: str, entities: list[tuple[int, int, str, str, int]]) -> str:
+    """The text with entities, in order, covered by underscores."""
+    parts, at = [], 0
+    for start, end, *_ in entities:
+        parts += [text[at:start], "_" * (end - start)]
+        at = end
+    return "".join(parts) + text[at:]
+
+
 def _entities(text: str) -> list[tuple[int, int, str, str, int]]:
     """Start, end, kind and value of each entity in order; for a word of a
     person's name also its place in the name.  The case of an email address
     doesn't matter."""
+    checked = _checked(text) if _HINT.search(text) else []
+    if not text.isascii() and _HAN_SIGN.search(text):
+        names = {m[1] for m in _HAN_PERSON.finditer(text)}
+        if names:  # once found, a name counts everywhere in the text
+            every = re.compile("|".join(sorted(names, key=len, reverse=True)))
+            checked += [(*m.span(), "han_person", m[0], 0) for m in every.finditer(text)]
+    if checked:
+        text = _covered(text, sorted(checked))
     found = []
     for match in _FIND.finditer(text) if _HINT.search(text) else ():
         kind = next(k for k in PATTERNS if match[k] is not None)
         found.append((*match.span(), kind, match[0].lower() if kind == "email" else match[0], 0))
-    rest = _FIND.sub(lambda m: "_" * len(m[0]), text) if found else text
-    return sorted(found + [(start, end, "person", name, i) for start, end, name, i in _persons(rest)])
+    rest = _covered(text, found)
+    return sorted(checked + found + [(start, end, "person", name, i) for start, end, name, i in _persons(rest)])
 
 
 def _replace(text: str, new: dict[tuple[str, str], str]) -> str:
