@@ -1,14 +1,11 @@
-"""Text column helpers: tokenising, hashtags and web-server log fields."""
+"""Text column helpers: words and web-server log fields."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of characters that are not ASCII letters, digits or underscore.
-NON_WORD = r"[^A-Za-z0-9_]+"
-# Runs of ASCII letters, digits and underscore: the non-empty pieces left
-# when text is split at NON_WORD.
+# Runs of ASCII letters, digits and underscore.
 WORD_RUN = r"[A-Za-z0-9_]+"
 
 # Common log format fields, each extracted on its own so that a damaged line
@@ -23,22 +20,6 @@ STATUS = r"(?<=\s)(\d{3})(?=\s)"
 CONTENT_SIZE = r"\s(\d+)$"
 
 
-def non_empty(tokens: Column) -> Column:
-    """Drop empty strings from an array of tokens."""
-    return F.filter(tokens, lambda t: t != "")
-
-
-def split_tokens(text: Column, pattern: str) -> Column:
-    """Tokens of ``text`` cut at every match of ``pattern``, empty ones dropped."""
-    return non_empty(F.split(text, pattern))
-
-
-def hashtags(text: Column) -> Column:
-    """Tokens of ``text`` split at single spaces that start with '#', kept
-    exactly as written (case, trailing punctuation, accents)."""
-    return F.filter(F.split(text, " "), lambda t: t.startswith("#"))
-
-
 def log_fields(line: Column) -> list[Column]:
     """Columns host, timestamp, event_time, method, endpoint, protocol, status
     and content_size of a common-log-format line.

@@ -51,25 +51,3 @@ def linear_regression_predictions(
     (slope,), intercept = coefficients(model)
     test = sides.where(F.col("side") == "test")
     return test.select("x", "label", (F.lit(intercept) + F.lit(slope) * F.col("x")).alias("prediction"))
-
-
-def closed_form(points: DataFrame, reg: float = 0.3, mixing: float = 0.8) -> DataFrame:
-    """The elastic-net solution for one standardised feature, from moments:
-    ``w = sign(r) * max(|r| - reg*mixing/sy, 0) / (1 + reg*(1-mixing)/sy) * sy/sx``
-    and ``b = mean(label) - w * mean(x)``; used to check the fitted model."""
-    m = points.dropna(subset=["x", "label"]).agg(
-        F.corr("x", "label").alias("r"),
-        F.stddev_pop("x").alias("sx"),
-        F.stddev_pop("label").alias("sy"),
-        F.avg("x").alias("mx"),
-        F.avg("label").alias("my"),
-    )
-    r, sx, sy = F.col("r"), F.col("sx"), F.col("sy")
-    w = (
-        F.signum(r)
-        * F.greatest(F.abs(r) - F.lit(reg * mixing) / sy, F.lit(0.0))
-        / (1 + F.lit(reg * (1 - mixing)) / sy)
-        * sy
-        / sx
-    )
-    return m.select(w.alias("slope"), (F.col("my") - w * F.col("mx")).alias("intercept"))

@@ -5,12 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from sextant.functions.text import NON_WORD, hashtags, split_tokens
 from sextant.operators.graph import along, adjacency_to_edges, edge_table, hop_distances, pagerank, separation, total_degrees
 from sextant.plans.text import count_words, normalized_words, space_words, tag_rows
 from sextant.plans.weblogs import parse_access_log
@@ -111,16 +110,12 @@ def test_word_tokens(spark):
     norm = {r["word"] for r in normalized_words(accented).collect()}
     assert norm == {"caf", "zo", "x"}
     # the extracted runs are exactly the non-empty pieces of a split
-    split = accented.select(F.explode(split_tokens(F.col("text"), NON_WORD)).alias("w"))
-    assert {r["w"].lower() for r in split.collect()} == norm
+    assert {w.lower() for w in re.split("[^A-Za-z0-9_]+", "café Zoë İx") if w} == norm
 
 
 def test_hashtags_keep_case_and_punctuation(spark):
     df = spark.createDataFrame([("#a #A #a, #a",), ("x\t#b  #Ünï!",)], "text string")
-    tags = sorted(t for r in df.select(hashtags(F.col("text")).alias("t")).collect() for t in r["t"])
-    assert tags == ["#A", "#a", "#a", "#a,", "#Ünï!"]
-    rows = sorted(r["tag"] for r in tag_rows(df).collect())
-    assert rows == tags
+    assert sorted(r["tag"] for r in tag_rows(df).collect()) == ["#A", "#a", "#a", "#a,", "#Ünï!"]
 
 
 def test_access_log_fields(spark):
