@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sextant.operators.relational import (
-    PAIR_ROWS_PER_BUCKET,
-    pair_within_key,
-    top_k_per_group,
-)
+from sextant.operators.relational import PAIR_ROWS_PER_BUCKET, top_k_per_group
+
+# Items are dealt into so many blocks, and every two blocks meet in one task.
+ITEM_BLOCKS = 16
 
 
 def cosine(sxy: Column, sxx: Column, syy: Column) -> Column:
@@ -78,6 +77,31 @@ def with_support(sums: DataFrame, user: str, min_pairs: int) -> DataFrame:
     return sums.join(bound.where(F.col("_bound") > min_pairs), "movie1", "left_semi")
 
 
+def _pairs_by_block(sums: DataFrame, user: str, rows_per_bucket: int) -> DataFrame:
+    """The rows of every two items of a user, with all pairs of the same two items
+    in one partition.
+
+    Each user's items travel as lists, one for each block of items, to the
+    partitions of all pairs of blocks.  An item is copied ``ITEM_BLOCKS`` times at
+    most, whatever the number of pairs, and pairs are formed where they are added up.
+    """
+    block = F.pmod(F.xxhash64("movie1"), F.lit(ITEM_BLOCKS)).alias("block")
+    fields = ("movie", "c", "s", "q")
+    lists = sums.where(F.col("movie1").isNotNull()).groupBy(user, block).agg(
+        F.collect_list(F.struct(*[f"{x}1" for x in fields])).alias("items")
+    )
+    start = F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(rows_per_bucket))).alias("start")
+    lists = lists.select(user, "block", "items", start).withColumn("items", F.slice("items", F.col("start"), rows_per_bucket))
+    side = lambda i: lists.select(user, F.col("block").alias(f"block{i}"), *[F.col(f"items.{x}1").alias(f"{x}{i}") for x in fields])
+    met = side(1).join(side(2), user).where("block1 <= block2").drop(user)
+    met = met.repartition(ITEM_BLOCKS * (ITEM_BLOCKS + 1) // 2, "block1", "block2")
+    for i in (1, 2):
+        rest = [c for c in met.columns if c != f"movie{i}"]
+        met = met.select(*rest, F.posexplode(f"movie{i}").alias("at", f"movie{i}"))
+        met = met.withColumns({f"{x}{i}": F.col(f"{x}{i}")[F.col("at")] for x in "csq"}).drop("at")
+    return met.where("block1 < block2 or movie1 < movie2")
+
+
 def item_similarity(
     ratings: DataFrame,
     user: str = "user_id",
@@ -90,19 +114,20 @@ def item_similarity(
     movie2 that shares at least one user and has more than ``min_pairs`` pairs of
     rating rows.
 
-    Pairs are formed per user with the skew-safe self-join (a prolific user is
-    split over several tasks) and reduced by a partial-then-final aggregate,
-    so only one row per item pair and task crosses the second shuffle.  The
-    sums are exact integers.
+    The pairs of users' items, of which there are far more than ratings, never
+    leave the task that forms them: all pairs of the same two items are formed and
+    added up in one.  A row holds at most ``rows_per_bucket`` items of a user on
+    each side.  The sums are exact integers.
     """
     sums = user_item_sums(ratings, user, item, value, "1")
     if min_pairs > 0:
         sums = with_support(sums, user, min_pairs)
-    pairs = pair_within_key(
-        sums, _second(sums, user), [user], F.col("movie1") < F.col("movie2"), rows_per_bucket=rows_per_bucket
-    )
-    scores = _scores(pairs, ["movie1", "movie2"])
-    return scores.where(F.col("num_pairs") > min_pairs) if min_pairs > 0 else scores
+    # grouped by the blocks too, which keeps the partitions as they are
+    scores = _scores(_pairs_by_block(sums, user, rows_per_bucket), ["block1", "block2", "movie1", "movie2"])
+    if min_pairs > 0:
+        scores = scores.where(F.col("num_pairs") > min_pairs)
+    low, high = F.least("movie1", "movie2"), F.greatest("movie1", "movie2")
+    return scores.select(low.alias("movie1"), high.alias("movie2"), "score", "num_pairs")
 
 
 def _second(sums: DataFrame, user: str, item: str = "movie2") -> DataFrame:

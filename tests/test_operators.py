@@ -133,6 +133,13 @@ def test_pair_within_key_splits_hot_keys_without_changing_pairs(spark):
         assert got_rows == _pairs_brute(rows)
 
 
+def test_item_pairs_are_added_up_where_they_are_formed(spark):
+    df = spark.createDataFrame([(u, m, 3) for u in range(3) for m in range(4)], "user_id long, movie_id long, rating int")
+    plan = item_similarity(df)._jdf.queryExecution().executedPlan().toString()
+    after_pairing = plan[: plan.index("posexplode")]
+    assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
+
+
 def test_item_similarity_example_and_brute_force(spark):
     # shared ratings (3, 4) and (4, 3) give score 0.96 over 2 pairs
     df = spark.createDataFrame([(1, 10, 3), (1, 20, 4), (2, 10, 4), (2, 20, 3)], "user_id long, movie_id long, rating int")
