@@ -135,9 +135,10 @@ def test_pair_within_key_splits_hot_keys_without_changing_pairs(spark):
 
 def test_item_pairs_are_added_up_where_they_are_formed(spark):
     df = spark.createDataFrame([(u, m, 3) for u in range(3) for m in range(4)], "user_id long, movie_id long, rating int")
-    plan = item_similarity(df)._jdf.queryExecution().executedPlan().toString()
-    after_pairing = plan[: plan.index("posexplode")]
-    assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
+    for least in (0, 2):  # all pairs, and those with support
+        plan = item_similarity(df, min_pairs=least)._jdf.queryExecution().executedPlan().toString()
+        after_pairing = plan[: plan.index("posexplode")]
+        assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
 
 
 def test_item_similarity_example_and_brute_force(spark):
