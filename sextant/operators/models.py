@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -9,6 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sextant.operators.splits import global_index
+
 
 def fit_elastic_net(
     train: DataFrame,
@@ -48,6 +52,31 @@ def coefficients(model: PipelineModel) -> tuple[list[float], float]:
     return list(lr.coefficients.toArray()), float(lr.intercept)
 
 
+def long_ids(df: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """For every column whose ids don't all fit in 32 bits, a table of its ids with
+    numbers from 0 in the same order: ``_id`` and ``_number``."""
+    ends = df.agg(*[f(c).alias(f"{c}_{f.__name__}") for c in columns for f in (F.min, F.max)]).first()
+    long = [c for c in columns if (ends[f"{c}_min"] or 0) < -(2**31) or (ends[f"{c}_max"] or 0) >= 2**31]
+    ids = {c: df.select(F.col(c).alias("_id")).where(F.col("_id").isNotNull()).distinct() for c in long}
+    return {c: global_index(x, [F.col("_id")]).select("_id", F.col("_idx").cast("int").alias("_number")) for c, x in ids.items()}
+
+
+def number_ids(df: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:
+    """``df`` with the numbers of :func:`long_ids` in place of ids; null for unknown ones."""
+    columns = df.columns
+    for c, numbers in ids.items():
+        df = df.join(numbers, F.col(c) == F.col("_id"), "left").drop(c, "_id").withColumnRenamed("_number", c)
+    return df.select(*columns)
+
+
+def restore_ids(df: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:
+    """``df`` with ids in place of their numbers."""
+    columns = df.columns
+    for c, numbers in ids.items():
+        df = df.join(numbers, F.col(c) == F.col("_number")).drop(c, "_number").withColumnRenamed("_id", c)
+    return df.select(*columns)
+
+
 def fit_als(
     ratings: DataFrame,
     user: str = "user_id",
@@ -59,7 +88,8 @@ def fit_als(
     seed: int = 17,
     blocks: int = 10,
 ) -> ALSModel:
-    """Explicit-feedback alternating least squares; ids must fit in 32 bits.
+    """Explicit-feedback alternating least squares; ids must fit in 32 bits (see
+    :func:`long_ids` for others).
 
     Users and items are split into ``blocks`` blocks each.  The number changes
     the fitted factors slightly, so it doesn't follow the cluster; raise it for

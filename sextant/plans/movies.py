@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sextant.operators.models import fit_als, rmse, top_items
+from sextant.operators.models import fit_als, long_ids, number_ids, rmse, top_items
 from sextant.operators.relational import attach_names, top_k, top_k_per_group, value_counts
 from sextant.operators.similarity import (
     neighbour_order,
@@ -205,7 +205,9 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ALS on each user's base ratings and report the root mean squared
     error on the held-out first ten ratings per user, with the number of test
     rows and of test rows the model could score."""
-    split = ratings_holdout_split(spark, data_dir)
+    rated = ratings(spark, data_dir)
+    rated = number_ids(rated, long_ids(rated, ["user_id", "movie_id"]))  # numbers keep the order of ids
+    split = holdout_per_user(rated, "user_id", rating_order())
     model = fit_als(split.where(F.col("split") == "base"))
     return rmse(model, split.where(F.col("split") == "test"))
 

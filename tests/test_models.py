@@ -7,6 +7,7 @@ import math
 import os
 import random
 
+import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ def _points(spark, data_dir):
     )
 
 
+LONG_USER, LONG_MOVIE = 10**12, -(10**11)
 KEY = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice"]
 
 
@@ -153,3 +155,23 @@ def test_cross_validation_counts_each_known_rating_once(spark, scratch_dir):
     assert {r["n"] for r in got} == {360} and len({r["baseline_rmse"] for r in got}) == 1
     best = next(r for r in got if r["chosen"])
     assert best["regularisation"] == 0.01 and best["rmse"] < 0.5 < best["baseline_rmse"] and sum(r["chosen"] for r in got) == 1
+
+
+@pytest.fixture(scope="module")
+def rated_films(spark, tmp_path_factory):
+    """The same ratings twice: with small ids, and with ids beyond 32 bits."""
+    rows = [(u, m, (u * m + u) % 5 + 1, 7 * u + m) for u in range(24) for m in range(30) if (u + 2 * m) % 3]
+    folders = []
+    for user, movie in ((0, 0), (LONG_USER, LONG_MOVIE)):
+        d = str(tmp_path_factory.mktemp("films"))
+        rated = [(u + user, m + movie, r, t) for u, m, r, t in rows]
+        spark.createDataFrame(rated, "user_id long, movie_id long, rating int, rated_at long").write.parquet(f"{d}/ratings.parquet")
+        films = [(m + movie, f"Film {m}") for m in range(30)]
+        spark.createDataFrame(films, "movie_id long, title string").write.parquet(f"{d}/movie_titles.parquet")
+        folders.append(d)
+    return folders
+
+
+def test_holdout_error_with_ids_beyond_32_bits(spark, rated_films):
+    small, long = (movies.als_holdout_rmse(spark, d).first() for d in rated_films)
+    assert long[1:] == small[1:] and math.isclose(long["rmse"], small["rmse"], rel_tol=1e-3)
