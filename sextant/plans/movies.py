@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sextant.operators.models import fit_als, long_ids, number_ids, rmse, top_items
+from sextant.operators.models import fit_als, long_ids, number_ids, restore_ids, rmse, top_items
 from sextant.operators.relational import attach_names, top_k, top_k_per_group, value_counts
 from sextant.operators.similarity import (
     neighbour_order,
@@ -148,8 +148,9 @@ def ratings_kfold_split(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 def movie_recommendations_als(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` recommendations of every user from ALS (rank 10, 5
     iterations, regularisation 0.01) fitted to all ratings, with titles."""
-    model = fit_als(ratings(spark, data_dir))
-    recs = top_items(model, k)
+    rated = ratings(spark, data_dir)
+    ids = long_ids(rated, ["user_id", "movie_id"])
+    recs = restore_ids(top_items(fit_als(number_ids(rated, ids)), k), ids)
     return attach_names(recs, titles(spark, data_dir), "movie_id").select(
         "user_id", "rank", "movie_id", "title", "score"
     )

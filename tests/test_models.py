@@ -175,3 +175,9 @@ def rated_films(spark, tmp_path_factory):
 def test_holdout_error_with_ids_beyond_32_bits(spark, rated_films):
     small, long = (movies.als_holdout_rmse(spark, d).first() for d in rated_films)
     assert long[1:] == small[1:] and math.isclose(long["rmse"], small["rmse"], rel_tol=1e-3)
+
+
+def test_recommendations_with_ids_beyond_32_bits(spark, rated_films):
+    small, long = (movies.movie_recommendations_als(spark, d).collect() for d in rated_films)
+    want = {(r["user_id"] + LONG_USER, r["rank"], r["movie_id"] + LONG_MOVIE, r["title"]) for r in small}
+    assert {tuple(r[:4]) for r in long} == want and len(long) == 240
