@@ -162,7 +162,10 @@ def movie_recommendations_for_users(
     """Top ``k`` recommendations of the listed users only, from the same model.
     Unknown users give no rows."""
     users = spark.createDataFrame([(u,) for u in dict.fromkeys(user_ids)], "user_id bigint")
-    recs = top_items(fit_als(ratings(spark, data_dir)), k, users=users)
+    rated = ratings(spark, data_dir)
+    ids = long_ids(rated, ["user_id", "movie_id"])
+    users = number_ids(users, {c: x for c, x in ids.items() if c == "user_id"}).dropna()
+    recs = restore_ids(top_items(fit_als(number_ids(rated, ids)), k, users=users), ids)
     return attach_names(recs, titles(spark, data_dir), "movie_id").select(
         "user_id", "rank", "movie_id", "title", "score"
     )

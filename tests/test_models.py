@@ -181,3 +181,10 @@ def test_recommendations_with_ids_beyond_32_bits(spark, rated_films):
     small, long = (movies.movie_recommendations_als(spark, d).collect() for d in rated_films)
     want = {(r["user_id"] + LONG_USER, r["rank"], r["movie_id"] + LONG_MOVIE, r["title"]) for r in small}
     assert {tuple(r[:4]) for r in long} == want and len(long) == 240
+
+
+def test_chosen_users_with_ids_beyond_32_bits(spark, rated_films):
+    small = movies.movie_recommendations_for_users(spark, rated_films[0], [3, 5, -1]).collect()
+    long = movies.movie_recommendations_for_users(spark, rated_films[1], [3 + LONG_USER, 5 + LONG_USER, -1]).collect()
+    want = {(r["user_id"] + LONG_USER, r["rank"], r["movie_id"] + LONG_MOVIE, r["title"]) for r in small}
+    assert {tuple(r[:4]) for r in long} == want and len(long) == 20
