@@ -226,7 +226,11 @@ def recommender_cross_validation(
     both sides.  Only ratings whose user and movie the other folds know are
     predicted.
     """
-    rated = ratings(spark, data_dir).withColumn("fold", F.pmod("rated_at", F.lit(folds)))
+    rated = ratings(spark, data_dir)
+    ids = long_ids(rated, ["user_id", "movie_id"])
+    if ids:  # numbered once, not for each of the fits
+        rated = number_ids(rated, ids).checkpoint()
+    rated = rated.withColumn("fold", F.pmod("rated_at", F.lit(folds)))
     errors = []
     for fold in range(folds):
         base, test = rated.where(F.col("fold") != fold), rated.where(F.col("fold") == fold)

@@ -188,3 +188,8 @@ def test_chosen_users_with_ids_beyond_32_bits(spark, rated_films):
     long = movies.movie_recommendations_for_users(spark, rated_films[1], [3 + LONG_USER, 5 + LONG_USER, -1]).collect()
     want = {(r["user_id"] + LONG_USER, r["rank"], r["movie_id"] + LONG_MOVIE, r["title"]) for r in small}
     assert {tuple(r[:4]) for r in long} == want and len(long) == 20
+
+
+def test_cross_validation_with_ids_beyond_32_bits(spark, rated_films):
+    small, long = (movies.recommender_cross_validation(spark, d, [0.1], folds=2).first() for d in rated_films)
+    assert long["n"] == small["n"] and math.isclose(long["rmse"], small["rmse"], rel_tol=1e-3)
