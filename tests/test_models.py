@@ -160,7 +160,7 @@ def test_cross_validation_counts_each_known_rating_once(spark, scratch_dir):
 @pytest.fixture(scope="module")
 def rated_films(spark, tmp_path_factory):
     """The same ratings twice: with small ids, and with ids beyond 32 bits."""
-    rows = [(u, m, (u * m + u) % 5 + 1, 7 * u + m) for u in range(24) for m in range(30) if (u + 2 * m) % 3]
+    rows = [(u, m, (u * m + u) % 5 + 1, (7 * u + 11 * m) % 31) for u in range(24) for m in range(30) if (u + 2 * m) % 3]
     folders = []
     for user, movie in ((0, 0), (LONG_USER, LONG_MOVIE)):
         d = str(tmp_path_factory.mktemp("films"))
