@@ -7,13 +7,22 @@ same user.  Scores use raw rating values (not centred).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sextant.operators.blocks import every_two
 from sextant.operators.relational import PAIR_ROWS_PER_BUCKET, top_k_per_group
+from sextant.session import ship_library
 
-# Items are dealt into so many blocks, and every two blocks meet in one task.
-ITEM_BLOCKS = 16
+# Ratings in a block of items; every two blocks meet in one task.  Smaller tables
+# are dealt into a few blocks too, to keep several cores busy.
+BLOCK_ROWS, LEAST_BLOCKS = 1_000_000, 6
+# Pairs of items whose sums a task holds at a time, and rows it returns at once.
+CELLS, RESULT_ROWS = 2**20, 100_000
 
 
 def cosine(sxy: Column, sxx: Column, syy: Column) -> Column:
@@ -77,29 +86,77 @@ def with_support(sums: DataFrame, user: str, min_pairs: int) -> DataFrame:
     return sums.join(bound.where(F.col("_bound") > min_pairs), "movie1", "left_semi")
 
 
-def _pairs_by_block(sums: DataFrame, user: str, rows_per_bucket: int) -> DataFrame:
-    """The rows of every two items of a user, with all pairs of the same two items
-    in one partition.
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in the fewest bytes that hold them all."""
+    most = int(max(numbers.max(), -1 - numbers.min()))
+    return numbers.astype(np.min_scalar_type(-1 - most)).tobytes()
+
+
+def _pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of a partition as one row: its items, and by user the place of an
+    item among them with its sums."""
+    table = pa.Table.from_batches(batches)
+    table = table.take(np.argsort(table["user"].to_numpy(), kind="stable"))
+    item = pa.concat_arrays(table["item"].chunks).dictionary_encode()
+    columns = {"at": item.indices.to_numpy()} | {x: table[x].to_numpy() for x in ("user", "c", "s", "q")}
+    items = pa.ListArray.from_arrays(pa.array([0, len(item.dictionary)], pa.int32()), item.dictionary)
+    packed = {x: pa.array([_packed(columns[x])], pa.binary()) for x in ("user", "at", "c", "s", "q")}
+    yield pa.RecordBatch.from_pydict({"block": table["block"][:1].combine_chunks(), "items": items, "rows": pa.array([len(table)], pa.int64())} | packed)
+
+
+def _item_blocks(sums: DataFrame, user: str, blocks: int) -> DataFrame:
+    """The items dealt into ``blocks``, each with all its sums in one row."""
+    item = sums.schema["movie1"].dataType.simpleString()
+    known = sums.where(F.col(user).isNotNull() & F.col("movie1").isNotNull()).select(
+        F.pmod(F.xxhash64("movie1"), F.lit(blocks)).cast("int").alias("block"),
+        F.xxhash64(user).alias("user"),  # different for any two whole numbers
+        F.col("movie1").alias("item"),
+        *[F.coalesce(f"{x}1", F.lit(0)).alias(x) for x in "csq"],
+    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = [b for b in batches if b.num_rows]
+        return _pack_block(filled) if filled else iter(())
+
+    numbers = ", ".join(f"{x} binary" for x in ("user", "at", "c", "s", "q"))
+    return known.repartitionById(blocks, F.col("block")).mapInArrow(pack, f"block int, items array<{item}>, rows long, {numbers}")
 
-    Each user's items travel as lists, one for each block of items, to the
-    partitions of all pairs of blocks.  An item is copied ``ITEM_BLOCKS`` times at
-    most, whatever the number of pairs, and pairs are formed where they are added up.
+
+def pair_sums(one: dict, two: dict, min_pairs: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For items of two blocks, some at a time: their places, and the sums of x*y,
+    x*x, y*y and the number of pairs of rows, where there are more than ``min_pairs``.
+
+    Sums are laid out as a matrix of items by items, of ``CELLS`` cells at most
+    unless a single item has more, and formed from ``CELLS`` pairs or so at a time.
     """
-    block = F.pmod(F.xxhash64("movie1"), F.lit(ITEM_BLOCKS)).alias("block")
-    fields = ("movie", "c", "s", "q")
-    lists = sums.where(F.col("movie1").isNotNull()).groupBy(user, block).agg(
-        F.collect_list(F.struct(*[f"{x}1" for x in fields])).alias("items")
-    )
-    start = F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(rows_per_bucket))).alias("start")
-    lists = lists.select(user, "block", "items", start).withColumn("items", F.slice("items", F.col("start"), rows_per_bucket))
-    side = lambda i: lists.select(user, F.col("block").alias(f"block{i}"), *[F.col(f"items.{x}1").alias(f"{x}{i}") for x in fields])
-    met = side(1).join(side(2), user).where("block1 <= block2").drop(user)
-    met = met.repartition(ITEM_BLOCKS * (ITEM_BLOCKS + 1) // 2, "block1", "block2")
-    for i in (1, 2):
-        rest = [c for c in met.columns if c != f"movie{i}"]
-        met = met.select(*rest, F.posexplode(f"movie{i}").alias("at", f"movie{i}"))
-        met = met.withColumns({f"{x}{i}": F.col(f"{x}{i}")[F.col("at")] for x in "csq"}).drop("at")
-    return met.where("block1 < block2 or movie1 < movie2")
+    a, b = ({x: np.frombuffer(t[x], f"i{len(t[x]) // t['rows']}") for x in ("user", "at", "c", "s", "q")} for t in (one, two))
+    width, same = len(two["items"]), one["block"] == two["block"]
+    start = np.searchsorted(b["user"], a["user"], "left")
+    met = np.searchsorted(b["user"], a["user"], "right") - start
+    order = np.argsort(a["at"], kind="stable")
+    order = order[met[order] > 0]
+    at, c, s, q = (a[x][order].astype(np.int64) for x in ("at", "c", "s", "q"))
+    start, met = start[order], met[order]
+    others = [b[x].astype(np.int64) for x in ("at", "c", "s", "q")]
+    before = np.concatenate([[0], np.cumsum(met)])
+    height = max(1, CELLS // width)
+    for top in range(0, len(one["items"]), height):
+        low, high = np.searchsorted(at, [top, top + height])
+        sums = np.zeros((4, height * width), dtype=np.int64)
+        while low < high:
+            stop = min(high, max(low + 1, int(np.searchsorted(before, before[low] + CELLS, "right")) - 1))
+            i = np.repeat(np.arange(low, stop), met[low:stop])
+            j = np.arange(before[low], before[stop]) + (start - before[:-1])[i]
+            at2, c2, s2, q2 = (x[j] for x in others)
+            cell = (at[i] - top) * width + at2
+            for total, values in zip(sums, (s[i] * s2, q[i] * c2, c[i] * q2, c[i] * c2)):
+                np.add.at(total, cell, values)
+            low = stop
+        found = np.flatnonzero(sums[3] > min_pairs)
+        first, second = found // width + top, found % width
+        if same:
+            found, first, second = (x[first < second] for x in (found, first, second))
+        yield first, second, *sums[:, found]
 
 
 def item_similarity(
@@ -107,7 +164,7 @@ def item_similarity(
     user: str = "user_id",
     item: str = "movie_id",
     value: str = "rating",
-    rows_per_bucket: int = PAIR_ROWS_PER_BUCKET,
+    rows_per_bucket: int = BLOCK_ROWS,
     min_pairs: int = 0,
 ) -> DataFrame:
     """(movie1, movie2, score, num_pairs) for every item pair with movie1 <
@@ -115,19 +172,38 @@ def item_similarity(
     rating rows.
 
     The pairs of users' items, of which there are far more than ratings, never
-    leave the task that forms them: all pairs of the same two items are formed and
-    added up in one.  A row holds at most ``rows_per_bucket`` items of a user on
-    each side.  The sums are exact integers.
+    leave the task that forms them, nor its memory: items are dealt into blocks of
+    about ``rows_per_bucket`` ratings, and a task adds up all pairs of two blocks, some
+    items at a time.  The sums are exact integers.
     """
     sums = user_item_sums(ratings, user, item, value, "1")
     if min_pairs > 0:
         sums = with_support(sums, user, min_pairs)
-    # grouped by the blocks too, which keeps the partitions as they are
-    scores = _scores(_pairs_by_block(sums, user, rows_per_bucket), ["block1", "block2", "movie1", "movie2"])
-    if min_pairs > 0:
-        scores = scores.where(F.col("num_pairs") > min_pairs)
-    low, high = F.least("movie1", "movie2"), F.greatest("movie1", "movie2")
-    return scores.select(low.alias("movie1"), high.alias("movie2"), "score", "num_pairs")
+    rows = ratings.count()
+    blocks = max(1, -(-rows // rows_per_bucket), min(LEAST_BLOCKS, rows // PAIR_ROWS_PER_BUCKET))
+    ship_library(ratings.sparkSession)
+    kind = sums.schema["movie1"].dataType.simpleString()
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                one, two = (
+                    {f.name: v if f.name == "items" else v.as_py() for f in side.type if (v := side[k][f.name]) is not None}
+                    for side in (batch.column("one"), batch.column("two"))
+                )
+                one["items"], two["items"] = one["items"].values, two["items"].values
+                for first, second, *totals in pair_sums(one, two, min_pairs):
+                    for i in range(0, len(first), RESULT_ROWS):
+                        part = slice(i, i + RESULT_ROWS)
+                        columns = [one["items"].take(pa.array(first[part])), two["items"].take(pa.array(second[part]))]
+                        columns += [pa.array(x[part]) for x in totals]
+                        yield pa.RecordBatch.from_arrays(columns, ["a", "b", "_sxy", "_sxx", "_syy", "num_pairs"])
+
+    met = every_two(_item_blocks(sums, user, blocks))
+    found = met.mapInArrow(pairs, f"a {kind}, b {kind}, _sxy long, _sxx long, _syy long, num_pairs long")
+    # x is the item of the first block, and the score is the same both ways
+    score = cosine(*[F.col(x).cast("double") for x in ("_sxy", "_sxx", "_syy")])
+    return found.select(F.least("a", "b").alias("movie1"), F.greatest("a", "b").alias("movie2"), score.alias("score"), "num_pairs")
 
 
 def _second(sums: DataFrame, user: str, item: str = "movie2") -> DataFrame:

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sextant.functions.numeric import fahrenheit_from_tenths, half_up_ratio
@@ -22,6 +23,7 @@ from sextant.operators.relational import (
     pair_within_key,
     sql_over_views,
 )
+from sextant.operators import similarity
 from sextant.operators.correlation import closest_members, correlation_of_all
 from sextant.operators.similarity import item_similarity, neighbours_of, neighbours_of_items, user_item_sums, with_support
 from sextant.operators.splits import holdout_per_user, keyed_split, kfold_split
@@ -137,8 +139,10 @@ def test_item_pairs_are_added_up_where_they_are_formed(spark):
     df = spark.createDataFrame([(u, m, 3) for u in range(3) for m in range(4)], "user_id long, movie_id long, rating int")
     for least in (0, 2):  # all pairs, and those with support
         plan = item_similarity(df, min_pairs=least)._jdf.queryExecution().executedPlan().toString()
-        after_pairing = plan[: plan.index("posexplode")]
-        assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
+        after_pairing = plan[: plan.index("CartesianProduct")]
+        # pairs are added up by the task that forms them, in nothing that spills to disk
+        assert "MapInArrow" in after_pairing
+        assert not any(x in plan for x in ("Exchange", "Aggregate", "Sort"))
 
 
 def test_item_similarity_example_and_brute_force(spark):
@@ -178,6 +182,24 @@ def test_item_similarity_example_and_brute_force(spark):
             assert abs(one[other]["score"] - got[(m1, m2)]["score"]) < 1e-12
 
 
+def test_pairs_are_added_up_some_items_at_a_time(monkeypatch):
+    rng = random.Random(8)
+    block = lambda n, items: {"block": n, "items": range(items), "rows": 300, "user": np.sort(np.array([rng.randint(1, 20) for _ in range(300)]))} | {
+        x: np.array([rng.randint(0, items - 1 if x == "at" else 5) for _ in range(300)]) for x in ("at", "c", "s", "q")
+    }
+    one, two = block(0, 40), block(1, 30)
+    want = {}
+    for i, j in itertools.product(range(300), range(300)):
+        if one["user"][i] == two["user"][j]:
+            sums = want.setdefault((one["at"][i], two["at"][j]), np.zeros(4, dtype=int))
+            sums += [one["s"][i] * two["s"][j], one["q"][i] * two["c"][j], one["c"][i] * two["q"][j], one["c"][i] * two["c"][j]]
+    for cells in (7, 100, 10**6):
+        monkeypatch.setattr(similarity, "CELLS", cells)
+        packed = [{k: v.tobytes() if isinstance(v, np.ndarray) else v for k, v in t.items()} for t in (one, two)]
+        got = {(i, j): sums for part in similarity.pair_sums(*packed, 20) for i, j, *sums in zip(*part)}
+        assert got == {k: list(v) for k, v in want.items() if v[3] > 20}
+
+
 def test_items_without_support_leave_before_pairing(spark):
     rng = random.Random(4)
     # made-up ratings: many repeated, and movies 20 and up rated once or twice
