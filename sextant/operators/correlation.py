@@ -1,45 +1,77 @@
 """Pearson correlation between all members of a large table, by matrix products.
 
 Pairing rows under each key costs a row per pair and key.  Here members are
-dealt into blocks, and every two blocks meet in a task that lays them out as
+dealt into blocks, and a task reads every two blocks and lays them out as
 matrices of members by keys.  Products of these matrices give the sums of all
 their pairs at once.  A key that a member lacks is a zero in every matrix.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sextant.functions.numeric import cents
+from sextant.operators.blocks import every_two
 from sextant.operators.relational import top_k_per_group
-from sextant.session import shared_dir, ship_library
+from sextant.session import ship_library
 
-# Members in a block, and keys laid out at a time: a matrix takes 8 MB.
-MEMBERS, KEYS = 256, 4096
+# Members in a block, and keys laid out at a time: a matrix of two blocks takes 16 MB.
+# Fewer members are dealt into a few blocks too, to keep several cores busy.
+MEMBERS, KEYS, LEAST_BLOCKS, LEAST_MEMBERS = 1024, 1024, 6, 128
 
+RESULT_ROWS = 100_000
 PAIRS = "member1 string, member2 string, n long, corr double"
 
 
-def _block_pairs(df: DataFrame, key: str, member: str, value: str, places: int, members: int) -> DataFrame:
-    """Every member with its sums per key, in a copy for each pair of blocks that
-    its own block is part of."""
+def _pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of a partition as one row."""
+    filled = [b for b in batches if b.num_rows]
+    if filled:
+        table = pa.Table.from_batches(filled)
+        members = pa.concat_arrays(table.drop_columns("block").to_struct_array().chunks)
+        lists = pa.ListArray.from_arrays(pa.array([0, len(members)], pa.int32()), members)
+        yield pa.RecordBatch.from_arrays([table["block"][:1].combine_chunks(), lists], ["block", "members"])
+
+
+def _compare(
+    df: DataFrame, key: str, member: str, value: str, places: int, members: int, found: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """What ``found`` returns for every two blocks of members.  It gets the members of
+    both with their sums per key, and the numbers of the two blocks."""
     v = cents(value, places)
     known = df.where(F.col(key).isNotNull() & F.col(member).isNotNull() & F.col(value).isNotNull())
+    n = known.select(member).distinct().count()
+    blocks = max(1, -(-n // members), min(LEAST_BLOCKS, n // LEAST_MEMBERS))
     sums = known.groupBy(F.col(member).alias("member"), F.xxhash64(key).alias("key")).agg(
         F.count(F.lit(1)).alias("c"), F.sum(v).alias("s"), F.sum(v * v).alias("q")
     )
     names = ("key", "c", "s", "q")
-    rows = sums.groupBy("member").agg(F.collect_list(F.struct(*names)).alias("r"))
-    shared_dir(df.sparkSession)
-    rows = rows.select("member", *[F.col(f"r.{x}").alias(x) for x in names]).checkpoint()
-    blocks = max(1, -(-rows.count() // members))
-    own, other = F.pmod(F.xxhash64("member"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    return rows.withColumns({"block": own, "other": other}).select(
-        "*", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
+    rows = sums.groupBy("member").agg(F.collect_list(F.struct(*names)).alias("r")).select(
+        F.pmod(F.xxhash64("member"), F.lit(blocks)).cast("int").alias("block"), "member", *[F.col(f"r.{x}").alias(x) for x in names]
     )
+    ship_library(df.sparkSession)
+    lists = ", ".join(f"{x}: array<long>" for x in names)
+    packed = rows.repartitionById(blocks, F.col("block")).mapInArrow(_pack_block, f"block int, members array<struct<member: string, {lists}>>")
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, two in zip(batch.column("one"), batch.column("two")):
+                first, second = one["block"], two["block"]
+                tables = []
+                for side in (one, two)[: 1 if first == second else 2]:
+                    table = pa.Table.from_struct_array(side["members"].values)
+                    tables.append(table.append_column("block", pa.repeat(side["block"], len(table))))
+                table = pa.concat_tables(tables)
+                for name, block in (("first", first), ("second", second)):
+                    table = table.append_column(name, pa.repeat(block, len(table)))
+                yield from found(table).to_batches(max_chunksize=RESULT_ROWS)
+
+    return every_two(packed).mapInArrow(pairs, PAIRS)
 
 
 def _matrices(table: pa.Table, kind: type):
@@ -104,7 +136,6 @@ def correlation_of_all(
     Values count to ``places`` decimal places, and sums are exact.  A member's sums,
     one for each of its keys, are a row.
     """
-    cells = _block_pairs(df, key, member, value, places, members)
 
     def pairs(table: pa.Table) -> pa.Table:
         one, two, n, corr = block_correlation(table)
@@ -115,8 +146,7 @@ def correlation_of_all(
         values = pa.array(corr[i, j], from_pandas=True)
         return pa.table({"member1": pa.array(a, pa.string()), "member2": pa.array(b, pa.string()), "n": n[i, j], "corr": values})
 
-    ship_library(df.sparkSession)
-    return cells.groupBy("first", "second").applyInArrow(pairs, PAIRS)
+    return _compare(df, key, member, value, places, members, pairs)
 
 
 def closest_members(
@@ -128,7 +158,6 @@ def closest_members(
     Only pairs of more than ``min_pairs`` rows and with a correlation count.  A task
     keeps the best ``k`` of each of its members, so few pairs leave it.
     """
-    cells = _block_pairs(df, key, member, value, places, members)
 
     def best(table: pa.Table) -> pa.Table:
         one, two, n, corr = block_correlation(table)
@@ -144,6 +173,5 @@ def closest_members(
         columns = {name: np.concatenate(values) for name, values in found.items()}
         return pa.table({name: pa.array(v, pa.string()) if name.startswith("member") else v for name, v in columns.items()})
 
-    ship_library(df.sparkSession)
-    pairs = cells.groupBy("first", "second").applyInArrow(best, PAIRS)
+    pairs = _compare(df, key, member, value, places, members, best)
     return top_k_per_group(pairs, ["member1"], [F.col("corr").desc(), F.col("member2").asc()], k)

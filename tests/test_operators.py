@@ -95,6 +95,12 @@ def test_correlation_from_sums_keeps_repeats_and_bounds(spark):
     assert got[("Z", "W")] == (3, -1.0)
 
 
+def test_blocks_of_members_are_compared_without_shuffling_them(spark):
+    df = spark.createDataFrame([(f"d{d}", f"m{m}", float(m * d % 7)) for m in range(4) for d in range(5)], "day string, name string, v double")
+    plan = correlation_of_all(df, "day", "name", "v", members=2)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_correlation_by_matrix_products_equals_that_of_pairs(spark):
     rng = random.Random(12)
     # made-up prices with missing days, repeated rows, a constant series and nulls;
