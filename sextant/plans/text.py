@@ -7,15 +7,21 @@ one code-generated stage before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.functions.text import WORD_RUN
 from sextant.operators.relational import spread, top_k_per_group
+from sextant.session import ship_library
 from sextant.sources.tables import read_table
 
+# Texts whose words a task counts before it passes them on.
+COUNTED_TEXTS = 1000
+
 
 def count_words(words: DataFrame) -> DataFrame:
     """(word, n) over a one-column DataFrame of words."""
@@ -72,13 +78,36 @@ def hashtag_counts_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("tag").asc())
 
 
+def words_by_document(texts: DataFrame) -> DataFrame:
+    """(doc_id, lang, word, n): how often each word occurs in each row of ``texts``.  A
+    word is a longest run of letters, combining marks and digits, lower-cased.
+
+    A text is counted where it is read, so its words aren't shuffled or held for it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, COUNTED_TEXTS):
+                part = batch.slice(start, COUNTED_TEXTS)
+                counts = [Counter(words) for words in part.column("words").to_pylist()]
+                row = pa.array([i for i, c in enumerate(counts) for _ in c], pa.int64())
+                columns = [part.column(x).take(row) for x in ("doc_id", "lang")]
+                columns.append(pa.array([w for c in counts for w in c], pa.string()))
+                columns.append(pa.array([n for c in counts for n in c.values()], pa.int64()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "word", "n"])
+
+    runs = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    words = texts.where(F.col("text").isNotNull()).select("doc_id", "lang", F.transform(runs, F.lower).alias("words"))
+    ids, lang = (texts.schema[x].dataType.simpleString() for x in ("doc_id", "lang"))
+    ship_library(texts.sparkSession)
+    return words.mapInArrow(count, f"doc_id {ids}, lang {lang}, word string, n long")
+
+
 def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` words that tell each document apart from the others in its
-    language: frequent in it, rare in them.  A word is a longest run of letters,
-    combining marks and digits, without regard to case."""
+    language: frequent in it, rare in them."""
     texts = spread(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text").where(F.col("text").isNotNull()))
-    words = texts.select("doc_id", "lang", F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))).alias("word"))
-    counts = words.groupBy("doc_id", "lang", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    counts = words_by_document(texts)
     spread_of = counts.groupBy(F.col("lang").alias("_lang"), F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("d"))
     sizes = texts.groupBy(F.col("lang").alias("_group")).agg(F.count(F.lit(1)).alias("size"))
     rare = spread_of.join(sizes, F.col("_lang").eqNullSafe(F.col("_group"))).where("d < size").select(

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from sextant.operators.graph import along, adjacency_to_edges, edge_table, hop_distances, pagerank, separation, total_degrees
+from sextant.plans.text import words_by_document
 from sextant.plans.text import count_words, normalized_words, space_words, tag_rows
 from sextant.plans.weblogs import parse_access_log
 
@@ -154,3 +155,13 @@ def test_search_through_a_hub(spark):
     edges = spark.createDataFrame([(0, i) for i in range(1, 500)] + [(i, 1000) for i in range(1, 500)], "src long, dst long")
     assert hop_distances(edges, 0).count() == 501
     assert separation(edges, 0, 1000) == (2, 499)
+
+
+def test_words_are_counted_where_texts_are_read(spark):
+    texts = spark.createDataFrame([(1, "en", "The cat, the CAT 2 the"), (2, None, "\u00c9t\u00e9 \u00e9t\u00e9"), (3, "en", " .,"), (4, "en", None)], "doc_id long, lang string, text string")
+    counts = words_by_document(texts)
+    assert {tuple(r) for r in counts.collect()} == {
+        (1, "en", "the", 3), (1, "en", "cat", 2), (1, "en", "2", 1), (2, None, "\u00e9t\u00e9", 2)
+    }
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
