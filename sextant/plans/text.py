@@ -79,10 +79,11 @@ def hashtag_counts_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def words_by_document(texts: DataFrame) -> DataFrame:
-    """(doc_id, lang, word, n): how often each word occurs in each row of ``texts``.  A
-    word is a longest run of letters, combining marks and digits, lower-cased.
+    """(doc_id, lang, word, n): how often each word occurs in each document.  A word is
+    a longest run of letters, combining marks and digits, lower-cased.
 
     A text is counted where it is read, so its words aren't shuffled or held for it.
+    Only if ids repeat are the counts of equal doc_id and lang added up.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +101,10 @@ def words_by_document(texts: DataFrame) -> DataFrame:
     words = texts.where(F.col("text").isNotNull()).select("doc_id", "lang", F.transform(runs, F.lower).alias("words"))
     ids, lang = (texts.schema[x].dataType.simpleString() for x in ("doc_id", "lang"))
     ship_library(texts.sparkSession)
-    return words.mapInArrow(count, f"doc_id {ids}, lang {lang}, word string, n long")
+    counts = words.mapInArrow(count, f"doc_id {ids}, lang {lang}, word string, n long")
+    if words.groupBy("doc_id", "lang").count().where("count > 1").isEmpty():
+        return counts
+    return counts.groupBy("doc_id", "lang", "word").agg(F.sum("n").alias("n"))
 
 
 def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

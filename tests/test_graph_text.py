@@ -165,3 +165,5 @@ def test_words_are_counted_where_texts_are_read(spark):
     }
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Aggregate" not in plan
+    again = words_by_document(texts.unionByName(texts.where("doc_id = 1")))
+    assert {tuple(r) for r in again.where("doc_id = 1").collect()} == {(1, "en", "the", 6), (1, "en", "cat", 4), (1, "en", "2", 2)}
