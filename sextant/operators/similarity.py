@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sextant.operators.blocks import every_two
 from sextant.operators.relational import PAIR_ROWS_PER_BUCKET, top_k_per_group
-from sextant.session import ship_library
+from sextant.session import shared_dir, ship_library
 
 # Ratings in a block of items; every two blocks meet in one task.  Smaller tables
 # are dealt into a few blocks too, to keep several cores busy.
@@ -122,6 +121,19 @@ def _item_blocks(sums: DataFrame, user: str, blocks: int) -> DataFrame:
     return known.repartitionById(blocks, F.col("block")).mapInArrow(pack, f"block int, items array<{item}>, rows long, {numbers}")
 
 
+def _meet(packed: DataFrame, blocks: int) -> DataFrame:
+    """Every two blocks, and each with itself, as the structs ``one`` and ``two``.  A
+    block is one packed row, which is sent to each of the ``blocks`` it meets."""
+    shared_dir(packed.sparkSession)
+    stored = packed.select("block", F.struct("*").alias("packed")).checkpoint()
+    copies = stored.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    tasks = blocks * (blocks + 1) // 2
+    one = copies.where("block <= other").select(F.col("block").alias("first"), F.col("other").alias("second"), F.col("packed").alias("one"))
+    two = copies.where("other <= block").select(F.col("other").alias("first"), F.col("block").alias("second"), F.col("packed").alias("two"))
+    keys = ["first", "second"]
+    return one.repartition(tasks, *keys).join(two.repartition(tasks, *keys), keys).select("one", "two")
+
+
 def pair_sums(one: dict, two: dict, min_pairs: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For items of two blocks, some at a time: their places, and the sums of x*y,
     x*x, y*y and the number of pairs of rows, where there are more than ``min_pairs``.
@@ -199,7 +211,7 @@ def item_similarity(
                         columns += [pa.array(x[part]) for x in totals]
                         yield pa.RecordBatch.from_arrays(columns, ["a", "b", "_sxy", "_sxx", "_syy", "num_pairs"])
 
-    met = every_two(_item_blocks(sums, user, blocks))
+    met = _meet(_item_blocks(sums, user, blocks), blocks)
     found = met.mapInArrow(pairs, f"a {kind}, b {kind}, _sxy long, _sxx long, _syy long, num_pairs long")
     # x is the item of the first block, and the score is the same both ways
     score = cosine(*[F.col(x).cast("double") for x in ("_sxy", "_sxx", "_syy")])
