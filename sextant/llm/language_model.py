@@ -1,36 +1,43 @@
 """Score documents with a class-based bigram model.
 
 The probability of a word is that of its class after the class before it,
-times that of the word within its class.  Classes are found by exchange
-clustering.  The most frequent words are clustered one by one; the others by
-their last letters, which also gives words never seen a class.  Word counts
-cover the whole training corpus: those of frequent words go to every task,
-those of the rest are joined.
+times that of the word within its class.  Exchange clustering of the most
+frequent words and of groups of word endings gives every word a class to start
+from.  Then every word of the training corpus, however rare, moves to the class
+that suits its own neighbours best.  Words never seen keep the class of their
+ending.  Counts and classes of frequent words go to every task, those of the
+rest are joined.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sextant.llm.arrowtext import slices
 from sextant.llm.tables import column, kth_largest, map_arrow, saved
 from sextant.llm.word_classes import exchange_classes
 from sextant.sources.tables import read_table
 
 CLASSES = 64
-#: Frequent words clustered one by one, and groups of word endings.
+#: Frequent words and groups of word endings that the first classes are made of.
 OWN_UNIT, ENDINGS = 511, 512
 UNITS = OWN_UNIT + ENDINGS + 1
 END_UNIT = UNITS - 1
-#: Words whose counts are sent to every task, at most; about 25 MB.
+#: Words whose counts and classes are sent to every task, at most; about 25 MB.
 SENT_WORDS = 200_000
 #: Different words that a task counts before it passes them on.
 HELD_WORDS = 500_000
+#: Running words whose neighbours a task holds before it passes them on.
+HELD_TOKENS = 2_000_000
 SMOOTHING = 0.5
 
 
@@ -59,122 +66,264 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return map_arrow(docs.select("text"), work, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+@dataclass
+class FirstClasses:
+    """The class that a word starts from: its own, or that of its ending."""
+
+    own: dict[bytes, int]  # units of the words that have one
+    of: np.ndarray  # class of each unit
+
+    def __call__(self, word: bytes) -> int:
+        unit = self.own.get(word)
+        return int(self.of[_ending(word) if unit is None else unit])
+
+
 @dataclass
 class ClassModel:
-    counts: DataFrame  # word, n
+    words: DataFrame  # word, n, class
     tokens: int
     types: int
+    first: FirstClasses
     sent: dict[bytes, int]  # the place of frequent words in the two arrays below
     sent_n: np.ndarray
-    sent_unit: np.ndarray
-    step: np.ndarray  # log10 of class after class less the class's size, by unit after unit
+    sent_class: np.ndarray
+    step: np.ndarray  # log10 of class after class less the class's size
 
 
-def _units(words: list[bytes], sent: dict[bytes, int], sent_unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each word among the frequent ones (-1: none), and its unit."""
-    get = sent.get
-    at = np.array([get(w, -1) for w in words], dtype=np.int64)
-    unit = sent_unit[at] if len(sent_unit) else np.full(len(at), END_UNIT)
-    for i in np.flatnonzero(at < 0).tolist():
-        unit[i] = _ending(words[i]) if words[i] else END_UNIT
-    return at, unit
+class _Seen(dict):
+    """Numbers words as they come: number * CLASSES + first class."""
 
+    def __init__(self, first: FirstClasses):
+        self.first = first
 
-def train(docs: DataFrame) -> ClassModel:
-    """Fit the model to all given documents."""
-    counts = saved(word_counts(docs), "word-counts")
-    types, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    least = kth_largest(counts, "n", SENT_WORDS + 1)  # words as rare as this one are joined
-    frequent = counts if least is None else counts.where(F.col("n") > least)
-    top = frequent.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
-    words = [w.encode("utf-8") for w in top["word"]]
-    sent = {w: i for i, w in enumerate(words)}
-    own = {w: i for i, w in enumerate([w for w in words[: OWN_UNIT + 1] if w][:OWN_UNIT])}
-    sent_unit = np.array([own.get(w, _ending(w)) if w else END_UNIT for w in words], dtype=np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast((sent, sent_unit))
-
-    def pairs(batches):
-        seen = np.zeros(UNITS * UNITS, dtype=np.int64)
-        for batch in batches:
-            for text in column(batch, "text").to_pylist():
-                _, unit = _units(_tokens(text), *shared.value)
-                np.add.at(seen, np.concatenate([[END_UNIT], unit[:-1]]) * UNITS + unit, 1)
-        found = np.flatnonzero(seen)
-        yield {"pair": found, "n": seen[found]}
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = len(self) * CLASSES + self.first(word)
+        return value
 
-    def kinds(batches):
-        for batch in batches:
-            _, unit = _units([w.encode("utf-8") for w in column(batch, "word").to_pylist()], *shared.value)
-            yield {"unit": unit}
 
-    follows = np.zeros(UNITS * UNITS)
-    table = map_arrow(docs.select("text"), pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    follows[table["pair"].to_numpy(dtype=np.int64)] = table["n"]
-    follows = follows.reshape(UNITS, UNITS)
-    kind = np.zeros(UNITS)
-    for r in map_arrow(counts.select("word"), kinds, "unit int").groupBy("unit").count().collect():
-        kind[r["unit"]] = r["count"]
+def _links(follows: np.ndarray, types: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of class after class, and the same less the size of the second."""
+    after = follows + SMOOTHING
+    link = np.log10(after / after.sum(axis=1, keepdims=True))
+    return link, link - np.log10(follows.sum(axis=0) + SMOOTHING * (types + 1))
 
-    of = exchange_classes(follows, CLASSES)
-    member = np.eye(CLASSES)[of]
-    after = member.T @ follows @ member + SMOOTHING
-    size = member.T @ follows.sum(axis=0) + SMOOTHING * (member.T @ kind + 1)
-    step = np.log10(after / after.sum(axis=1, keepdims=True)) - np.log10(size)
-    return ClassModel(counts, tokens, types, sent, top["n"].to_numpy(dtype=np.int64), sent_unit, step[of][:, of])
 
+def _counted(pairs: DataFrame, n: int) -> np.ndarray:
+    """The sums of (pair, n) as an n x n table."""
+    table = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(n * n)
+    out[table["pair"].to_numpy(dtype=np.int64)] = table["n"]
+    return out.reshape(n, n)
 
-def score(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """The log10 probability of each text under the model (``score``) and
-    under smoothed word frequencies alone (``base_score``).
 
-    Returns doc_id, n_tokens (words and one end), n_known (seen in training),
-    train_tokens, base_score and score, one row for each of ``docs``, whether its
-    doc_id is missing or repeated.  A null text is an empty one.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((model.sent, model.sent_unit, model.sent_n, model.step))
+def _neighbours(docs: DataFrame, first: FirstClasses) -> DataFrame:
+    """Per word and task: the first classes before it, and those after it
+    (CLASSES and up), with how often each stood there."""
+    shared = docs.sparkSession.sparkContext.broadcast(first)
+
+    def work(batches):
+        seen, keys = _Seen(shared.value), []
+
+        def found():
+            pairs, times = np.unique(np.concatenate(keys), return_counts=True)
+            at = pa.array(np.searchsorted(pairs, np.arange(len(seen) + 1) * 2 * CLASSES), type=pa.int32())
+            lists = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (pairs % (2 * CLASSES), times)]
+            return {"word": [w.decode("utf-8") for w in seen], "beside": lists[0], "times": lists[1]}
+
+        for part in slices(batches, "text"):
+            # every text ends with the end, which therefore also stands before the next
+            end = seen[b""]
+            word = np.fromiter((seen[w] for text in column(part, "text").to_pylist() for w in _tokens(text)), dtype=np.int64)
+            before = np.concatenate([[end], word[:-1]])
+            keys.append(word // CLASSES * 2 * CLASSES + before % CLASSES)
+            keys.append((before // CLASSES * 2 + 1) * CLASSES + word % CLASSES)
+            if len(seen) > HELD_WORDS or sum(map(len, keys)) > 2 * HELD_TOKENS:
+                yield found()
+                seen.clear()
+                keys.clear()
+        if keys:
+            yield found()
+
+    return map_arrow(docs.select("text"), work, "word string, beside array<smallint>, times array<bigint>")
+
+
+def _own_classes(neighbours: DataFrame, first: FirstClasses, link: np.ndarray, step: np.ndarray) -> DataFrame:
+    """word, n and class of every word: the class that makes the word and what
+    stands after it most likely.  Leaving the first class must gain more than it
+    costs to name another one, or words seen once or twice would follow chance."""
+    shared = neighbours.sparkSession.sparkContext.broadcast((first, np.concatenate([step, link.T])))
+
+    def best(words: list[str], times: np.ndarray) -> dict:
+        first, gains = shared.value
+        start = np.array([first(w.encode("utf-8")) for w in words], dtype=np.int64)
+        gain = times @ gains
+        gain[np.arange(len(words)), start] += np.log10(CLASSES)
+        # rounded, so that equal gains don't depend on the order of additions
+        new = np.argmax(np.round(gain, 6), axis=1)
+        return {"word": words, "n": times[:, :CLASSES].sum(axis=1).astype(np.int64), "class": np.where([w == "" for w in words], start, new)}
+
+    def work(batches):
+        last, held = None, np.zeros(2 * CLASSES)  # a word's rows may go on in the next batch
+        for batch in batches:
+            words = column(batch, "word").to_pylist()
+            if not words:
+                continue
+            new = [a != b for a, b in zip(words, [last, *words[:-1]], strict=True)]
+            run = np.cumsum(new)
+            beside, times = column(batch, "beside"), column(batch, "times").flatten().to_numpy()
+            at = np.repeat(run, pc.list_value_length(beside).to_numpy()) * 2 * CLASSES + beside.flatten().to_numpy()
+            sums = np.bincount(at, weights=times, minlength=(run[-1] + 1) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            sums[0] += held
+            names = [last, *[w for w, is_new in zip(words, new, strict=True) if is_new]]
+            done = slice(1 if last is None else 0, -1)
+            yield best(names[done], sums[done])
+            last, held = names[-1], sums[-1]
+        if last is not None:
+            yield best([last], held[None])
+
+    return map_arrow(neighbours.repartition("word").sortWithinPartitions("word"), work, "word string, n long, class int")
+
+
+def _classified(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """One row for each of ``docs``: doc_id, n_tokens, n_known, words (the sum of
+    log10 of the known words' smoothed counts), classes (one byte per token) and
+    moved, which says where the classes of joined words belong."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.first, model.sent, model.sent_n, model.sent_class))
 
     def work(batches):
         for batch in batches:
-            sent, sent_unit, sent_n, step = shared.value
+            first, sent, sent_n, sent_class = shared.value
             log_n = np.log10(sent_n + SMOOTHING)
             out: dict[str, list] = {k: [] for k in ("n_tokens", "n_known", "words", "classes", "rare")}
             for text in column(batch, "text").to_pylist():
                 words = _tokens(text)
-                at, unit = _units(words, sent, sent_unit)
-                known = at[at >= 0]
+                at = np.array([sent.get(w, -1) for w in words], dtype=np.int64)
+                known = at >= 0
+                classes = np.zeros(len(at), dtype=np.uint8)
+                classes[known] = sent_class[at[known]]
+                rare: dict[bytes, list[int]] = {}
+                for i in np.flatnonzero(~known).tolist():
+                    rare.setdefault(words[i], []).append(i)
+                    classes[i] = first(words[i])
                 out["n_tokens"].append(len(words))
-                out["n_known"].append(len(known))
-                out["words"].append(float(log_n[known].sum()))
-                out["classes"].append(float(step[np.concatenate([[END_UNIT], unit[:-1]]), unit].sum()))
-                rare = Counter(words[i] for i in np.flatnonzero(at < 0).tolist())
-                out["rare"].append([{"word": w.decode("utf-8"), "times": n} for w, n in rare.items()])
+                out["n_known"].append(int(known.sum()))
+                out["words"].append(float(log_n[at[known]].sum()))
+                out["classes"].append(classes.tobytes())
+                out["rare"].append([{"word": w.decode("utf-8"), "places": np.array(i, dtype="<i4").tobytes()} for w, i in rare.items()])
             yield {"row": column(batch, "row"), "doc_id": column(batch, "doc_id")} | out
 
     partly = map_arrow(
         docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")),
         work,
-        "row long, doc_id long, n_tokens long, n_known long, words double, classes double, rare array<struct<word:string,times:bigint>>",
+        "row long, doc_id long, n_tokens long, n_known long, words double, classes binary, rare array<struct<word:string,places:binary>>",
     )
     # the first entry of a row carries its sums; one without rare words looks up a word that can't exist
-    rows = partly.select("row", "doc_id", "n_tokens", "n_known", "words", "classes", F.posexplode_outer("rare").alias("i", "r")).select(
+    sums = ("n_tokens", "n_known", "words", "classes")
+    rows = partly.select("row", "doc_id", *sums, F.posexplode_outer("rare").alias("i", "r")).select(
         "row",
         "doc_id",
-        *[F.when(F.coalesce("i", F.lit(0)) == 0, F.col(c)).alias(c) for c in ("n_tokens", "n_known", "words", "classes")],
+        *[F.when(F.coalesce("i", F.lit(0)) == 0, F.col(c)).alias(c) for c in sums],
         F.coalesce("r.word", F.concat(F.lit(" "), F.col("row").cast("string"))).alias("word"),
-        F.coalesce("r.times", F.lit(0)).alias("times"),
+        "r.places",
     )
-    n = F.coalesce("n", F.lit(0))
-    sums = (
-        rows.join(model.counts, "word", "left")
+    n, times = F.coalesce("n", F.lit(0)), F.coalesce(F.octet_length("places") / 4, F.lit(0)).cast("long")
+    return (
+        rows.join(model.words, "word", "left")
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.sum("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") + F.sum(F.when(n > 0, F.col("times")).otherwise(0))).alias("n_known"),
-            (F.sum("words") + F.sum(F.col("times") * F.log10(n + F.lit(SMOOTHING)))).alias("words"),
-            F.sum("classes").alias("classes"),
+            (F.sum("n_known") + F.sum(F.when(n > 0, times).otherwise(0))).alias("n_known"),
+            (F.sum("words") + F.sum(times * F.log10(n + F.lit(SMOOTHING)))).alias("words"),
+            F.first("classes", ignorenulls=True).alias("classes"),
+            F.collect_list(F.when(F.col("class").isNotNull(), F.struct("class", "places"))).alias("moved"),
         )
     )
+
+
+def _token_classes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The class of every token of each row of :func:`_classified`."""
+    for coded, moved in zip(column(batch, "classes").to_pylist(), column(batch, "moved").to_pylist(), strict=True):
+        classes = np.frombuffer(coded, dtype=np.uint8).astype(np.int64)
+        for m in moved:
+            classes[np.frombuffer(m["places"], dtype="<i4")] = m["class"]
+        yield classes
+
+
+def train(docs: DataFrame) -> ClassModel:
+    """Fit the model to all given documents."""
+    counts = saved(word_counts(docs), "word-counts")
+    types, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    top = counts.where("word <> ''").orderBy(F.desc("n"), "word").limit(OWN_UNIT).collect()
+    own = {r["word"].encode("utf-8"): i for i, r in enumerate(top)} | {b"": END_UNIT}
+    shared = docs.sparkSession.sparkContext.broadcast(own)
+
+    def unit_pairs(batches):
+        own, seen, units = shared.value, np.zeros(UNITS * UNITS, dtype=np.int64), {}
+        for part in slices(batches, "text"):
+            if len(units) > HELD_WORDS:
+                units.clear()
+            words = (w for text in column(part, "text").to_pylist() for w in _tokens(text))
+            unit = np.fromiter((units[w] if w in units else units.setdefault(w, own[w] if w in own else _ending(w)) for w in words), dtype=np.int64)
+            seen += np.bincount(np.concatenate([[END_UNIT], unit[:-1]]) * UNITS + unit, minlength=UNITS * UNITS)
+        found = np.flatnonzero(seen)
+        yield {"pair": found, "n": seen[found]}
+
+    def first_types(batches):
+        seen = np.zeros(CLASSES, dtype=np.int64)
+        for batch in batches:
+            seen += np.bincount([first(w.encode("utf-8")) for w in column(batch, "word").to_pylist()], minlength=CLASSES).astype(np.int64)
+        yield {"class": np.arange(CLASSES), "n": seen}
+
+    def class_pairs(batches):
+        seen = np.zeros(CLASSES * CLASSES, dtype=np.int64)
+        for batch in batches:
+            for classes in _token_classes(batch):
+                seen += np.bincount(np.concatenate([[end], classes[:-1]]) * CLASSES + classes, minlength=CLASSES * CLASSES)
+        yield {"pair": np.arange(CLASSES * CLASSES), "n": seen}
+
+    def per_class(rows: DataFrame) -> np.ndarray:
+        out = np.zeros(CLASSES)
+        for r in rows.groupBy("class").agg(F.sum("n").alias("n")).collect():
+            out[r["class"]] = r["n"]
+        return out
+
+    follows = _counted(map_arrow(docs.select("text"), unit_pairs, "pair int, n long"), UNITS)
+    first = FirstClasses(own, exchange_classes(follows, CLASSES))
+    end = first(b"")
+    member = np.eye(CLASSES)[first.of]
+    link, step = _links(member.T @ follows @ member, per_class(map_arrow(counts.select("word"), first_types, "class int, n long")))
+    words = saved(_own_classes(_neighbours(docs, first), first, link, step), "word-classes")
+
+    least = kth_largest(words, "n", SENT_WORDS + 1)  # words as rare as this one are joined
+    frequent = (words if least is None else words.where(F.col("n") > least)).toPandas()
+    sent = {w.encode("utf-8"): i for i, w in enumerate(frequent["word"])}
+    n, own_class = (frequent[c].to_numpy(dtype=np.int64) for c in ("n", "class"))
+    model = ClassModel(words, tokens, types, first, sent, n, own_class, step)
+    follows = _counted(map_arrow(_classified(docs, model).select("classes", "moved"), class_pairs, "pair int, n long"), CLASSES)
+    model.step = _links(follows, per_class(words.select("class", F.lit(1).alias("n"))))[1]
+    return model
+
+
+def score(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """The log10 probability of each text under the model (``score``) and
+    under smoothed word frequencies alone (``base_score``).
+
+    Returns doc_id, n_tokens (words and one end), n_known (seen in training),
+    train_tokens, base_score and score, one row for each of ``docs``, whether its
+    doc_id is missing or repeated.  A null text is an empty one.
+    """
+    step, end = model.step, model.first(b"")
+    carried = ["doc_id", "n_tokens", "n_known", "words"]
+
+    def work(batches):
+        for batch in batches:
+            steps = [float(step[np.concatenate([[end], c[:-1]]), c].sum()) for c in _token_classes(batch)]
+            yield {name: column(batch, name) for name in carried} | {"steps": steps}
+
+    sums = map_arrow(
+        _classified(docs, model).select(*carried, "classes", "moved"), work, "doc_id long, n_tokens long, n_known long, words double, steps double"
+    )
     per_token = float(np.log10(model.tokens + SMOOTHING * (model.types + 1)))
     return sums.select(
         "doc_id",
@@ -182,7 +331,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
         "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("words") - F.col("n_tokens") * per_token).alias("base_score"),
-        (F.col("words") + F.col("classes")).alias("score"),
+        (F.col("words") + F.col("steps")).alias("score"),
     )
 
 
