@@ -13,15 +13,23 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sextant.session import run_dir, shared_dir
+from sextant.session import run_dir, shared_dir, ship_library
 
 # The edges of a vertex are dealt into so many groups, so that a hub's are
 # followed by several tasks; a frontier vertex is copied to each.
 HUB_GROUPS = 16
 
+# Page rank deals the vertices into so many blocks, and the edges into a cell for
+# every two blocks.  A round moves each score once per block.
+RANK_BLOCKS = 8
+# Edges in one row of a cell.
+CELL_EDGES = 1 << 20
+
 
 def adjacency_to_edges(lines: DataFrame, line: str = "line") -> DataFrame:
     """(src, dst) for every neighbour token of every adjacency line.
@@ -143,34 +151,137 @@ def separation(edges: DataFrame, source: int, target: int, max_hops: int = 10) -
     return None
 
 
+def _stored(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written to a new folder below the shared one, and read back."""
+    path = run_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _pack_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges (giver, taker, a, b) as one row for many edges of a cell, with the places
+    a and b as arrays of 32-bit integers."""
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        giver, taker, a, b = (np.concatenate([h.column(i).to_numpy() for h in held]) for i in range(4))
+        cell = giver * RANK_BLOCKS + taker
+        found = np.unique(cell)
+        places = [[x[cell == c].tobytes() for c in found] for x in (a, b)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found // RANK_BLOCKS, pa.int32()), pa.array(found % RANK_BLOCKS, pa.int32()), *[pa.array(x, pa.binary()) for x in places]],
+            ["giver", "taker", "a", "b"],
+        )
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(h.num_rows for h in held) >= CELL_EDGES:
+            yield packed(held)
+            held = []
+    if held:
+        yield packed(held)
+
+
+def _block_rows(rows: list[dict]) -> pa.RecordBatch:
+    """Rows of :data:`_BLOCK`; what a row leaves out is null."""
+    kinds = {"block": pa.int32(), "out": pa.binary(), "score": pa.binary(), "received": pa.binary(), "unlinked": pa.float64(), "change": pa.float64()}
+    return pa.RecordBatch.from_arrays([pa.array([r.get(k) for r in rows], t) for k, t in kinds.items()], list(kinds))
+
+
+_BLOCK = "block int, out binary, score binary, received binary, unlinked double, change double"
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5, max_rounds: int = 200) -> DataFrame:
     """PageRank (vertex, score) of distinct directed ``edges``; scores sum to 1.
 
     The score of vertices without edges out is shared by all.  Rounds end when
     no score changes by more than ``tolerance`` of itself, which leaves an error
-    of a few times that.  Every round is checkpointed, and moves scores only, not
-    edges.
+    of a few times that.  Edges stay where they are.  A round moves the scores as
+    packed arrays, one per block of vertices, and adds up what a block receives
+    before it is moved, so that it grows with the vertices and not with the edges.
     """
-    shared_dir(edges.sparkSession)
-    with edge_table(edges) as links:
-        ends = links.select(F.col("near").alias("vertex"), F.lit(1).alias("out")).unionByName(
-            links.select(F.col("far").alias("vertex"), F.lit(0).alias("out"))
-        )
-        scores = ends.groupBy("vertex").agg(F.sum("out").alias("out")).checkpoint()
-        n = scores.count()
-        scores = scores.withColumn("score", F.lit(1.0 / max(n, 1)))
+    spark = edges.sparkSession
+    shared_dir(spark)
+    ship_library(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = _stored(edges.where("src is not null").select(F.col("src").cast("long"), F.col("dst").cast("long")).distinct(), "links")
+    ends = links.select(F.col("src").alias("vertex"), F.lit(1).alias("out")).unionByName(links.select(F.col("dst").alias("vertex"), F.lit(0).alias("out")))
+    vertices = ends.groupBy("vertex").agg(F.sum("out").cast("int").alias("out")).withColumn("block", F.pmod(F.xxhash64("vertex"), F.lit(RANK_BLOCKS)).cast("int"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("vertex")) - 1
+    vertices = _stored(vertices.withColumn("place", place), "vertices")
+    sizes = {r["block"]: r["count"] for r in vertices.groupBy("block").count().collect()}
+    n = sum(sizes.values())
+    if not n:
+        return vertices.select("vertex", F.lit(0.0).alias("score"))
+
+    def start(batches):
+        out = {}
+        for batch in batches:
+            block, at, count = (batch.column(i).to_numpy() for i in range(3))
+            for b in np.unique(block).tolist():
+                own = out.setdefault(b, np.zeros(sizes[b], dtype=np.int32))
+                own[at[block == b]] = count[block == b]
+        for b, own in out.items():
+            yield _block_rows([{"block": b, "out": own.tobytes(), "score": np.full(len(own), 1 / n).tobytes(), "unlinked": float((own == 0).sum() / n)}])
+
+    def give(batches):
+        received = {}
+        for batch in batches:
+            for i in range(batch.num_rows):
+                taker, a, b, out, score = (c[i].as_py() for c in batch.columns)
+                share = np.frombuffer(score) / np.maximum(np.frombuffer(out, dtype=np.int32), 1)
+                sums = np.bincount(np.frombuffer(b, dtype=np.int32), weights=share[np.frombuffer(a, dtype=np.int32)], minlength=sizes[taker])
+                received[taker] = received[taker] + sums if taker in received else sums
+        for taker, sums in received.items():
+            yield _block_rows([{"block": taker, "received": sums.tobytes()}])
+
+    def settle(unlinked: float):
+        def work(batches):
+            before, received = {}, {}
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    block, out, score, sums = (batch.column(k)[i].as_py() for k in range(4))
+                    if sums is None:
+                        before[block] = out, np.frombuffer(score)
+                    else:
+                        received[block] = received.get(block, 0.0) + np.frombuffer(sums)
+            for block, (out, old) in before.items():
+                score = np.zeros(len(old)) + (1 - damping + damping * unlinked) / n + damping * received.get(block, 0.0)
+                lost = float(score[np.frombuffer(out, dtype=np.int32) == 0].sum())
+                yield _block_rows([{"block": block, "out": out, "score": score.tobytes(), "unlinked": lost, "change": float(np.max(np.abs(score - old) / score))}])
+
+        return work
+
+    def unpack(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                score = np.frombuffer(batch.column(1)[i].as_py())
+                for at in range(0, len(score), 100_000):
+                    some = score[at : at + 100_000]
+                    places = np.arange(at, at + len(some), dtype=np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), batch.column(0)[i].as_py(), dtype=np.int32)), pa.array(places), pa.array(some)], ["block", "place", "score"])
+
+    at = lambda end, block, place: vertices.select(F.col("vertex").alias(end), F.col("block").alias(block), F.col("place").alias(place)).hint("shuffle_hash")
+    placed = links.join(at("src", "giver", "a"), "src").join(at("dst", "taker", "b"), "dst").select("giver", "taker", "a", "b")
+    packed = placed.repartition(parts, "giver", "taker").mapInArrow(_pack_edges, "giver int, taker int, a binary, b binary")
+    name = f"cells_{uuid.uuid4().hex}"
+    packed.write.bucketBy(parts, "giver", "taker").option("path", run_dir(spark, "cells")).saveAsTable(name)
+    try:
+        cells = spark.table(name)
+        scores = _stored(vertices.select("block", "place", "out").repartition(RANK_BLOCKS, "block").mapInArrow(start, _BLOCK), "scores")
+        unlinked = scores.agg(F.sum("unlinked")).first()[0]
+        takers = F.explode(F.array(*[F.lit(i) for i in range(RANK_BLOCKS)])).alias("taker")
         for _ in range(max_rounds):
-            unlinked = scores.agg(F.sum(F.when(F.col("out") == 0, F.col("score")))).first()[0] or 0.0
-            given = along(links, scores.where("out > 0").select("vertex", (F.col("score") / F.col("out")).alias("share")))
-            received = given.groupBy(F.col("far").alias("vertex")).agg(F.sum("share").alias("received"))
-            score = (1 - damping + damping * unlinked) / max(n, 1) + damping * F.coalesce("received", F.lit(0.0))
-            after = scores.withColumnRenamed("score", "before").join(received, "vertex", "left")
-            scores = after.select("vertex", "out", score.alias("score"), "before").checkpoint()
-            change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
-            scores = scores.drop("before")
-            if change is None or change <= tolerance:
+            copies = scores.select(F.col("block").alias("giver"), "out", "score", takers)
+            met = cells.join(copies.hint("shuffle_hash"), ["giver", "taker"]).select("taker", "a", "b", "out", "score")
+            both = scores.unionByName(met.mapInArrow(give, _BLOCK)).repartition(RANK_BLOCKS, "block")
+            scores = _stored(both.mapInArrow(settle(unlinked), _BLOCK), "scores")
+            unlinked, change = scores.agg(F.sum("unlinked"), F.max("change")).first()
+            if change <= tolerance:
                 break
-    return scores.select("vertex", "score")
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    return scores.select("block", "score").mapInArrow(unpack, "block int, place int, score double").join(vertices, ["block", "place"]).select("vertex", "score")
 
 
 def clustering(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+from sextant.operators import graph
 from sextant.operators.graph import along, adjacency_to_edges, edge_table, hop_distances, pagerank, separation, total_degrees
 from sextant.plans.text import words_by_document
 from sextant.plans.text import count_words, normalized_words, space_words, tag_rows
@@ -82,6 +83,17 @@ def test_pagerank_without_edges(spark):
     assert pagerank(spark.createDataFrame([], "src long, dst long")).count() == 0
 
 
+def test_pagerank_moves_scores_and_not_edges(spark, monkeypatch):
+    """What the rounds write and read back has a row per block, however many edges there are."""
+    stored, keep = [], graph._stored
+    monkeypatch.setattr(graph, "_stored", lambda rows, job: stored.append((job, keep(rows, job))) or stored[-1][1])
+    pairs = [(i, (i * k + k) % 500) for i in range(500) for k in range(1, 20)]
+    assert pagerank(spark.createDataFrame(pairs, "src long, dst long")).count() == 500
+    rounds = [rows for job, rows in stored if job == "scores"]
+    assert len(rounds) > 2 and all(rows.count() <= graph.RANK_BLOCKS for rows in rounds[:3])
+    assert sum(len(r["score"]) for r in rounds[-1].collect()) == 8 * 500
+
+
 def test_hop_distances_law(spark):
     pairs = [(i, (i * 7 + 3) % 40) for i in range(40)] + [(i, i + 1) for i in range(0, 39, 3)]
     edges = spark.createDataFrame(pairs, "src long, dst long")
