@@ -12,8 +12,6 @@ rest are joined.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.llm.arrowtext import slices
+from sextant.llm.arrowtext import slices, text_bytes
 from sextant.llm.tables import column, kth_largest, map_arrow, saved
 from sextant.llm.word_classes import exchange_classes
 from sextant.sources.tables import read_table
@@ -41,27 +39,54 @@ HELD_TOKENS = 2_000_000
 SMOOTHING = 0.5
 
 
-def _ending(word: bytes) -> int:
-    return OWN_UNIT + zlib.crc32(word[-3:]) % ENDINGS
+def _units(words: pa.Array, own: dict[bytes, int]) -> np.ndarray:
+    """The unit of each word: its own, or that of its last three bytes."""
+    endings = pc.binary_slice(words.cast(pa.binary()), -3).dictionary_encode()
+    shared = np.array([OWN_UNIT + zlib.crc32(e) % ENDINGS for e in endings.dictionary.to_pylist()], dtype=np.int64)
+    at = _places(words, pa.array([w.decode("utf-8") for w in own], type=pa.string()))
+    return np.where(at < 0, shared[endings.indices.to_numpy()], np.array([*own.values()], dtype=np.int64)[at])
 
 
-def _tokens(text: str | None) -> list[bytes]:
-    """Lower-cased words (A-Z) and one end, the empty word."""
-    return [*(text.encode("utf-8").lower().split() if text else ()), b""]
+def _places(words: pa.Array, among: pa.Array) -> np.ndarray:
+    """Where each word stands in ``among``; -1 if it doesn't."""
+    return pc.fill_null(pc.index_in(words, value_set=among), -1).to_numpy()
+
+
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Lower-cased words (A-Z) of all texts, one end, the empty word, after
+    those of each; and the number of tokens per text."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # splitting leaves an empty word behind a last space, and of an empty text
+    words = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts, pc.if_else(pc.equal(texts, ""), "", " "), ""))
+    return words.flatten(), pc.list_value_length(words).to_numpy().astype(np.int64)
+
+
+def _numbered(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The place of each word among the different ones, and these."""
+    coded = words.dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """word and n over all documents; the end of a text is the word ''."""
 
+    def summed(held: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(held).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
+
+    def columns(counts: pa.Table) -> dict:
+        return {name: counts[name].combine_chunks() for name in ("word", "n")}
+
     def work(batches):
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in column(batch, "text").to_pylist():
-                counts.update(_tokens(text))
-                if len(counts) > HELD_WORDS:
-                    yield {"word": [w.decode("utf-8") for w in counts], "n": list(counts.values())}
-                    counts.clear()
-        yield {"word": [w.decode("utf-8") for w in counts], "n": list(counts.values())}
+        held = []
+        for part in slices(batches, "text"):
+            words, n = pc.value_counts(_tokens(column(part, "text"))[0]).flatten()
+            held.append(pa.table({"word": words, "n": n}))
+            if sum(map(len, held)) > 2 * HELD_WORDS:
+                held = [summed(held)]
+                if len(held[0]) > HELD_WORDS:
+                    yield columns(held.pop())
+        if held:
+            yield columns(summed(held))
 
     return map_arrow(docs.select("text"), work, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -73,9 +98,8 @@ class FirstClasses:
     own: dict[bytes, int]  # units of the words that have one
     of: np.ndarray  # class of each unit
 
-    def __call__(self, word: bytes) -> int:
-        unit = self.own.get(word)
-        return int(self.of[_ending(word) if unit is None else unit])
+    def __call__(self, words: pa.Array) -> np.ndarray:
+        return self.of[_units(words, self.own)]
 
 
 @dataclass
@@ -84,23 +108,12 @@ class ClassModel:
     tokens: int
     types: int
     first: FirstClasses
-    sent: dict[bytes, int]  # the place of frequent words in the two arrays below
+    sent: pa.Array  # frequent words, in the order of the two arrays below
     sent_n: np.ndarray
     sent_class: np.ndarray
     step: np.ndarray  # log10 of class after class less the class's size
 
 
-class _Seen(dict):
-    """Numbers words as they come: number * CLASSES + first class."""
-
-    def __init__(self, first: FirstClasses):
-        self.first = first
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = len(self) * CLASSES + self.first(word)
-        return value
-
-
 def _links(follows: np.ndarray, types: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """log10 of class after class, and the same less the size of the second."""
     after = follows + SMOOTHING
@@ -121,30 +134,27 @@ def _neighbours(docs: DataFrame, first: FirstClasses) -> DataFrame:
     (CLASSES and up), with how often each stood there."""
     shared = docs.sparkSession.sparkContext.broadcast(first)
 
-    def work(batches):
-        seen, keys = _Seen(shared.value), []
-
-        def found():
-            pairs, times = np.unique(np.concatenate(keys), return_counts=True)
-            at = pa.array(np.searchsorted(pairs, np.arange(len(seen) + 1) * 2 * CLASSES), type=pa.int32())
-            lists = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (pairs % (2 * CLASSES), times)]
-            return {"word": [w.decode("utf-8") for w in seen], "beside": lists[0], "times": lists[1]}
+    def found(held: list[pa.Array]) -> dict:
+        word, words = _numbered(pa.concat_arrays(held))
+        kind = shared.value(words)[word]
+        # every text ends with the end, which therefore also stands before the next
+        keys = np.concatenate([word * 2 * CLASSES + np.roll(kind, 1), (np.roll(word, 1) * 2 + 1) * CLASSES + kind])
+        pairs, times = np.unique(keys, return_counts=True)
+        at = pa.array(np.searchsorted(pairs, np.arange(len(words) + 1) * 2 * CLASSES), type=pa.int32())
+        lists = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (pairs % (2 * CLASSES), times)]
+        return {"word": words, "beside": lists[0], "times": lists[1]}
 
+    def work(batches):
+        held = []
         for part in slices(batches, "text"):
-            # every text ends with the end, which therefore also stands before the next
-            end = seen[b""]
-            word = np.fromiter((seen[w] for text in column(part, "text").to_pylist() for w in _tokens(text)), dtype=np.int64)
-            before = np.concatenate([[end], word[:-1]])
-            keys.append(word // CLASSES * 2 * CLASSES + before % CLASSES)
-            keys.append((before // CLASSES * 2 + 1) * CLASSES + word % CLASSES)
-            if len(seen) > HELD_WORDS or sum(map(len, keys)) > 2 * HELD_TOKENS:
-                yield found()
-                seen.clear()
-                keys.clear()
-        if keys:
-            yield found()
-
-    return map_arrow(docs.select("text"), work, "word string, beside array<smallint>, times array<bigint>")
+            held.append(_tokens(column(part, "text"))[0])
+            if sum(map(len, held)) > HELD_TOKENS:
+                yield found(held)
+                held = []
+        if held:
+            yield found(held)
+
+    return map_arrow(docs.select("text"), work, "word string, beside array<smallint>, times array<int>")
 
 
 def _own_classes(neighbours: DataFrame, first: FirstClasses, link: np.ndarray, step: np.ndarray) -> DataFrame:
@@ -153,37 +163,44 @@ def _own_classes(neighbours: DataFrame, first: FirstClasses, link: np.ndarray, s
     costs to name another one, or words seen once or twice would follow chance."""
     shared = neighbours.sparkSession.sparkContext.broadcast((first, np.concatenate([step, link.T])))
 
-    def best(words: list[str], times: np.ndarray) -> dict:
+    def best(words: pa.Array, times: np.ndarray) -> dict:
         first, gains = shared.value
-        start = np.array([first(w.encode("utf-8")) for w in words], dtype=np.int64)
+        start = first(words)
         gain = times @ gains
         gain[np.arange(len(words)), start] += np.log10(CLASSES)
         # rounded, so that equal gains don't depend on the order of additions
         new = np.argmax(np.round(gain, 6), axis=1)
-        return {"word": words, "n": times[:, :CLASSES].sum(axis=1).astype(np.int64), "class": np.where([w == "" for w in words], start, new)}
+        is_end = pc.equal(words, "").to_numpy(zero_copy_only=False)
+        return {"word": words, "n": times[:, :CLASSES].sum(axis=1).astype(np.int64), "class": np.where(is_end, start, new)}
 
     def work(batches):
-        last, held = None, np.zeros(2 * CLASSES)  # a word's rows may go on in the next batch
+        last, held = pa.array([], type=pa.string()), np.zeros(2 * CLASSES)  # a word's rows may go on in the next batch
         for batch in batches:
-            words = column(batch, "word").to_pylist()
-            if not words:
+            if not batch.num_rows:
                 continue
-            new = [a != b for a, b in zip(words, [last, *words[:-1]], strict=True)]
-            run = np.cumsum(new)
+            words = pa.concat_arrays([last, column(batch, "word")])
+            new = np.append(not len(last), pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
+            run = np.cumsum(new)[len(last) :]
             beside, times = column(batch, "beside"), column(batch, "times").flatten().to_numpy()
             at = np.repeat(run, pc.list_value_length(beside).to_numpy()) * 2 * CLASSES + beside.flatten().to_numpy()
             sums = np.bincount(at, weights=times, minlength=(run[-1] + 1) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
             sums[0] += held
-            names = [last, *[w for w, is_new in zip(words, new, strict=True) if is_new]]
-            done = slice(1 if last is None else 0, -1)
-            yield best(names[done], sums[done])
-            last, held = names[-1], sums[-1]
-        if last is not None:
-            yield best([last], held[None])
+            sums = sums[1 - len(last) :]
+            names = pa.concat_arrays([last, words.filter(pa.array(new))])
+            yield best(names[:-1], sums[:-1])
+            last, held = names[-1:], sums[-1]
+        if len(last):
+            yield best(last, held[None])
 
     return map_arrow(neighbours.repartition("word").sortWithinPartitions("word"), work, "word string, n long, class int")
 
 
+def _packed(values: np.ndarray, start: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` cut into binary values; ``start`` has one entry more."""
+    at = (start * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(start) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def _classified(docs: DataFrame, model: ClassModel) -> DataFrame:
     """One row for each of ``docs``: doc_id, n_tokens, n_known, words (the sum of
     log10 of the known words' smoothed counts), classes (one byte per token) and
@@ -191,40 +208,45 @@ def _classified(docs: DataFrame, model: ClassModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((model.first, model.sent, model.sent_n, model.sent_class))
 
     def work(batches):
-        for batch in batches:
-            first, sent, sent_n, sent_class = shared.value
-            log_n = np.log10(sent_n + SMOOTHING)
-            out: dict[str, list] = {k: [] for k in ("n_tokens", "n_known", "words", "classes", "rare")}
-            for text in column(batch, "text").to_pylist():
-                words = _tokens(text)
-                at = np.array([sent.get(w, -1) for w in words], dtype=np.int64)
-                known = at >= 0
-                classes = np.zeros(len(at), dtype=np.uint8)
-                classes[known] = sent_class[at[known]]
-                rare: dict[bytes, list[int]] = {}
-                for i in np.flatnonzero(~known).tolist():
-                    rare.setdefault(words[i], []).append(i)
-                    classes[i] = first(words[i])
-                out["n_tokens"].append(len(words))
-                out["n_known"].append(int(known.sum()))
-                out["words"].append(float(log_n[at[known]].sum()))
-                out["classes"].append(classes.tobytes())
-                out["rare"].append([{"word": w.decode("utf-8"), "places": np.array(i, dtype="<i4").tobytes()} for w, i in rare.items()])
-            yield {"row": column(batch, "row"), "doc_id": column(batch, "doc_id")} | out
-
-    partly = map_arrow(
+        first, sent, sent_n, sent_class = shared.value
+        # the last entries are for words at place -1
+        log_n, sent_class = np.append(np.log10(sent_n + SMOOTHING), 0), np.append(sent_class, 0)
+        for part in slices(batches, "text"):
+            tokens, length = _tokens(column(part, "text"))
+            word, words = _numbered(tokens)
+            at = _places(words, sent)
+            start = np.append(0, np.cumsum(length))
+            classes = np.where(at < 0, first(words), sent_class[at]).astype(np.uint8)[word]
+            yield {
+                "row": column(part, "row"),
+                "doc_id": column(part, "doc_id"),
+                "n_tokens": length,
+                "n_known": np.add.reduceat((at >= 0).astype(np.int64)[word], start[:-1]),
+                "words": np.add.reduceat(log_n[at][word], start[:-1]),
+                "classes": _packed(classes, start),
+                # a word that can't exist
+                "word": pc.binary_join_element_wise(" ", column(part, "row").cast(pa.string()), ""),
+                "places": pa.nulls(len(length), pa.binary()),
+            }
+            rare = np.flatnonzero((at < 0)[word])
+            text = np.repeat(np.arange(len(length)), length)[rare]
+            key = text * len(words) + word[rare]
+            order = np.argsort(key, kind="stable")
+            new = np.flatnonzero(np.diff(key[order], prepend=-1))
+            entry = order[new]
+            none = {name: pa.nulls(len(new), kind) for name, kind in (("n_tokens", pa.int64()), ("n_known", pa.int64()), ("words", pa.float64()), ("classes", pa.binary()))}
+            yield none | {
+                "row": column(part, "row").take(pa.array(text[entry])),
+                "doc_id": pa.nulls(len(new), pa.int64()),
+                "word": words.take(pa.array(word[rare[entry]])),
+                "places": _packed((rare - start[text])[order].astype("<i4"), np.append(new, len(rare))),
+            }
+
+    # a row with the sums of each text, and one for each of its rare words
+    rows = map_arrow(
         docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")),
         work,
-        "row long, doc_id long, n_tokens long, n_known long, words double, classes binary, rare array<struct<word:string,places:binary>>",
-    )
-    # the first entry of a row carries its sums; one without rare words looks up a word that can't exist
-    sums = ("n_tokens", "n_known", "words", "classes")
-    rows = partly.select("row", "doc_id", *sums, F.posexplode_outer("rare").alias("i", "r")).select(
-        "row",
-        "doc_id",
-        *[F.when(F.coalesce("i", F.lit(0)) == 0, F.col(c)).alias(c) for c in sums],
-        F.coalesce("r.word", F.concat(F.lit(" "), F.col("row").cast("string"))).alias("word"),
-        "r.places",
+        "row long, doc_id long, n_tokens long, n_known long, words double, classes binary, word string, places binary",
     )
     n, times = F.coalesce("n", F.lit(0)), F.coalesce(F.octet_length("places") / 4, F.lit(0)).cast("long")
     return (
@@ -241,13 +263,18 @@ def _classified(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _token_classes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The class of every token of each row of :func:`_classified`."""
-    for coded, moved in zip(column(batch, "classes").to_pylist(), column(batch, "moved").to_pylist(), strict=True):
-        classes = np.frombuffer(coded, dtype=np.uint8).astype(np.int64)
-        for m in moved:
-            classes[np.frombuffer(m["places"], dtype="<i4")] = m["class"]
-        yield classes
+def _token_classes(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The class of every token of some rows of :func:`_classified`, and where
+    each row starts."""
+    coded, start = text_bytes(column(rows, "classes"))
+    classes = coded.astype(np.int64)
+    moved = column(rows, "moved")
+    new, places = moved.flatten().flatten()
+    places, at = text_bytes(places)
+    times = np.diff(at) // 4
+    row_start = np.repeat(start[:-1], pc.list_value_length(moved).to_numpy())
+    classes[np.repeat(row_start, times) + places.view("<i4")] = np.repeat(new.to_numpy(), times)
+    return classes, start[:-1]
 
 
 def train(docs: DataFrame) -> ClassModel:
@@ -259,27 +286,26 @@ def train(docs: DataFrame) -> ClassModel:
     shared = docs.sparkSession.sparkContext.broadcast(own)
 
     def unit_pairs(batches):
-        own, seen, units = shared.value, np.zeros(UNITS * UNITS, dtype=np.int64), {}
+        seen = np.zeros(UNITS * UNITS, dtype=np.int64)
         for part in slices(batches, "text"):
-            if len(units) > HELD_WORDS:
-                units.clear()
-            words = (w for text in column(part, "text").to_pylist() for w in _tokens(text))
-            unit = np.fromiter((units[w] if w in units else units.setdefault(w, own[w] if w in own else _ending(w)) for w in words), dtype=np.int64)
-            seen += np.bincount(np.concatenate([[END_UNIT], unit[:-1]]) * UNITS + unit, minlength=UNITS * UNITS)
+            word, words = _numbered(_tokens(column(part, "text"))[0])
+            unit = _units(words, shared.value)[word]
+            # the last token is an end, which also stands before the first
+            seen += np.bincount(np.roll(unit, 1) * UNITS + unit, minlength=UNITS * UNITS)
         found = np.flatnonzero(seen)
         yield {"pair": found, "n": seen[found]}
 
     def first_types(batches):
         seen = np.zeros(CLASSES, dtype=np.int64)
         for batch in batches:
-            seen += np.bincount([first(w.encode("utf-8")) for w in column(batch, "word").to_pylist()], minlength=CLASSES).astype(np.int64)
+            seen += np.bincount(first(column(batch, "word")), minlength=CLASSES)
         yield {"class": np.arange(CLASSES), "n": seen}
 
     def class_pairs(batches):
         seen = np.zeros(CLASSES * CLASSES, dtype=np.int64)
-        for batch in batches:
-            for classes in _token_classes(batch):
-                seen += np.bincount(np.concatenate([[end], classes[:-1]]) * CLASSES + classes, minlength=CLASSES * CLASSES)
+        for part in slices(batches, "classes"):
+            classes, _ = _token_classes(part)
+            seen += np.bincount(np.roll(classes, 1) * CLASSES + classes, minlength=CLASSES * CLASSES)
         yield {"pair": np.arange(CLASSES * CLASSES), "n": seen}
 
     def per_class(rows: DataFrame) -> np.ndarray:
@@ -290,16 +316,14 @@ def train(docs: DataFrame) -> ClassModel:
 
     follows = _counted(map_arrow(docs.select("text"), unit_pairs, "pair int, n long"), UNITS)
     first = FirstClasses(own, exchange_classes(follows, CLASSES))
-    end = first(b"")
     member = np.eye(CLASSES)[first.of]
     link, step = _links(member.T @ follows @ member, per_class(map_arrow(counts.select("word"), first_types, "class int, n long")))
     words = saved(_own_classes(_neighbours(docs, first), first, link, step), "word-classes")
 
     least = kth_largest(words, "n", SENT_WORDS + 1)  # words as rare as this one are joined
-    frequent = (words if least is None else words.where(F.col("n") > least)).toPandas()
-    sent = {w.encode("utf-8"): i for i, w in enumerate(frequent["word"])}
-    n, own_class = (frequent[c].to_numpy(dtype=np.int64) for c in ("n", "class"))
-    model = ClassModel(words, tokens, types, first, sent, n, own_class, step)
+    frequent = (words if least is None else words.where(F.col("n") > least)).toArrow()
+    sent, n, own_class = (frequent[c].combine_chunks() for c in ("word", "n", "class"))
+    model = ClassModel(words, tokens, types, first, sent, n.to_numpy(), own_class.to_numpy(), step)
     follows = _counted(map_arrow(_classified(docs, model).select("classes", "moved"), class_pairs, "pair int, n long"), CLASSES)
     model.step = _links(follows, per_class(words.select("class", F.lit(1).alias("n"))))[1]
     return model
@@ -313,13 +337,15 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     train_tokens, base_score and score, one row for each of ``docs``, whether its
     doc_id is missing or repeated.  A null text is an empty one.
     """
-    step, end = model.step, model.first(b"")
+    step = model.step
     carried = ["doc_id", "n_tokens", "n_known", "words"]
 
     def work(batches):
-        for batch in batches:
-            steps = [float(step[np.concatenate([[end], c[:-1]]), c].sum()) for c in _token_classes(batch)]
-            yield {name: column(batch, name) for name in carried} | {"steps": steps}
+        for part in slices(batches, "classes"):
+            classes, start = _token_classes(part)
+            # every text ends with the end, which also stands before the next
+            steps = np.add.reduceat(step[np.roll(classes, 1), classes], start)
+            yield {name: column(part, name) for name in carried} | {"steps": steps}
 
     sums = map_arrow(
         _classified(docs, model).select(*carried, "classes", "moved"), work, "doc_id long, n_tokens long, n_known long, words double, steps double"
