hero_clustering: send lists of partners instead of pairs

Symptom: the job shuffled 160 MB for a 6 MB table, and parsed that table twice.
Evidence: 86 MB were the 8.5 million pairs of partners, a row each, that were sent to be looked up among the links, where only a few exist. The list of vertices parsed all lines again.
Fix: a vertex sends each partner the list of its partners above that one, which is compared with the partner's own list. Lists are as short as before (at most the square root of twice all links), and links to a hub, which comes last in every list, send nothing. Vertices and their partners are counted from the stored links.
Effect: at 1 GB of input CPU 705 -> 476 s, shuffle 1.97 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 394 -> 212 MB; at 6 GB of input CPU 3395 -> 1837 s, shuffle 12.21 -> 7.42 GB, spill 0.00 -> 0.13 GB, read 0.83 -> 0.44 GB, longest task 73 -> 56 s, peak JVM execution memory of a task 503 -> 520 MB; with hot keys, at 1 GB of input CPU 742 -> 310 s, shuffle 1.97 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 394 -> 212 MB.

@@ -290,20 +290,24 @@ def clustering(edges: DataFrame) -> DataFrame:
 
     Every link points from the end with fewer partners to the one with more.  No
     vertex then has more than the square root of twice all links going out, hubs
-    included, and each triangle is found once, at the end that has two of them.
+    included, and each triangle is found once, at the end that has two of them: it
+    sends the nearer of the two its list of those above, to compare with its own.
     """
     ends = edges.where("src is not null and dst is not null")
-    links = ends.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
-    vertices = ends.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    partners = links.select(F.explode(F.array("a", "b")).alias("vertex")).groupBy("vertex").agg(F.count(F.lit(1)).alias("partners"))
-    size = lambda end: partners.select(F.col("vertex").alias(end), F.struct("partners", "vertex").alias(f"_{end}"))
-    sized = links.join(size("a"), "a").join(size("b"), "b")
-    up = F.col("_a") < F.col("_b")
-    out = sized.select(F.when(up, F.col("a")).otherwise(F.col("b")).alias("low"), F.when(up, F.col("b")).otherwise(F.col("a")).alias("high")).checkpoint()
-    wedges = out.withColumnRenamed("high", "u").join(out.withColumnRenamed("high", "v"), "low").where("u < v")
-    closed = wedges.join(links, (F.col("u") == F.col("a")) & (F.col("v") == F.col("b")), "left_semi")
-    triangles = closed.select(F.explode(F.array("low", "u", "v")).alias("vertex")).groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles"))
-    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
-    counted = vertices.join(partners, "vertex", "left").join(triangles, "vertex", "left").select("vertex", zero("partners"), zero("triangles"))
-    pairs = F.col("partners") * (F.col("partners") - 1) / 2
-    return counted.withColumn("clustering", F.when(F.col("partners") > 1, F.col("triangles") / pairs))
+    # self loops make no partner, but may be all that a vertex has
+    links = ends.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
+    sides = links.select(F.explode(F.array("a", "b")).alias("vertex"), (F.col("a") != F.col("b")).cast("long").alias("partner"))
+    partners = sides.groupBy("vertex").agg(F.sum("partner").alias("partners")).checkpoint()
+    size = lambda end: partners.select(F.col("vertex").alias(end), F.col("partners").alias(f"_{end}"))
+    sized = links.where("a <> b").join(size("a"), "a").join(size("b"), "b")
+    a, b = (F.struct(F.col(f"_{end}").alias("partners"), F.col(end).alias("vertex")) for end in ("a", "b"))
+    out = sized.select(F.least(a, b)["vertex"].alias("low"), F.greatest(a, b).alias("high"))
+    above = out.groupBy("low").agg(F.array_sort(F.collect_list("high"))["vertex"].alias("highs")).checkpoint()
+    pairs = above.select("low", "highs", F.posexplode("highs").alias("at", "mid")).where("at + 1 < size(highs)")
+    sent = pairs.select("low", "mid", F.slice("highs", F.col("at") + 2, F.size("highs")).alias("rest"))
+    met = sent.join(above.select(F.col("low").alias("mid"), "highs"), "mid")
+    closed = met.select("low", "mid", F.explode(F.array_intersect("rest", "highs")).alias("top"))
+    triangles = closed.select(F.explode(F.array("low", "mid", "top")).alias("vertex")).groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles"))
+    counted = partners.join(triangles, "vertex", "left").select("vertex", "partners", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+    possible = F.col("partners") * (F.col("partners") - 1) / 2
+    return counted.withColumn("clustering", F.when(F.col("partners") > 1, F.col("triangles") / possible))

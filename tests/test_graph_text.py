@@ -4,14 +4,17 @@ parsing on small inputs built here."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from sextant.operators import graph
-from sextant.operators.graph import along, adjacency_to_edges, edge_table, hop_distances, pagerank, separation, total_degrees
+from sextant.operators.graph import along, adjacency_to_edges, clustering, edge_table, hop_distances, pagerank, separation, total_degrees
+from sextant.plans import text
 from sextant.plans.text import words_by_document
 from sextant.plans.text import count_words, normalized_words, space_words, tag_rows
 from sextant.plans.weblogs import parse_access_log
@@ -179,3 +182,31 @@ def test_words_are_counted_where_texts_are_read(spark):
     assert "Exchange" not in plan and "Aggregate" not in plan
     again = words_by_document(texts.unionByName(texts.where("doc_id = 1")))
     assert {tuple(r) for r in again.where("doc_id = 1").collect()} == {(1, "en", "the", 6), (1, "en", "cat", 4), (1, "en", "2", 2)}
+
+
+def test_clustering_reads_the_edges_once(spark):
+    # a made-up graph with a hub, repeats, both directions, ids without a value and a vertex that only has a self loop
+    rng = random.Random(4)
+    rows = [(0, i) for i in range(1, 60)] + [(rng.randint(1, 40), rng.randint(1, 40)) for _ in range(200)]
+    rows += [(b, a) for a, b in rows[:30]] + [(77, 77), (None, 3), (90, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame(rows, "src long, dst long").mapInArrow(watch, "src long, dst long")
+    got = {r["vertex"]: (r["partners"], r["triangles"], r["clustering"]) for r in clustering(edges).collect()}
+    assert read.value == len(rows)
+
+    circle = {v: set() for r in rows if None not in r for v in r}
+    for a, b in rows:
+        if None not in (a, b) and a != b:
+            circle[a].add(b)
+            circle[b].add(a)
+    for v, own in circle.items():
+        found = sum(len(circle[u] & own) for u in own) // 2
+        assert got.pop(v) == (len(own), found, found / (len(own) * (len(own) - 1) / 2) if len(own) > 1 else None)
+    assert not got
+    assert clustering(spark.createDataFrame([], "src long, dst long")).count() == 0
