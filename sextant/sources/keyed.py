order_totals_stream: compute each batch once

Symptom: every batch of orders and lines was computed twice, with the lookup of all line ids in the stream's state, and its rows were merged twice.
Evidence: two stages of 16 tasks read the same 602,067 rows and took 12 of the 21 task seconds.
Fix: a keyed table keeps the rows of a change on disk while it looks up which buckets they touch and merges them, once, with the stored rows. They are released after the write. This also holds for current_ratings_stream.
Effect: at 1 GB of input CPU 552 -> 322 s, shuffle 0.28 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.15 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 122 -> 84 MB; at 6 GB of input CPU 1434 -> 978 s, shuffle 1.60 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.92 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 449 -> 411 s, shuffle 0.26 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 122 -> 84 MB.

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -89,12 +90,16 @@ class KeyedTable:
             return
         n, folders = content["buckets"], content["folders"]
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(n)).cast("int").alias("_bucket")
-        new = self.merge(changes.select(*self.schema.names))
-        touched = [r[0] for r in new.select(bucket).distinct().collect()]  # at most one row per bucket
-        stored = self._rows([folders[str(b)] for b in touched if str(b) in folders])
-        folder = f"data/{uuid.uuid4().hex}"
-        merged = self.merge(stored.unionByName(new)).select("*", bucket)
-        merged.repartition(max(1, len(touched)), "_bucket").write.partitionBy("_bucket").parquet(f"{self.path}/{folder}")
+        # kept while it is read twice: a stream would compute its batch, state included, each time
+        new = changes.select(*self.schema.names).persist(StorageLevel.DISK_ONLY)
+        try:
+            touched = [r[0] for r in new.select(bucket).distinct().collect()]  # at most one row per bucket
+            stored = self._rows([folders[str(b)] for b in touched if str(b) in folders])
+            folder = f"data/{uuid.uuid4().hex}"
+            merged = self.merge(stored.unionByName(new)).select("*", bucket)
+            merged.repartition(max(1, len(touched)), "_bucket").write.partitionBy("_bucket").parquet(f"{self.path}/{folder}")
+        finally:
+            new.unpersist()
         folders |= {str(b): f"{folder}/_bucket={b}" for b in touched}
         self._publish(last + 1 if number is None else number, {"buckets": n, "folders": folders})
 

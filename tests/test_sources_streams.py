@@ -226,6 +226,24 @@ def test_keyed_table_rewrites_only_the_buckets_of_a_change(spark, scratch_dir):
     assert len(table.replaced_folders()) > 0 and not any(f in x for f in table.replaced_folders() for x in after)
 
 
+def test_keyed_table_computes_a_change_once(spark, scratch_dir):
+    schema = StructType.fromDDL("k long, at int")
+    table = KeyedTable(spark, f"{scratch_dir}/t", schema, ["k"], newest_row(["k"], ["at"]), buckets=4)
+    read = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for number in range(2):
+        # made-up changes: a key that repeats, one without a value
+        rows = [(i % 20, i + number) for i in range(30)] + [(None, number)]
+        table.apply(spark.createDataFrame(rows, schema).mapInArrow(watch, schema), number)
+    assert read.value == 2 * len(rows)
+    assert {tuple(r) for r in table.read().collect()} == {(i, i + 21 if i < 10 else i + 1) for i in range(20)} | {(None, 1)}
+
+
 def test_streams_over_an_empty_folder_return_no_rows(spark, scratch_dir):
     from sextant.streaming.logs import status_counts_per_hour_stream
 
